@@ -1,0 +1,28 @@
+"""Lines of text written to many folders in one job."""
+
+from pyspark.sql import DataFrame
+
+from tillroll.concurrency import map_concurrently
+from tillroll.sources import filesystem
+
+
+def write_text_folders(
+    lines: DataFrame, root: str, extension: str, compression: str = "none"
+) -> None:
+    """Write each row's ``line`` to a file in ``root``/``folder``, as the rows are partitioned.
+
+    Spark names partition folders ``column=value`` and text files ``.txt``. Readers downstream
+    expect plain paths and the real format's extension, so the finished files are moved there.
+    """
+    spark = lines.sparkSession
+    staging = f"{root}/_staging"
+    writer = lines.select("folder", "line").write.partitionBy("folder")
+    writer.option("maxRecordsPerFile", 0).text(staging, compression=compression)
+
+    def place(entry: tuple[str, str]) -> None:
+        folder, staged = entry
+        for name in filesystem.list_names(spark, staged):
+            final_name = name.replace(".txt", f".{extension}")
+            filesystem.move(spark, f"{staged}/{name}", f"{root}/{folder}/{final_name}")
+
+    map_concurrently(spark, place, filesystem.partition_folders(spark, staging).items())
