@@ -68,12 +68,13 @@ def salted_join(
     if not hot.hashes:
         return rows.join(table, list(keys), how)
     is_hot = F.expr(f"xxhash64({', '.join(keys)}) IN ({', '.join(map(str, hot.hashes))})")
-    slices = F.when(is_hot, hot.slices).otherwise(1)
-    left = rows.withColumns({"_salt": F.pmod(F.hash(*spread_by), slices), "_row": F.lit(True)})
-    right = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-    joined = left.join(right, [*keys, "_salt"], how)
+    is_repeated = is_hot & F.expr(" AND ".join(f"{key} IS NOT NULL" for key in keys))
+    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(hot.slices))).otherwise(0)
+    every_salt = F.sequence(F.lit(0), F.when(is_repeated, hot.slices - 1).otherwise(0))
+    left = rows.withColumns({"_salt": salt, "_row": F.lit(True)})
+    joined = left.join(table.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
     if how == "full":
-        joined = joined.where(F.isnotnull("_row") | ~is_hot)
+        joined = joined.where(F.isnotnull("_row") | ~is_repeated)
     return joined.drop("_salt", "_row")
 
 

@@ -54,7 +54,7 @@ def trimmed_category_prices(
         aggregate(histogram, _CATEGORY, item_count="sum(items)", rounds="0", **totals)
     )
     prices = Lookup(histogram, _CATEGORY, like=state, spread_by=["ticks"])
-    bounds = F.udf(lambda moments: kept_ticks(moments, deviations), "array<bigint>")
+    bounds = F.udf(lambda moments: kept_ticks(moments, deviations), "array<bigint>", useArrow=True)
     for _ in range(max_passes):
         limits = state.withColumn("bounds", bounds("moments"))
         state = aggregate(

@@ -39,9 +39,7 @@ _PLAIN_SUMS = {
     "line_count": "sum(copies)",
     **{f"{measure}_sum": f"sum({measure} * copies)" for measure in MEASURES},
 }
-# The product level takes the first of these scopes that has a value. The retailer is wrapped
-# in a struct so that receipts without one share their averages.
-_PRODUCT_SCOPES = {"pair": ["retailer", "upc"], "product": ["upc"], "retailer": ["retailer"]}
+_CELL_KEY = ("retailer_id", "upc", "primary_category_id")
 
 
 def plain_level_sums(lines: DataFrame) -> DataFrame:
@@ -69,37 +67,37 @@ def stored_level_sums(lines: DataFrame) -> dict[str, DataFrame]:
 def product_averages(lines: DataFrame, tables: Tables, rules: Rules) -> DataFrame:
     """The first level: averages per retailer and product, capped against the category's mode.
 
+    Where the pair has no usable value, the product's mean stands in, then the retailer's.
     ``lines`` should be stored, as it is read twice, and must include the items without a
     receipt, which take part in the modes.
     """
-    cells = materialize(_product_cells(lines, rules))
-    means = cells.select("retailer", "upc", "primary_category_id", "mode_price", "mode_quantity")
-    cell_key = ["retailer", "upc", "primary_category_id"]
-    for scope, keys in _PRODUCT_SCOPES.items():
-        scope_means = {
-            f"{scope}_{name}": f"CAST(sum({name}_sum) AS double) / sum({name}_count)"
-            for name in MEASURES
-        }
-        table = aggregate(cells, keys, **scope_means)
-        means = lookup(means, table, keys, spread_by=cell_key, key_source=cells)
-
-    columns = ["retailer.retailer_id", "upc"]
+    # As a struct, the missing retailer is a join key like any other.
+    cells = derive(materialize(_product_cells(lines, rules)), retailer="struct(retailer_id)")
+    options = {"spread_by": _CELL_KEY, "key_source": cells}
+    rows = cells
+    for scope in ("upc", "retailer"):
+        rows = lookup(rows, aggregate(cells, [scope], **_scope_means(scope)), [scope], **options)
+    # A window is safe here: a pair has one cell per category, however many lines it has.
+    over_pair = "OVER (PARTITION BY retailer_id, upc)"
+    columns = ["retailer_id", "upc"]
     if not rules.corrected:
         names = names_by_id_text(tables, "primary_category")
-        means = lookup(means, names, ["primary_category_id"], spread_by=cell_key, key_source=cells)
-        columns.append("primary_category AS category_name")
+        rows = lookup(rows, names, ["primary_category_id"], **options)
+        columns += ["primary_category AS category_name", "categories > 1 AS has_several_categories"]
     for measure in MEASURES:
-        choices = [f"{scope}_{measure}" for scope in _PRODUCT_SCOPES]
+        choices = [f"{scope}_{measure}" for scope in ("pair", "upc", "retailer")]
         if not rules.corrected:
-            choices.append(f"CAST(mode_{measure} AS double)")
+            choices.append(f"double(mode_{measure})")
         columns.append(f"coalesce({', '.join(choices)}) AS avg_{measure}")
-    return means.selectExpr(*columns).distinct()
+    paired = derive(rows, categories=f"count(*) {over_pair}", **_scope_means("pair", over_pair))
+    return paired.selectExpr(*columns).distinct()
 
 
 def publish_view(level: str, averages: DataFrame) -> DataFrame:
-    """Make a level available to SQL in this session as ``imputed_<level>``."""
-    averages.createOrReplaceTempView(f"imputed_{level}")
-    return averages
+    """Make a level available to SQL in this session as ``imputed_<level>``, and return it."""
+    view = averages.drop("has_several_categories")
+    view.createOrReplaceTempView(f"imputed_{level}")
+    return view
 
 
 def imputed_retailer_upc(
@@ -169,7 +167,6 @@ def _product_cells(lines: DataFrame, rules: Rules) -> DataFrame:
     modes = materialize(category_modes(lines))
     capped = derive(
         lookup(products, modes, ["primary_category_id"], spread_by=LINE_KEY),
-        retailer="struct(retailer_id)",
         **{f"capped_{measure}": _capped(measure, rules) for measure in MEASURES},
     )
     sums = {}
@@ -177,7 +174,14 @@ def _product_cells(lines: DataFrame, rules: Rules) -> DataFrame:
         sums[f"mode_{measure}"] = f"first(mode_{measure})"
         sums[f"{measure}_sum"] = f"sum(capped_{measure} * copies)"
         sums[f"{measure}_count"] = f"sum(copies) FILTER (WHERE capped_{measure} IS NOT NULL)"
-    return aggregate(capped, ["retailer", "upc", "primary_category_id"], **sums)
+    return aggregate(capped, _CELL_KEY, **sums)
+
+
+def _scope_means(scope: str, over: str = "") -> dict[str, str]:
+    return {
+        f"{scope}_{name}": f"double(sum({name}_sum) {over}) / sum({name}_count) {over}"
+        for name in MEASURES
+    }
 
 
 def _capped(measure: str, rules: Rules) -> str:

@@ -7,7 +7,7 @@ from tillroll.functions.values import blank_to_null, utc_to_mst
 from tillroll.operators.frames import aggregate
 from tillroll.operators.joins import lookup
 from tillroll.plans.receipts.averages import HAS_BOTH_AMOUNTS, PLAIN_KEYS, stored_level_sums
-from tillroll.plans.receipts.imputation import Imputation, needs_filling
+from tillroll.plans.receipts.imputation import Imputation, any_needs_filling, needs_filling
 from tillroll.plans.receipts.lines import matched_lines
 from tillroll.plans.receipts.rules import CORRECTED, ESTABLISHED, MEASURES, PLAIN_LEVELS, Rules
 from tillroll.scratch import materialize
@@ -19,7 +19,7 @@ def imputation_level_usage(
 ) -> DataFrame:
     """How many missing and outlying values each fallback level fills, and how many none does."""
     imputation = Imputation.prepare(TableFolder(spark, data_dir), rules)
-    needy = imputation.lines.where(" OR ".join(needs_filling(name, rules) for name in MEASURES))
+    needy = imputation.lines.where(any_needs_filling(rules))
     per_measure = ", ".join(
         f"""named_struct(
             'measure', '{measure}',
@@ -82,7 +82,7 @@ def imputed_spend_by_segment(
 ) -> DataFrame:
     """Monthly spend by retailer type and gender, with the part that rests on imputed values."""
     imputation = Imputation.prepare(TableFolder(spark, data_dir), rules)
-    items = imputation.fill_items(imputation.lines.where("receipt_item_id IS NOT NULL"))
+    items = imputation.filled_items().where("receipt_item_id IS NOT NULL")
     receipts = aggregate(
         items,
         ["receipt_id", "customer_id", "created_at", "retailer_type", "gender"],
