@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.text import lower_case
 from tillroll.functions.values import matches
 
-_FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+FIELD_PATTERN = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 
 
 def split_fields(line: Column | str) -> Column:
@@ -19,9 +19,9 @@ def split_fields(line: Column | str) -> Column:
 
     A quote is special only at the start of a field; backslashes and spaces never are.
     """
-    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
+    tokens = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"))
     return F.when(F.instr(line, '"') == 0, F.split(line, ",")).when(
-        matches(line, f"{_FIELD}(?:,{_FIELD})*+"), F.transform(tokens, _unquote)
+        matches(line, f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+"), F.transform(tokens, _unquote)
     )
 
 

@@ -1,20 +1,22 @@
 """Small general helpers for building and taking apart DataFrames."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def aggregate(rows: DataFrame, keys: Sequence[str], **measures: str) -> DataFrame:
+def aggregate(rows: DataFrame, keys: Sequence[str], /, **measures: str) -> DataFrame:
     """Group by ``keys`` and compute one column per named SQL aggregate."""
     columns = [F.expr(f"{sql} AS {name}") for name, sql in measures.items()]
     return rows.groupBy(*keys).agg(*columns)
 
 
-def derive(rows: DataFrame, **columns: str) -> DataFrame:
+def derive(rows: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace one column per named SQL expression."""
     return rows.withColumns({name: F.expr(sql) for name, sql in columns.items()})
 
@@ -42,6 +44,23 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.table(list(map(list, columns)), names=struct.names), struct)
 
 
+def flat_map(
+    rows: DataFrame,
+    expand: Callable[[dict], Iterable[tuple]],
+    schema: str,
+    batch_rows: int = 10_000,
+) -> DataFrame:
+    """Stream out the rows that ``expand`` yields for each input row, such as a file to read."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        results = (out for batch in batches for row in batch.to_pylist() for out in expand(row))
+        while chunk := list(islice(results, batch_rows)):
+            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+
+    return rows.mapInArrow(run, schema)
+
+
 def collect_at_most(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch a list that is expected to be short, and fail if it is not."""
     fetched = rows.limit(limit + 1).collect()
