@@ -140,7 +140,7 @@ def _model_inputs(draw: random.Random) -> dict[str, list]:
         specimens.append((n, draw.choice(eras), *measures))
     patients = []
     for n in range(-30, 300):
-        readings = [draw.gauss(10**axis / 100, 3) for axis in range(10)]
+        readings = [draw.gauss(3**axis, 3) for axis in range(10)]
         readings.append(readings[2] * 4 - readings[0] + draw.gauss(0, 1))
         if draw.random() < 0.3:
             readings[draw.randrange(11)] = draw.choice([None, NAN, INF, -INF])
