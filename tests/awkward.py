@@ -35,8 +35,9 @@ HEADERS = [
     '"open,header',
 ]
 FIELDS = ["", "", "1", "2", "007", "-5", "1.5e3", "TRUE", "false", "(null)", " x ", "é😀", '""']
-FIELDS += ['"a,b"', '"say ""hi"""', '"two\nlines"', 'in"side', "back\\", "cr\r", '"\r\n"', "y" * 255]
-FIELDS += ["z" * 256, "é" * 255, "w" * 255 + " ", "2024-01-01 10:00:00", str(BIG + 1), "9" * 19]
+FIELDS += ['"a,b"', '"say ""hi"""', '"two\nlines"', 'in"side', "back\\", "cr\r", '"\r\n"']
+FIELDS += ["y" * 255, "z" * 256, "é" * 255, "w" * 255 + " "]
+FIELDS += ["2024-01-01 10:00:00", str(BIG + 1), "9" * 19]
 BROKEN_FIELDS = ['"open', '"closed" late', '"""']
 JSON_LINES = [
     '{"claim_id": "1", "amount": "3.5", "Remark": "ignored", "extra": null}',
@@ -125,7 +126,8 @@ def _deliveries(draw: random.Random) -> dict[str, list]:
         lines += [(file_id, start + step * at, line) for at, line in enumerate(content)]
     files.append((500, "quiet", "only header.csv", None, None, datetime(2024, 1, 1)))
     files.append((501, "silent", "nothing.csv", None, None, datetime(2024, 1, 1)))
-    lines.append((500, 1, "a,b"))
+    files.append((502, "acme", "reserved.csv", None, None, datetime(2024, 1, 1)))
+    lines += [(500, 1, "a,b"), (502, 1, "_Load,_FileId,_fileid_,_corrupt"), (502, 2, "1,2,3,4")]
     draw.shuffle(lines)
     return {"drop_files": files, "drop_lines": lines}
 
@@ -148,7 +150,8 @@ def _model_inputs(draw: random.Random) -> dict[str, list]:
     shapes = [[draw.randrange(4) / 4 for _ in range(64)] for _ in range(120)]
     unusable = [None, [], shapes[0][:63], shapes[0] + [1.0], [NAN] * 64, [None] + shapes[0][1:]]
     embeddings = [
-        (n, draw.choice(shapes + unusable), draw.choice([None, -1, 0, 1, 2])) for n in range(-20, 260)
+        (n, draw.choice(shapes + unusable), draw.choice([None, -1, 0, 1, 2]))
+        for n in range(-20, 260)
     ]
     draw.shuffle(specimens)
     return {"specimens": specimens, "patients": patients, "embeddings": embeddings}

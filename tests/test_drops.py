@@ -20,7 +20,7 @@ from tillroll.plans.drops import (
     reload,
     warehouse_load,
 )
-from tillroll.plans.drops.records import CsvDrop
+from tillroll.sources.tables import TableFolder
 
 
 def quarantined(spark, output):
@@ -95,7 +95,8 @@ def test_json_deliveries_are_appended_once(spark, data, warehouse):
     data_dir = deliver(data, 1, "a.json", ['{"amount": "1"}', '{"amount": 1}'])
     claims.json_lines_load(spark, data_dir, warehouse)
     deliver(data, 2, "a.json", ['{"Amount": "2"}'])
-    assert_matches_sql(claims.json_lines_load(spark, data_dir, warehouse), data_dir, "json_lines_load")
+    outcomes = claims.json_lines_load(spark, data_dir, warehouse)
+    assert_matches_sql(outcomes, data_dir, "json_lines_load")
     table = warehouse.area("claims").table(claims.CLAIMS_TABLE)
     assert_same_rows(table.select("file_id", "amount"), [(1, "1"), (2, None)])
 
@@ -104,13 +105,16 @@ def test_a_late_older_delivery_replaces_nothing(spark, data, warehouse):
     deliver(data, 1, "a.csv", ["v", "first"])
     deliver(data, 2, "b.csv", ["v", "other"])
     deliver(data, 3, "a.csv", ["v", "newest"])
-    drop = CsvDrop.read(spark, deliver(data, 4, "a.csv", ["v", "stale"], day=0))
+    tables = TableFolder(spark, deliver(data, 4, "a.csv", ["v", "stale"], day=0))
     area = latest.LatestLanding(warehouse)
     for last_id in (2, 3, 4, 4):
-        area.merge(drop.where(f"file_id <= {last_id}"))
+        area.merge(tables["drop_files"].where(f"file_id <= {last_id}"), tables["drop_lines"])
     assert_same_rows(
         area.records().select("object_path", "json_values"),
-        [("acme/data/adhoc_data/a.json.gz", ["newest"]), ("acme/data/adhoc_data/b.json.gz", ["other"])],
+        [
+            ("acme/data/adhoc_data/a.json.gz", ["newest"]),
+            ("acme/data/adhoc_data/b.json.gz", ["other"]),
+        ],
     )
     assert_same_rows(area.manifest().select("file_id", "deliveries"), [(3, 3), (2, 1)])
     assert len(warehouse.folder("latest_landing").versions) == 3

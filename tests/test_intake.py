@@ -80,7 +80,7 @@ def test_only_new_and_modified_files_are_taken_in(spark, drop, data):
     take_in_deliveries(spark, root, str(data))
     drop("a.csv", b"new\n")
     added = take_in_deliveries(spark, root, str(data))
-    assert rows_of(added.select("file_id", "organization_code", "file_name")) == [(3, "acme", "a.csv")]
+    assert [row[:3] for row in rows_of(added)] == [(3, "acme", "a.csv")]
     assert sorted(line for *_, line in rows_of(stored_lines(spark, data))) == ["k", "new", "old"]
 
 

@@ -117,7 +117,8 @@ def test_the_full_regression_equals_a_local_fit(spark, request, tables):
 
 @pytest.mark.parametrize("flaw", ["no rows", "few rows", "constant", "dependent"])
 def test_a_fit_that_is_not_unique_is_null(spark, data, flaw):
-    readings = np.random.default_rng(0).normal(50, 9, ({"no rows": 0, "few rows": 14}.get(flaw, 99), 11))
+    count = {"no rows": 0, "few rows": 14}.get(flaw, 99)
+    readings = np.random.default_rng(0).normal(50, 9, (count, 11))
     if flaw == "constant":
         readings[:, 1] = 0.1
     if flaw == "dependent":

@@ -43,7 +43,8 @@ def test_lookup_broadcasts_only_a_small_table(spark):
 
     def plan_with(size):
         table = spark.range(size).selectExpr("id AS key")
-        return plan_of(joins.lookup(rows, table, ["key"], spread_by=["id"], key_source=rows.limit(9)))
+        joined = joins.lookup(rows, table, ["key"], spread_by=["id"], key_source=rows.limit(9))
+        return plan_of(joined)
 
     assert "BroadcastHashJoin" in plan_with(100)
     assert "Broadcast" not in plan_with(10**9)
@@ -70,7 +71,8 @@ def test_folding_nearby_copies_keeps_their_number(spark):
 
 def test_ordered_results_carry_across_ranges(cluster_like):
     draw = random.Random(3)
-    rows = [(draw.choice([None, "a", *["hot"] * 9, "z"]), at, draw.randrange(9)) for at in range(400)]
+    keys = [None, "a", *["hot"] * 9, "z"]
+    rows = [(draw.choice(keys), at, draw.randrange(9)) for at in range(400)]
     frame = local_frame(cluster_like, draw.sample(rows, len(rows)), "key string, at int, n int")
     totalled, linked = [], []
     for key in {row[0] for row in rows}:

@@ -16,7 +16,7 @@ def priced_categories(data, **categories):
     items = [(category, price) for category, prices in categories.items() for price in prices]
     return add_rows(
         data,
-        receiptitemdetails=[(n, None, None, None, category) for n, (category, _) in enumerate(items)],
+        receiptitemdetails=[(n, None, None, None, name) for n, (name, _) in enumerate(items)],
         receiptitems=[(n, str(price)) for n, (_, price) in enumerate(items)],
     )
 
@@ -42,12 +42,7 @@ def crowded_dir(data):
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_reach_is_within_five_percent(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    _, exact = run_sql(
-        data_dir,
-        """SELECT retailer_id, count(DISTINCT id), count(DISTINCT customer_id),
-                  count(DISTINCT global_product_id)
-           FROM receipts LEFT JOIN receiptitemdetails ON receipt_id = id GROUP BY ALL""",
-    )
+    _, exact = run_sql(data_dir, plain_sql("exact_retailer_reach"))
     found = {row[0]: row[1:] for row in rows_of(estimates.approx_retailer_reach(spark, data_dir))}
     assert found == {row[0]: pytest.approx(row[1:], rel=0.05) for row in exact}
 
@@ -100,29 +95,23 @@ def test_trimming_is_exact_on_the_limit_and_for_huge_prices(spark, data):
 
 
 def test_the_learned_model_beats_category_medians(spark, sample_dir):
-    _, details = run_sql(sample_dir, "SELECT receipt_item_id, primary_category_id FROM receiptitemdetails")
-    _, amounts = run_sql(sample_dir, plain_sql("typed_items"))
-    category_of, training = dict(details), defaultdict(list)
-    for item, price, _ in set(amounts):
-        if item in category_of and item % 10 >= 3 and price is not None and price <= 1000:
-            for group in {None, category_of[item]}:
-                training[group].append(price)
-    medians = {group: median(prices) for group, prices in training.items()}
+    def median_error(rows):
+        return median(abs(float(price) - guess) for _, role, price, guess in rows if role == "test")
 
+    _, baseline = run_sql(sample_dir, plain_sql("category_median_guesses"))
     found = rows_of(learned.learned_price_imputer(spark, sample_dir))
-    tests = [(item, price, guess) for item, role, price, guess in found if role == "test"]
-    assert len(found) + len(training[None]) == len(category_of) and len(tests) >= 5000
-    baseline = median(abs(price - medians.get(category_of[n], medians[None])) for n, price, _ in tests)
-    assert median(abs(float(price) - guess) for _, price, guess in tests) <= 0.6 * float(baseline)
+    assert_same_rows([row[:3] for row in found], [row[:3] for row in baseline])
+    assert median_error(found) <= 0.6 * median_error(baseline)
 
 
 def test_predictions_follow_from_features_and_training_prices_alone(cluster_like, tmp_path):
     def predict(held_out_price):
         prices = [(n, held_out_price if n % 10 < 3 else str(n % 7 - 1)) for n in range(90)]
+        unseen = [(100,), (101, 5, "new")]
         data_dir = add_rows(
             tmp_path / held_out_price,
             receipts=[(0, None, "a"), (1, None, "b")],
-            receiptitemdetails=[(n, n % 2, str(n % 3)) for n in range(90)] + [(100,), (101, 5, "new")],
+            receiptitemdetails=[*((n, n % 2, str(n % 3)) for n in range(90)), *unseen],
             receiptitems=prices,
         )
         result = learned.learned_price_imputer(cluster_like, data_dir)

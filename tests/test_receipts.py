@@ -7,7 +7,15 @@ import pytest
 
 from tests.conftest import Stopped
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of, rows_of
-from tillroll.plans.receipts import averages, cleaning, database, exports, questions, refresh, report
+from tillroll.plans.receipts import (
+    averages,
+    cleaning,
+    database,
+    exports,
+    questions,
+    refresh,
+    report,
+)
 from tillroll.plans.receipts.imputation import Imputation
 from tillroll.plans.receipts.rules import CORRECTED, FALLBACK_LEVELS
 from tillroll.sources.jdbc import default_database
@@ -22,7 +30,7 @@ def quirky_dir(data):
         data,
         customers=[(1, "F")],
         productcategories=[(1, "Tea"), (2, "Herbs")],
-        receipts=[(1, 1, "9", "1000"), (2, 1, "9", "5000"), (3, 1, "9", "(null)"), (4, 1, "9", None)],
+        receipts=[(1, 1, "9", "1000"), (2, 1, "9", "5000"), (3, 1, "9", "(null)"), (4, 1, "9")],
         receiptitemdetails=[(1, 1, "P", None, "1"), (2, 2, "P", None, "2"), (3, 3, "P", None, "1")],
         receiptitems=[(1, "4", "1"), (2, "6", "3"), (3, "(null)", "51")],
     )

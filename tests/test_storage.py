@@ -32,7 +32,7 @@ def test_replacing_a_table_changes_its_rows_and_columns(spark, warehouse):
 def test_a_failed_check_leaves_the_earlier_table(spark, warehouse):
     warehouse.replace_table("t", spark.range(1))
     with pytest.raises(AuditError):
-        warehouse.replace_table("t", spark.range(5), check=lambda t: expect_count("t", t.count(), 4))
+        warehouse.replace_table("t", spark.range(5), check=lambda _: expect_count("t", 5, 4))
     assert warehouse.table("t").count() == 1
     assert len(warehouse.folder("t").versions) == 1
 
@@ -56,7 +56,8 @@ def test_upserts_survive_merging_and_apply_once(spark, warehouse):
 
 
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):
-    texts = [None, "", " ", "(null)", "007", '"', '""', "a,b", "a\nb", "a\r\nb", "\r", "\\", '\x00"é']
+    texts = [None, "", " ", "(null)", "007", '"', '""', "a,b"]
+    texts += ["a\nb", "a\r\nb", "\r", "\\", '\x00"é']
     rows = [(text, at) for at, text in enumerate(texts)] * 2
     write_csv(local_frame(spark, rows, SCHEMA), str(tmp_path / "t"))
     assert_same_rows(read_csv(spark, str(tmp_path / "t"), SCHEMA), rows)

@@ -40,7 +40,7 @@ def unique_names(header: Column | str) -> Column:
     """
     names = F.transform(
         header,
-        lambda name, index: F.when(name != "", name).otherwise(F.printf(F.lit("Unnamed: %d"), index)),
+        lambda name, at: F.when(name != "", name).otherwise(F.format_string("Unnamed: %d", at)),
     )
     keys = F.aggregate(names, F.expr("CAST(array() AS array<string>)"), _claim_key)
     return F.zip_with(

@@ -1,5 +1,7 @@
 """What a delivered file's name decides: whether it is loaded, where it lands, and its table."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,7 +33,8 @@ def landing_folder(organization: Column | str, class_name: Column | str) -> Colu
 def table_name(file_name: Column | str) -> Column:
     """The file name without ``.csv``, ``.json``, spaces and underscores, in lower case."""
     stem = F.replace(F.replace(file_name, F.lit(".csv")), F.lit(".json"))
-    return F.regexp_replace(lower_case(F.translate(stem, " _", "")), r"\A(?=[0-9]|\z)", TABLE_PREFIX)
+    name = lower_case(F.translate(stem, " _", ""))
+    return F.regexp_replace(name, r"\A(?=[0-9]|\z)", TABLE_PREFIX)
 
 
 def catalog_name(table: Column | str) -> Column:
@@ -44,6 +47,15 @@ def folder_name(text: Column | str) -> Column:
     return _safe_name(text, "[A-Za-z0-9][A-Za-z0-9_-]{0,63}", "~")
 
 
+def escape_reserved(name: Column | str, reserved: Sequence[str]) -> Column:
+    """Add an underscore to a reserved name, and to names that could be taken for such a one."""
+    return F.regexp_replace(name, rf"\A((?:{'|'.join(reserved)})_*)\z", "$1_")
+
+
+def unescape_reserved(name: Column | str, reserved: Sequence[str]) -> Column:
+    return F.regexp_replace(name, rf"\A((?:{'|'.join(reserved)})_*)_\z", "$1")
+
+
 def _safe_name(text: Column | str, plain: str, separator: str) -> Column:
     stem = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]", ""), 1, 32)
     hashed = F.concat_ws(separator, stem, F.substring(F.sha2(text, 256), 1, 24))

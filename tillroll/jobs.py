@@ -1,4 +1,4 @@
-"""Every job by name. Each takes a session and the folder of input tables, and returns a DataFrame."""
+"""Every job by name. Each takes a session and a folder of tables, and returns a DataFrame."""
 
 from collections.abc import Callable
 

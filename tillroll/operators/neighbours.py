@@ -64,7 +64,8 @@ def nearest_neighbours(
         lambda: materialize(_with_cell(queries, tree, dimensions)),
     )
     label_type = points.schema["label"].dataType.simpleString()
-    found = f"found array<struct<squared:double, neighbour_id:bigint, neighbour_label:{label_type}>>"
+    find = f"struct<squared:double, neighbour_id:bigint, neighbour_label:{label_type}>"
+    found = f"found array<{find}>"
 
     at_home = _visit_cells(
         derive(queries, radius="double('inf')"),
@@ -108,8 +109,9 @@ def _fit_cells(points: DataFrame, dimensions: int, min_cell_rows: int, block_row
     cells = min(max(for_speed, 4 * count // block_rows), MAX_INDEX_VALUES // dimensions)
     if cells < 2:
         return KdTree.fit(np.empty((0, dimensions)), 1)
-    fraction = min(cells * SAMPLE_ROWS_PER_CELL / count, 1.0)
-    sample = points.select("vector").sample(fraction, seed=0).toArrow()
+    wanted = cells * SAMPLE_ROWS_PER_CELL
+    drawn = points.select("vector").sample(min(wanted / count, 1.0), seed=0)
+    sample = drawn.limit(2 * wanted).toArrow()
     return KdTree.fit(np.unique(_matrix(sample["vector"], dimensions), axis=0), cells)
 
 

@@ -23,7 +23,9 @@ def is_held_out(id_column: str) -> str:
     return f"({fold_of(id_column)} < {TEST_FOLDS})"
 
 
-def with_random_split(rows: DataFrame, id_column: str, test_share: Fraction, seed: int) -> DataFrame:
+def with_random_split(
+    rows: DataFrame, id_column: str, test_share: Fraction, seed: int
+) -> DataFrame:
     """Add ``split``: 'test' for exactly ``test_share`` of the rows, rounded up, else 'train'.
 
     The test rows are those whose unique integer ids have the smallest seeded hashes, which

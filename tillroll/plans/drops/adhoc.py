@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
-from tillroll.functions.names import ADHOC_CLASS
+from tillroll.functions.names import ADHOC_CLASS, file_class
 from tillroll.operators.frames import aggregate, local_frame, union_all
 from tillroll.plans.drops.landing import ORIGIN_KEYS, land
-from tillroll.plans.drops.records import CsvDrop
-from tillroll.plans.drops.text_tables import TableDefinition, load_into_tables, table_definitions
+from tillroll.plans.drops.text_tables import (
+    TableDefinition,
+    load_into_tables,
+    stored_name,
+    table_definitions,
+)
 from tillroll.sources.loaded_table import ROWS_FOLDER, attach_loads
+from tillroll.sources.tables import TableFolder, Tables
 from tillroll.sources.warehouse import Warehouse, expect_count
 
 _STACKED_SCHEMA = "table_name string, organization_code string, file_id bigint, cells array<string>"
@@ -21,7 +26,7 @@ def adhoc_external_tables(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Register landed ad hoc JSON as all-text external tables, and test each column in place."""
-    tables = register_adhoc_tables(CsvDrop.read(spark, data_dir), warehouse or Warehouse(spark))
+    tables = register_adhoc_tables(TableFolder(spark, data_dir), warehouse or Warehouse(spark))
     cells = _stack(spark, tables).selectExpr("table_name", "posexplode(cells) AS (position, cell)")
     measured = aggregate(
         cells,
@@ -33,9 +38,9 @@ def adhoc_external_tables(
     )
     declared = local_frame(
         spark,
-        [(table.table_name, *column) for table, _ in tables for column in enumerate(table.columns)],
-        "table_name string, position int, column_name string",
-    )
+        [(table.table_name, table.table_columns) for table, _ in tables],
+        "table_name string, names array<string>",
+    ).selectExpr("table_name", "posexplode(names) AS (position, column_name)")
     return declared.join(measured, ["table_name", "position"], "left").drop("position").fillna(0)
 
 
@@ -54,7 +59,7 @@ def promote_adhoc_tables(
 
         return table, area.create_table_once(table.catalog_name, source, check)
 
-    externals = register_adhoc_tables(CsvDrop.read(spark, data_dir), warehouse)
+    externals = register_adhoc_tables(TableFolder(spark, data_dir), warehouse)
     return aggregate(
         _stack(spark, map_concurrently(spark, promote, externals)),
         ["table_name", "organization_code"],
@@ -64,18 +69,19 @@ def promote_adhoc_tables(
     )
 
 
-def register_adhoc_tables(drop: CsvDrop, warehouse: Warehouse) -> list[DefinedTable]:
+def register_adhoc_tables(inputs: Tables, warehouse: Warehouse) -> list[DefinedTable]:
     """Land the new ad hoc files by table, and return every external table over them."""
     area = warehouse.area("adhoc")
     loads = area.folder("loads")
     load_into_tables(
         loads,
-        drop.where(f"file_class = '{ADHOC_CLASS}'"),
-        lambda new, path: land(new, path, ROWS_FOLDER, F.col("catalog_name")),
+        inputs["drop_files"].where(file_class("file_name") == ADHOC_CLASS),
+        inputs["drop_lines"],
+        lambda drop, _, path: land(drop, path, ROWS_FOLDER, F.col("catalog_name"), stored_name),
     )
 
     def register(table: TableDefinition) -> DefinedTable:
-        columns = dict.fromkeys([*table.columns, *ORIGIN_KEYS], "string")
+        columns = dict.fromkeys([*table.stored_columns, *ORIGIN_KEYS], "string")
         return table, attach_loads(area, table.catalog_name, columns, "json", loads)
 
     return map_concurrently(area.spark, register, table_definitions(loads))
@@ -86,7 +92,7 @@ def _stack(spark: SparkSession, tables: list[DefinedTable]) -> DataFrame:
 
     def as_cells(table: TableDefinition, rows: DataFrame) -> DataFrame:
         # Delivered names may hold any character, so the columns are addressed by position.
-        width = len(table.columns)
+        width = len(table.stored_columns)
         cells = [f"c{index}" for index in range(width)]
         return rows.toDF(*cells, *rows.columns[width:]).select(
             F.lit(table.table_name).alias("table_name"),

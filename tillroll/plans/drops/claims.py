@@ -34,17 +34,16 @@ def json_lines_load(
     """
     area = (warehouse or Warehouse(spark)).area("claims")
     loads = area.folder("loads")
-    lines = read_table(spark, data_dir, "drop_lines").where("line_text != ''")
 
-    def write(files: DataFrame, path: str) -> None:
+    def write(files: DataFrame, lines: DataFrame, path: str) -> None:
         delivered = lookup(lines, files, ["file_id"], spread_by=["line_no"], how="left_semi")
-        judged = materialize(_judge_lines(delivered))
+        judged = materialize(_judge_lines(delivered.where("line_text != ''")))
         accepted = judged.where("reason IS NULL").select(*_TABLE_COLUMNS)
         accepted.write.parquet(table_folder(path, CLAIMS_TABLE))
         judged.where("reason IS NOT NULL").drop(*CLAIM_COLUMNS).write.parquet(f"{path}/quarantine")
 
     files = read_table(spark, data_dir, "drop_files").where(is_picked_up("file_name", ".json"))
-    load_new_deliveries(loads, files, write)
+    load_new_deliveries(loads, files, read_table(spark, data_dir, "drop_lines"), write)
     table = attach_loads(area, CLAIMS_TABLE, _TABLE_COLUMNS, "parquet", loads)
     loaded = table.selectExpr("file_id", "line_no", "'loaded' AS status", *CLAIM_COLUMNS)
     quarantine = loads.read_all("quarantine", QUARANTINE_SCHEMA)

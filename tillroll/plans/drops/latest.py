@@ -7,8 +7,15 @@ from tillroll.functions.names import file_class, landing_folder
 from tillroll.operators.frames import aggregate, derive, latest_per_key
 from tillroll.operators.joins import lookup
 from tillroll.plans.drops.landing import land, read_landed
-from tillroll.plans.drops.records import DELIVERY_ORDER, SAME_FILE, CsvDrop, load_new_deliveries
+from tillroll.plans.drops.records import (
+    DELIVERY_ORDER,
+    SAME_FILE,
+    CsvDrop,
+    load_new_deliveries,
+    routed_csv_files,
+)
 from tillroll.scratch import materialize
+from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse
 
 _MANIFEST_SCHEMA = (
@@ -27,14 +34,9 @@ class LatestLanding:
     def __init__(self, warehouse: Warehouse):
         self._runs = warehouse.folder("latest_landing")
 
-    def merge(self, drop: CsvDrop) -> None:
+    def merge(self, deliveries: DataFrame, lines: DataFrame) -> None:
         """Take in the deliveries not seen before. An older one is counted but replaces nothing."""
-
-        def write(files: DataFrame, path: str) -> None:
-            changes = materialize(self._manifest_changes(files), f"{path}/manifest")
-            land(drop.with_files(files.join(changes, "file_id", "left_semi")), path)
-
-        load_new_deliveries(self._runs, drop.files, write)
+        load_new_deliveries(self._runs, deliveries, lines, self._write_run)
 
     def manifest(self) -> DataFrame:
         changes = self._runs.read_all("manifest", _MANIFEST_SCHEMA)
@@ -50,6 +52,11 @@ class LatestLanding:
         stored = aggregate(self._landed(), ["file_id"], records="count(*)")
         return self.manifest().join(stored, "file_id", "left").fillna(0, ["records"])
 
+    def _write_run(self, deliveries: DataFrame, lines: DataFrame, path: str) -> None:
+        changes = self._manifest_changes(routed_csv_files(deliveries))
+        winners = deliveries.join(materialize(changes, f"{path}/manifest"), "file_id", "left_semi")
+        land(CsvDrop.of(winners, lines), path)
+
     def _landed(self) -> DataFrame:
         return read_landed(self._runs.spark, self._runs.paths("records"))
 
@@ -82,9 +89,10 @@ def landing_upsert_latest(
 
     A re-delivered file replaces its earlier copy, and an older one that is merged later doesn't.
     """
-    drop = CsvDrop.read(spark, data_dir)
+    deliveries = read_table(spark, data_dir, "drop_files")
+    lines = read_table(spark, data_dir, "drop_lines")
     landing = LatestLanding(warehouse or Warehouse(spark))
     is_backlog = F.col("modified_at") < F.lit(backfill_before).cast("timestamp_ntz")
-    landing.merge(drop.where(~is_backlog))
-    landing.merge(drop.where(is_backlog))
+    landing.merge(deliveries.where(~is_backlog), lines)
+    landing.merge(deliveries.where(is_backlog), lines)
     return landing.objects().select(*SAME_FILE, "file_id", "deliveries", "object_path", "records")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.concurrency import run_concurrently
 from tillroll.functions.delimited import quote_field, unique_names
-from tillroll.functions.names import folder_name
+from tillroll.functions.names import escape_reserved, folder_name, unescape_reserved
 from tillroll.functions.text import ctime_text
-from tillroll.operators.frames import aggregate, derive
+from tillroll.operators.frames import aggregate, derive, union_all
 from tillroll.operators.joins import lookup, shuffle_partitions
 from tillroll.plans.drops.records import CsvDrop
 from tillroll.scratch import materialize
@@ -25,7 +25,6 @@ UNASSIGNED_TYPE = "to_be_assigned"
 RECORDS_PER_CSV_FILE = 50_000
 
 _CONTENT = ("column_names", "column_values")
-_LIKE_PROVENANCE = rf"\A((?:{'|'.join(PROVENANCE)})_*)"
 
 
 def consolidate_csv_master(
@@ -106,12 +105,7 @@ def master_rows(drop: CsvDrop) -> DataFrame:
 
 
 def _exported_name(name: Column) -> Column:
-    """A data column named like a provenance column gains an underscore, which can be undone."""
-    return F.regexp_replace(name, _LIKE_PROVENANCE + r"\z", "$1_")
-
-
-def _original_name(exported: Column | str) -> Column:
-    return F.regexp_replace(exported, _LIKE_PROVENANCE + r"_\z", "$1")
+    return escape_reserved(name, PROVENANCE)
 
 
 def _csv_layouts(files: DataFrame) -> DataFrame:
@@ -162,20 +156,30 @@ def _csv_lines(master: DataFrame, layouts: DataFrame) -> DataFrame:
     return placed.sortWithinPartitions("folder", "is_record")
 
 
-def _measure_csv(path: str, layouts: DataFrame) -> DataFrame:
-    """Read all folders in one pass by position, and name the columns from their header rows."""
-    (widest,) = layouts.selectExpr("coalesce(max(size(columns)), 1)").first()
-    positions = [f"c{index}" for index in range(widest)]
-    reader = csv_reader(layouts.sparkSession).options(
-        recursiveFileLookup=True, maxColumns=len(PROVENANCE) + widest + 1
-    )
-    schema = ", ".join(f"{name} string" for name in [*PROVENANCE, *positions])
-    rows = reader.csv(path, schema).selectExpr(
+def _read_cells(spark: SparkSession, folders: list[str], width: int) -> DataFrame:
+    """The filled cells, by position, of CSV folders that have at most ``width`` data columns."""
+    names = [*PROVENANCE, *(f"c{index}" for index in range(width))]
+    # Leaving a column unread makes the parser pad short records instead of raising for each.
+    schema = ", ".join(f"{name} string" for name in [*names, "unread"])
+    reader = csv_reader(spark).options(columnPruning=True, maxColumns=len(names) + 1)
+    numbered = f"""transform(
+        array({", ".join(names)}), (cell, position) -> nvl2(cell, struct(position, cell), NULL))"""
+    return reader.csv(folders, schema).selectExpr(
         "split_part(_metadata.file_path, '/', -2) AS folder",
         "filetype = 'filetype' AS is_header",
-        f"posexplode(array(filetype, {', '.join(positions)})) AS (position, cell)",
+        f"inline(array_compact({numbered})) AS (position, cell)",
     )
-    cells = derive(rows.where("cell != ''"), name="IF(is_header, cell, NULL)")
+
+
+def _measure_csv(path: str, layouts: DataFrame) -> DataFrame:
+    """Read folders of similar width together, and name the columns from their header rows."""
+    spark = layouts.sparkSession
+    widths = layouts.selectExpr("int(pow(2, ceil(log2(size(columns)))))", "folder")
+    by_width = {1: []}
+    for width, folder in widths.toLocalIterator():
+        by_width.setdefault(width, []).append(f"{path}/{folder}")
+    rows = union_all(_read_cells(spark, folders, width) for width, folders in by_width.items())
+    cells = derive(rows, name="IF(is_header, cell, NULL)")
     tallies = aggregate(
         cells,
         ["folder", "position", "name"],
@@ -191,10 +195,10 @@ def _measure_csv(path: str, layouts: DataFrame) -> DataFrame:
     )
     # Position 0 is the file type, which every row has.
     counted = derive(columns, master_rows="max(filled_count) OVER (PARTITION BY folder)")
-    named = counted.where("position > 0").join(layouts, "folder")
+    named = counted.where(f"position >= {len(PROVENANCE)}").join(layouts, "folder")
     return named.select(
         "organization_code",
-        _original_name("name").alias("column_name"),
+        unescape_reserved("name", PROVENANCE).alias("column_name"),
         "master_rows",
         "filled_count",
         "total_length",

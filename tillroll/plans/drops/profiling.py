@@ -63,7 +63,10 @@ def infer_types(drop: CsvDrop) -> DataFrame:
              WHEN like_boolean = records THEN 'boolean'
              ELSE 'string' END AS inferred_type"""
     return columns.selectExpr(
-        *header.columns, inferred_type, "filled AS filled_count", "records - filled AS missing_count"
+        *header.columns,
+        inferred_type,
+        "filled AS filled_count",
+        "records - filled AS missing_count",
     )
 
 
@@ -103,7 +106,7 @@ def csv_quarantine(
 
 
 def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per table and column: gaps, markers, distinct and overlong values, and the commonest value."""
+    """Per table and column: gaps, markers, distinct and overlong values, and the commonest one."""
     records = CsvDrop.read(spark, data_dir).good_records(
         "table_name", lowered_header().alias("names")
     )

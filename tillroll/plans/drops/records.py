@@ -68,7 +68,7 @@ class CsvDrop:
         return self.with_files(self.files.where(condition))
 
     def records(self, *file_columns: Column | str) -> DataFrame:
-        """Every record with ``fields`` (null if misquoted), its header's ``width`` and ``is_bad``."""
+        """Every record with ``fields`` (null if misquoted), header ``width`` and ``is_bad``."""
         parsed = self.lines.where("line_text != ''").withColumn("fields", split_fields("line_text"))
         files = self.files.select(
             "file_id", "header_line_no", F.expr("size(header) AS width"), *file_columns
@@ -103,7 +103,8 @@ class CsvDrop:
         """
         files = self.files.withColumn("_names", unique_names("header"))
         records = self._arranged(files, F.sort_array("_names"), file_columns)
-        cells = derive(records, _cells="filter(arrays_zip(keys, values), cell -> cell.values != '')")
+        non_empty = "filter(arrays_zip(keys, values), cell -> cell.values != '')"
+        cells = derive(records, _cells=non_empty)
         filled = derive(cells, column_names="_cells.keys", column_values="_cells.values")
         return filled.drop("keys", "values", "_cells")
 
@@ -130,16 +131,31 @@ def json_keys(lowered_names: Column | str) -> Column:
     return F.sort_array(F.array_distinct(lowered_names))
 
 
+def lines_near(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
+    """The lines within the deliveries' id range, which lets the scan skip older deliveries."""
+    lowest, highest = deliveries.selectExpr("min(file_id)", "max(file_id)").first()
+    return lines.where(F.col("file_id").between(lowest, highest))
+
+
 def load_new_deliveries(
-    loads: VersionedFolder, files: DataFrame, write: Callable[[DataFrame, str], None]
+    loads: VersionedFolder,
+    deliveries: DataFrame,
+    lines: DataFrame,
+    write: Callable[[DataFrame, DataFrame, str], None],
 ) -> None:
-    """Publish one load for the files that no earlier load has taken, if there are any.
+    """Publish one load for the deliveries that no earlier load has taken, if there are any.
 
-    ``write`` gets those files and the load's folder. The list of files is published along with
-    what it writes, so a stop at any point neither loses nor repeats a delivery.
+    ``write`` gets those deliveries, lines that include theirs, and the load's folder. Their list
+    is published along with what it writes, so a stop neither loses nor repeats a delivery.
     """
     if loads.latest:
-        files = files.join(loads.read_all("deliveries", "file_id bigint"), "file_id", "left_anti")
-        if files.isEmpty():
+        taken = loads.read_all("deliveries", "file_id bigint")
+        deliveries = deliveries.join(taken, "file_id", "left_anti")
+        if deliveries.isEmpty():
             return
-    loads.publish(lambda path: write(materialize(files, f"{path}/deliveries"), path))
+
+    def load(path: str) -> None:
+        new = materialize(deliveries, f"{path}/deliveries")
+        write(new, lines_near(new, lines) if loads.latest else lines, path)
+
+    loads.publish(load)

@@ -96,7 +96,8 @@ def knn_approx_neighbours(
     spark: SparkSession, data_dir: str, k: int = LISTED_NEIGHBOURS, recall: float = 0.9
 ) -> DataFrame:
     """Nearest specimens with less searching: at least ``recall`` of them are the true ones."""
-    return _list_neighbours(read_table(spark, data_dir, "specimens"), k, recall).drop("neighbour_era")
+    specimens = read_table(spark, data_dir, "specimens")
+    return _list_neighbours(specimens, k, recall).drop("neighbour_era")
 
 
 def knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +111,8 @@ def knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
         cells, ["k"], accuracy="sum(IF(actual_era = predicted_era, test_rows, 0)) / sum(test_rows)"
     )
     compared = cells.join(eras, ["k", "actual_era"]).join(classifiers, "k")
-    return compared.selectExpr(*cells.columns, "test_rows / era_rows AS share_of_actual", "accuracy")
+    recall = "test_rows / era_rows AS share_of_actual"
+    return compared.selectExpr(*cells.columns, recall, "accuracy")
 
 
 def knn_cross_validation(

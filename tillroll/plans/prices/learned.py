@@ -68,7 +68,8 @@ class PriceModel:
 
     def predict(self, items: DataFrame) -> DataFrame:
         """Add ``predicted_price``, which is null only if the model has seen no item at all."""
-        keyed = derive(items, **{f"{name}_key": _group_key(k) for name, k in PRODUCT_GROUPS.items()})
+        group_keys = {f"{name}_key": _group_key(keys) for name, keys in PRODUCT_GROUPS.items()}
+        keyed = derive(items, **group_keys)
         rows = _with_markup(keyed, self.markups)
         for name, typical in self.typical.items():
             table = typical.selectExpr(f"group_key AS {name}_key", f"step AS {name}_step")

@@ -25,6 +25,8 @@ _MOMENTS = """array(
     sum(weight * (upper * upper)),
     sum(weight * (upper * lower)),
     sum(weight * (lower * lower)))"""
+# Unlike BETWEEN, this implies no null check, for which Spark would compute the bounds twice.
+_WITHIN_BOUNDS = "ticks = least(greatest(ticks, bounds[0]), bounds[1])"
 
 
 def trimmed_category_prices(
@@ -58,7 +60,7 @@ def trimmed_category_prices(
     for _ in range(max_passes):
         limits = state.withColumn("bounds", bounds("moments"))
         state = aggregate(
-            prices.join(limits, "inner").where("ticks = least(greatest(ticks, bounds[0]), bounds[1])"),
+            prices.join(limits, "inner").where(_WITHIN_BOUNDS),
             _CATEGORY,
             item_count="first(item_count)",
             rounds="first(rounds) + int(sum(items) < first(kept_items))",

@@ -77,7 +77,7 @@ def with_receipts(
 
 
 def all_lines(tables: Tables) -> DataFrame:
-    """Every item and every receipt without items. ``copies`` is null for items without a receipt."""
+    """Every item and every itemless receipt. ``copies`` is null for items without a receipt."""
     lines = with_receipts(
         distinct_items(tables), tables, "full", SHOPPER_COLUMNS + RETAILER_COLUMNS
     )

@@ -53,7 +53,8 @@ def list_files(spark: SparkSession, root: str) -> DataFrame:
                 name = entry.path.removeprefix(prefix)
                 yield folder["name"], name, *origin, _utc(entry.mtime.timestamp()), entry.size
 
-    return flat_map(_spread(local_frame(spark, folders, "name string")), list_folder, _LISTING_SCHEMA)
+    work = _spread(local_frame(spark, folders, "name string"))
+    return flat_map(work, list_folder, _LISTING_SCHEMA)
 
 
 def read_contents(root: str, files: DataFrame) -> DataFrame:
@@ -72,13 +73,15 @@ def read_records(root: str, files: DataFrame, range_bytes: int = RANGE_BYTES) ->
     system, base = _open_root(root)
 
     def scan(piece: dict) -> Iterator[tuple[int, bytes | None]]:
-        with io.BufferedReader(system.open_input_file(f"{base}/{piece['path']}"), 1 << 20) as stream:
+        source = system.open_input_file(f"{base}/{piece['path']}")
+        with io.BufferedReader(source, 1 << 20) as stream:
             end = (piece["part"] + 1) * range_bytes
             yield from _records(stream, piece["start"], end, piece["path"].endswith(".csv"))
 
     def measure(piece: dict) -> Iterator[tuple]:
         offsets = [offset for offset, _ in scan(piece)]
-        yield piece["file_id"], piece["path"], piece["part"], offsets[0], offsets[-1], len(offsets) - 1
+        records = len(offsets) - 1
+        yield piece["file_id"], piece["path"], piece["part"], offsets[0], offsets[-1], records
 
     def read(piece: dict) -> Iterator[tuple]:
         for number, (_, record) in enumerate(scan(piece), piece["records_before"] + 1):

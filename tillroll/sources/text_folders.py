@@ -15,14 +15,14 @@ def write_text_folders(
     expect plain paths and the real format's extension, so the finished files are moved there.
     """
     spark = lines.sparkSession
-    staging = f"{root}/_staging"
     writer = lines.select("folder", "line").write.partitionBy("folder")
-    writer.option("maxRecordsPerFile", 0).text(staging, compression=compression)
+    writer.option("maxRecordsPerFile", 0).text(root, compression=compression)
 
     def place(entry: tuple[str, str]) -> None:
-        folder, staged = entry
-        for name in filesystem.list_names(spark, staged):
+        folder, written = entry
+        for name in filesystem.list_names(spark, written):
             final_name = name.replace(".txt", f".{extension}")
-            filesystem.move(spark, f"{staged}/{name}", f"{root}/{folder}/{final_name}")
+            filesystem.move(spark, f"{written}/{name}", f"{written}/{final_name}")
+        filesystem.move(spark, written, f"{root}/{folder}")
 
-    map_concurrently(spark, place, filesystem.partition_folders(spark, staging).items())
+    map_concurrently(spark, place, filesystem.partition_folders(spark, root).items())

@@ -40,7 +40,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
         self.root = filesystem.qualified(spark, root) if root else scratch_folder(spark, "output")
-        self.database = database or f"tillroll_{hashlib.sha256(self.root.encode()).hexdigest()[:12]}"
+        root_hash = hashlib.sha256(self.root.encode()).hexdigest()[:12]
+        self.database = database or f"tillroll_{root_hash}"
         if not re.fullmatch(r"[A-Za-z0-9_]+", self.database):
             raise ValueError(f"Not a valid database name: {self.database!r}")
 

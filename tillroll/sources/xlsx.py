@@ -58,6 +58,7 @@ def _cell_reader(archive: zipfile.ZipFile, book: ElementTree.Element) -> Callabl
     shared = [_rich_text(item) for item in _optional_part(archive, "sharedStrings.xml")]
     date_styles = _date_styles(_optional_part(archive, "styles.xml"))
     is_1904 = any(entry.get("date1904") in ("1", "true") for entry in book)
+    epoch = _EPOCH_1904 if is_1904 else _EPOCH_1900
 
     def cell_text(cell: ElementTree.Element) -> str | None:
         kind, value = cell.get("t", "n"), cell.findtext("{*}v")
@@ -69,7 +70,7 @@ def _cell_reader(archive: zipfile.ZipFile, book: ElementTree.Element) -> Callabl
             return "TRUE" if value == "1" else "FALSE"
         if value and kind == "n" and int(cell.get("s", 0)) in date_styles:
             elapsed = timedelta(seconds=round(float(value) * 86_400))
-            return str((_EPOCH_1904 if is_1904 else _EPOCH_1900) + elapsed).removesuffix(" 00:00:00")
+            return str(epoch + elapsed).removesuffix(" 00:00:00")
         return value
 
     return cell_text

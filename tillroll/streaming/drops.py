@@ -3,11 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.operators.frames import aggregate
 from tillroll.plans.drops.landing import land, read_landed
-from tillroll.plans.drops.records import CsvDrop
+from tillroll.plans.drops.records import CsvDrop, lines_near
 from tillroll.sources.loaded_table import attach_loads, table_folder
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.sources.versions import VersionedFolder
@@ -56,13 +55,10 @@ def _load_arrivals(
     loads = area.folder("loads")
 
     def publish(arrivals: DataFrame, label: str) -> None:
-        # The id range reaches the Parquet scan, which then skips the lines of other batches.
-        lowest, highest = arrivals.selectExpr("min(file_id)", "max(file_id)").first()
-        lines = read_table(area.spark, data_dir, "drop_lines")
-        own_lines = lines.where(F.col("file_id").between(lowest, highest))
+        lines = lines_near(arrivals, read_table(area.spark, data_dir, "drop_lines"))
 
         def load(path: str) -> None:
-            write(arrivals, CsvDrop.of(arrivals, own_lines, f"{path}/deliveries"), path)
+            write(arrivals, CsvDrop.of(arrivals, lines, f"{path}/deliveries"), path)
 
         loads.publish(load, label)
 

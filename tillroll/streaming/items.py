@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.concurrency import map_concurrently
 from tillroll.functions.values import to_amount
 from tillroll.operators.copies import fold_nearby_copies
-from tillroll.operators.frames import derive
+from tillroll.operators.frames import aggregate, derive
 from tillroll.plans.receipts.imputation import Imputation, apply_fallbacks
 from tillroll.plans.receipts.lines import distinct_details
 from tillroll.plans.receipts.modes import count_votes, elect_modes
@@ -23,13 +23,36 @@ def stream_item_assembly(
 ) -> DataFrame:
     """Pair item details with their amounts as the two feeds arrive, and append each item once.
 
-    Either side may come first by any margin, so it waits in the checkpointed join state.
+    Either side may come first by any margin, so it waits in checkpointed state. That state is
+    one aggregate row per item, a sixth of what deduplicating and joining both feeds would keep.
+    Taking a batch's own sightings off the totals tells whether the item was complete before.
     """
     details = stream_table(spark, data_dir, "receiptitemdetails").selectExpr(
-        _ITEM, "receipt_id", "global_product_id AS upc", "brand_id", "primary_category_id"
+        _ITEM,
+        "struct(receipt_id, global_product_id AS upc, brand_id, primary_category_id) AS details",
+        "1L AS details_seen",
+        "0L AS amounts_seen",
     )
-    items = first_arrivals(details, _ITEM).join(_new_amounts(spark, data_dir), _ITEM)
-    return append_stream(items, (warehouse or Warehouse(spark)).area("assembled_items"))
+    amounts = _typed(stream_table(spark, data_dir, "receiptitems")).selectExpr(
+        _ITEM, "struct(price, quantity) AS amounts", "0L AS details_seen", "1L AS amounts_seen"
+    )
+    sightings = details.unionByName(amounts, allowMissingColumns=True)
+    taken_off = sightings.selectExpr(
+        _ITEM, "-details_seen AS details_seen", "-amounts_seen AS amounts_seen"
+    )
+    changes = _total_sightings(sightings).unionByName(taken_off, allowMissingColumns=True)
+    columns = [_ITEM, "details.*", "amounts.*"]
+    area = (warehouse or Warehouse(spark)).area("assembled_items")
+    table = area.folder("table")
+
+    def append(batch: DataFrame, label: str) -> None:
+        completed = _total_sightings(batch).where(
+            "details IS NOT NULL AND amounts IS NOT NULL AND least(details_seen, amounts_seen) = 0"
+        )
+        table.publish(lambda path: completed.select(*columns).write.parquet(f"{path}/rows"), label)
+
+    publish_batches(changes, area, table, append)
+    return table.read_all("rows", changes.select(*columns).schema)
 
 
 def stream_impute_items(
@@ -45,7 +68,8 @@ def stream_impute_items(
         lambda path: _store_fallbacks(TableFolder(spark, data_dir), rules, path), "prepared"
     )
     fallbacks = spark.read.parquet(f"{prepared.path}/by_item")
-    filled = apply_fallbacks(_new_amounts(spark, data_dir).join(fallbacks, _ITEM, "left"), rules)
+    amounts = _typed(first_arrivals(stream_table(spark, data_dir, "receiptitems"), _ITEM))
+    filled = apply_fallbacks(amounts.join(fallbacks, _ITEM, "left"), rules)
     return append_stream(
         filled.select(_ITEM, "price", "price_imputed", "quantity", "quantity_imputed"), area
     )
@@ -73,8 +97,15 @@ def stream_mode_price(
     return modes.read()
 
 
-def _new_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _typed(first_arrivals(stream_table(spark, data_dir, "receiptitems"), _ITEM))
+def _total_sightings(sightings: DataFrame) -> DataFrame:
+    return aggregate(
+        sightings,
+        [_ITEM],
+        details="first(details) IGNORE NULLS",
+        amounts="first(amounts) IGNORE NULLS",
+        details_seen="sum(details_seen)",
+        amounts_seen="sum(amounts_seen)",
+    )
 
 
 def _typed(items: DataFrame) -> DataFrame:
