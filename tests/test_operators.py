@@ -54,13 +54,15 @@ def test_collapsing_and_expanding_copies_restores_the_rows(spark):
     rows = [(1, None)] * 2501 + [(2, "b")] * 1000 + [(3, "c")]
     collapsed = copies.collapse_copies(local_frame(spark, rows, "id int, value string"), "id")
     assert_same_rows(collapsed, [(1, None, 2501), (2, "b", 1000), (3, "c", 1)])
-    expanded = copies.expand_copies(collapsed)
+    expanded = copies.expand_copies(collapsed, spread=False)
     assert_same_rows(expanded.distinct().drop("copy_no"), rows)
 
 
-def test_a_flood_of_copies_expands_in_many_tasks(spark):
+def test_a_flood_of_copies_is_noticed_and_expands_in_many_tasks(spark, skewed):
+    assert copies.has_flood_of_copies(skewed, "key")
+    assert not copies.has_flood_of_copies(skewed, "id")
     flood = local_frame(spark, [(1, 80_000)], "id int, copies bigint")
-    assert largest_partition_share(copies.expand_copies(flood)) < 0.2
+    assert largest_partition_share(copies.expand_copies(flood, spread=True)) < 0.2
 
 
 def test_folding_nearby_copies_keeps_their_number(spark):

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.frames import aggregate, derive
-from tillroll.operators.joins import shuffle_partitions
+from tillroll.operators.joins import find_hot_keys, shuffle_partitions
 
 COPIES_PER_CHUNK = 1000
 
@@ -23,23 +23,22 @@ def collapse_copies(rows: DataFrame, key: str, count_as: str = "copies") -> Data
     return aggregate(rows, [key], **values, **{count_as: "count(*)"})
 
 
-def expand_copies(rows: DataFrame) -> DataFrame:
+def has_flood_of_copies(rows: DataFrame, key: str) -> bool:
+    """Whether the copies of one row make up a noticeable share of the table."""
+    return bool(find_hot_keys(rows, [key]).hashes)
+
+
+def expand_copies(rows: DataFrame, spread: bool) -> DataFrame:
     """Repeat each row ``copies`` times, and replace that column by ``copy_no``, from 0.
 
-    Rows with very many copies are cut into chunks that expand in different tasks.
+    Copies are made in chunks of bounded size. ``spread`` deals the chunks out to all tasks
+    first, which is worth its shuffle if there is a flood of copies.
     """
-    few = derive(
-        rows.where(f"copies <= {COPIES_PER_CHUNK}"), copy_no="explode(sequence(0L, copies - 1))"
-    )
-    chunks = derive(
-        rows.where(f"copies > {COPIES_PER_CHUNK}"),
-        _start=f"explode(sequence(0L, copies - 1, {COPIES_PER_CHUNK}L))",
-    )
-    many = derive(
-        chunks.repartition(shuffle_partitions(rows)),
-        copy_no=f"explode(sequence(_start, least(_start + {COPIES_PER_CHUNK}, copies) - 1))",
-    )
-    return few.unionByName(many.drop("_start")).drop("copies")
+    chunks = derive(rows, _start=f"explode(sequence(0L, copies - 1, {COPIES_PER_CHUNK}L))")
+    if spread:
+        chunks = chunks.repartition(shuffle_partitions(rows))
+    numbers = f"explode(sequence(_start, least(_start + {COPIES_PER_CHUNK}, copies) - 1))"
+    return derive(chunks, copy_no=numbers).drop("_start", "copies")
 
 
 def fold_nearby_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.scratch import materialize
+
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
 # Keys beyond these hold under 0.1% of the rows each and are left to adaptive skew handling.
@@ -37,6 +39,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """Store a table that may be far smaller than its input, so that a join sees its real size."""
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that would fill a noticeable part of a shuffle partition on their own."""
     if fits_broadcast(rows):

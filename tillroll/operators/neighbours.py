@@ -12,7 +12,6 @@ vectors without structure a query has to visit most cells, as in any exact metho
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +29,8 @@ MAX_INDEX_VALUES = 1 << 20
 SAMPLE_ROWS_PER_CELL = 16
 QUERIES_PER_CHUNK = 4096
 
+Search = Callable[[pa.Table, pa.Table], pa.Table]
+
 
 @dataclass(frozen=True)
 class BlockLimits:
@@ -39,6 +40,50 @@ class BlockLimits:
     max_values: int = 1_000_000
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The points with their ``cell``, and how many points and visitors one task may hold."""
+
+    points: DataFrame
+    shard_rows: int
+    slice_rows: int
+
+    @property
+    def found_column(self) -> str:
+        label = self.points.schema["label"].dataType.simpleString()
+        return f"found array<struct<squared:double, neighbour_id:bigint, neighbour_label:{label}>>"
+
+    def any_sharded(self) -> bool:
+        return not self._shards().where("shards > 1").isEmpty()
+
+    def visit(
+        self, visits: DataFrame, shard_condition: str, search: Search, schema: str
+    ) -> DataFrame:
+        """Run ``search`` on each slice of a cell's visitors and each wanted shard of its points."""
+        slices = aggregate(visits, ["cell"], slices=f"int(ceil(count(*) / {self.slice_rows}))")
+        layout = F.broadcast(self._shards().join(slices, "cell"))
+        sliced = derive(
+            visits.join(layout, "cell"),
+            slice="pmod(hash(id, 1), slices)",
+            shard="explode(sequence(0, shards - 1))",
+        ).where(shard_condition)
+        sharded = derive(
+            self.points.join(layout, "cell"),
+            shard="pmod(hash(id, 2), shards)",
+            slice="explode(sequence(0, slices - 1))",
+        )
+        # The search is heavy for its bytes, so the task count is fixed rather than coalesced.
+        tasks, block = shuffle_partitions(visits), ["cell", "shard", "slice"]
+        left, right = (
+            side.drop("shards", "slices").repartition(tasks, *block).groupBy(*block)
+            for side in (sliced, sharded)
+        )
+        return left.cogroup(right).applyInArrow(search, schema)
+
+    def _shards(self) -> DataFrame:
+        return aggregate(self.points, ["cell"], shards=f"int(ceil(count(*) / {self.shard_rows}))")
+
+
 def nearest_neighbours(
     queries: DataFrame,
     points: DataFrame,
@@ -56,57 +101,42 @@ def nearest_neighbours(
     With a ``recall`` below 1, step 3 is skipped for as many queries as it can be while that
     share of all returned neighbours is still proven to be among the true ones.
     """
+    count = points.count()
     block_rows = max(limits.max_values // dimensions, 1)
-    tree = _fit_cells(points, dimensions, limits.min_cell_rows, block_rows)
+    # Cells are small enough to keep every core busy, and to stay well within a block.
+    fair_share = max(count // (2 * shuffle_partitions(points)), limits.min_cell_rows)
+    tree = _fit_cells(points, count, dimensions, max(min(fair_share, block_rows // 4), 1))
     points, queries = run_concurrently(
         points.sparkSession,
         lambda: materialize(_with_cell(_without_surplus_twins(points, k), tree, dimensions)),
         lambda: materialize(_with_cell(queries, tree, dimensions)),
     )
-    label_type = points.schema["label"].dataType.simpleString()
-    find = f"struct<squared:double, neighbour_id:bigint, neighbour_label:{label_type}>"
-    found = f"found array<{find}>"
+    cells = _Cells(points, block_rows, min(2 * fair_share, block_rows))
+    boxes = _cell_boxes(points, tree, dimensions)
 
-    at_home = _visit_cells(
+    at_home = cells.visit(
         derive(queries, radius="double('inf')"),
-        points,
         "shard = 0",
-        block_rows,
-        partial(_search_home, k=k, boxes=_cell_boxes(points, tree, dimensions)),
-        f"{queries.schema.toDDL()}, {found}, radius double, probes array<int>, proven int",
+        lambda visitors, own: _search_home(visitors, own, k, boxes),
+        f"{queries.schema.toDDL()}, {cells.found_column},"
+        " radius double, probes array<int>, proven int",
     )
     at_home = materialize(at_home.withColumnRenamed("cell", "home"))
 
-    unsettled = at_home.where(_needs_more_search(at_home, points, k, recall, block_rows))
-    abroad = _visit_cells(
+    unsettled = at_home
+    if recall < 1 and not cells.any_sharded():
+        unsettled = at_home.where(f"proven < {_enough_proven(at_home, k, recall)}")
+    abroad = cells.visit(
         derive(unsettled, cell="explode(probes)").drop("found", "probes", "proven"),
-        points,
         "cell != home OR shard > 0",
-        block_rows,
-        partial(_search_abroad, k=k),
-        f"{queries.select('id', 'label').schema.toDDL()}, {found}",
+        lambda visitors, own: _search_abroad(visitors, own, k),
+        f"{queries.select('id', 'label').schema.toDDL()}, {cells.found_column}",
     )
+    return _merge_finds(at_home.select(*abroad.columns).union(abroad), k)
 
-    candidates = at_home.select(*abroad.columns).union(abroad)
-    ranked = derive(
-        candidates.selectExpr("id", "label", "inline(found)"),
-        neighbour_rank="row_number() OVER (PARTITION BY id ORDER BY squared, neighbour_id)",
-    )
-    return ranked.where(f"neighbour_rank <= {k}").selectExpr(
-        "id",
-        "label",
-        "neighbour_rank",
-        "neighbour_id",
-        "neighbour_label",
-        "sqrt(squared) AS distance",
-    )
 
-
-def _fit_cells(points: DataFrame, dimensions: int, min_cell_rows: int, block_rows: int) -> KdTree:
-    """Enough cells to keep the cluster busy and each of them well within a block."""
-    count = points.count()
-    for_speed = min(count // min_cell_rows, 2 * shuffle_partitions(points))
-    cells = min(max(for_speed, 4 * count // block_rows), MAX_INDEX_VALUES // dimensions)
+def _fit_cells(points: DataFrame, count: int, dimensions: int, cell_rows: int) -> KdTree:
+    cells = min(count // cell_rows, MAX_INDEX_VALUES // dimensions)
     if cells < 2:
         return KdTree.fit(np.empty((0, dimensions)), 1)
     wanted = cells * SAMPLE_ROWS_PER_CELL
@@ -139,56 +169,23 @@ def _cell_boxes(points: DataFrame, tree: KdTree, dimensions: int) -> Boxes:
     return Boxes(tree, cells["cell"].to_numpy(), lows, highs)
 
 
-def _blocks_per_cell(rows: DataFrame, block_rows: int, name: str) -> DataFrame:
-    return aggregate(rows, ["cell"], **{name: f"int(ceil(count(*) / {block_rows}))"})
-
-
-def _visit_cells(
-    visits: DataFrame,
-    points: DataFrame,
-    shard_condition: str,
-    block_rows: int,
-    search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Run ``search`` on each slice of a cell's visitors and each wanted shard of its points."""
-    layout = F.broadcast(
-        _blocks_per_cell(points, block_rows, "shards").join(
-            _blocks_per_cell(visits, block_rows, "slices"), "cell"
-        )
-    )
-    sliced = derive(
-        visits.join(layout, "cell"),
-        slice="pmod(hash(id, 1), slices)",
-        shard="explode(sequence(0, shards - 1))",
-    ).where(shard_condition)
-    sharded = derive(
-        points.join(layout, "cell"),
-        shard="pmod(hash(id, 2), shards)",
-        slice="explode(sequence(0, slices - 1))",
-    )
-    block = ["cell", "shard", "slice"]
-    # The search is heavy for its bytes, so the task count is fixed rather than coalesced.
-    left, right = (
-        side.drop("shards", "slices").repartition(shuffle_partitions(side), *block).groupBy(*block)
-        for side in (sliced, sharded)
-    )
-    return left.cogroup(right).applyInArrow(lambda visitors, own: search(visitors, own), schema)
-
-
-def _needs_more_search(
-    at_home: DataFrame, points: DataFrame, k: int, recall: float, block_rows: int
-) -> str:
-    """SQL condition for the queries that go on, those with the fewest proven neighbours first."""
-    if recall >= 1 or not _blocks_per_cell(points, block_rows, "n").where("n > 1").isEmpty():
-        return "true"
+def _enough_proven(at_home: DataFrame, k: int, recall: float) -> int:
+    """The fewest proven neighbours with which queries may stop, if all others search on."""
     tallies = dict(at_home.groupBy("proven").count().collect())
     may_miss = (1 - recall) * k * sum(tallies.values())
     for proven in range(k, 0, -1):
         may_miss -= (k - proven) * tallies.get(proven, 0)
         if may_miss < 0:
-            return f"proven <= {proven}"
-    return "proven = 0"
+            return proven + 1
+    return 1
+
+
+def _merge_finds(visits: DataFrame, k: int) -> DataFrame:
+    ranked = derive(
+        visits.selectExpr("id", "label", "inline(found)"),
+        neighbour_rank="row_number() OVER (PARTITION BY id ORDER BY squared, neighbour_id)",
+    )
+    return derive(ranked.where(f"neighbour_rank <= {k}"), distance="sqrt(squared)").drop("squared")
 
 
 def _search_home(queries: pa.Table, points: pa.Table, k: int, boxes: Boxes) -> pa.Table:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.values import NULL_MARKER
 from tillroll.operators.frames import aggregate, derive
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, with_known_size
 from tillroll.operators.splitting import is_held_out
 from tillroll.plans.receipts.lines import distinct_items, with_receipts
 from tillroll.plans.receipts.rules import ESTABLISHED, Rules
@@ -107,7 +107,7 @@ def _retailer_markups(items: DataFrame) -> DataFrame:
     """How many steps above a product's median each retailer typically sells it."""
     products = _median_steps(items.where("upc IS NOT NULL"), ["upc"])
     usual = products.where(f"items >= {MIN_PRODUCT_ITEMS}").selectExpr("upc", "step AS usual")
-    compared = lookup(items, materialize(usual), ["upc"], spread_by=_ITEM, how="inner")
+    compared = lookup(items, with_known_size(usual), ["upc"], spread_by=_ITEM, how="inner")
     medians = _median_steps(derive(compared, step="step - usual"), ["retailer_id"])
     return medians.selectExpr(
         "retailer_id", f"int(step * items DIV (items + {MARKUP_PRIOR_ITEMS})) AS markup"

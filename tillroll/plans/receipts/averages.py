@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import aggregate, derive
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, with_known_size
 from tillroll.plans.receipts.lines import (
     LINE_KEY,
     distinct_items,
@@ -164,7 +164,7 @@ def _product_cells(lines: DataFrame, rules: Rules) -> DataFrame:
     products = lines.where(
         "copies IS NOT NULL AND upc IS NOT NULL AND primary_category_id IS NOT NULL"
     )
-    modes = materialize(category_modes(lines))
+    modes = with_known_size(category_modes(lines))
     capped = derive(
         lookup(products, modes, ["primary_category_id"], spread_by=LINE_KEY),
         **{f"capped_{measure}": _capped(measure, rules) for measure in MEASURES},

@@ -21,7 +21,13 @@ from tillroll.sources.tables import TableFolder, Tables, read_parquet, read_tabl
 from tillroll.sources.warehouse import Warehouse, expect_count
 
 AMOUNT_COLUMNS = {"receipts": ("total_price",), "receiptitems": MEASURES}
-_ROW_IDS = {"receipts": "id", "receiptitems": "receipt_item_id"}
+# Rows that agree in this column are copies of each other.
+ROW_IDS = {
+    "receipts": "id",
+    "receiptitemdetails": "receipt_item_id",
+    "receiptitems": "receipt_item_id",
+}
+
 _AUDIT_SCHEMA = (
     "table_name string, column_name string, row_count bigint, already_null bigint,"
     " sentinels bigint, amounts bigint, unreadable bigint, nulls_after bigint,"
@@ -118,7 +124,7 @@ def _write_typed_table(
 ) -> list[tuple]:
     """Write one table and its unreadable cells, and return its verified audit rows."""
     columns = AMOUNT_COLUMNS[name]
-    cells = _classified_cells(tables[name], _ROW_IDS[name], columns)
+    cells = _classified_cells(tables[name], ROW_IDS[name], columns)
     census = {
         (column, kind): count
         for column, kind, count in cells.groupBy("column_name", "kind").count().collect()

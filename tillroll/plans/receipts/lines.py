@@ -9,10 +9,10 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.values import to_date, to_time
-from tillroll.operators.copies import collapse_copies, expand_copies
+from tillroll.operators.copies import collapse_copies, expand_copies, has_flood_of_copies
 from tillroll.operators.frames import derive
 from tillroll.operators.joins import find_hot_keys, lookup, salted_join
-from tillroll.plans.receipts.cleaning import with_typed_amounts
+from tillroll.plans.receipts.cleaning import ROW_IDS, with_typed_amounts
 from tillroll.sources.tables import TableFolder, Tables
 
 LINE_KEY = ("receipt_id", "receipt_item_id")
@@ -98,7 +98,8 @@ def names_by_id_text(tables: Tables, name: str) -> DataFrame:
 
 def named_rows(lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per copy of each line that has a receipt, with brand and category names."""
-    rows = expand_copies(lines)
+    flooded = any(has_flood_of_copies(tables[name], key) for name, key in ROW_IDS.items())
+    rows = expand_copies(lines.where("copies IS NOT NULL"), spread=flooded)
     for name, (id_text, _) in _NAMES.items():
         rows = lookup(
             rows,

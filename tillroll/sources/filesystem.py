@@ -68,6 +68,11 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not move {source} to {destination}")
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    system, target = _locate(spark, path)
+    system.mkdirs(target)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     """Create a uniquely named folder in ``parent`` that is removed when the application ends."""
     system, target = _locate(spark, f"{parent}/tillroll-{uuid.uuid4().hex}")

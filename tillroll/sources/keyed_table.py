@@ -18,13 +18,18 @@ class KeyedTable:
     """One row per key, where null is a key like any other.
 
     An upsert stores only the changed rows, so its cost follows the change and not the table.
-    Every few upserts the table is rewritten whole, which keeps reading it cheap.
+    Every few upserts the table is rewritten whole, which keeps reading it cheap. A schema is
+    needed only for a table that may not have been written yet.
     """
 
-    def __init__(self, folder: VersionedFolder, keys: Sequence[str], schema: StructType | str):
+    def __init__(
+        self, folder: VersionedFolder, keys: Sequence[str], schema: StructType | str | None = None
+    ):
+        if not (schema or folder.latest):
+            raise FileNotFoundError(f"Nothing has been published in {folder.root}")
         self.folder = folder
         self.keys = list(keys)
-        self.schema = schema
+        self.schema = schema or folder.spark.read.parquet(folder.latest.path).schema
 
     def read(self) -> DataFrame:
         """The current rows."""

@@ -1,7 +1,5 @@
 """Listening for deliveries. A delivery is announced once all its lines have been stored."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.frames import aggregate
@@ -9,7 +7,6 @@ from tillroll.plans.drops.landing import land, read_landed
 from tillroll.plans.drops.records import CsvDrop, lines_near
 from tillroll.sources.loaded_table import attach_loads, table_folder
 from tillroll.sources.tables import read_table, stream_table
-from tillroll.sources.versions import VersionedFolder
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.runner import publish_batches
 
@@ -30,7 +27,12 @@ def stream_drop_ingest(
 ) -> DataFrame:
     """Land each new CSV delivery exactly once, by organization and class, as it arrives."""
     area = (warehouse or Warehouse(spark)).area("drop_ingest")
-    loads = _load_arrivals(data_dir, area, lambda arrivals, drop, path: land(drop, path))
+    loads = area.folder("loads")
+
+    def ingest(arrivals: DataFrame, label: str) -> None:
+        loads.publish(lambda path: land(_open(arrivals, data_dir, path), path), label)
+
+    publish_batches(stream_table(spark, data_dir, "drop_files"), area, loads, ingest)
     return read_landed(spark, loads.paths("records")).drop("json_line")
 
 
@@ -39,31 +41,27 @@ def stream_file_notices(
 ) -> DataFrame:
     """Issue one notice per delivered file: whether it was taken, and what records it held."""
     area = (warehouse or Warehouse(spark)).area("notices")
+    loads = area.folder("loads")
 
-    def write(arrivals: DataFrame, drop: CsvDrop, path: str) -> None:
-        _notices(arrivals, drop).write.parquet(table_folder(path, NOTICES_TABLE))
-
-    loads = _load_arrivals(data_dir, area, write)
-    notices = attach_loads(area, NOTICES_TABLE, _NOTICE_COLUMNS, "parquet", loads)
-    return notices.select(*_NOTICE_COLUMNS)
-
+    def audit_table() -> DataFrame:
+        return attach_loads(area, NOTICES_TABLE, _NOTICE_COLUMNS, "parquet", loads)
 
-def _load_arrivals(
-    data_dir: str, area: Warehouse, write: Callable[[DataFrame, CsvDrop, str], None]
-) -> VersionedFolder:
-    """Publish one load per batch of deliveries."""
-    loads = area.folder("loads")
+    def notify(arrivals: DataFrame, label: str) -> None:
+        def write(path: str) -> None:
+            notices = _notices(arrivals, _open(arrivals, data_dir, path))
+            notices.write.parquet(table_folder(path, NOTICES_TABLE))
 
-    def publish(arrivals: DataFrame, label: str) -> None:
-        lines = lines_near(arrivals, read_table(area.spark, data_dir, "drop_lines"))
+        loads.publish(write, label)
+        audit_table()
 
-        def load(path: str) -> None:
-            write(arrivals, CsvDrop.of(arrivals, lines, f"{path}/deliveries"), path)
+    publish_batches(stream_table(spark, data_dir, "drop_files"), area, loads, notify)
+    return audit_table().select(*_NOTICE_COLUMNS)
 
-        loads.publish(load, label)
 
-    publish_batches(stream_table(area.spark, data_dir, "drop_files"), area, loads, publish)
-    return loads
+def _open(arrivals: DataFrame, data_dir: str, load_path: str) -> CsvDrop:
+    """The lines are listed anew for each batch, and its headers are kept with its load."""
+    lines = read_table(arrivals.sparkSession, data_dir, "drop_lines")
+    return CsvDrop.of(arrivals, lines_near(arrivals, lines), f"{load_path}/deliveries")
 
 
 def _notices(arrivals: DataFrame, drop: CsvDrop) -> DataFrame:
