@@ -65,10 +65,17 @@ def test_a_flood_of_copies_is_noticed_and_expands_in_many_tasks(spark, skewed):
     assert largest_partition_share(copies.expand_copies(flood, spread=True)) < 0.2
 
 
-def test_folding_nearby_copies_keeps_their_number(spark):
-    folded = copies.fold_nearby_copies(spark.range(30_000).selectExpr("id % 2 AS key"), "key")
-    assert folded.count() < 300
-    assert_same_rows(folded.groupBy("key").sum("copies"), [(0, 15_000), (1, 15_000)])
+def test_nearby_copies_are_thinned_out(spark):
+    thinned = copies.without_nearby_copies(spark.range(30_000).selectExpr("id % 2 AS key"), "key")
+    assert thinned.count() < 300
+    assert_same_rows(thinned.distinct(), [(0,), (1,)])
+
+
+@pytest.mark.parametrize("keys", [[], [5], [3, *range(9000, 9400)], [-(2**63), -1, 2**63 - 1]])
+def test_key_ranges_cover_the_keys_and_little_else(spark, keys):
+    rows = local_frame(spark, zip(keys), "id bigint")
+    near = joins.near_keys(spark.range(10_000).union(rows).distinct(), rows, "id")
+    assert_same_rows(near, zip(keys))
 
 
 def test_ordered_results_carry_across_ranges(cluster_like):

@@ -162,7 +162,7 @@ def test_a_load_of_averages_applies_once(spark, awkward_dir, warehouse):
     refresh.refresh_fallback_averages(spark, awkward_dir, warehouse)
     again = refresh.refresh_fallback_averages(spark, awkward_dir, warehouse)
     assert_matches_sql(again, awkward_dir, "refresh_fallback_averages")
-    assert len(warehouse.folder("fallback_averages").versions) == 2
+    assert len(warehouse.folder("fallback_sums").versions) == 2
 
 
 def test_the_database_holds_the_rows_unchanged(spark, awkward_dir):

@@ -1,6 +1,7 @@
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows
 from tillroll.operators.frames import local_frame
@@ -44,15 +45,15 @@ def test_a_table_is_created_once_even_if_the_catalog_is_lost(spark, warehouse):
 
 
 def test_upserts_survive_merging_and_apply_once(spark, warehouse):
-    table = KeyedTable(warehouse.folder("t"), ["key"], SCHEMA)
+    table = KeyedTable(warehouse, "t", ["key"], StructType.fromDDL(SCHEMA))
     expected = {}
     for n in range(MAX_UNMERGED_UPSERTS + 3):
         changes = {None: n, f"k{n % 4}": n, f"only{n}": n}
         table.upsert(local_frame(spark, changes.items(), SCHEMA), f"load-{n}")
         expected |= changes
-    reopened = KeyedTable(warehouse.folder("t"), ["key"], SCHEMA)
+    reopened = KeyedTable(warehouse, "t", ["key"], StructType.fromDDL(SCHEMA))
     reopened.upsert(local_frame(spark, [(None, -1)], SCHEMA), "load-0")
-    assert_same_rows(reopened.read(), expected.items())
+    assert_same_rows(warehouse.table("t"), expected.items())
 
 
 def test_csv_keeps_every_kind_of_text(spark, tmp_path):

@@ -38,7 +38,10 @@ def test_the_split_into_runs_does_not_matter(spark, awkward_dir, data, warehouse
     assert_matches_sql(JOBS[name](spark, data_dir, warehouse), awkward_dir, name)
 
 
-@pytest.mark.parametrize("name", ["stream_customer_answers", "stream_drop_ingest"])
+@pytest.mark.parametrize(
+    "name",
+    ["stream_customer_answers", "stream_drop_ingest", "stream_item_assembly", "stream_mode_price"],
+)
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_stopped_batch_is_neither_lost_nor_repeated(
     spark, data, warehouse, monkeypatch, name, after_publishing
@@ -54,11 +57,14 @@ def test_a_stopped_batch_is_neither_lost_nor_repeated(
         raise InterruptedError
 
     add_rows(data, receipts=[(1, 7, "a", "5"), (2, 7, "b", "9")])
+    add_rows(data, receiptitemdetails=[(n, 1, "P", None, "c") for n in (1, 2)])
+    add_rows(data, receiptitems=[(1, "4", "1")])
     data_dir = deliver(data, 1, "a.csv", ["v", "1"])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(VersionedFolder, "publish", stop)
         JOBS[name](spark, data_dir, warehouse)
     add_rows(data, receipts=[(2, 7, "b", "9"), (3, 7, None, "1")])
+    add_rows(data, receiptitems=[(1, "4", "1"), (2, "3", "1")])
     deliver(data, 2, "a.csv", ["v", "2"])
     assert_matches_sql(JOBS[name](spark, data_dir, warehouse), data_dir, name)
 

@@ -9,7 +9,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StructField, StructType
 
 from tillroll.operators.frames import aggregate, derive
 from tillroll.operators.joins import find_hot_keys, shuffle_partitions
@@ -41,16 +40,16 @@ def expand_copies(rows: DataFrame, spread: bool) -> DataFrame:
     return derive(chunks, copy_no=numbers).drop("_start", "copies")
 
 
-def fold_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Collapse the copies within each batch of rows into one row with ``copies``.
+def without_nearby_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep one of the copies within each batch of rows.
 
-    Stateful stream operators have no map-side step of their own. This one needs no shuffle
+    Dropping duplicates from a stream has no map-side step of its own. This one needs no shuffle
     and keeps a flood of copies away from the single task that owns their key.
     """
 
-    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, first, copies = np.unique(batch[key], return_index=True, return_counts=True)
-            yield batch.take(first).append_column("copies", pa.array(copies, pa.int64()))
+            _, first_rows = np.unique(batch[key], return_index=True)
+            yield batch.take(first_rows)
 
-    return rows.mapInArrow(fold, StructType([*rows.schema, StructField("copies", LongType())]))
+    return rows.mapInArrow(thin, rows.schema)

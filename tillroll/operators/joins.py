@@ -19,6 +19,7 @@ MIN_SAMPLED_ROWS = 10
 # Keys beyond these hold under 0.1% of the rows each and are left to adaptive skew handling.
 MAX_HOT_KEYS = 1000
 SLICES_PER_PARTITION = 8
+KEY_RANGE_BITS = 7
 
 
 @dataclass(frozen=True)
@@ -127,3 +128,23 @@ def lookup(
     """Attach to ``rows`` the columns of a table that has one or a few rows per key."""
     strategy = Lookup(rows, keys, like=table, spread_by=spread_by, key_source=key_source)
     return strategy.join(table, how)
+
+
+def near_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
+    """The table's rows within a few ranges of an integer key that cover all keys of ``rows``.
+
+    The ranges reach the scan. Where a table is stored roughly in key order, joining a small
+    batch to it then reads little more than the batch's own part.
+    """
+    lowest, highest = rows.selectExpr(f"min({key})", f"max({key})").first()
+    if lowest is None:
+        return table.limit(0)
+    shift = max((highest - lowest).bit_length() - KEY_RANGE_BITS, 0)
+    buckets = rows.groupBy(F.shiftright(key, shift)).agg(F.min(key), F.max(key)).collect()
+    ranges: list[list[int]] = []
+    for bucket, first, last in sorted(buckets):
+        if ranges and ranges[-1][1] >> shift == bucket - 1:
+            ranges[-1][1] = last
+        else:
+            ranges.append([first, last])
+    return table.where(" OR ".join(f"{key} BETWEEN {first} AND {last}" for first, last in ranges))

@@ -14,7 +14,7 @@ from tillroll.functions.delimited import split_fields, unique_names
 from tillroll.functions.names import file_class, is_picked_up, table_name
 from tillroll.functions.text import lower_case
 from tillroll.operators.frames import aggregate, derive
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, near_keys
 from tillroll.scratch import materialize
 from tillroll.sources.tables import read_table
 from tillroll.sources.versions import VersionedFolder
@@ -131,12 +131,6 @@ def json_keys(lowered_names: Column | str) -> Column:
     return F.sort_array(F.array_distinct(lowered_names))
 
 
-def lines_near(deliveries: DataFrame, lines: DataFrame) -> DataFrame:
-    """The lines within the deliveries' id range, which lets the scan skip older deliveries."""
-    lowest, highest = deliveries.selectExpr("min(file_id)", "max(file_id)").first()
-    return lines.where(F.col("file_id").between(lowest, highest))
-
-
 def load_new_deliveries(
     loads: VersionedFolder,
     deliveries: DataFrame,
@@ -156,6 +150,6 @@ def load_new_deliveries(
 
     def load(path: str) -> None:
         new = materialize(deliveries, f"{path}/deliveries")
-        write(new, lines_near(new, lines) if loads.latest else lines, path)
+        write(new, near_keys(lines, new, "file_id") if loads.latest else lines, path)
 
     loads.publish(load)

@@ -2,42 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.functions.values import to_time
-from tillroll.operators.frames import aggregate
 from tillroll.plans.receipts.averages import PLAIN_KEYS, PLAIN_MEANS, plain_level_sums
 from tillroll.plans.receipts.lines import matched_lines
-from tillroll.scratch import materialize
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.tables import TableFolder, Tables, read_table
 from tillroll.sources.warehouse import Warehouse
 
 _KEYS = ("fallback_level", *PLAIN_KEYS)
-_SUMS = {"line_count": "bigint", "price_sum": "decimal(38,4)", "quantity_sum": "decimal(38,4)"}
-_SCHEMA = ", ".join(
-    [f"{name} string" for name in _KEYS] + [f"{name} {kind}" for name, kind in _SUMS.items()]
-)
+_SUMS = "line_count bigint, price_sum decimal(38,4), quantity_sum decimal(38,4)"
 
 
 class StoredAverages:
     """One table of exact sums and counts per level and group, to which loads are added."""
 
     def __init__(self, warehouse: Warehouse):
-        self._table = KeyedTable(warehouse.folder("fallback_averages"), _KEYS, _SCHEMA)
+        schema = StructType.fromDDL(", ".join([*(f"{name} string" for name in _KEYS), _SUMS]))
+        self._table = KeyedTable(warehouse, "fallback_sums", _KEYS, schema)
 
     def add_load(self, tables: Tables, load_name: str) -> None:
         """Add the lines of ``tables["receipts"]``, which no other load may contain.
 
-        Only the groups that the load touches are rewritten. A known name changes nothing.
+        Only the groups that the load touches are upserted. A known name changes nothing.
         """
-        if self._table.has_applied(load_name):
-            return
-        sums = plain_level_sums(matched_lines(tables, PLAIN_KEYS))
-        if self._table.folder.latest:
-            added = materialize(sums)
-            both = added.unionByName(self._table.rows_for(added))
-            sums = aggregate(both, _KEYS, **{name: f"sum({name})" for name in _SUMS})
-        self._table.upsert(sums, load_name)
+        self._table.accumulate(plain_level_sums(matched_lines(tables, PLAIN_KEYS)), load_name)
 
     def read(self) -> DataFrame:
         return self._table.read().selectExpr(*_KEYS, "line_count", *PLAIN_MEANS)

@@ -1,4 +1,4 @@
-"""A Parquet table that takes upserts."""
+"""A Parquet table that takes upserts, shown in the catalog as a view."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.frames import latest_per_key, union_all
 from tillroll.sources.tables import read_parquet
-from tillroll.sources.versions import Version, VersionedFolder
+from tillroll.sources.versions import Version
+from tillroll.sources.warehouse import Warehouse, sql_name
 
 MAX_UNMERGED_UPSERTS = 8
 _MERGED = "merged-"
@@ -18,54 +18,58 @@ class KeyedTable:
     """One row per key, where null is a key like any other.
 
     An upsert stores only the changed rows, so its cost follows the change and not the table.
-    Every few upserts the table is rewritten whole, which keeps reading it cheap. A schema is
-    needed only for a table that may not have been written yet.
+    Every few upserts the table is rewritten whole, which keeps reading it cheap.
     """
 
-    def __init__(
-        self, folder: VersionedFolder, keys: Sequence[str], schema: StructType | str | None = None
-    ):
-        if not (schema or folder.latest):
-            raise FileNotFoundError(f"Nothing has been published in {folder.root}")
-        self.folder = folder
+    def __init__(self, warehouse: Warehouse, name: str, keys: Sequence[str], schema: StructType):
+        self.folder = warehouse.folder(name)
         self.keys = list(keys)
-        self.schema = schema or folder.spark.read.parquet(folder.latest.path).schema
+        self._warehouse = warehouse
+        self._name = name
+        self._schema = schema
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        live = self._live_versions()
-        base = self._read(live[:1])
-        if len(live) < 2:
-            return base
-        changes = union_all(
-            self._read([version]).withColumn("_version", F.lit(version.number))
-            for version in live[1:]
-        )
-        latest = latest_per_key(changes, self.keys, ["_version"]).drop("_version")
-        return self._match_keys(base, changes, "left_anti").unionByName(latest)
-
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The current rows whose key occurs in ``keys``."""
-        return self._match_keys(self.read(), keys, "left_semi")
+        """The current rows. The catalog's view is brought up to date as well."""
+        if not self.folder.latest:
+            return read_parquet(self.folder.spark, [], self._schema)
+        return self._warehouse.replace_view(self._name, self._current_rows_sql())
 
-    def has_applied(self, label: str) -> bool:
-        return self.folder.find(label) is not None
+    def upsert(self, changes: DataFrame, label: str) -> DataFrame:
+        """Insert or replace rows, at most one per key, and return them as stored.
 
-    def upsert(self, changes: DataFrame, label: str) -> None:
-        """Insert or replace rows, at most one per key. A label is applied only once."""
-        self.folder.publish(changes.write.parquet, label)
+        A label is applied only once.
+        """
+        version = self.folder.publish(changes.select(*self._schema.names).write.parquet, label)
         if len(self._live_versions()) > MAX_UNMERGED_UPSERTS:
             self.folder.publish(self.read().write.parquet, f"{_MERGED}{self.folder.latest.number}")
+        self.read()
+        return read_parquet(self.folder.spark, [version.path], self._schema)
+
+    def accumulate(self, amounts: DataFrame, label: str) -> DataFrame:
+        """Add ``amounts`` to the other columns of their keys, and return the new totals."""
+        if self.folder.latest and not self.folder.find(label):
+            both = amounts.withColumn("_new", F.lit(True)).unionByName(self.read(), True)
+            sums = [F.sum(name).alias(name) for name in amounts.columns if name not in self.keys]
+            totals = both.groupBy(*self.keys).agg(*sums, F.max("_new").alias("_changed"))
+            amounts = totals.where("_changed")
+        return self.upsert(amounts, label)
 
     def _live_versions(self) -> list[Version]:
         versions = self.folder.versions
         merged = [at for at, version in enumerate(versions) if version.label.startswith(_MERGED)]
         return versions[max(merged, default=0) :]
 
-    def _read(self, versions: Sequence[Version]) -> DataFrame:
-        return read_parquet(self.folder.spark, [version.path for version in versions], self.schema)
-
-    def _match_keys(self, rows: DataFrame, others: DataFrame, how: str) -> DataFrame:
-        key = F.struct(*self.keys)
-        wanted = others.select(key.alias("_key"))
-        return rows.withColumn("_key", key).join(wanted, "_key", how).drop("_key")
+    def _current_rows_sql(self) -> str:
+        base, *changes = (
+            f"SELECT struct({', '.join(self.keys)}) AS key, struct(*) AS entry,"
+            f" {version.number} AS version FROM parquet.{sql_name(version.path)}"
+            for version in self._live_versions()
+        )
+        if not changes:
+            return f"SELECT entry.* FROM ({base})"
+        return f"""
+            WITH changes AS ({" UNION ALL ".join(changes)})
+            SELECT entry.* FROM ({base}) AS base ANTI JOIN changes USING (key)
+            UNION ALL
+            SELECT entry.* FROM (SELECT max_by(entry, version) AS entry FROM changes GROUP BY key)
+            """

@@ -98,6 +98,12 @@ class Warehouse:
                 self.declare_table(name, path, schema)
         return self.table(name)
 
+    def replace_view(self, name: str, query: str) -> DataFrame:
+        """Let a name stand for a query, and return the view."""
+        self.create_database()
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.full_name(name)} AS {query}")
+        return self.table(name)
+
     def declare_table(self, name: str, path: str, schema: StructType) -> bool:
         """Register an external Parquet table unless the name is taken; true if it was new."""
         if self.has_table(name):

@@ -3,36 +3,29 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.frames import aggregate
+from tillroll.operators.joins import near_keys
 from tillroll.plans.drops.landing import land, read_landed
-from tillroll.plans.drops.records import CsvDrop, lines_near
-from tillroll.sources.loaded_table import attach_loads, table_folder
+from tillroll.plans.drops.records import CsvDrop
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.sources.warehouse import Warehouse
-from tillroll.streaming.runner import publish_batches
+from tillroll.streaming.runner import append_stream, publish_batches
 
-NOTICES_TABLE = "file_notices"
-
-_NOTICE_COLUMNS = {
-    "file_id": "bigint",
-    "organization_code": "string",
-    "file_name": "string",
-    "status": "string",
-    "good_records": "bigint",
-    "bad_records": "bigint",
-}
+_NOTICE_SCHEMA = (
+    "file_id bigint, organization_code string, file_name string, status string,"
+    " good_records bigint, bad_records bigint"
+)
 
 
 def stream_drop_ingest(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Land each new CSV delivery exactly once, by organization and class, as it arrives."""
-    area = (warehouse or Warehouse(spark)).area("drop_ingest")
-    loads = area.folder("loads")
+    loads = (warehouse or Warehouse(spark)).folder("streamed_landing")
 
     def ingest(arrivals: DataFrame, label: str) -> None:
         loads.publish(lambda path: land(_open(arrivals, data_dir, path), path), label)
 
-    publish_batches(stream_table(spark, data_dir, "drop_files"), area, loads, ingest)
+    publish_batches(stream_table(spark, data_dir, "drop_files"), loads, ingest)
     return read_landed(spark, loads.paths("records")).drop("json_line")
 
 
@@ -40,28 +33,19 @@ def stream_file_notices(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Issue one notice per delivered file: whether it was taken, and what records it held."""
-    area = (warehouse or Warehouse(spark)).area("notices")
-    loads = area.folder("loads")
-
-    def audit_table() -> DataFrame:
-        return attach_loads(area, NOTICES_TABLE, _NOTICE_COLUMNS, "parquet", loads)
-
-    def notify(arrivals: DataFrame, label: str) -> None:
-        def write(path: str) -> None:
-            notices = _notices(arrivals, _open(arrivals, data_dir, path))
-            notices.write.parquet(table_folder(path, NOTICES_TABLE))
-
-        loads.publish(write, label)
-        audit_table()
-
-    publish_batches(stream_table(spark, data_dir, "drop_files"), area, loads, notify)
-    return audit_table().select(*_NOTICE_COLUMNS)
+    return append_stream(
+        stream_table(spark, data_dir, "drop_files"),
+        warehouse or Warehouse(spark),
+        "file_notices",
+        _NOTICE_SCHEMA,
+        lambda arrivals, path: _notices(arrivals, _open(arrivals, data_dir, path)),
+    )
 
 
 def _open(arrivals: DataFrame, data_dir: str, load_path: str) -> CsvDrop:
     """The lines are listed anew for each batch, and its headers are kept with its load."""
     lines = read_table(arrivals.sparkSession, data_dir, "drop_lines")
-    return CsvDrop.of(arrivals, lines_near(arrivals, lines), f"{load_path}/deliveries")
+    return CsvDrop.of(arrivals, near_keys(lines, arrivals, "file_id"), f"{load_path}/deliveries")
 
 
 def _notices(arrivals: DataFrame, drop: CsvDrop) -> DataFrame:

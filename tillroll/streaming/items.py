@@ -1,21 +1,33 @@
 """Jobs that follow the receipt items as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.concurrency import map_concurrently
 from tillroll.functions.values import to_amount
-from tillroll.operators.copies import fold_nearby_copies
-from tillroll.operators.frames import aggregate, derive
+from tillroll.operators.frames import aggregate
+from tillroll.operators.joins import near_keys
 from tillroll.plans.receipts.imputation import Imputation, apply_fallbacks
-from tillroll.plans.receipts.lines import distinct_details
+from tillroll.plans.receipts.lines import categorized_items
 from tillroll.plans.receipts.modes import count_votes, elect_modes
 from tillroll.plans.receipts.rules import CORRECTED, MEASURES, Rules
+from tillroll.scratch import materialize
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.tables import TableFolder, Tables, stream_table
+from tillroll.sources.tables import TableFolder, Tables, read_table, stream_table
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.runner import append_stream, first_arrivals, publish_batches
 
 _ITEM = "receipt_item_id"
+_CATEGORY = "primary_category_id"
+_ASSEMBLED_SCHEMA = (
+    "receipt_item_id bigint, receipt_id bigint, upc string, brand_id string,"
+    " primary_category_id string, price decimal(18,4), quantity decimal(18,4)"
+)
+_IMPUTED_SCHEMA = (
+    "receipt_item_id bigint, price double, price_imputed boolean, quantity double,"
+    " quantity_imputed boolean"
+)
+_VOTES_SCHEMA = "primary_category_id string, measure string, value decimal(18,4), votes bigint"
 
 
 def stream_item_assembly(
@@ -41,18 +53,14 @@ def stream_item_assembly(
         _ITEM, "-details_seen AS details_seen", "-amounts_seen AS amounts_seen"
     )
     changes = _total_sightings(sightings).unionByName(taken_off, allowMissingColumns=True)
-    columns = [_ITEM, "details.*", "amounts.*"]
-    area = (warehouse or Warehouse(spark)).area("assembled_items")
-    table = area.folder("table")
 
-    def append(batch: DataFrame, label: str) -> None:
-        completed = _total_sightings(batch).where(
-            "details IS NOT NULL AND amounts IS NOT NULL AND least(details_seen, amounts_seen) = 0"
-        )
-        table.publish(lambda path: completed.select(*columns).write.parquet(f"{path}/rows"), label)
+    def completed(batch: DataFrame, _: str) -> DataFrame:
+        whole = _total_sightings(batch).dropna(subset=["details", "amounts"])
+        new = whole.where("least(details_seen, amounts_seen) = 0")
+        return new.select(_ITEM, "details.*", "amounts.*")
 
-    publish_batches(changes, area, table, append)
-    return table.read_all("rows", changes.select(*columns).schema)
+    warehouse = warehouse or Warehouse(spark)
+    return append_stream(changes, warehouse, "assembled_items", _ASSEMBLED_SCHEMA, completed)
 
 
 def stream_impute_items(
@@ -60,19 +68,22 @@ def stream_impute_items(
 ) -> DataFrame:
     """Fill missing and outlying amounts as they arrive, from averages stored beforehand.
 
-    The first run fixes the averages. It also resolves every known item's fallbacks, which
-    leaves the stream one narrow join in place of seven.
+    The first run fixes the averages. It also resolves every known item's fallbacks and stores
+    them in id order, so a batch makes one narrow join with its own part of them.
     """
-    area = (warehouse or Warehouse(spark)).area("imputed_items")
-    prepared = area.folder("fallbacks").publish(
+    warehouse = warehouse or Warehouse(spark)
+    prepared = warehouse.folder("fixed_fallbacks").publish(
         lambda path: _store_fallbacks(TableFolder(spark, data_dir), rules, path), "prepared"
     )
     fallbacks = spark.read.parquet(f"{prepared.path}/by_item")
+
+    def filled(batch: DataFrame, load_path: str) -> DataFrame:
+        items = materialize(batch, f"{load_path}/as_scanned")
+        matched = items.join(near_keys(fallbacks, items, _ITEM), _ITEM, "left")
+        return apply_fallbacks(matched, rules).drop("price_fallback", "quantity_fallback")
+
     amounts = _typed(first_arrivals(stream_table(spark, data_dir, "receiptitems"), _ITEM))
-    filled = apply_fallbacks(amounts.join(fallbacks, _ITEM, "left"), rules)
-    return append_stream(
-        filled.select(_ITEM, "price", "price_imputed", "quantity", "quantity_imputed"), area
-    )
+    return append_stream(amounts, warehouse, "imputed_items", _IMPUTED_SCHEMA, filled)
 
 
 def stream_mode_price(
@@ -80,20 +91,23 @@ def stream_mode_price(
 ) -> DataFrame:
     """Keep each category's most common price and quantity current.
 
-    Votes only grow, so a new mode is either the stored one or a value whose count just changed.
+    Each batch is added to a table of votes. Votes only grow, so a new mode is either the stored
+    one or a value whose count has just changed.
     """
-    amounts = _typed(fold_nearby_copies(stream_table(spark, data_dir, "receiptitems"), _ITEM))
-    items = amounts.join(distinct_details(TableFolder(spark, data_dir)), _ITEM)
-    votes = count_votes(derive(items, item_copies="copies * detail_copies"))
-    area = (warehouse or Warehouse(spark)).area("category_modes")
-    modes = KeyedTable(area.folder("table"), ["primary_category_id"], elect_modes(votes).schema)
+    warehouse = warehouse or Warehouse(spark)
+    details = read_table(spark, data_dir, "receiptitemdetails")
+    vote_keys = [_CATEGORY, "measure", "value"]
+    votes = KeyedTable(warehouse, "category_votes", vote_keys, StructType.fromDDL(_VOTES_SCHEMA))
+    modes = KeyedTable(warehouse, "category_modes", [_CATEGORY], elect_modes(votes.read()).schema)
     standing = ", ".join(f"'{name}', mode_{name}, {name}_votes" for name in MEASURES)
 
-    def update(changed_votes: DataFrame, label: str) -> None:
-        holders = modes.read().selectExpr(*modes.keys, f"stack({len(MEASURES)}, {standing})")
-        modes.upsert(elect_modes(changed_votes.union(holders)), label)
+    def update(batch: DataFrame, label: str) -> None:
+        tables = {"receiptitems": batch, "receiptitemdetails": near_keys(details, batch, _ITEM)}
+        challengers = votes.accumulate(count_votes(categorized_items(tables)), label)
+        holders = modes.read().selectExpr(_CATEGORY, f"stack({len(MEASURES)}, {standing})")
+        modes.upsert(elect_modes(challengers.union(holders)), label)
 
-    publish_batches(votes, area, modes.folder, update)
+    publish_batches(stream_table(spark, data_dir, "receiptitems"), modes.folder, update)
     return modes.read()
 
 
@@ -115,10 +129,8 @@ def _typed(items: DataFrame) -> DataFrame:
 def _store_fallbacks(tables: Tables, rules: Rules, path: str) -> None:
     imputation = Imputation.prepare(tables, rules)
     items = imputation.with_fallbacks(imputation.lines.where(f"{_ITEM} IS NOT NULL"))
-    outputs = {
-        "by_item": items.select(_ITEM, "price_fallback", "quantity_fallback"),
-        **imputation.levels,
-    }
+    by_item = materialize(items.select(_ITEM, "price_fallback", "quantity_fallback"))
+    outputs = {"by_item": by_item.orderBy(_ITEM), **imputation.levels}
     map_concurrently(
         items.sparkSession, lambda name: outputs[name].write.parquet(f"{path}/{name}"), outputs
     )

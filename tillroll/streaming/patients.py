@@ -7,15 +7,19 @@ from tillroll.sources.tables import SCHEMAS, read_parquet, stream_table
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.runner import publish_batches
 
+LINE_TABLE = "regression_line"
+
 
 def stream_linreg_fit(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
 ) -> DataFrame:
     """Keep the one-feature line current. The state is a few moments, however many rows come."""
-    line = fit_line(stream_table(spark, data_dir, "patients"))
-    area = (warehouse or Warehouse(spark)).area("regression_line")
-    folder = area.folder("table")
-    publish_batches(line, area, folder, lambda row, label: folder.publish(row.write.parquet, label))
-    if not folder.latest:
-        return fit_line(read_parquet(spark, [], SCHEMAS["patients"]))
-    return read_parquet(spark, [folder.latest.path], line.schema)
+    warehouse = warehouse or Warehouse(spark)
+    publish_batches(
+        fit_line(stream_table(spark, data_dir, "patients")),
+        warehouse.folder(LINE_TABLE),
+        lambda line, label: warehouse.replace_table(LINE_TABLE, line, label),
+    )
+    if stored := warehouse.folder(LINE_TABLE).latest:
+        return warehouse.point_table(LINE_TABLE, stored.path)
+    return fit_line(read_parquet(spark, [], SCHEMAS["patients"]))

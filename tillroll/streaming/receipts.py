@@ -24,8 +24,8 @@ def stream_customer_answers(
         max_total_price="max(total_price)",
         retail_ids=RETAILER_LIST,
     )
-    area = (warehouse or Warehouse(spark)).area("customer_answers")
-    return upsert_stream(answers, ["customer_id"], area)
+    warehouse = warehouse or Warehouse(spark)
+    return upsert_stream(answers, warehouse, "customer_answers", ["customer_id"])
 
 
 def stream_daily_retailer_totals(
@@ -45,8 +45,7 @@ def stream_daily_retailer_totals(
         totals_to_impute=f"count_if({unusable})",
         trusted_total=f"sum(IF({unusable}, 0, total_price))",
     )
-    area = (warehouse or Warehouse(spark)).area("daily_retailer_totals")
-    return upsert_stream(totals, keys, area)
+    return upsert_stream(totals, warehouse or Warehouse(spark), "daily_retailer_totals", keys)
 
 
 def _new_receipts(spark: SparkSession, data_dir: str) -> DataFrame:

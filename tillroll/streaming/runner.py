@@ -1,13 +1,16 @@
-"""Running a stream to the end of what has arrived, so that the next run takes up from there."""
+"""Sinks that take each batch of a stream exactly once.
+
+A run ends when it has taken all that has arrived, and the next run takes up from there.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
-from tillroll.operators.copies import fold_nearby_copies
+from tillroll.operators.copies import without_nearby_copies
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.tables import read_parquet
+from tillroll.sources.loaded_table import attach_loads, table_folder
 from tillroll.sources.versions import VersionedFolder
 from tillroll.sources.warehouse import Warehouse
 
@@ -17,34 +20,16 @@ POLL_SETTING = "spark.tillroll.stream.pollInterval"
 
 def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
     """Each key's first row. A copy may come at any time, so there is no watermark."""
-    return fold_nearby_copies(stream, key).drop("copies").dropDuplicates([key])
-
-
-def run_stream(writer: DataStreamWriter, area: Warehouse) -> None:
-    """Run a stream with its checkpoint beside its output, so that the two stay together."""
-    interval = area.spark.conf.get(POLL_SETTING, None)
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    query = writer.trigger(**trigger).start(checkpointLocation=f"{area.root}/checkpoint")
-    try:
-        query.awaitTermination()
-    finally:
-        query.stop()
-
-
-def append_stream(rows: DataFrame, area: Warehouse) -> DataFrame:
-    """Append a stream to a Parquet table exactly once, and return the table."""
-    path = f"{area.root}/table"
-    run_stream(rows.writeStream.format("parquet").option("path", path), area)
-    return read_parquet(area.spark, [path], rows.schema)
+    return without_nearby_copies(stream, key).dropDuplicates([key])
 
 
 def publish_batches(
-    changes: DataFrame,
-    area: Warehouse,
-    folder: VersionedFolder,
-    publish: Callable[[DataFrame, str], object],
+    stream: DataFrame, folder: VersionedFolder, publish: Callable[[DataFrame, str], object]
 ) -> None:
-    """Call ``publish`` with each batch and a label for it, unless ``folder`` has that label."""
+    """Call ``publish`` with each batch and a label for it, unless ``folder`` has that label.
+
+    The checkpoint lies in the folder, so that it and the output stay together.
+    """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         label = f"batch-{batch_id}"
@@ -54,11 +39,44 @@ def publish_batches(
         else:
             publish(batch, label)
 
-    run_stream(changes.writeStream.outputMode("update").foreachBatch(on_batch), area)
+    interval = folder.spark.conf.get(POLL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
+    query = writer.start(checkpointLocation=f"{folder.root}/checkpoint")
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
+def append_stream(
+    stream: DataFrame,
+    warehouse: Warehouse,
+    table: str,
+    schema: str,
+    new_rows: Callable[[DataFrame, str], DataFrame],
+) -> DataFrame:
+    """Append the ``new_rows`` of each batch to a table, and return the table.
+
+    ``new_rows`` also gets the folder of the batch's load, for what it needs to keep.
+    """
+    loads = warehouse.folder(table)
+    columns = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(schema)}
+
+    def append(batch: DataFrame, label: str) -> None:
+        loads.publish(
+            lambda path: new_rows(batch, path).write.parquet(table_folder(path, table)), label
+        )
+        attach_loads(warehouse, table, columns, "parquet", loads)
+
+    publish_batches(stream, loads, append)
+    return attach_loads(warehouse, table, columns, "parquet", loads).select(*columns)
 
 
-def upsert_stream(totals: DataFrame, keys: list[str], area: Warehouse) -> DataFrame:
+def upsert_stream(
+    totals: DataFrame, warehouse: Warehouse, table: str, keys: list[str]
+) -> DataFrame:
     """Upsert the changed rows of a streaming aggregate into a table, and return the table."""
-    table = KeyedTable(area.folder("table"), keys, totals.schema)
-    publish_batches(totals, area, table.folder, table.upsert)
-    return table.read()
+    keyed = KeyedTable(warehouse, table, keys, totals.schema)
+    publish_batches(totals, keyed.folder, keyed.upsert)
+    return keyed.read()
