@@ -20,6 +20,7 @@ from tillroll.plans.drops import (
     reload,
     warehouse_load,
 )
+from tillroll.sources.jdbc import default_database
 from tillroll.sources.tables import TableFolder
 
 
@@ -91,6 +92,14 @@ def test_reloading_is_typed_and_all_or_nothing(spark, data, warehouse, stop_befo
     assert warehouse.area("reloaded").table("t").dtypes == [("only", "string")]
 
 
+def test_reloaded_tables_can_be_mirrored_to_a_database(spark, data):
+    with default_database(spark) as database:
+        for file_id, lines in enumerate([["old", "x"], ["Unit Price,n", "1.5,2"]]):
+            data_dir = deliver(data, file_id, "order.csv", lines)
+            reload.truncate_reload_tables(spark, data_dir, mirror=database)
+        assert_same_rows(spark.read.jdbc(database.url, '"order"'), [(1.5, 2)])
+
+
 def test_json_deliveries_are_appended_once(spark, data, warehouse):
     data_dir = deliver(data, 1, "a.json", ['{"amount": "1"}', '{"amount": 1}'])
     claims.json_lines_load(spark, data_dir, warehouse)

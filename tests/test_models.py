@@ -99,6 +99,34 @@ def test_the_random_split_is_even_and_depends_on_the_seed(spark, data):
     assert not split.exceptAll(classification.train_test_split(spark, data_dir, seed=8)).isEmpty()
 
 
+def test_random_holdout_accuracy_equals_brute_force(spark, awkward_dir):
+    specimens = read_table(spark, awkward_dir, "specimens")
+    eras = list(dict.fromkeys(era for _, era, *_ in sorted(rows_of(specimens)) if era is not None))
+    rows = sorted(rows_of(with_random_split(specimens.dropna(), "specimen_id", Fraction(3, 10), 7)))
+    tests, training = ([row for row in rows if row[-1] == part] for part in ("test", "train"))
+    correct = Counter()
+    for test in tests:
+        measures = np.array(test[2:6])
+        nearest = sorted(training, key=lambda row: np.square(measures - row[2:6]).sum())
+        for k in classification.NEIGHBOUR_COUNTS:
+            correct[k] += max(eras, key=[row[1] for row in nearest[:k]].count) == test[1]
+    assert_same_rows(
+        classification.knn_random_holdout(spark, awkward_dir),
+        [(k, len(tests), hits, hits / len(tests)) for k, hits in correct.items()],
+    )
+
+
+def test_the_random_holdout_line_is_fitted_on_the_other_patients(spark, awkward_dir):
+    patients = read_table(spark, awkward_dir, "patients").select("patient_id", "bmi", "progression")
+    rows = np.array(rows_of(patients), dtype=float)
+    rows = rows[np.isfinite(rows).all(axis=1)]
+    found = np.array(rows_of(regression.linreg_random_holdout(spark, awkward_dir)))
+    training = rows[~np.isin(rows[:, 0], found[:, 0])]
+    assert len(found) == -(-3 * len(rows) // 10)
+    line = np.polyfit(training[:, 1], training[:, 2], 1)
+    assert found[:, 3] == pytest.approx(np.polyval(line, found[:, 1]))
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
 def test_the_full_regression_equals_a_local_fit(spark, request, tables):
     data_dir = request.getfixturevalue(tables)

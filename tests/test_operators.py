@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, plan_of, rows_of
 from tillroll.operators import copies, joins, ordering
 from tillroll.operators.frames import collect_at_most, local_frame
+from tillroll.scratch import materialize
 
 
 def largest_partition_share(frame):
@@ -50,6 +51,13 @@ def test_lookup_broadcasts_only_a_small_table(spark):
     assert "Broadcast" not in plan_with(10**9)
 
 
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_UNPACKED_BYTES", 1 << 20)
+    table = materialize(spark.range(2000).selectExpr("id", "array_repeat('column', 200) AS header"))
+    joined = joins.lookup(spark.range(10**7), table, ["id"], spread_by=["id"])
+    assert "Broadcast" not in plan_of(joined)
+
+
 def test_collapsing_and_expanding_copies_restores_the_rows(spark):
     rows = [(1, None)] * 2501 + [(2, "b")] * 1000 + [(3, "c")]
     collapsed = copies.collapse_copies(local_frame(spark, rows, "id int, value string"), "id")

@@ -96,12 +96,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         classification.label_first_seen,
         classification.train_test_split,
         classification.knn_classify,
+        classification.knn_random_holdout,
         classification.knn_embeddings_classify,
         classification.knn_neighbours,
         classification.knn_approx_neighbours,
         classification.knn_confusion,
         classification.knn_cross_validation,
         regression.linreg_predict,
+        regression.linreg_random_holdout,
         regression.linreg_feature_screen,
         regression.linreg_all_features,
         receipts.stream_customer_answers,

@@ -20,6 +20,9 @@ MIN_SAMPLED_ROWS = 10
 MAX_HOT_KEYS = 1000
 SLICES_PER_PARTITION = 8
 KEY_RANGE_BITS = 7
+# Repeated arrays, such as CSV headers, can shrink a thousandfold in Parquet.
+ARRAY_COMPRESSION = 1000
+MAX_UNPACKED_BYTES = 128 << 20
 
 
 @dataclass(frozen=True)
@@ -35,19 +38,18 @@ def shuffle_partitions(rows: DataFrame) -> int:
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table's size, as Spark derives it from the input files, allows a broadcast."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    """Whether a table is under the broadcast threshold, and stays small once it is unpacked."""
+    return _is_small_on_disk(table) and not _unpacks_too_large(table)
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
     """Store a table that may be far smaller than its input, so that a join sees its real size."""
-    return table if fits_broadcast(table) else materialize(table)
+    return table if _is_small_on_disk(table) else materialize(table)
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that would fill a noticeable part of a shuffle partition on their own."""
-    if fits_broadcast(rows):
+    if _is_small_on_disk(rows):
         return HotKeys()
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
@@ -113,6 +115,9 @@ class Lookup:
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         if self._broadcast:
             return self._rows.join(F.broadcast(table), self._keys, how)
+        if _is_small_on_disk(table):
+            # Left to itself, Spark would go by the size on disk and broadcast after all.
+            table = table.hint("merge")
         return salted_join(self._rows, table, self._keys, self._hot, self._spread_by, how)
 
 
@@ -148,3 +153,20 @@ def near_keys(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
         else:
             ranges.append([first, last])
     return table.where(" OR ".join(f"{key} BETWEEN {first} AND {last}" for first, last in ranges))
+
+
+def _size_on_disk(table: DataFrame) -> int:
+    """The optimizer's figure, which it derives from the sizes of the input files."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def _is_small_on_disk(table: DataFrame) -> bool:
+    return _size_on_disk(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _unpacks_too_large(table: DataFrame) -> bool:
+    has_arrays = any("array<" in data_type for _, data_type in table.dtypes)
+    if not has_arrays or _size_on_disk(table) * ARRAY_COMPRESSION <= MAX_UNPACKED_BYTES:
+        return False
+    (unpacked,) = table.selectExpr("sum(octet_length(to_json(struct(*))))").first()
+    return (unpacked or 0) > MAX_UNPACKED_BYTES

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 FOLDS = 10
 TEST_FOLDS = 3
+# The share of test rows in a random split, and its seed.
+TEST_SHARE = Fraction(3, 10)
+SPLIT_SEED = 7
 
 _HASH_BITS = 64
 _BITS_PER_PASS = 12

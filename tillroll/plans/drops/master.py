@@ -110,9 +110,7 @@ def _exported_name(name: Column) -> Column:
 
 def _csv_layouts(files: DataFrame) -> DataFrame:
     """Per organization: its ``folder``, all its data ``columns``, and the ``parts`` to write."""
-    names = files.select(
-        "organization_code", "record_count", F.posexplode(unique_names("header"))
-    )
+    names = files.select("organization_code", "record_count", F.posexplode(unique_names("header")))
     wanted_parts = f"sum(IF(pos = 0, record_count, 0)) DIV {RECORDS_PER_CSV_FILE} + 1"
     layouts = aggregate(
         names,

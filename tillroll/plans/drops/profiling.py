@@ -7,6 +7,7 @@ from tillroll.functions.delimited import unique_names
 from tillroll.functions.text import lower_case
 from tillroll.functions.values import NULL_MARKER, matches
 from tillroll.operators.frames import aggregate, derive
+from tillroll.operators.joins import lookup
 from tillroll.plans.drops.records import CsvDrop, lowered_header
 from tillroll.plans.drops.text_tables import MAX_TEXT_LENGTH
 from tillroll.sources.tables import read_parquet
@@ -137,8 +138,10 @@ def file_preview(spark: SparkSession, data_dir: str, records: int = 5) -> DataFr
     ranked = derive(
         drop.good_records(), preview_no="row_number() OVER (PARTITION BY file_id ORDER BY line_no)"
     )
-    first = ranked.where(f"preview_no <= {records}").join(drop.files, "file_id")
-    return first.selectExpr(
+    first = ranked.where(f"preview_no <= {records}")
+    headers = drop.files.select("file_id", "header")
+    named = lookup(first, headers, ["file_id"], spread_by=["line_no"], key_source=headers)
+    return named.selectExpr(
         "file_id",
         "preview_no",
         "line_no",

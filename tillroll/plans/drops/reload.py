@@ -11,16 +11,21 @@ from tillroll.plans.drops.profiling import infer_types
 from tillroll.plans.drops.records import CsvDrop
 from tillroll.plans.drops.text_tables import MAX_TABLES
 from tillroll.scratch import materialize, materialize_by
+from tillroll.sources.jdbc import SqlDatabase
 from tillroll.sources.warehouse import Warehouse, expect_count
 
 
 def truncate_reload_tables(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    mirror: SqlDatabase | None = None,
 ) -> DataFrame:
     """Replace each table by its last valid CSV delivery, and report on every file.
 
     A file is valid only if all its records match its header. Every file is validated, but only
-    a table's last valid one is written, since it would replace the others anyway.
+    a table's last valid one is written, since it would replace the others anyway. With a
+    ``mirror``, each replaced table is bulk-loaded into that SQL database as well.
     """
     area = (warehouse or Warehouse(spark)).area("reloaded")
     drop = CsvDrop.read(spark, data_dir)
@@ -47,6 +52,8 @@ def truncate_reload_tables(
         name = table.catalog_name
         if table.file_id is not None:
             rows = _replace_table(area, name, records[name], layouts[table.file_id]).count()
+            if mirror:
+                mirror.reload(mirror.quote(name), area.table(name), keep_definition=False)
         elif earlier := area.folder(name).latest:
             rows = area.point_table(name, earlier.path).count()
         else:

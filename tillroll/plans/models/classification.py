@@ -10,19 +10,23 @@ from tillroll.operators.joins import lookup
 from tillroll.operators.least_squares import all_finite
 from tillroll.operators.neighbours import nearest_neighbours
 from tillroll.operators.ordering import with_position
-from tillroll.operators.splitting import fold_of, is_held_out, with_random_split
+from tillroll.operators.splitting import (
+    SPLIT_SEED,
+    TEST_FOLDS,
+    TEST_SHARE,
+    fold_of,
+    with_random_split,
+)
 from tillroll.scratch import materialize
 from tillroll.sources.tables import read_table
 
 MEASURES = ("breadth", "height", "depth", "aperture")
 
-# The classifiers that are compared, the one whose neighbours are listed, and the random split.
+# The classifiers that are compared, and the one whose neighbours are listed.
 NEIGHBOUR_COUNTS = (1, 23, 90)
 LISTED_NEIGHBOURS = 23
-TEST_SHARE = Fraction(3, 10)
-SPLIT_SEED = 7
 
-_HELD_OUT = is_held_out("id")
+_HELD_OUT = f"(fold < {TEST_FOLDS})"
 
 
 def era_codes(specimens: DataFrame) -> DataFrame:
@@ -65,6 +69,25 @@ def knn_classify(
     )
 
 
+def knn_random_holdout(
+    spark: SparkSession, data_dir: str, test_share: Fraction = TEST_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
+    """The three classifiers' accuracy on a seeded random 30% of the complete specimens.
+
+    Use this where ids follow a pattern that would bias a hold-out by id.
+    """
+    examples = _coded_specimens(read_table(spark, data_dir, "specimens"))
+    split = with_random_split(materialize(examples), "id", test_share, seed)
+    refolded = derive(split, fold=f"IF(split = 'test', 0, {TEST_FOLDS})")
+    return aggregate(
+        classify(refolded, len(MEASURES), NEIGHBOUR_COUNTS),
+        ["k"],
+        test_rows="count(*)",
+        correct="count_if(predicted = label)",
+        accuracy="count_if(predicted = label) / count(*)",
+    )
+
+
 def knn_embeddings_classify(
     spark: SparkSession,
     data_dir: str,

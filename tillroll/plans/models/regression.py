@@ -1,11 +1,13 @@
 """Predicting a patient's progression from baseline readings."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import aggregate, local_frame
 from tillroll.operators.least_squares import all_finite, fit_linear_model, line_aggregates
-from tillroll.operators.splitting import is_held_out
+from tillroll.operators.splitting import SPLIT_SEED, TEST_SHARE, is_held_out, with_random_split
 from tillroll.sources.tables import read_table
 
 FEATURES = ("age", "sex", "bmi", "pressure", *(f"serum_{number}" for number in range(1, 7)))
@@ -24,16 +26,22 @@ def fit_line(patients: DataFrame, feature: str = MAIN_FEATURE) -> DataFrame:
 def linreg_predict(spark: SparkSession, data_dir: str, feature: str = MAIN_FEATURE) -> DataFrame:
     """Fit progression on one feature and predict the held-out patients, ready for plotting."""
     patients = read_table(spark, data_dir, "patients")
-    line = fit_line(patients, feature).first()
-    slope, intercept = (F.lit(value).cast("double") for value in (line.slope, line.intercept))
-    return patients.where(f"{all_finite(feature, LABEL)} AND {_HELD_OUT}").select(
-        "patient_id",
-        feature,
-        LABEL,
-        (intercept + slope * F.col(feature)).alias("predicted"),
-        slope.alias("slope"),
-        intercept.alias("intercept"),
-    )
+    held_out = patients.where(f"{all_finite(feature, LABEL)} AND {_HELD_OUT}")
+    return _predict(held_out, feature, fit_line(patients, feature))
+
+
+def linreg_random_holdout(
+    spark: SparkSession,
+    data_dir: str,
+    feature: str = MAIN_FEATURE,
+    test_share: Fraction = TEST_SHARE,
+    seed: int = SPLIT_SEED,
+) -> DataFrame:
+    """The one-feature predictions for a seeded random 30% of the patients, fitted on the rest."""
+    usable = read_table(spark, data_dir, "patients").where(all_finite(feature, LABEL))
+    patients = with_random_split(usable, "patient_id", test_share, seed)
+    line = aggregate(patients.where("split = 'train'"), [], **line_aggregates(feature, LABEL))
+    return _predict(patients.where("split = 'test'"), feature, line)
 
 
 def linreg_feature_screen(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,3 +95,16 @@ def linreg_all_features(spark: SparkSession, data_dir: str) -> DataFrame:
         [(term, terms.get(term), *score) for term in ("intercept", *FEATURES)],
         "term string, coefficient double, train_rows bigint, test_rows bigint, test_rmse double",
     )
+
+
+def _predict(patients: DataFrame, feature: str, line: DataFrame) -> DataFrame:
+    fitted = line.select("slope", "intercept").first()
+    slope, intercept = (F.lit(value).cast("double") for value in fitted)
+    return patients.select(
+        "patient_id",
+        feature,
+        LABEL,
+        (intercept + slope * F.col(feature)).alias("predicted"),
+        slope.alias("slope"),
+        intercept.alias("intercept"),
+    )

@@ -6,10 +6,13 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+from tillroll.sources.warehouse import expect_count
 
 URL_SETTING = "spark.tillroll.jdbc.url"
 ROWS_PER_INSERT_BATCH = 10_000
+MAX_LOAD_ATTEMPTS = 3
 
 # Derby reports a successful drop as an exception with this SQL state.
 _DERBY_DROPPED = "08006"
@@ -27,18 +30,31 @@ class SqlDatabase:
         """Create an empty table with the columns of ``like`` unless it exists."""
         self._writer(name, like.limit(0)).mode("ignore").save()
 
-    def reload(self, name: str, rows: DataFrame) -> None:
-        """Empty a table, keeping its grants and indexes, and insert ``rows`` in batches."""
-        self._writer(name, rows).option("truncate", True).mode("overwrite").save()
+    def reload(self, name: str, rows: DataFrame, keep_definition: bool = True) -> int:
+        """Replace a table's rows by batched inserts, and return the database's count of them.
+
+        The table is emptied, keeping its grants and indexes, or else created anew from ``rows``.
+        Each task commits on its own, so an executor lost just after its commit has its rows
+        inserted twice. The count exposes that, and the load is then repeated.
+        """
+        expected = rows.count()
+        for _ in range(MAX_LOAD_ATTEMPTS):
+            self._writer(name, rows).option("truncate", keep_definition).mode("overwrite").save()
+            if (stored := self.count(rows.sparkSession, name)) == expected:
+                break
+        expect_count(f"Rows of {name} in the database", stored, expected)
+        return stored
 
-    def query_row(self, spark: SparkSession, query: str) -> Row:
-        """The first row of a query that the database itself runs."""
-        return spark.read.format("jdbc").load(url=self.url, query=query, **self.properties).first()
+    def count(self, spark: SparkSession, name: str, counted: str = "*") -> int:
+        """A count that the database itself computes."""
+        query = f"SELECT COUNT({counted}) AS n FROM {name}"
+        answer = spark.read.format("jdbc").load(url=self.url, query=query, **self.properties)
+        return int(answer.first()[0])
 
-    def quote(self, column: str) -> str:
-        """A column name as Spark spelled it when it created the table."""
+    def quote(self, name: str) -> str:
+        """A name with its case and characters kept, as Spark spells the columns it creates."""
         mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:databricks")) else '"'
-        return mark + column.replace(mark, mark * 2) + mark
+        return mark + name.replace(mark, mark * 2) + mark
 
     def _writer(self, name: str, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("jdbc").options(
