@@ -146,7 +146,7 @@ def test_the_json_master_omits_nulls_and_keeps_clashing_names(spark, data, wareh
 def test_a_large_csv_master_is_split_into_files_with_one_header_each(
     spark, data, warehouse, output, monkeypatch
 ):
-    monkeypatch.setattr(master, "RECORDS_PER_CSV_FILE", 10)
+    monkeypatch.setattr(master, "LINES_PER_PART", 10)
     deliver(data, 1, "a.csv", ["n", *map(str, range(50))])
     data_dir = deliver(data, 2, "b.csv", ["z,Say", ',"a,""b""\nç "'])
     measured = master.master_csv_export(spark, data_dir, warehouse)

@@ -16,13 +16,12 @@ from tillroll.operators.joins import lookup, shuffle_partitions
 from tillroll.plans.drops.records import CsvDrop
 from tillroll.scratch import materialize
 from tillroll.sources.csv_files import csv_reader
-from tillroll.sources.text_folders import write_text_folders
+from tillroll.sources.text_folders import LINES_PER_PART, balance_folders, write_text_folders
 from tillroll.sources.warehouse import Warehouse
 
 # The columns that say where a master row came from, and the file type that every row starts with.
 PROVENANCE = ("filetype", "filename", "file_user", "createtime", "modifytime")
 UNASSIGNED_TYPE = "to_be_assigned"
-RECORDS_PER_CSV_FILE = 50_000
 
 _CONTENT = ("column_names", "column_values")
 
@@ -39,10 +38,9 @@ def consolidate_csv_master(
     master = materialize(master_rows(drop))
     names = F.concat(F.lit(list(PROVENANCE)), F.transform("column_names", _exported_name))
     fields = F.map_from_arrays(names, F.concat(F.array(*PROVENANCE), "column_values"))
-    lines = master.select(
-        F.concat(folder_name("organization_code"), F.lit(".json")).alias("folder"),
-        F.to_json(F.map_filter(fields, lambda _, value: F.isnotnull(value))).alias("line"),
-    ).hint("rebalance", "folder")
+    line = F.to_json(F.map_filter(fields, lambda _, value: F.isnotnull(value))).alias("line")
+    folder = F.concat(folder_name("organization_code"), F.lit(".json")).alias("folder")
+    lines = balance_folders(master.select(folder, line), drop.files.select(folder, "record_count"))
 
     def write(path: str) -> None:
         run_concurrently(
@@ -111,7 +109,7 @@ def _exported_name(name: Column) -> Column:
 def _csv_layouts(files: DataFrame) -> DataFrame:
     """Per organization: its ``folder``, all its data ``columns``, and the ``parts`` to write."""
     names = files.select("organization_code", "record_count", F.posexplode(unique_names("header")))
-    wanted_parts = f"sum(IF(pos = 0, record_count, 0)) DIV {RECORDS_PER_CSV_FILE} + 1"
+    wanted_parts = f"sum(IF(pos = 0, record_count, 0)) DIV {LINES_PER_PART} + 1"
     layouts = aggregate(
         names,
         ["organization_code"],

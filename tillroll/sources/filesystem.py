@@ -1,8 +1,11 @@
 """Metadata operations on whichever file system Spark is configured to reach."""
 
 import uuid
+from functools import lru_cache
 from urllib.parse import unquote
 
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -81,6 +84,13 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return system.makeQualified(target).toString()
 
 
-def _locate(spark: SparkSession, path: str):
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system and path objects for a path."""
+    path_class, configuration = _hadoop(spark.sparkContext)
+    target = path_class(path)
+    return target.getFileSystem(configuration), target
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

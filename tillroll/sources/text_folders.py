@@ -1,10 +1,27 @@
 """Lines of text written to many folders in one job."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillroll.concurrency import map_concurrently
+from tillroll.operators.frames import aggregate, derive
+from tillroll.operators.joins import MAX_HOT_KEYS
 from tillroll.sources import filesystem
 
+LINES_PER_PART = 20_000
+
+
+def balance_folders(lines: DataFrame, expected: DataFrame) -> DataFrame:
+    """Gather each small folder's lines in one task, and deal a large folder's out to many.
+
+    ``expected`` has rows of ``folder`` and ``record_count`` that add up to about each size.
+    """
+    sizes = aggregate(expected, ["folder"], parts=f"sum(record_count) DIV {LINES_PER_PART} + 1")
+    largest = sizes.orderBy(F.desc("parts"), "folder").limit(MAX_HOT_KEYS)
+    sized = lines.join(F.broadcast(largest), "folder", "left")
+    dealt = derive(sized, part="pmod(hash(line), coalesce(parts, 1))")
+    return dealt.hint("rebalance", "folder", "part")
+
 
 def write_text_folders(
     lines: DataFrame, root: str, extension: str, compression: str = "none"
