@@ -6,15 +6,12 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tests.awkward import write_awkward_tables
+from tests.support import Stopped
 from tillroll.session import get_session
 from tillroll.sources import filesystem
 from tillroll.sources.warehouse import Warehouse
 
 
-class Stopped(Exception):
-    """Stands for a job being killed."""
-
-
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {

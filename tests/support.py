@@ -24,8 +24,15 @@ ARROW_TYPES = {
 }
 
 
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
 def add_rows(data_dir: Path, **tables: Iterable[Sequence]) -> str:
-    """Append one Parquet file to each named table, creating all tables on first use."""
+    """Append one Parquet file to each named table, creating all tables on first use.
+
+    A row may stop early; its remaining columns are null.
+    """
     for name, declared in SCHEMAS.items():
         folder = data_dir / f"{name}.parquet"
         if folder.exists() and name not in tables:

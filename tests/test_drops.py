@@ -6,8 +6,14 @@ import json
 
 import pytest
 
-from tests.conftest import Stopped
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, deliver, plan_of
+from tests.support import (
+    Stopped,
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    deliver,
+    plan_of,
+)
 from tillroll.plans.drops import (
     adhoc,
     claims,

@@ -58,7 +58,7 @@ def test_the_search_within_a_task_is_exact(shape, k):
 @pytest.mark.parametrize("shape", ["tied", "wide", "flat"])
 def test_the_distributed_search_is_exact_with_tiny_blocks(spark, shape):
     vectors, folds = cloud(shape, 500), np.arange(500) % 4
-    limits = BlockLimits(min_cell_rows=10, max_values=60 * vectors.shape[1])
+    limits = BlockLimits(min_cell_rows=10, max_values=60 * vectors.shape[1], first_wave_cells=2)
     found = search(spark, vectors, folds, 23, limits=limits)
     assert_same_rows(found, brute_force(vectors, folds, 23))
 

@@ -5,8 +5,14 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from tests.conftest import Stopped
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of, rows_of
+from tests.support import (
+    Stopped,
+    add_rows,
+    assert_matches_sql,
+    assert_same_rows,
+    plan_of,
+    rows_of,
+)
 from tillroll.plans.receipts import (
     averages,
     cleaning,

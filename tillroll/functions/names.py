@@ -22,6 +22,7 @@ def is_picked_up(file_name: Column | str, ending: str) -> Column:
 
 
 def file_class(file_name: Column | str) -> Column:
+    """The warehouse class if the name holds the token, in exactly that case, else ad hoc."""
     is_feed = F.contains(file_name, F.lit(WAREHOUSE_TOKEN))
     return F.when(is_feed, WAREHOUSE_CLASS).otherwise(ADHOC_CLASS)
 
@@ -53,6 +54,7 @@ def escape_reserved(name: Column | str, reserved: Sequence[str]) -> Column:
 
 
 def unescape_reserved(name: Column | str, reserved: Sequence[str]) -> Column:
+    """Undo ``escape_reserved``."""
     return F.regexp_replace(name, rf"\A((?:{'|'.join(reserved)})_*)_\z", "$1")
 
 

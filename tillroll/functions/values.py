@@ -43,6 +43,7 @@ def to_id(text: Column | str) -> Column:
 
 
 def blank_to_null(text: Column | str) -> Column:
+    """Null for exactly the empty text; spaces stay."""
     return F.nullif(text, F.lit(""))
 
 

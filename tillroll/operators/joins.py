@@ -113,6 +113,7 @@ class Lookup:
             self._hot = find_hot_keys(rows if key_source is None else key_source, keys)
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
+        """An inner, left or semi join of the rows with ``table``."""
         if self._broadcast:
             return self._rows.join(F.broadcast(table), self._keys, how)
         if _is_small_on_disk(table):

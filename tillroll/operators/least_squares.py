@@ -13,6 +13,8 @@ MIN_EIGENVALUE = 1e-12
 
 @dataclass(frozen=True)
 class LinearModel:
+    """An intercept and one coefficient per feature column, in the columns' own units."""
+
     intercept: float
     coefficients: dict[str, float]
 

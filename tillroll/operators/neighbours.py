@@ -2,7 +2,8 @@
 
 1. A k-d tree, fitted on a bounded sample, cuts space into cells of similar population.
 2. Each query searches its own cell. The k-th distance found there bounds its radius.
-3. It then visits only the other cells whose bounding box reaches into that radius.
+3. It then visits only the other cells whose bounding box reaches into that radius, the nearest
+   first. If there are many, it does so in growing waves and tightens the radius after each.
 4. A top-k window merges what the visits found.
 
 A task never holds more than a bounded block: a crowded cell is split into shards, and a crowd
@@ -28,16 +29,18 @@ from tillroll.scratch import materialize
 MAX_INDEX_VALUES = 1 << 20
 SAMPLE_ROWS_PER_CELL = 16
 QUERIES_PER_CHUNK = 4096
+WAVE_GROWTH = 8
 
 Search = Callable[[pa.Table, pa.Table], pa.Table]
 
 
 @dataclass(frozen=True)
 class BlockLimits:
-    """The fewest points worth a cell, and the most vector values of one side in a task."""
+    """The fewest points worth a cell, the most values per side of a task, and the first wave."""
 
     min_cell_rows: int = 500
     max_values: int = 1_000_000
+    first_wave_cells: int = 16
 
 
 @dataclass(frozen=True)
@@ -61,6 +64,7 @@ class _Cells:
     ) -> DataFrame:
         """Run ``search`` on each slice of a cell's visitors and each wanted shard of its points."""
         slices = aggregate(visits, ["cell"], slices=f"int(ceil(count(*) / {self.slice_rows}))")
+        # One row per cell, so MAX_INDEX_VALUES bounds it.
         layout = F.broadcast(self._shards().join(slices, "cell"))
         sliced = derive(
             visits.join(layout, "cell"),
@@ -73,7 +77,7 @@ class _Cells:
             slice="explode(sequence(0, slices - 1))",
         )
         # The search is heavy for its bytes, so the task count is fixed rather than coalesced.
-        tasks, block = shuffle_partitions(visits), ["cell", "shard", "slice"]
+        tasks, block = 2 * shuffle_partitions(visits), ["cell", "shard", "slice"]
         left, right = (
             side.drop("shards", "slices").repartition(tasks, *block).groupBy(*block)
             for side in (sliced, sharded)
@@ -119,20 +123,16 @@ def nearest_neighbours(
         "shard = 0",
         lambda visitors, own: _search_home(visitors, own, k, boxes),
         f"{queries.schema.toDDL()}, {cells.found_column},"
-        " radius double, probes array<int>, proven int",
+        " radius double, probes array<struct<gap:double, cell:int>>, proven int",
     )
     at_home = materialize(at_home.withColumnRenamed("cell", "home"))
 
     unsettled = at_home
     if recall < 1 and not cells.any_sharded():
         unsettled = at_home.where(f"proven < {_enough_proven(at_home, k, recall)}")
-    abroad = cells.visit(
-        derive(unsettled, cell="explode(probes)").drop("found", "probes", "proven"),
-        "cell != home OR shard > 0",
-        lambda visitors, own: _search_abroad(visitors, own, k),
-        f"{queries.select('id', 'label').schema.toDDL()}, {cells.found_column}",
-    )
-    return _merge_finds(at_home.select(*abroad.columns).union(abroad), k)
+    finds = at_home.select("id", "label", "found")
+    ranked = _best(_probe_in_waves(cells, unsettled, finds, k, limits.first_wave_cells), k)
+    return derive(ranked, distance="sqrt(squared)").drop("squared")
 
 
 def _fit_cells(points: DataFrame, count: int, dimensions: int, cell_rows: int) -> KdTree:
@@ -180,12 +180,36 @@ def _enough_proven(at_home: DataFrame, k: int, recall: float) -> int:
     return 1
 
 
-def _merge_finds(visits: DataFrame, k: int) -> DataFrame:
+def _probe_in_waves(
+    cells: _Cells, queries: DataFrame, finds: DataFrame, k: int, wave: int
+) -> DataFrame:
+    """Add to ``finds`` what the queries find in the cells that they have yet to probe."""
+    while True:
+        visits = derive(queries, cell=f"explode(slice(probes.cell, 1, {wave}))")
+        new_finds = cells.visit(
+            visits.select("id", "vector", "label", "fold", "radius", "home", "cell"),
+            "cell != home OR shard > 0",
+            lambda visitors, own: _search_abroad(visitors, own, k),
+            finds.schema.toDDL(),
+        )
+        unfinished = queries.where(f"size(probes) > {wave}").drop("found")
+        if unfinished.isEmpty():
+            return finds.union(new_finds)
+        finds = finds.union(materialize(new_finds))
+        best = _best(finds.join(unfinished, "id", "left_semi"), k)
+        last_place = best.where(f"neighbour_rank = {k}").select("id", "squared")
+        tightened = derive(unfinished.join(last_place, "id", "left"), radius="nvl(squared, radius)")
+        ahead = f"filter(probes, (probe, at) -> at >= {wave} AND probe.gap <= radius)"
+        queries = materialize(derive(tightened, probes=ahead).drop("squared"))
+        wave *= WAVE_GROWTH
+
+
+def _best(finds: DataFrame, k: int) -> DataFrame:
     ranked = derive(
-        visits.selectExpr("id", "label", "inline(found)"),
+        finds.selectExpr("id", "label", "inline(found)"),
         neighbour_rank="row_number() OVER (PARTITION BY id ORDER BY squared, neighbour_id)",
     )
-    return derive(ranked.where(f"neighbour_rank <= {k}"), distance="sqrt(squared)").drop("squared")
+    return ranked.where(f"neighbour_rank <= {k}")
 
 
 def _search_home(queries: pa.Table, points: pa.Table, k: int, boxes: Boxes) -> pa.Table:
@@ -204,10 +228,11 @@ def _search_home(queries: pa.Table, points: pa.Table, k: int, boxes: Boxes) -> p
         clearance = np.where(np.isinf(radii), 0, np.inf)
         np.minimum.at(clearance, visitors[away], gaps[away])
         proven = np.bincount(rows[squared < clearance[rows]], minlength=len(chunk))
+        probes = pa.StructArray.from_arrays([gaps, cells.astype(np.int32)], ["gap", "cell"])
         added = {
             "found": found,
             "radius": radii,
-            "probes": _lists(visitors, pa.array(cells, pa.int32()), len(chunk)),
+            "probes": _lists(visitors, probes.take(np.lexsort((gaps, visitors))), len(chunk)),
             "proven": pa.array(proven, pa.int32()),
         }
         kept = {name: chunk[name] for name in ("id", "vector", "label", "fold", "cell")}

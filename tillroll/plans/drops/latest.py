@@ -39,6 +39,7 @@ class LatestLanding:
         load_new_deliveries(self._runs, deliveries, lines, self._write_run)
 
     def manifest(self) -> DataFrame:
+        """One row per object, with its winning delivery and its number of deliveries."""
         changes = self._runs.read_all("manifest", _MANIFEST_SCHEMA)
         return latest_per_key(changes, SAME_FILE, ["deliveries"])
 

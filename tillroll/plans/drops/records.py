@@ -65,6 +65,7 @@ class CsvDrop:
         return CsvDrop(files, self.lines)
 
     def where(self, condition: Column | str) -> "CsvDrop":
+        """Only the files that meet a condition."""
         return self.with_files(self.files.where(condition))
 
     def records(self, *file_columns: Column | str) -> DataFrame:
@@ -128,6 +129,7 @@ def lowered_header() -> Column:
 
 
 def json_keys(lowered_names: Column | str) -> Column:
+    """A file's distinct lower-cased header names, in code point order."""
     return F.sort_array(F.array_distinct(lowered_names))
 
 

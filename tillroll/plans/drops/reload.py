@@ -6,7 +6,7 @@ from tillroll.concurrency import map_concurrently, run_concurrently
 from tillroll.functions.delimited import unique_names
 from tillroll.functions.names import catalog_name
 from tillroll.operators.frames import aggregate, collect_at_most, derive, local_frame
-from tillroll.operators.joins import lookup
+from tillroll.operators.joins import lookup, near_keys
 from tillroll.plans.drops.profiling import infer_types
 from tillroll.plans.drops.records import CsvDrop
 from tillroll.plans.drops.text_tables import MAX_TABLES
@@ -30,14 +30,29 @@ def truncate_reload_tables(
     area = (warehouse or Warehouse(spark)).area("reloaded")
     drop = CsvDrop.read(spark, data_dir)
     files = materialize(_with_status(drop))
+    outcomes = _reload_tables(drop.with_files(files), area, mirror)
+    return lookup(files, outcomes, ["table_name"], spread_by=["file_id"]).selectExpr(
+        "file_id",
+        "table_name",
+        "status",
+        "IF(status = 'loaded', record_count, 0) AS records_inserted",
+        "file_id <=> current_file_id AS is_current",
+        "table_rows",
+    )
+
+
+def _reload_tables(drop: CsvDrop, area: Warehouse, mirror: SqlDatabase | None) -> DataFrame:
+    """Write the tables side by side; returns each one's current file and counted rows."""
+    spark = area.spark
     last_valid = aggregate(
-        files,
+        drop.files,
         ["table_name", "catalog_name"],
         file_id="max_by(file_id, struct(modified_at, file_id)) FILTER (WHERE status = 'loaded')",
     )
     tables = collect_at_most(last_valid, MAX_TABLES, "tables")
     current_ids = local_frame(spark, [(table.file_id,) for table in tables], "file_id bigint")
-    current = drop.with_files(files.join(current_ids, "file_id", "left_semi"))
+    current_files = materialize(drop.files.join(current_ids, "file_id", "left_semi"))
+    current = CsvDrop(current_files, near_keys(drop.lines, current_files, "file_id"))
     layouts, records = run_concurrently(
         spark,
         lambda: _layouts(current),
@@ -60,19 +75,8 @@ def truncate_reload_tables(
             rows = None
         return table.table_name, table.file_id, rows
 
-    outcomes = local_frame(
-        spark,
-        map_concurrently(spark, reload, tables),
-        "table_name string, current_file_id bigint, table_rows bigint",
-    )
-    return lookup(files, outcomes, ["table_name"], spread_by=["file_id"]).selectExpr(
-        "file_id",
-        "table_name",
-        "status",
-        "IF(status = 'loaded', record_count, 0) AS records_inserted",
-        "file_id <=> current_file_id AS is_current",
-        "table_rows",
-    )
+    schema = "table_name string, current_file_id bigint, table_rows bigint"
+    return local_frame(spark, map_concurrently(spark, reload, tables), schema)
 
 
 def _with_status(drop: CsvDrop) -> DataFrame:

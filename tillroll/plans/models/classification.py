@@ -125,15 +125,14 @@ def knn_approx_neighbours(
 
 def knn_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three classifiers side by side: confusion counts, recall per era and accuracy."""
-    cells = aggregate(
-        knn_classify(spark, data_dir), ["k", "actual_era", "predicted_era"], test_rows="count(*)"
-    )
-    cells = materialize(cells)
+    keys = ["k", "actual_era", "predicted_era"]
+    cells = materialize(aggregate(knn_classify(spark, data_dir), keys, test_rows="count(*)"))
     eras = aggregate(cells, ["k", "actual_era"], era_rows="sum(test_rows)")
     classifiers = aggregate(
         cells, ["k"], accuracy="sum(IF(actual_era = predicted_era, test_rows, 0)) / sum(test_rows)"
     )
-    compared = cells.join(eras, ["k", "actual_era"]).join(classifiers, "k")
+    with_eras = lookup(cells, eras, ["k", "actual_era"], spread_by=["predicted_era"])
+    compared = lookup(with_eras, classifiers, ["k"], spread_by=keys, key_source=cells)
     recall = "test_rows / era_rows AS share_of_actual"
     return compared.selectExpr(*cells.columns, recall, "accuracy")
 

@@ -120,7 +120,7 @@ def _with_markup(items: DataFrame, markups: DataFrame) -> DataFrame:
 
 def _group_key(keys: Sequence[str]) -> str:
     """SQL for one number that stands for a group, null if a feature is missing."""
-    known = " AND ".join(["receipt_item_id IS NOT NULL", *(f"{key} IS NOT NULL" for key in keys)])
+    known = " AND ".join(f"{key} IS NOT NULL" for key in keys) or "true"
     return f"IF({known}, xxhash64({', '.join(['0', *keys])}), NULL)"
 
 

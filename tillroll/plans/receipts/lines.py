@@ -8,6 +8,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.concurrency import map_concurrently
 from tillroll.functions.values import to_date, to_time
 from tillroll.operators.copies import collapse_copies, expand_copies, has_flood_of_copies
 from tillroll.operators.frames import derive
@@ -98,8 +99,10 @@ def names_by_id_text(tables: Tables, name: str) -> DataFrame:
 
 def named_rows(lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per copy of each line that has a receipt, with brand and category names."""
-    flooded = any(has_flood_of_copies(tables[name], key) for name, key in ROW_IDS.items())
-    rows = expand_copies(lines.where("copies IS NOT NULL"), spread=flooded)
+    floods = map_concurrently(
+        lines.sparkSession, lambda name: has_flood_of_copies(tables[name], ROW_IDS[name]), ROW_IDS
+    )
+    rows = expand_copies(lines.where("copies IS NOT NULL"), spread=any(floods))
     for name, (id_text, _) in _NAMES.items():
         rows = lookup(
             rows,

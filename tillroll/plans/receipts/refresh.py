@@ -30,6 +30,7 @@ class StoredAverages:
         self._table.accumulate(plain_level_sums(matched_lines(tables, PLAIN_KEYS)), load_name)
 
     def read(self) -> DataFrame:
+        """The line count and averages of every group; keys outside its level are null."""
         return self._table.read().selectExpr(*_KEYS, "line_count", *PLAIN_MEANS)
 
 

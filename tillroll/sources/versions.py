@@ -22,6 +22,8 @@ _VERSION_NAME = re.compile(r"v(?P<number>[0-9]{8})-(?P<label>[A-Za-z0-9_-]+)-[0-
 
 @dataclass(frozen=True)
 class Version:
+    """One published write, and the folder that holds it."""
+
     number: int
     label: str
     path: str

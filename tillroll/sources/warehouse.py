@@ -18,6 +18,7 @@ class AuditError(RuntimeError):
 
 
 def expect_count(what: str, found: int, expected: int) -> None:
+    """Raise an ``AuditError`` unless the two counts agree."""
     if found != expected:
         raise AuditError(f"{what}: found {found}, expected {expected}")
 
