@@ -8,7 +8,7 @@ import pytest
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, rows_of
 from tillroll.jobs import JOBS
 from tillroll.operators.frames import local_frame
-from tillroll.operators.kdtree import PointIndex
+from tillroll.operators.kdtree import KdTree, PointIndex
 from tillroll.operators.neighbours import BlockLimits, nearest_neighbours
 from tillroll.operators.splitting import with_random_split
 from tillroll.plans.models import classification, regression
@@ -47,6 +47,12 @@ def search(spark, vectors, folds, k, **options):
     return rows_of(found.select("id", "neighbour_rank", "neighbour_id", "distance"))
 
 
+@pytest.mark.parametrize("share_of_ones", [0.2, 0.6, 0.8])
+def test_cuts_divide_features_with_only_two_values(share_of_ones):
+    vectors = (np.random.default_rng(0).random((4000, 16)) < share_of_ones).astype(float)
+    assert len(set(KdTree.fit(vectors, 8).locate(vectors))) == 8
+
+
 @pytest.mark.parametrize("shape", ["tied", "wide", "offset", "flat"])
 @pytest.mark.parametrize("k", [1, 300])
 def test_the_search_within_a_task_is_exact(shape, k):

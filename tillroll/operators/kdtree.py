@@ -30,11 +30,7 @@ class KdTree:
         for node in range(1, count):
             own = pending.pop(node)
             if len(own):
-                # Quartiles rather than extremes, so that one outlier doesn't choose the axis.
-                ranks = np.arange(1, 4) * (len(own) - 1) // 4
-                lower, median, upper = np.partition(own, ranks, axis=0)[ranks]
-                axes[node] = np.argmax(upper - lower)
-                cuts[node] = median[axes[node]]
+                axes[node], cuts[node] = _choose_cut(own)
             right = own[:, axes[node]] > cuts[node]
             pending[2 * node], pending[2 * node + 1] = own[~right], own[right]
         return cls(axes, cuts)
@@ -134,6 +130,15 @@ class PointIndex:
         return rows[close], found[close]
 
 
+def _choose_cut(points: np.ndarray) -> tuple[int, float]:
+    """The axis with the widest quartiles, which outliers can't sway, and a cut at its median."""
+    ranks = np.arange(5) * (len(points) - 1) // 4
+    least, lower, median, upper, most = np.partition(points, ranks, axis=0)[ranks]
+    axis = np.argmax(upper - lower if (upper > lower).any() else most - least)
+    # A cut at the largest value would leave one side empty.
+    return axis, min(median[axis], np.nextafter(most[axis], -np.inf))
+
+
 def _rough_distances(queries: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distances to one leaf by matrix product, and for each query a bound on their error."""
     query_norms = np.square(queries).sum(axis=1, keepdims=True)
