@@ -7,6 +7,7 @@ import pytest
 
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, rows_of
 from tillroll.jobs import JOBS
+from tillroll.operators import neighbours
 from tillroll.operators.frames import local_frame
 from tillroll.operators.kdtree import KdTree, PointIndex
 from tillroll.operators.neighbours import BlockLimits, nearest_neighbours
@@ -69,10 +70,50 @@ def test_the_distributed_search_is_exact_with_tiny_blocks(spark, shape):
     assert_same_rows(found, brute_force(vectors, folds, 23))
 
 
-@pytest.mark.parametrize("shape", ["offset", "wide"])
-def test_the_approximate_search_keeps_its_recall(spark, shape):
-    vectors, folds = cloud(shape, 1500), np.arange(1500) % 4
-    found = search(spark, vectors, folds, 23, recall=0.9, limits=BlockLimits(min_cell_rows=100))
+@pytest.fixture
+def visits(monkeypatch):
+    """The visitors of each pass over the cells."""
+    seen, visit = [], neighbours._Cells.visit
+
+    def record(cells, visitors, *rest):
+        seen.append(visitors)
+        return visit(cells, visitors, *rest)
+
+    monkeypatch.setattr(neighbours._Cells, "visit", record)
+    return seen
+
+
+def test_the_approximate_search_visits_far_fewer_cells(spark, sample_dir, visits):
+    def visits_abroad(job):
+        visits.clear()
+        found = job(spark, sample_dir).select("specimen_id", "distance")
+        return rows_of(found), sum(wave.where("cell != home").count() for wave in visits[1:])
+
+    exact, exact_visits = visits_abroad(classification.knn_neighbours)
+    found, approximate_visits = visits_abroad(classification.knn_approx_neighbours)
+    limit = dict(sorted(exact))
+    assert len(found) == len(exact)
+    assert sum(distance <= limit[query] for query, distance in found) >= 0.9 * len(exact)
+    assert approximate_visits < 0.5 * exact_visits
+
+
+def test_wide_queries_carry_no_lists_of_cells(spark, visits):
+    vectors = cloud("wide", 300)
+    search(spark, vectors, np.arange(300) % 4, 5, limits=BlockLimits(10, 24 * 20, 2))
+    assert len(visits) == 2
+    assert all(wave.count() == 300 and "probes" not in wave.columns for wave in visits)
+
+
+@pytest.mark.parametrize("shape", ["offset", "wide", "sharded"])
+def test_the_approximate_search_keeps_its_recall(spark, monkeypatch, shape):
+    vectors, folds = cloud(shape.replace("sharded", "offset"), 1500), np.arange(1500) % 4
+    limits = BlockLimits(min_cell_rows=100)
+    if shape == "sharded":
+        # Eight cells of four shards each, and tuning on a fifth of the queries.
+        monkeypatch.setattr(neighbours, "MAX_INDEX_VALUES", 8 * 4)
+        monkeypatch.setattr(neighbours, "TUNING_QUERIES", 300)
+        limits = BlockLimits(min_cell_rows=100, max_values=50 * 4)
+    found = search(spark, vectors, folds, 23, recall=0.9, limits=limits)
     limit = {q: distance for q, rank, _, distance in brute_force(vectors, folds, 23) if rank == 23}
     assert Counter(q for q, _ in {(q, n) for q, _, n, _ in found}) == dict.fromkeys(limit, 23)
     assert all(math.isclose(d, math.dist(vectors[q], vectors[n])) for q, _, n, d in found)

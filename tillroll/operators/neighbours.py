@@ -7,10 +7,11 @@
 4. A top-k window merges what the visits found.
 
 A task never holds more than a bounded block: a crowded cell is split into shards, and a crowd
-of queries into slices. Boxes prune well in few dimensions or on clustered data; on wide
-vectors without structure a query has to visit most cells, as in any exact method.
+of queries into slices. Boxes prune nothing among wide vectors. Those form a single cell, whose
+shards every slice of queries meets block against block, again in waves.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -30,6 +31,10 @@ MAX_INDEX_VALUES = 1 << 20
 SAMPLE_ROWS_PER_CELL = 16
 QUERIES_PER_CHUNK = 4096
 WAVE_GROWTH = 8
+MAX_BOXED_DIMENSIONS = 16
+# An approximate search is tuned on about this many queries, with a margin of standard errors.
+TUNING_QUERIES = 2000
+TUNING_MARGIN = 5
 
 Search = Callable[[pa.Table, pa.Table], pa.Table]
 
@@ -51,14 +56,6 @@ class _Cells:
     shard_rows: int
     slice_rows: int
 
-    @property
-    def found_column(self) -> str:
-        label = self.points.schema["label"].dataType.simpleString()
-        return f"found array<struct<squared:double, neighbour_id:bigint, neighbour_label:{label}>>"
-
-    def any_sharded(self) -> bool:
-        return not self._shards().where("shards > 1").isEmpty()
-
     def visit(
         self, visits: DataFrame, shard_condition: str, search: Search, schema: str
     ) -> DataFrame:
@@ -102,14 +99,19 @@ def nearest_neighbours(
     type and an int ``fold``; a query never matches a point of its own fold. The result has
     ``id``, ``label``, ``neighbour_rank``, ``neighbour_id``, ``neighbour_label`` and ``distance``.
 
-    With a ``recall`` below 1, step 3 is skipped for as many queries as it can be while that
-    share of all returned neighbours is still proven to be among the true ones.
+    With a ``recall`` below 1, step 3 looks only a share of the radius far. That share is the
+    smallest with which a sample of the queries finds enough of its true neighbours.
     """
     count = points.count()
     block_rows = max(limits.max_values // dimensions, 1)
     # Cells are small enough to keep every core busy, and to stay well within a block.
     fair_share = max(count // (2 * shuffle_partitions(points)), limits.min_cell_rows)
-    tree = _fit_cells(points, count, dimensions, max(min(fair_share, block_rows // 4), 1))
+    cell_rows = max(min(fair_share, block_rows // 4), 1)
+    if dimensions > MAX_BOXED_DIMENSIONS:
+        finds = _search_all_blocks(queries, points, k, block_rows, limits)
+        return derive(_best(finds, k), distance="sqrt(squared)").drop("squared")
+
+    tree = _fit_cells(points, count, dimensions, cell_rows)
     points, queries = run_concurrently(
         points.sparkSession,
         lambda: materialize(_with_cell(_without_surplus_twins(points, k), tree, dimensions)),
@@ -122,14 +124,16 @@ def nearest_neighbours(
         derive(queries, radius="double('inf')"),
         "shard = 0",
         lambda visitors, own: _search_home(visitors, own, k, boxes),
-        f"{queries.schema.toDDL()}, {cells.found_column},"
-        " radius double, probes array<struct<gap:double, cell:int>>, proven int",
+        f"{queries.schema.toDDL()}, {_found_column(points)},"
+        " radius double, probes array<struct<gap:double, cell:int>>",
     )
     at_home = materialize(at_home.withColumnRenamed("cell", "home"))
 
     unsettled = at_home
-    if recall < 1 and not cells.any_sharded():
-        unsettled = at_home.where(f"proven < {_enough_proven(at_home, k, recall)}")
+    if recall < 1:
+        reach = _sufficient_reach(at_home, points, k, recall)
+        within_reach = f"probe -> {_share_of_radius('probe.gap')} <= {reach!r}D"
+        unsettled = derive(at_home, probes=f"filter(probes, {within_reach})")
     finds = at_home.select("id", "label", "found")
     ranked = _best(_probe_in_waves(cells, unsettled, finds, k, limits.first_wave_cells), k)
     return derive(ranked, distance="sqrt(squared)").drop("squared")
@@ -169,15 +173,75 @@ def _cell_boxes(points: DataFrame, tree: KdTree, dimensions: int) -> Boxes:
     return Boxes(tree, cells["cell"].to_numpy(), lows, highs)
 
 
-def _enough_proven(at_home: DataFrame, k: int, recall: float) -> int:
-    """The fewest proven neighbours with which queries may stop, if all others search on."""
-    tallies = dict(at_home.groupBy("proven").count().collect())
-    may_miss = (1 - recall) * k * sum(tallies.values())
-    for proven in range(k, 0, -1):
-        may_miss -= (k - proven) * tallies.get(proven, 0)
-        if may_miss < 0:
-            return proven + 1
-    return 1
+def _search_all_blocks(
+    queries: DataFrame, points: DataFrame, k: int, block_rows: int, limits: BlockLimits
+) -> DataFrame:
+    """Every slice of the queries against every shard of the points; returns the finds.
+
+    Each wave takes a larger random part of the points. Within the radius from the earlier ones,
+    a query finds only a few times ``k`` more, however many shards the wave has.
+    """
+    points = materialize(derive(_without_surplus_twins(points, k), cell="0"))
+    asking = queries.selectExpr("id", "vector", "label", "fold", "0 AS cell")
+    queries = materialize(derive(asking, radius="double('inf')"))
+    fair_share = max(queries.count() // (2 * shuffle_partitions(points)), limits.min_cell_rows)
+    shards = math.ceil(points.count() / block_rows)
+    finds, done, wave = None, 0, limits.first_wave_cells
+    while True:
+        part = points.where(f"pmod(hash(id, 3), {shards or 1}) BETWEEN {done} AND {done + wave - 1}")
+        blocks = _Cells(part, block_rows, min(fair_share, block_rows))
+        new_finds = blocks.visit(
+            queries,
+            "true",
+            lambda visitors, own: _search_abroad(visitors, own, k),
+            f"{queries.select('id', 'label').schema.toDDL()}, {_found_column(points)}",
+        )
+        done, wave = done + wave, wave * WAVE_GROWTH
+        finds = finds.union(new_finds) if finds else new_finds
+        if done >= shards:
+            return finds
+        finds = materialize(finds)
+        queries = materialize(_tightened(queries, finds, k))
+
+
+def _sufficient_reach(at_home: DataFrame, points: DataFrame, k: int, recall: float) -> float:
+    """The share of its radius within which a query has to probe for the wanted recall.
+
+    The bounded sample of queries travels to the points, which are searched where they lie.
+    """
+    every = max(math.ceil(at_home.count() / TUNING_QUERIES), 1)
+    sample = materialize(at_home.where(f"pmod(xxhash64(id), {every}) = 0").drop("found"))
+    asking = sample.drop("probes").toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from _search_abroad(asking, pa.table(batch), k).to_batches()
+
+    by_cell = derive(points, label="cell")
+    schema = f"{sample.select('id', 'label').schema.toDDL()}, {_found_column(by_cell)}"
+    truth = _best(by_cell.mapInArrow(search, schema), k).join(sample, "id")
+    gap = "filter(probes, probe -> probe.cell = neighbour_label)[0].gap"
+    needs = truth.selectExpr("id", f"{_share_of_radius(gap)} AS share").toArrow()
+    if not len(needs):
+        return 1.0
+    shares = needs["share"].to_numpy()
+    _, rows = np.unique(needs["id"], return_inverse=True)
+    recalls = np.bincount(rows, shares <= np.quantile(shares, recall)) / np.bincount(rows)
+    aim = min(recall + TUNING_MARGIN * recalls.std() / math.sqrt(len(recalls)), 1)
+    return float(np.quantile(shares, aim, method="higher"))
+
+
+def _share_of_radius(gap: str) -> str:
+    """0 for the home cell, and for every cell while a query has fewer than ``k`` finds."""
+    return f"coalesce(try_divide({gap}, radius), 0)"
+
+
+def _tightened(queries: DataFrame, finds: DataFrame, k: int) -> DataFrame:
+    """Shrink each query's radius to its ``k``-th best find so far."""
+    best = _best(finds.join(queries, "id", "left_semi"), k)
+    last_place = best.where(f"neighbour_rank = {k}").select("id", "squared")
+    joined = queries.join(last_place, "id", "left")
+    return derive(joined, radius="nvl(squared, radius)").drop("squared")
 
 
 def _probe_in_waves(
@@ -196,14 +260,16 @@ def _probe_in_waves(
         if unfinished.isEmpty():
             return finds.union(new_finds)
         finds = finds.union(materialize(new_finds))
-        best = _best(finds.join(unfinished, "id", "left_semi"), k)
-        last_place = best.where(f"neighbour_rank = {k}").select("id", "squared")
-        tightened = derive(unfinished.join(last_place, "id", "left"), radius="nvl(squared, radius)")
         ahead = f"filter(probes, (probe, at) -> at >= {wave} AND probe.gap <= radius)"
-        queries = materialize(derive(tightened, probes=ahead).drop("squared"))
+        queries = materialize(derive(_tightened(unfinished, finds, k), probes=ahead))
         wave *= WAVE_GROWTH
 
 
+def _found_column(points: DataFrame) -> str:
+    label = points.schema["label"].dataType.simpleString()
+    return f"found array<struct<squared:double, neighbour_id:bigint, neighbour_label:{label}>>"
+
+
 def _best(finds: DataFrame, k: int) -> DataFrame:
     ranked = derive(
         finds.selectExpr("id", "label", "inline(found)"),
@@ -213,27 +279,18 @@ def _best(finds: DataFrame, k: int) -> DataFrame:
 
 
 def _search_home(queries: pa.Table, points: pa.Table, k: int, boxes: Boxes) -> pa.Table:
-    """Add what each query finds at home, its radius, the cells to probe and the ``proven`` count.
-
-    A neighbour is proven if it is nearer than any other cell. None is while fewer than ``k``
-    have been found, since such a query has to go on anyway.
-    """
+    """Add what each query finds at home, its radius, and the cells to probe, nearest first."""
     results = []
     for chunk, vectors, rows, squared, found in _search_chunks(queries, points, k):
         radii = np.zeros(len(chunk))
         np.maximum.at(radii, rows, squared)
         radii[np.bincount(rows, minlength=len(chunk)) < k] = np.inf
         visitors, cells, gaps = boxes.within(vectors, radii)
-        away = cells != chunk["cell"].to_numpy()[visitors]
-        clearance = np.where(np.isinf(radii), 0, np.inf)
-        np.minimum.at(clearance, visitors[away], gaps[away])
-        proven = np.bincount(rows[squared < clearance[rows]], minlength=len(chunk))
         probes = pa.StructArray.from_arrays([gaps, cells.astype(np.int32)], ["gap", "cell"])
         added = {
             "found": found,
             "radius": radii,
             "probes": _lists(visitors, probes.take(np.lexsort((gaps, visitors))), len(chunk)),
-            "proven": pa.array(proven, pa.int32()),
         }
         kept = {name: chunk[name] for name in ("id", "vector", "label", "fold", "cell")}
         results.append(pa.table(kept | added))
