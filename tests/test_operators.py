@@ -4,7 +4,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, plan_of, rows_of
+from tests.support import assert_same_rows, jobs_started, plan_of, rows_of
 from tillroll.operators import copies, joins, ordering
 from tillroll.operators.frames import collect_at_most, local_frame
 from tillroll.scratch import materialize
@@ -67,8 +67,11 @@ def test_collapsing_and_expanding_copies_restores_the_rows(spark):
 
 
 def test_a_flood_of_copies_is_noticed_and_expands_in_many_tasks(spark, skewed):
-    assert copies.has_flood_of_copies(skewed, "key")
-    assert not copies.has_flood_of_copies(skewed, "id")
+    sample = joins.KeySample(skewed, [["key"], ["id"]])
+    assert sample.hot_keys(["key"]).hashes
+    with jobs_started(spark) as jobs:
+        assert not sample.hot_keys(["id"]).hashes
+    assert not jobs
     flood = local_frame(spark, [(1, 80_000)], "id int, copies bigint")
     assert largest_partition_share(copies.expand_copies(flood, spread=True)) < 0.2
 

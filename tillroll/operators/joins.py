@@ -6,18 +6,19 @@ The sample only steers the partitioning and never changes the result.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 10
-# Keys beyond these hold under 0.1% of the rows each and are left to adaptive skew handling.
-MAX_HOT_KEYS = 1000
+# Keys beyond these hold at most 0.1% of the rows each and are left to adaptive skew handling.
+MAX_HOT_KEYS = 999
 SLICES_PER_PARTITION = 8
 KEY_RANGE_BITS = 7
 # Repeated arrays, such as CSV headers, can shrink a thousandfold in Parquet.
@@ -33,6 +34,37 @@ class HotKeys:
     slices: int = 1
 
 
+class KeySample:
+    """The hot keys of several joins on the same rows, from one sample that is taken on demand."""
+
+    def __init__(self, rows: DataFrame, key_sets: Iterable[Sequence[str]]):
+        self._rows = rows
+        self._key_sets = list(map(tuple, key_sets))
+
+    def hot_keys(self, keys: Sequence[str]) -> HotKeys:
+        number = self._key_sets.index(tuple(keys))
+        top = sorted((row for row in self._counts if row.pos == number), key=lambda row: row.rank)
+        if not top:
+            return HotKeys()
+        total, *largest = top
+        slice_rows = total.n / (shuffle_partitions(self._rows) * SLICES_PER_PARTITION)
+        hashes = [row.col for row in largest if row.n > max(slice_rows, MIN_SAMPLED_ROWS)]
+        return HotKeys(tuple(hashes), math.ceil(largest[0].n / slice_rows))
+
+    @cached_property
+    def _counts(self) -> list[Row]:
+        """For each set of keys: the sample's size, then the counts of its commonest hashes."""
+        if _is_small_on_disk(self._rows):
+            return []
+        names = sorted({name for keys in self._key_sets for name in keys})
+        sample = self._rows.select(*names).sample(SAMPLE_FRACTION, seed=0)
+        hashes = sample.select(F.posexplode(F.array([F.xxhash64(*keys) for keys in self._key_sets])))
+        counts = hashes.groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
+        rank = "row_number() OVER (PARTITION BY pos ORDER BY count DESC, col) AS rank"
+        ranked = counts.selectExpr("pos", "col", "count AS n", rank)
+        return ranked.where(f"rank <= {MAX_HOT_KEYS + 1}").collect()
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -49,17 +81,7 @@ def with_known_size(table: DataFrame) -> DataFrame:
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
     """The keys that would fill a noticeable part of a shuffle partition on their own."""
-    if _is_small_on_disk(rows):
-        return HotKeys()
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.select(F.xxhash64(*keys).alias("key")).rollup("key").count()
-    top = counts.orderBy(F.desc("count"), "key").limit(MAX_HOT_KEYS + 1).collect()
-    if not top:
-        return HotKeys()
-    (_, total), *largest = top
-    slice_rows = total / (shuffle_partitions(rows) * SLICES_PER_PARTITION)
-    hashes = [key for key, count in largest if count > max(slice_rows, MIN_SAMPLED_ROWS)]
-    return HotKeys(tuple(hashes), math.ceil(largest[0]["count"] / slice_rows))
+    return KeySample(rows, [keys]).hot_keys(keys)
 
 
 def salted_join(
@@ -92,7 +114,8 @@ class Lookup:
     """A join strategy for ``rows``, chosen once and reused for tables the size of ``like``.
 
     ``spread_by`` names columns that tell the rows of one key apart. ``key_source`` is a frame
-    with the same key columns and distribution that is cheaper to sample than ``rows``.
+    with the same key columns and distribution that is cheaper to sample than ``rows``, or a
+    sample that several joins share.
     """
 
     def __init__(
@@ -102,7 +125,7 @@ class Lookup:
         *,
         like: DataFrame,
         spread_by: Sequence[str],
-        key_source: DataFrame | None = None,
+        key_source: DataFrame | KeySample | None = None,
     ):
         self._rows = rows
         self._keys = list(keys)
@@ -110,7 +133,9 @@ class Lookup:
         self._broadcast = fits_broadcast(like)
         self._hot = HotKeys()
         if not self._broadcast:
-            self._hot = find_hot_keys(rows if key_source is None else key_source, keys)
+            source = rows if key_source is None else key_source
+            sample = source if isinstance(source, KeySample) else KeySample(source, [keys])
+            self._hot = sample.hot_keys(keys)
 
     def join(self, table: DataFrame, how: str = "left") -> DataFrame:
         """An inner, left or semi join of the rows with ``table``."""
@@ -129,7 +154,7 @@ def lookup(
     *,
     spread_by: Sequence[str],
     how: str = "left",
-    key_source: DataFrame | None = None,
+    key_source: DataFrame | KeySample | None = None,
 ) -> DataFrame:
     """Attach to ``rows`` the columns of a table that has one or a few rows per key."""
     strategy = Lookup(rows, keys, like=table, spread_by=spread_by, key_source=key_source)

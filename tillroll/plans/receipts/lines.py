@@ -5,14 +5,14 @@ item is one row, and ``copies`` says how many rows the plain joins would give fo
 """
 
 from collections.abc import Collection
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.concurrency import map_concurrently
 from tillroll.functions.values import to_date, to_time
-from tillroll.operators.copies import collapse_copies, expand_copies, has_flood_of_copies
+from tillroll.operators.copies import collapse_copies, expand_copies
 from tillroll.operators.frames import derive
-from tillroll.operators.joins import find_hot_keys, lookup, salted_join
+from tillroll.operators.joins import KeySample, lookup, salted_join
 from tillroll.plans.receipts.cleaning import ROW_IDS, with_typed_amounts
 from tillroll.sources.tables import TableFolder, Tables
 
@@ -27,6 +27,7 @@ _NAMES = {
     "secondary_category": ("secondary_category_id", "productcategories"),
     "tertiary_category": ("tertiary_category_id", "productcategories"),
 }
+_JOIN_KEYS = {"id", "customer_id", "retailer_id", *LINE_KEY, *(key for key, _ in _NAMES.values())}
 
 
 def distinct_receipts(tables: Tables) -> DataFrame:
@@ -68,12 +69,12 @@ def with_receipts(
     Attributes are attached per receipt, before the items widen the data.
     """
     receipts = distinct_receipts(tables)
-    options = {"spread_by": ["receipt_id"], "key_source": tables["receipts"]}
+    options = {"spread_by": ["receipt_id"], "key_source": _key_sample(tables["receipts"])}
     if any(name in attributes for name in SHOPPER_COLUMNS):
         receipts = lookup(receipts, _shoppers(tables), ["customer_id"], **options)
     if any(name in attributes for name in RETAILER_COLUMNS):
         receipts = lookup(receipts, _retailers(tables), ["retailer_id"], **options)
-    hot = find_hot_keys(tables["receiptitemdetails"], ["receipt_id"])
+    hot = _key_sample(tables["receiptitemdetails"]).hot_keys(["receipt_id"])
     return salted_join(items, receipts, ["receipt_id"], hot, ["receipt_item_id"], how)
 
 
@@ -99,9 +100,7 @@ def names_by_id_text(tables: Tables, name: str) -> DataFrame:
 
 def named_rows(lines: DataFrame, tables: Tables) -> DataFrame:
     """One row per copy of each line that has a receipt, with brand and category names."""
-    floods = map_concurrently(
-        lines.sparkSession, lambda name: has_flood_of_copies(tables[name], ROW_IDS[name]), ROW_IDS
-    )
+    floods = (_key_sample(tables[name]).hot_keys([key]).hashes for name, key in ROW_IDS.items())
     rows = expand_copies(lines.where("copies IS NOT NULL"), spread=any(floods))
     for name, (id_text, _) in _NAMES.items():
         rows = lookup(
@@ -109,7 +108,7 @@ def named_rows(lines: DataFrame, tables: Tables) -> DataFrame:
             names_by_id_text(tables, name),
             [id_text],
             spread_by=[*LINE_KEY, "copy_no"],
-            key_source=tables["receiptitemdetails"],
+            key_source=_key_sample(tables["receiptitemdetails"]),
         )
     return rows
 
@@ -144,6 +143,12 @@ def receipt_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+@lru_cache(maxsize=16)
+def _key_sample(table: DataFrame) -> KeySample:
+    """One sample of an opened table serves all the joins on it."""
+    return KeySample(table, [[name] for name in table.columns if name in _JOIN_KEYS])
+
+
 def _shoppers(tables: Tables) -> DataFrame:
     customers = tables["customers"].withColumn("birth_date", to_date("birth_date"))
     return derive(customers, known_customer_id="id").withColumnRenamed("id", "customer_id")
