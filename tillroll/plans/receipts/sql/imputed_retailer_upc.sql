@@ -1,8 +1,10 @@
 -- uses: receipt_lines, mode_price
 WITH capped AS (
     SELECT *,
-        CASE sign(price - m.mode_price - 10) WHEN -1 THEN price WHEN 1 THEN m.mode_price END AS p,
-        CASE sign(quantity - mode_quantity - 10) WHEN -1 THEN price WHEN 1 THEN mode_quantity END AS q
+        CASE WHEN price < m.mode_price + 10 THEN price
+             WHEN price > m.mode_price + 10 THEN m.mode_price END AS p,
+        CASE WHEN quantity < mode_quantity + 10 THEN price
+             WHEN quantity > mode_quantity + 10 THEN mode_quantity END AS q
     FROM receipt_lines LEFT JOIN mode_price m USING (primary_category_id)
     WHERE upc IS NOT NULL AND primary_category_id IS NOT NULL
 )
