@@ -6,7 +6,7 @@ from statistics import median
 
 import pytest
 
-from tests.support import add_rows, assert_same_rows, rows_of, run_sql
+from tests.support import add_rows, assert_same_rows, plan_of, rows_of, run_sql
 from tillroll.plain_sql import plain_sql
 from tillroll.plans.prices import estimates, learned, trimming
 
@@ -120,3 +120,15 @@ def test_predictions_follow_from_features_and_training_prices_alone(cluster_like
     predictions = predict("1")
     assert predictions == predict("900")
     assert predictions[0] == predictions[30] and predictions[100] == predictions[101] > 0
+
+
+def test_trimming_ends_with_the_last_pass_that_removes_something(spark, data):
+    data_dir = priced_categories(data, calm=[1, 2, 3], spiked=[5] * 30 + [900])
+    result = trimming.trimmed_category_prices(spark, data_dir)
+    assert_same_rows(result.select("rounds", "kept_items"), [(0, 3), (1, 30)])
+    assert plan_of(result).count("FileScan") == 2 and "Python" not in plan_of(result)
+
+
+def test_reach_sketches_the_details_without_deduplicating_them(spark, sample_dir):
+    plan = plan_of(estimates.approx_retailer_reach(spark, sample_dir))
+    assert "hashpartitioning(receipt_item_id" not in plan

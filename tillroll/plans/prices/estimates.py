@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.frames import aggregate, derive
 from tillroll.operators.joins import lookup
-from tillroll.plans.receipts.lines import categorized_items, distinct_details, with_receipts
+from tillroll.plans.receipts.lines import categorized_items, with_receipts
 from tillroll.scratch import materialize
 from tillroll.sources.tables import TableFolder
 
@@ -24,7 +24,9 @@ _EXACT_AS_DOUBLE = "1e11"
 def approx_retailer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many different receipts, customers and products each retailer has."""
     tables = TableFolder(spark, data_dir)
-    products = with_receipts(distinct_details(tables).where("upc IS NOT NULL"), tables)
+    # A sketch ignores repeats, so the details go in as they are.
+    details = tables["receiptitemdetails"].withColumnRenamed("global_product_id", "upc")
+    products = with_receipts(details.where("upc IS NOT NULL"), tables)
     sightings = (
         tables["receipts"]
         .select("retailer_id", "id", "customer_id")

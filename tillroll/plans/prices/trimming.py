@@ -3,10 +3,11 @@
 from decimal import Decimal
 from math import isqrt
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import aggregate, derive
+from tillroll.operators.frames import aggregate, derive, union_all
 from tillroll.operators.joins import Lookup
 from tillroll.plans.receipts.lines import categorized_items
 from tillroll.scratch import materialize
@@ -25,8 +26,7 @@ _MOMENTS = """array(
     sum(weight * (upper * upper)),
     sum(weight * (upper * lower)),
     sum(weight * (lower * lower)))"""
-# Unlike BETWEEN, this implies no null check, for which Spark would compute the bounds twice.
-_WITHIN_BOUNDS = "ticks = least(greatest(ticks, bounds[0]), bounds[1])"
+_IS_SETTLED = "bounds[0] = moments[0] AND bounds[1] = moments[1]"
 
 
 def trimmed_category_prices(
@@ -36,7 +36,7 @@ def trimmed_category_prices(
 
     A pass removes the prices more than three sample standard deviations from the mean. What
     remains is always an interval, so the passes carry two bounds per category and read a price
-    histogram, never the items again.
+    histogram, never the items again. A category drops out once a pass would remove nothing.
     """
     items = categorized_items(TableFolder(spark, data_dir)).where("price IS NOT NULL")
     counted = aggregate(items, [*_CATEGORY, "price"], items="count(*)")
@@ -52,21 +52,26 @@ def trimmed_category_prices(
         "max_price": "max(price)",
         "moments": _MOMENTS,
     }
-    state = materialize(
-        aggregate(histogram, _CATEGORY, item_count="sum(items)", rounds="0", **totals)
-    )
+
+    @F.arrow_udf("array<bigint>")
+    def bounds(moments: pa.Array) -> pa.Array:
+        kept = [kept_ticks(category, deviations) for category in moments.to_pylist()]
+        return pa.array(kept, pa.list_(pa.int64()))
+
+    def summarize(prices: DataFrame, item_count: str, rounds: int) -> DataFrame:
+        sums = aggregate(prices, _CATEGORY, item_count=item_count, rounds=str(rounds), **totals)
+        return materialize(sums.withColumn("bounds", bounds("moments")))
+
+    state, settled = summarize(histogram, "sum(items)", 0), []
     prices = Lookup(histogram, _CATEGORY, like=state, spread_by=["ticks"])
-    bounds = F.udf(lambda moments: kept_ticks(moments, deviations), "array<bigint>", useArrow=True)
-    for _ in range(max_passes):
-        limits = state.withColumn("bounds", bounds("moments"))
-        state = aggregate(
-            prices.join(limits, "inner").where(_WITHIN_BOUNDS),
-            _CATEGORY,
-            item_count="first(item_count)",
-            rounds="first(rounds) + int(sum(items) < first(kept_items))",
-            **totals,
-        )
-    return state.drop("moments")
+    for rounds in range(1, max_passes + 1):
+        unsettled = state.where(f"NOT ({_IS_SETTLED})")
+        if unsettled.isEmpty():
+            break
+        settled.append(state.where(_IS_SETTLED))
+        kept = prices.join(unsettled, "inner").where("ticks BETWEEN bounds[0] AND bounds[1]")
+        state = summarize(kept, "first(item_count)", rounds)
+    return union_all([*settled, state]).drop("moments", "bounds")
 
 
 def kept_ticks(moments: list[Decimal], deviations: int) -> tuple[int, int]:
