@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import add_rows, assert_matches_sql, deliver
 from tillroll.jobs import JOBS
+from tillroll.session import STATE_SETTINGS
 from tillroll.sources.tables import SCHEMAS
 from tillroll.sources.versions import VersionedFolder
+from tillroll.sources.warehouse import Warehouse
 
 STREAMED_TABLES = {
     "stream_customer_answers": ["receipts"],
@@ -38,10 +40,7 @@ def test_the_split_into_runs_does_not_matter(spark, awkward_dir, data, warehouse
     assert_matches_sql(JOBS[name](spark, data_dir, warehouse), awkward_dir, name)
 
 
-@pytest.mark.parametrize(
-    "name",
-    ["stream_customer_answers", "stream_drop_ingest", "stream_item_assembly", "stream_mode_price"],
-)
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
 @pytest.mark.parametrize("after_publishing", [False, True])
 def test_a_stopped_batch_is_neither_lost_nor_repeated(
     spark, data, warehouse, monkeypatch, name, after_publishing
@@ -49,6 +48,9 @@ def test_a_stopped_batch_is_neither_lost_nor_repeated(
     publish = VersionedFolder.publish
 
     def stop(folder, write, label):
+        if not label.startswith("batch"):
+            return publish(folder, write, label)
+
         def write_and_stop(path):
             write(path)
             raise InterruptedError
@@ -59,16 +61,38 @@ def test_a_stopped_batch_is_neither_lost_nor_repeated(
     add_rows(data, receipts=[(1, 7, "a", "5"), (2, 7, "b", "9")])
     add_rows(data, receiptitemdetails=[(n, 1, "P", None, "c") for n in (1, 2)])
     add_rows(data, receiptitems=[(1, "4", "1")])
+    patients = [(n, *[n * n / 7] * 10, 3.0 * n) for n in range(20)]
+    add_rows(data, patients=patients[:10])
     data_dir = deliver(data, 1, "a.csv", ["v", "1"])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(VersionedFolder, "publish", stop)
         JOBS[name](spark, data_dir, warehouse)
     add_rows(data, receipts=[(2, 7, "b", "9"), (3, 7, None, "1")])
-    add_rows(data, receiptitems=[(1, "4", "1"), (2, "3", "1")])
+    add_rows(data, receiptitems=[(1, "4", "1"), (2, "3", "1")], patients=patients[10:])
     deliver(data, 2, "a.csv", ["v", "2"])
     assert_matches_sql(JOBS[name](spark, data_dir, warehouse), data_dir, name)
 
 
+def test_only_incomplete_items_are_kept_waiting(spark, data, warehouse):
+    def run(**tables):
+        items = JOBS["stream_item_assembly"](spark, add_rows(data, **tables), warehouse)
+        waiting = spark.read.parquet(f"{warehouse.folder('assembled_items').latest.path}/waiting")
+        return [sorted(row.receipt_item_id for row in rows.collect()) for rows in (items, waiting)]
+
+    assert run(receiptitemdetails=[(1, 9), (2, 9)], receiptitems=[(1,), (3,)]) == [[1], [2, 3]]
+    assert run(receiptitemdetails=[(1, 9)], receiptitems=[(1,), (2,)]) == [[1, 2], [3]]
+
+
+def test_state_is_on_disk_in_a_session_that_chose_no_store(spark, data, output):
+    session = spark.newSession()
+    for key in STATE_SETTINGS:
+        session.conf.unset(key)
+    data_dir = add_rows(data, receipts=[(1, 7, "a", "5")])
+    JOBS["stream_customer_answers"](session, data_dir, Warehouse(session, str(output)))
+    assert list(output.rglob("*.changelog")) and not list(output.rglob("*.delta"))
+    assert not any(session.conf.get(key, None) for key in STATE_SETTINGS)
+
+
 def test_items_are_filled_from_the_averages_of_the_first_run(spark, data, warehouse):
     data_dir = add_rows(
         data,

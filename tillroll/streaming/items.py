@@ -13,12 +13,15 @@ from tillroll.plans.receipts.modes import count_votes, elect_modes
 from tillroll.plans.receipts.rules import CORRECTED, MEASURES, Rules
 from tillroll.scratch import materialize
 from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.loaded_table import ROWS_FOLDER
 from tillroll.sources.tables import TableFolder, Tables, read_table, stream_table
+from tillroll.sources.versions import VersionedFolder
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.runner import append_stream, first_arrivals, publish_batches
 
 _ITEM = "receipt_item_id"
 _CATEGORY = "primary_category_id"
+_ASSEMBLED = "assembled_items"
 _ASSEMBLED_SCHEMA = (
     "receipt_item_id bigint, receipt_id bigint, upc string, brand_id string,"
     " primary_category_id string, price decimal(18,4), quantity decimal(18,4)"
@@ -35,32 +38,31 @@ def stream_item_assembly(
 ) -> DataFrame:
     """Pair item details with their amounts as the two feeds arrive, and append each item once.
 
-    Either side may come first by any margin, so it waits in checkpointed state. That state is
-    one aggregate row per item, a sixth of what deduplicating and joining both feeds would keep.
-    Taking a batch's own sightings off the totals tells whether the item was complete before.
+    Either side may come first by any margin. Only the items that still wait are kept, and each
+    batch publishes them along with its rows. A late copy is known by its id in the table itself.
     """
     details = stream_table(spark, data_dir, "receiptitemdetails").selectExpr(
         _ITEM,
         "struct(receipt_id, global_product_id AS upc, brand_id, primary_category_id) AS details",
-        "1L AS details_seen",
-        "0L AS amounts_seen",
     )
     amounts = _typed(stream_table(spark, data_dir, "receiptitems")).selectExpr(
-        _ITEM, "struct(price, quantity) AS amounts", "0L AS details_seen", "1L AS amounts_seen"
+        _ITEM, "struct(price, quantity) AS amounts"
     )
     sightings = details.unionByName(amounts, allowMissingColumns=True)
-    taken_off = sightings.selectExpr(
-        _ITEM, "-details_seen AS details_seen", "-amounts_seen AS amounts_seen"
-    )
-    changes = _total_sightings(sightings).unionByName(taken_off, allowMissingColumns=True)
+    warehouse = warehouse or Warehouse(spark)
 
-    def completed(batch: DataFrame, _: str) -> DataFrame:
-        whole = _total_sightings(batch).dropna(subset=["details", "amounts"])
-        new = whole.where("least(details_seen, amounts_seen) = 0")
-        return new.select(_ITEM, "details.*", "amounts.*")
+    def completed(batch: DataFrame, load_path: str) -> DataFrame:
+        earlier = VersionedFolder(batch.sparkSession, f"{warehouse.root}/{_ASSEMBLED}")
+        if earlier.latest:
+            done = earlier.read_all(f"{ROWS_FOLDER}/{_ASSEMBLED}", f"{_ITEM} bigint")
+            waiting = batch.sparkSession.read.parquet(f"{earlier.latest.path}/waiting")
+            batch = batch.join(near_keys(done, batch, _ITEM), _ITEM, "left_anti").union(waiting)
+        sides = {side: f"first({side}) IGNORE NULLS" for side in ("details", "amounts")}
+        items = materialize(aggregate(batch, [_ITEM], **sides))
+        items.where("details IS NULL OR amounts IS NULL").write.parquet(f"{load_path}/waiting")
+        return items.dropna().select(_ITEM, "details.*", "amounts.*")
 
-    warehouse = warehouse or Warehouse(spark)
-    return append_stream(changes, warehouse, "assembled_items", _ASSEMBLED_SCHEMA, completed)
+    return append_stream(sightings, warehouse, _ASSEMBLED, _ASSEMBLED_SCHEMA, completed)
 
 
 def stream_impute_items(
@@ -111,17 +113,6 @@ def stream_mode_price(
     return modes.read()
 
 
-def _total_sightings(sightings: DataFrame) -> DataFrame:
-    return aggregate(
-        sightings,
-        [_ITEM],
-        details="first(details) IGNORE NULLS",
-        amounts="first(amounts) IGNORE NULLS",
-        details_seen="sum(details_seen)",
-        amounts_seen="sum(amounts_seen)",
-    )
-
-
 def _typed(items: DataFrame) -> DataFrame:
     return items.withColumns({measure: to_amount(measure) for measure in MEASURES})
 
