@@ -92,8 +92,16 @@ def test_table_names(spark):
     check(spark, names.table_name, cases | {"région (1).csv": "région(1)", "a.js.csvon.csv": "a"})
 
 
-def test_folder_names_are_distinct_and_harmless(spark):
-    codes = ["org1", "..", ".", "", "_x", ".x", "a/b", "a b", "x" * 300]
-    folders = evaluate(spark, names.folder_name, codes)
-    assert folders[0] == "org1" and len(set(folders)) == len(codes)
-    assert all(name.replace("~", "").isalnum() and len(name) < 100 for name in folders)
+def test_folder_names_escape_only_what_a_path_cannot_hold(spark):
+    plain = ["org1", "acme.inc", "a b", "café", "x" * 240]
+    unsafe = {"..": "%2E.", "": "%", "_x": "%5Fx", "a/b": "a%2Fb", "a%2Fb": "a%252Fb", "\n": "%0A"}
+    check(spark, names.folder_name, {code: code for code in plain} | unsafe)
+    (nested,) = evaluate(spark, names.folder_name, ["😀" * 300])
+    assert nested.replace("%/%", "") == "😀" * 300
+    assert max(map(len, nested.encode().split(b"/"))) < 255
+
+
+def test_catalog_names_keep_every_character(spark):
+    check(spark, names.catalog_name, {"a" * 100: "a" * 100, "région(1)": "r_e9_gion_28_1_29_"})
+    long_names = evaluate(spark, names.catalog_name, ["a" * 300, "a" * 301])
+    assert [len(name) for name in set(long_names)] == [128, 128]

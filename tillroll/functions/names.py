@@ -15,6 +15,10 @@ WAREHOUSE_CLASS = "warehouse_data"
 ADHOC_CLASS = "adhoc_data"
 TABLE_PREFIX = "ii"
 
+# What file systems and catalogs commonly allow, less room for an ending.
+MAX_SEGMENT_BYTES = 240
+MAX_CATALOG_NAME = 128
+
 
 def is_picked_up(file_name: Column | str, ending: str) -> Column:
     """Whether a file has exactly this ending and lies directly in its drop folder."""
@@ -31,21 +35,42 @@ def landing_folder(organization: Column | str, class_name: Column | str) -> Colu
     return F.format_string("%s/data/%s/", organization, class_name)
 
 
+def file_stem(file_name: Column | str) -> Column:
+    """The file name without ``.csv``, ``.json``, spaces and underscores."""
+    return F.translate(F.replace(F.replace(file_name, F.lit(".csv")), F.lit(".json")), " _", "")
+
+
 def table_name(file_name: Column | str) -> Column:
-    """The file name without ``.csv``, ``.json``, spaces and underscores, in lower case."""
-    stem = F.replace(F.replace(file_name, F.lit(".csv")), F.lit(".json"))
-    name = lower_case(F.translate(stem, " _", ""))
-    return F.regexp_replace(name, r"\A(?=[0-9]|\z)", TABLE_PREFIX)
+    """The file's stem in lower case, with a prefix if it doesn't start as a name should."""
+    return F.regexp_replace(lower_case(file_stem(file_name)), r"\A(?=[0-9]|\z)", TABLE_PREFIX)
 
 
 def catalog_name(table: Column | str) -> Column:
-    """A table name that any catalog accepts; an unusual one is cut down and gets a hash."""
-    return _safe_name(table, "[a-z0-9]{1,64}", "_")
+    """A table name that any catalog accepts: ``é`` becomes ``_e9_``, by its code point.
+
+    Only a name that is then too long for a catalog ends in a hash instead.
+    """
+    name = _escaped(table, "[^a-z0-9]", "_%x_")
+    hashed = F.concat(F.substring(name, 1, MAX_CATALOG_NAME - 64), F.sha2(table, 256))
+    return F.when(F.length(name) < MAX_CATALOG_NAME, name).otherwise(hashed)
+
+
+def path_segment(text: Column | str, also_unsafe: str = "") -> Column:
+    """Text as a file name, unchanged but for percent escapes of what no path can hold.
+
+    A name that is too long for a file system goes on in subfolders, joined by ``%/%``.
+    """
+    name = _escaped(text, rf"[\x00-\x1f\x7f/\\:%{also_unsafe}]", "%%%02X")
+    nested = F.regexp_replace(name, f"(?s).{{{MAX_SEGMENT_BYTES // 4}}}(?=.)", "$0%/%")
+    return F.when(F.octet_length(name) <= MAX_SEGMENT_BYTES, name).otherwise(nested)
 
 
 def folder_name(text: Column | str) -> Column:
-    """Text as one path segment that can't escape its parent or be taken for a hidden file."""
-    return _safe_name(text, "[A-Za-z0-9][A-Za-z0-9_-]{0,63}", "~")
+    """A ``path_segment`` that isn't empty, and that Spark takes neither for hidden nor for a glob."""
+    name = path_segment(text, r"*?\[\]{}")
+    for pattern, escape in {r"\A\.": "%2E", r"\A_": "%5F", r"\A\z": "%"}.items():
+        name = F.regexp_replace(name, pattern, escape)
+    return name
 
 
 def escape_reserved(name: Column | str, reserved: Sequence[str]) -> Column:
@@ -58,7 +83,12 @@ def unescape_reserved(name: Column | str, reserved: Sequence[str]) -> Column:
     return F.regexp_replace(name, rf"\A((?:{'|'.join(reserved)})_*)_\z", "$1")
 
 
-def _safe_name(text: Column | str, plain: str, separator: str) -> Column:
-    stem = F.substring(F.regexp_replace(text, "[^A-Za-z0-9]", ""), 1, 32)
-    hashed = F.concat_ws(separator, stem, F.substring(F.sha2(text, 256), 1, 24))
-    return F.when(matches(text, plain), as_column(text)).otherwise(hashed)
+def _escaped(text: Column | str, unsafe: str, code_format: str) -> Column:
+    """Replace each character that matches ``unsafe`` by its formatted code point."""
+
+    def escape(character: Column) -> Column:
+        code = F.format_string(code_format, F.ascii(character))
+        return F.when(matches(character, unsafe), code).otherwise(character)
+
+    escaped = F.array_join(F.transform(F.regexp_extract_all(text, F.lit("(?s)."), 0), escape), "")
+    return F.when(F.rlike(text, F.lit(unsafe)), escaped).otherwise(as_column(text))

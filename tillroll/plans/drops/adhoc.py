@@ -13,7 +13,7 @@ from tillroll.plans.drops.text_tables import (
     stored_name,
     table_definitions,
 )
-from tillroll.sources.loaded_table import ROWS_FOLDER, attach_loads
+from tillroll.sources.loaded_table import ROWS_FOLDER, attach_loads, save_definition
 from tillroll.sources.tables import TableFolder, Tables
 from tillroll.sources.warehouse import Warehouse, expect_count
 
@@ -77,12 +77,14 @@ def register_adhoc_tables(inputs: Tables, warehouse: Warehouse) -> list[DefinedT
         loads,
         inputs["drop_files"].where(file_class("file_name") == ADHOC_CLASS),
         inputs["drop_lines"],
-        lambda drop, _, path: land(drop, path, ROWS_FOLDER, F.col("catalog_name"), stored_name),
+        lambda drop, path: land(drop, path, ROWS_FOLDER, F.col("catalog_name"), stored_name),
     )
 
     def register(table: TableDefinition) -> DefinedTable:
         columns = dict.fromkeys([*table.stored_columns, *ORIGIN_KEYS], "string")
-        return table, attach_loads(area, table.catalog_name, columns, "json", loads)
+        rows = attach_loads(area, table.catalog_name, columns, "json", loads)
+        save_definition(area, table.catalog_name)
+        return table, rows
 
     return map_concurrently(area.spark, register, table_definitions(loads))
 

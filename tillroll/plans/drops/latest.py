@@ -1,12 +1,12 @@
 """A landing area that holds only the latest delivery of each file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.names import file_class, landing_folder
+from tillroll.functions.names import file_class, folder_name, landing_folder, path_segment
 from tillroll.operators.frames import aggregate, derive, latest_per_key
 from tillroll.operators.joins import lookup
-from tillroll.plans.drops.landing import land, read_landed
+from tillroll.plans.drops.landing import json_lines, parse_landed
 from tillroll.plans.drops.records import (
     DELIVERY_ORDER,
     SAME_FILE,
@@ -15,20 +15,22 @@ from tillroll.plans.drops.records import (
     routed_csv_files,
 )
 from tillroll.scratch import materialize
+from tillroll.sources.named_files import LINES_PER_PART, read_gzip_lines, write_text_files
 from tillroll.sources.tables import read_table
 from tillroll.sources.warehouse import Warehouse
 
 _MANIFEST_SCHEMA = (
     "organization_code string, file_name string, modified_at timestamp_ntz, file_id bigint,"
-    " deliveries bigint, object_path string"
+    " deliveries bigint, object_path string, locations array<string>"
 )
 
 
 class LatestLanding:
     """One object per organization and file name, whose records are those of its last delivery.
 
-    The manifest says which delivery stands for each object. A run stores the records of its
-    winners and the manifest rows it changes, in one step; other objects aren't touched.
+    A run writes each of its winners as a file at its object path, in the run's own folder, and
+    publishes them in one step with the manifest rows that point there. Other objects aren't
+    touched, and a replaced file is never read again. A huge delivery goes on in further files.
     """
 
     def __init__(self, warehouse: Warehouse):
@@ -39,7 +41,7 @@ class LatestLanding:
         load_new_deliveries(self._runs, deliveries, lines, self._write_run)
 
     def manifest(self) -> DataFrame:
-        """One row per object, with its winning delivery and its number of deliveries."""
+        """One row per object, with its winner, its number of deliveries and its files' paths."""
         changes = self._runs.read_all("manifest", _MANIFEST_SCHEMA)
         return latest_per_key(changes, SAME_FILE, ["deliveries"])
 
@@ -53,33 +55,64 @@ class LatestLanding:
         stored = aggregate(self._landed(), ["file_id"], records="count(*)")
         return self.manifest().join(stored, "file_id", "left").fillna(0, ["records"])
 
+    def superseded(self) -> DataFrame:
+        """The ``path`` of each file that no object uses any longer, and that may be expired."""
+        written = self._runs.read_all("manifest", _MANIFEST_SCHEMA)
+        return _files_of(written).subtract(_files_of(self.manifest()))
+
     def _write_run(self, deliveries: DataFrame, lines: DataFrame, path: str) -> None:
-        changes = self._manifest_changes(routed_csv_files(deliveries))
-        winners = deliveries.join(materialize(changes, f"{path}/manifest"), "file_id", "left_semi")
-        land(CsvDrop.of(winners, lines), path)
+        changes = materialize(self._manifest_changes(routed_csv_files(deliveries)))
+        winners = CsvDrop.of(deliveries.join(changes, "file_id", "left_semi"), lines)
+        located = winners.files.withColumn("written", _locations(path.rpartition("/")[2]))
+        target = F.expr("written[pmod(hash(line_no), size(written))]")
+        records = json_lines(winners.with_files(located), target, ["written"])
+        every_file = located.selectExpr("explode(written) AS path")
+        rows = records.unionByName(every_file, allowMissingColumns=True)
+        write_text_files(rows, self._runs.root, rest=f"{path}/quarantine")
+
+        placed = changes.join(located.select("file_id", "written"), "file_id", "left")
+        manifest = derive(placed, locations="coalesce(written, locations)").drop("written")
+        manifest.write.parquet(f"{path}/manifest")
 
     def _landed(self) -> DataFrame:
-        return read_landed(self._runs.spark, self._runs.paths("records"))
+        return parse_landed(read_gzip_lines(_files_of(self.manifest()), self._runs.root))
 
     def _manifest_changes(self, files: DataFrame) -> DataFrame:
         arrivals = derive(files.select(*SAME_FILE, *DELIVERY_ORDER), deliveries="1L", is_new="true")
         known = derive(self.manifest().drop("object_path"), is_new="false")
         merged = aggregate(
-            arrivals.unionByName(known),
+            arrivals.unionByName(known, allowMissingColumns=True),
             SAME_FILE,
             winner="max(struct(modified_at, file_id))",
             deliveries="sum(deliveries)",
+            locations="max(locations)",
             changed="bool_or(is_new)",
         )
-        object_path = F.concat(
-            landing_folder("organization_code", file_class("file_name")),
-            F.regexp_replace("file_name", r"\.csv\z", ".json.gz"),
-        )
+        folder = landing_folder("organization_code", file_class("file_name"))
+        object_path = F.concat(folder, _object_name()).alias("object_path")
         return merged.where("changed").select(
-            *SAME_FILE, "winner.*", "deliveries", object_path.alias("object_path")
+            *SAME_FILE, "winner.*", "deliveries", object_path, "locations"
         )
 
 
+def _object_name() -> Column:
+    return F.regexp_replace("file_name", r"\.csv\z", ".json.gz")
+
+
+def _locations(run: str) -> Column:
+    """Where a run stores a delivery: ``x.json.gz``, then ``x.json.gz.1.gz`` and so on."""
+    folder = landing_folder(folder_name("organization_code"), "file_class")
+    first = F.concat(F.lit(f"{run}/"), folder, path_segment(_object_name()))
+    numbers = F.expr(f"sequence(0L, record_count DIV {LINES_PER_PART})")
+    return F.transform(
+        numbers, lambda n: F.when(n == 0, first).otherwise(F.format_string("%s.%d.gz", first, n))
+    )
+
+
+def _files_of(manifest: DataFrame) -> DataFrame:
+    return manifest.selectExpr("explode(locations) AS path")
+
+
 def landing_upsert_latest(
     spark: SparkSession,
     data_dir: str,

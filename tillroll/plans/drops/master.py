@@ -7,16 +7,15 @@ without a schema per organization, and keeps sparse wide files small in the shuf
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.concurrency import run_concurrently
 from tillroll.functions.delimited import quote_field, unique_names
 from tillroll.functions.names import escape_reserved, folder_name, unescape_reserved
 from tillroll.functions.text import ctime_text
 from tillroll.operators.frames import aggregate, derive, union_all
-from tillroll.operators.joins import lookup, shuffle_partitions
-from tillroll.plans.drops.records import CsvDrop
+from tillroll.operators.joins import lookup
+from tillroll.plans.drops.records import QUARANTINE_ENTRY, CsvDrop
 from tillroll.scratch import materialize
 from tillroll.sources.csv_files import csv_reader
-from tillroll.sources.text_folders import LINES_PER_PART, balance_folders, write_text_folders
+from tillroll.sources.named_files import LINES_PER_PART, part_path, write_text_files
 from tillroll.sources.warehouse import Warehouse
 
 # The columns that say where a master row came from, and the file type that every row starts with.
@@ -35,22 +34,21 @@ def consolidate_csv_master(
     The export leaves null fields out, and bad records are quarantined beside it.
     """
     drop = CsvDrop.read(spark, data_dir)
-    master = materialize(master_rows(drop))
+    master = materialize(master_rows(drop, with_bad=True))
     names = F.concat(F.lit(list(PROVENANCE)), F.transform("column_names", _exported_name))
     fields = F.map_from_arrays(names, F.concat(F.array(*PROVENANCE), "column_values"))
-    line = F.to_json(F.map_filter(fields, lambda _, value: F.isnotnull(value))).alias("line")
-    folder = F.concat(folder_name("organization_code"), F.lit(".json")).alias("folder")
-    lines = balance_folders(master.select(folder, line), drop.files.select(folder, "record_count"))
-
-    def write(path: str) -> None:
-        run_concurrently(
-            spark,
-            lambda: write_text_folders(lines, f"{path}/masters", "json"),
-            lambda: drop.bad_records().write.parquet(f"{path}/quarantine"),
-        )
-
-    (warehouse or Warehouse(spark)).folder("master_json").publish(write)
-    return master
+    line = F.to_json(F.map_filter(fields, lambda _, value: F.isnotnull(value)))
+    parts = f"sum(record_count) DIV {LINES_PER_PART} + 1"
+    folders = aggregate(drop.files, ["organization_code"], parts=parts).withColumn(
+        "folder", F.concat(folder_name("organization_code"), F.lit(".json"))
+    )
+    routed = lookup(master, folders, ["organization_code"], spread_by=master.columns)
+    target = F.when(F.isnull("rest"), part_path("json", *PROVENANCE, *_CONTENT))
+    lines = routed.select(target.alias("path"), line.alias("line"), "rest")
+    (warehouse or Warehouse(spark)).folder("master_json").publish(
+        lambda path: write_text_files(lines, f"{path}/masters", rest=f"{path}/quarantine")
+    )
+    return master.where("rest IS NULL").drop("rest")
 
 
 def master_csv_export(
@@ -61,7 +59,7 @@ def master_csv_export(
     layouts = materialize(_csv_layouts(drop.files))
     lines = _csv_lines(master_rows(drop), layouts)
     folder = (warehouse or Warehouse(spark)).folder("master_csv")
-    version = folder.publish(lambda path: write_text_folders(lines, path, "csv"))
+    version = folder.publish(lambda path: write_text_files(lines, path, order=["is_record"]))
     return _measure_csv(version.path, layouts)
 
 
@@ -89,17 +87,22 @@ def cross_file_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def master_rows(drop: CsvDrop) -> DataFrame:
-    """The distinct good records of all organizations, with their provenance."""
+def master_rows(drop: CsvDrop, with_bad: bool = False) -> DataFrame:
+    """The distinct good records of all organizations, with their provenance.
+
+    ``with_bad`` adds a row per bad record, which has its quarantine entry in ``rest``.
+    """
     records = drop.filled_records(
         "organization_code",
         F.expr("file_name AS filename"),
         F.expr("file_owner AS file_user"),
         ctime_text("created_at").alias("createtime"),
         ctime_text("modified_at").alias("modifytime"),
+        with_bad=with_bad,
     )
-    typed = derive(records, filetype=f"'{UNASSIGNED_TYPE}'")
-    return typed.select("organization_code", *PROVENANCE, *_CONTENT).distinct()
+    typed = derive(records, filetype=f"'{UNASSIGNED_TYPE}'", rest=QUARANTINE_ENTRY)
+    rows = typed.select("organization_code", *PROVENANCE, *_CONTENT, "rest")
+    return (rows if with_bad else rows.drop("rest")).distinct()
 
 
 def _exported_name(name: Column) -> Column:
@@ -109,18 +112,19 @@ def _exported_name(name: Column) -> Column:
 def _csv_layouts(files: DataFrame) -> DataFrame:
     """Per organization: its ``folder``, all its data ``columns``, and the ``parts`` to write."""
     names = files.select("organization_code", "record_count", F.posexplode(unique_names("header")))
-    wanted_parts = f"sum(IF(pos = 0, record_count, 0)) DIV {LINES_PER_PART} + 1"
     layouts = aggregate(
         names,
         ["organization_code"],
         columns="sort_array(collect_set(col))",
-        parts=f"int(least({wanted_parts}, {shuffle_partitions(files)}))",
+        parts=f"sum(IF(pos = 0, record_count, 0)) DIV {LINES_PER_PART} + 1",
     )
-    return layouts.withColumn("folder", folder_name("organization_code"))
+    # A file's name says how wide it is at most, so that similar ones can be read together.
+    width = F.expr("int(pow(2, ceil(log2(size(columns)))))")
+    return layouts.withColumns({"folder": folder_name("organization_code"), "width": width})
 
 
 def _csv_lines(master: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Header and record lines of all organizations, arranged so that each file has one header."""
+    """Header and record lines of all organizations, each with the ``path`` of its file."""
     provenance = F.concat_ws(",", *map(quote_field, PROVENANCE))
     quoted = master.withColumns(
         {"provenance": provenance, "cells": F.transform("column_values", quote_field)}
@@ -134,6 +138,7 @@ def _csv_lines(master: DataFrame, layouts: DataFrame) -> DataFrame:
     trailing = "repeat(',', int(size(columns) - element_at(stops, -1)))"
     records = located.selectExpr(
         "folder",
+        "width",
         "pmod(hash(provenance, cells), parts) AS part",
         "true AS is_record",
         f"provenance || array_join({cells}, '') || {trailing} AS line",
@@ -141,40 +146,38 @@ def _csv_lines(master: DataFrame, layouts: DataFrame) -> DataFrame:
     names = F.transform("columns", lambda name: quote_field(_exported_name(name)))
     headers = layouts.select(
         "folder",
-        F.expr("explode(sequence(0, parts - 1)) AS part"),
+        "width",
+        F.expr("explode(sequence(0L, parts - 1)) AS part"),
         F.expr("false AS is_record"),
         F.concat_ws(",", F.lit(",".join(PROVENANCE)), names).alias("line"),
     )
-    # Consecutive task numbers keep two parts of one folder out of the same file.
-    tasks = shuffle_partitions(master)
-    task = F.expr(f"pmod(hash(folder), {tasks}) + part")
-    placed = headers.unionByName(records).repartitionById(tasks, task)
-    return placed.sortWithinPartitions("folder", "is_record")
+    path = "format_string('%s/part-%05d-w%d.csv', folder, part, width) AS path"
+    return headers.unionByName(records).selectExpr(path, "is_record", "line")
 
 
-def _read_cells(spark: SparkSession, folders: list[str], width: int) -> DataFrame:
-    """The filled cells, by position, of CSV folders that have at most ``width`` data columns."""
+def _read_cells(spark: SparkSession, root: str, width: int) -> DataFrame:
+    """The filled cells, by folder and position, of the CSV files of one ``width``."""
     names = [*PROVENANCE, *(f"c{index}" for index in range(width))]
     # Leaving a column unread makes the parser pad short records instead of raising for each.
     schema = ", ".join(f"{name} string" for name in [*names, "unread"])
     reader = csv_reader(spark).options(columnPruning=True, maxColumns=len(names) + 1)
     numbered = f"""transform(
         array({", ".join(names)}), (cell, position) -> nvl2(cell, struct(position, cell), NULL))"""
-    return reader.csv(folders, schema).selectExpr(
-        "split_part(_metadata.file_path, '/', -2) AS folder",
+    within_root = f"substring_index(_metadata.file_path, '/{root.rpartition('/')[2]}/', -1)"
+    folder = f"regexp_replace({within_root}, '/[^/]*$', '')"
+    files = reader.options(recursiveFileLookup=True, pathGlobFilter=f"*-w{width}.csv")
+    return files.csv(root, schema).selectExpr(
+        f"url_decode(replace({folder}, '+', '%2B')) AS folder",
         "filetype = 'filetype' AS is_header",
         f"inline(array_compact({numbered})) AS (position, cell)",
     )
 
 
 def _measure_csv(path: str, layouts: DataFrame) -> DataFrame:
-    """Read folders of similar width together, and name the columns from their header rows."""
+    """Read files of similar width together, and name the columns from their header rows."""
     spark = layouts.sparkSession
-    widths = layouts.selectExpr("int(pow(2, ceil(log2(size(columns)))))", "folder")
-    by_width = {1: []}
-    for width, folder in widths.toLocalIterator():
-        by_width.setdefault(width, []).append(f"{path}/{folder}")
-    rows = union_all(_read_cells(spark, folders, width) for width, folders in by_width.items())
+    widths = [width for (width,) in layouts.select("width").distinct().collect()]
+    rows = union_all(_read_cells(spark, path, width) for width in widths or [1])
     cells = derive(rows, name="IF(is_header, cell, NULL)")
     tallies = aggregate(
         cells,

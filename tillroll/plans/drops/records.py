@@ -22,6 +22,9 @@ from tillroll.sources.versions import VersionedFolder
 DELIVERY_ORDER = ("modified_at", "file_id")
 SAME_FILE = ("organization_code", "file_name")
 QUARANTINE_SCHEMA = "file_id bigint, line_no bigint, reason string, line_text string"
+# What the quarantine keeps of a record; null for a good one.
+QUARANTINE_ENTRY = """IF(is_bad, struct(
+    file_id, line_no, nvl2(fields, 'too_many_fields', 'misquoted') AS reason, line_text), NULL)"""
 
 
 @dataclass(frozen=True)
@@ -85,19 +88,22 @@ class CsvDrop:
 
     def bad_records(self) -> DataFrame:
         """The records to quarantine, with the reason and their raw text."""
-        reason = "nvl2(fields, 'too_many_fields', 'misquoted') AS reason"
-        return self.records().where("is_bad").selectExpr("file_id", "line_no", reason, "line_text")
+        entries = self.records().where("is_bad").selectExpr(f"{QUARANTINE_ENTRY} AS entry")
+        return entries.select("entry.*")
 
-    def keyed_records(self, *file_columns: Column | str, keys: Column | None = None) -> DataFrame:
+    def keyed_records(
+        self, *file_columns: Column | str, keys: Column | None = None, with_bad: bool = False
+    ) -> DataFrame:
         """Good records with ``keys`` and ``values``, matched by lower-cased header name.
 
         The keys default to the file's own, sorted. Of equal names the last wins, and a field
         that the record lacks is null.
         """
         files = self.files.withColumn("_names", lowered_header())
-        return self._arranged(files, json_keys("_names") if keys is None else keys, file_columns)
+        records = self._arranged(files, json_keys("_names") if keys is None else keys, file_columns)
+        return records if with_bad else records.where("NOT is_bad")
 
-    def filled_records(self, *file_columns: Column | str) -> DataFrame:
+    def filled_records(self, *file_columns: Column | str, with_bad: bool = False) -> DataFrame:
         """Good records with only their non-empty fields, sorted by unique column name.
 
         Equal content then compares equal whatever the order and number of a file's columns.
@@ -105,7 +111,7 @@ class CsvDrop:
         files = self.files.withColumn("_names", unique_names("header"))
         records = self._arranged(files, F.sort_array("_names"), file_columns)
         non_empty = "filter(arrays_zip(keys, values), cell -> cell.values != '')"
-        cells = derive(records, _cells=non_empty)
+        cells = derive(records if with_bad else records.where("NOT is_bad"), _cells=non_empty)
         filled = derive(cells, column_names="_cells.keys", column_values="_cells.values")
         return filled.drop("keys", "values", "_cells")
 
@@ -113,7 +119,7 @@ class CsvDrop:
         """Where each key's field lies is worked out once per file, not once per record."""
         last_index = "transform(keys, key -> size(_names) - array_position(reverse(_names), key))"
         located = derive(files.withColumn("keys", keys), _indexes=last_index)
-        records = self.with_files(located).good_records("keys", "_indexes", *file_columns)
+        records = self.with_files(located).records("keys", "_indexes", *file_columns)
         values = "transform(_indexes, index -> get(fields, int(index)))"
         return derive(records, values=values).drop("_indexes")
 

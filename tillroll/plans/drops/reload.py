@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from tillroll.concurrency import map_concurrently, run_concurrently
 from tillroll.functions.delimited import unique_names
 from tillroll.functions.names import catalog_name
-from tillroll.operators.frames import aggregate, collect_at_most, derive, local_frame
+from tillroll.operators.frames import aggregate, derive, local_frame
 from tillroll.operators.joins import lookup, near_keys
 from tillroll.plans.drops.profiling import infer_types
 from tillroll.plans.drops.records import CsvDrop
-from tillroll.plans.drops.text_tables import MAX_TABLES
 from tillroll.scratch import materialize, materialize_by
-from tillroll.sources.jdbc import SqlDatabase
+from tillroll.sources.jdbc import SqlDatabase, configured_database
 from tillroll.sources.warehouse import Warehouse, expect_count
 
 
@@ -24,13 +23,13 @@ def truncate_reload_tables(
     """Replace each table by its last valid CSV delivery, and report on every file.
 
     A file is valid only if all its records match its header. Every file is validated, but only
-    a table's last valid one is written, since it would replace the others anyway. With a
-    ``mirror``, each replaced table is bulk-loaded into that SQL database as well.
+    a table's last valid one is written, since it would replace the others anyway. Each
+    replaced table is also bulk-loaded into ``mirror``, or the SQL database that the session names.
     """
     area = (warehouse or Warehouse(spark)).area("reloaded")
     drop = CsvDrop.read(spark, data_dir)
     files = materialize(_with_status(drop))
-    outcomes = _reload_tables(drop.with_files(files), area, mirror)
+    outcomes = _reload_tables(drop.with_files(files), area, mirror or configured_database(spark))
     return lookup(files, outcomes, ["table_name"], spread_by=["file_id"]).selectExpr(
         "file_id",
         "table_name",
@@ -49,7 +48,7 @@ def _reload_tables(drop: CsvDrop, area: Warehouse, mirror: SqlDatabase | None) -
         ["table_name", "catalog_name"],
         file_id="max_by(file_id, struct(modified_at, file_id)) FILTER (WHERE status = 'loaded')",
     )
-    tables = collect_at_most(last_valid, MAX_TABLES, "tables")
+    tables = last_valid.collect()
     current_ids = local_frame(spark, [(table.file_id,) for table in tables], "file_id bigint")
     current_files = materialize(drop.files.join(current_ids, "file_id", "left_semi"))
     current = CsvDrop(current_files, near_keys(drop.lines, current_files, "file_id"))
@@ -97,8 +96,7 @@ def _layouts(current: CsvDrop) -> dict[int, Row]:
         types="sort_array(collect_list(struct(column_index, inferred_type))).inferred_type",
     )
     names = current.files.select("file_id", "record_count", unique_names("header").alias("names"))
-    layouts = collect_at_most(names.join(types, "file_id"), MAX_TABLES, "tables")
-    return {layout.file_id: layout for layout in layouts}
+    return {layout.file_id: layout for layout in names.join(types, "file_id").collect()}
 
 
 def _replace_table(area: Warehouse, name: str, records: DataFrame, layout: Row) -> DataFrame:

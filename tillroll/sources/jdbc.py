@@ -4,11 +4,12 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
-from tillroll.sources.warehouse import expect_count
+from tillroll.sources.warehouse import expect_count, sql_name
 
 URL_SETTING = "spark.tillroll.jdbc.url"
 ROWS_PER_INSERT_BATCH = 10_000
@@ -26,9 +27,42 @@ class SqlDatabase:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
 
-    def create_table(self, name: str, like: DataFrame) -> None:
-        """Create an empty table with the columns of ``like`` unless it exists."""
-        self._writer(name, like.limit(0)).mode("ignore").save()
+    def create_table(self, name: str, like: DataFrame, max_length: int | None = None) -> None:
+        """Create an empty table with the columns of ``like`` unless it exists.
+
+        With a ``max_length`` they are all bounded text, except in Derby, where Spark can put a
+        null only into unbounded text.
+        """
+        writer = self._writer(name, like.limit(0)).mode("ignore")
+        if max_length and not self.url.startswith("jdbc:derby"):
+            types = ", ".join(f"{sql_name(column)} varchar({max_length})" for column in like.columns)
+            writer = writer.option("createTableColumnTypes", types)
+        writer.save()
+
+    def catch_up(
+        self, name: str, rows: DataFrame, load_column: str, max_length: int | None = None
+    ) -> tuple[int, int]:
+        """Append the numbered loads that a table lacks, and return its counts before and after.
+
+        The count before tells which loads it has. If a count fits no whole number of loads, an
+        append was cut short or repeated, and the table is loaded afresh.
+        """
+        spark, load = rows.sparkSession, rows[load_column].cast("int")
+        sizes = sorted(rows.groupBy(load).count().collect())
+        *starts, total = accumulate((size for _, size in sizes), initial=0)
+        next_load = {start: number for start, (number, _) in zip(starts, sizes)}
+
+        def as_stored(part: DataFrame) -> DataFrame:
+            data = part.drop(load_column)
+            return data.toDF(*(column or "_Unnamed" for column in data.columns))
+
+        self.create_table(name, as_stored(rows), max_length)
+        before = after = self.count(spark, name)
+        if before in next_load:
+            missing = as_stored(rows.where(load >= next_load[before]))
+            self._writer(name, missing).mode("append").save()
+            after = self.count(spark, name)
+        return before, after if after == total else self.reload(name, as_stored(rows))
 
     def reload(self, name: str, rows: DataFrame, keep_definition: bool = True) -> int:
         """Replace a table's rows by batched inserts, and return the database's count of them.
@@ -66,11 +100,17 @@ class SqlDatabase:
         )
 
 
+def configured_database(spark: SparkSession) -> SqlDatabase | None:
+    """The database that the session names, if any."""
+    url = spark.conf.get(URL_SETTING, None)
+    return SqlDatabase(url) if url else None
+
+
 @contextmanager
 def default_database(spark: SparkSession) -> Iterator[SqlDatabase]:
     """The database that the session names, or in local mode a throwaway one inside this JVM."""
-    if url := spark.conf.get(URL_SETTING, None):
-        yield SqlDatabase(url)
+    if configured := configured_database(spark):
+        yield configured
         return
     if spark.sparkContext.master.partition("[")[0] != "local":
         raise ValueError(f"Executors can't reach an embedded database; set {URL_SETTING}.")

@@ -5,6 +5,8 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tillroll.sources import filesystem
+
 SCHEMAS = {
     "receipts": (
         "id bigint, customer_id bigint, retailer_id string, total_price string, created_at string"
@@ -23,6 +25,10 @@ SCHEMAS = {
         " created_at timestamp_ntz, modified_at timestamp_ntz"
     ),
     "drop_lines": "file_id bigint, line_no bigint, line_text string",
+    "workbooks": (
+        "file_id bigint, organization_code string, file_name string, file_owner string,"
+        " created_at timestamp_ntz, modified_at timestamp_ntz, content binary"
+    ),
     "specimens": "specimen_id bigint, era string, breadth int, height int, depth int, aperture int",
     "patients": (
         "patient_id bigint, age double, sex double, bmi double, pressure double, serum_1 double,"
@@ -65,6 +71,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_parquet(spark, [f"{data_dir}/{name}.parquet"], SCHEMAS[name])
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str, schema: str) -> DataFrame:
+    """Read a table that is empty until its first rows are stored."""
+    path = f"{data_dir}/{name}.parquet"
+    return read_parquet(spark, [path] if filesystem.exists(spark, path) else [], schema)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream; files added to its folder arrive as new rows."""
     reader = spark.readStream.schema(SCHEMAS[name])

@@ -12,6 +12,9 @@ from tillroll.sources import filesystem
 from tillroll.sources.tables import read_parquet
 from tillroll.sources.versions import VersionedFolder
 
+# The output folder of the jobs that are given none.
+ROOT_SETTING = "spark.tillroll.output.dir"
+
 
 class AuditError(RuntimeError):
     """Written data doesn't have the counts that its source calls for."""
@@ -28,18 +31,21 @@ def sql_name(name: str) -> str:
 
 
 def sql_string(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal, in which Spark won't take ``${...}`` for a variable."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 class Warehouse:
     """Published folders under ``root``, registered as external tables of ``database``.
 
     The folders are the source of truth, so a session with an empty catalog carries on where
-    the last one stopped. Without a root, results last only as long as the application.
+    the last one stopped. Without a root, here or in the session's settings, results last only as
+    long as the application.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, database: str | None = None):
         self.spark = spark
+        root = root or spark.conf.get(ROOT_SETTING, None)
         self.root = filesystem.qualified(spark, root) if root else scratch_folder(spark, "output")
         root_hash = hashlib.sha256(self.root.encode()).hexdigest()[:12]
         self.database = database or f"tillroll_{root_hash}"
