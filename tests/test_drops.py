@@ -3,6 +3,8 @@
 import csv
 import gzip
 import json
+from collections import Counter
+from datetime import datetime
 
 import pytest
 
@@ -12,11 +14,13 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     deliver,
+    jobs_started,
     plan_of,
 )
 from tillroll.plans.drops import (
     adhoc,
     claims,
+    definitions,
     inventory,
     landing,
     latest,
@@ -26,8 +30,10 @@ from tillroll.plans.drops import (
     reload,
     warehouse_load,
 )
+from tillroll.sources import filesystem, named_files
 from tillroll.sources.jdbc import default_database
 from tillroll.sources.tables import TableFolder
+from tillroll.sources.warehouse import ROOT_SETTING
 
 
 def quarantined(spark, output):
@@ -49,6 +55,107 @@ def test_landing_writes_gzip_json_by_organization_and_class(spark, data, warehou
     assert landing.land_csv_as_json(spark, data_dir, warehouse).count() == 3
 
 
+def test_organizations_keep_their_codes_as_folder_names(spark, data, warehouse, output, monkeypatch):
+    monkeypatch.setattr(named_files, "LINES_PER_PART", 20)
+    deliver(data, 1, "a.csv", ["n", *map(str, range(50))], organization="acme.inc")
+    data_dir = deliver(data, 2, "a.csv", ["n", "1"], organization="café du nord")
+    assert landing.land_csv_as_json(spark, data_dir, warehouse).count() == 51
+    master.consolidate_csv_master(spark, data_dir, warehouse)
+    assert len(list(output.rglob("acme.inc/data/adhoc_data/*"))) == 3
+    assert list(output.rglob("café du nord/data/adhoc_data/*.json.gz"))
+    assert list(output.rglob("acme.inc.json/*.json"))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        landing.land_csv_as_json,
+        latest.landing_upsert_latest,
+        master.consolidate_csv_master,
+        master.master_csv_export,
+        definitions.external_table_ddl,
+    ],
+)
+def test_file_calls_do_not_grow_with_the_organizations(spark, tmp_path, monkeypatch, job):
+    calls, locate = Counter(), filesystem._locate
+    for count in (1, 2, 40):
+        data_dir = add_rows(
+            tmp_path / str(count),
+            drop_files=[(n, f"org{n}", "a.csv", "", None, datetime(2024, 5, 1)) for n in range(count)],
+            drop_lines=[(n, line, "v") for n in range(count) for line in (1, 2)],
+        )
+        monkeypatch.setattr(filesystem, "_locate", lambda *at: calls.update([count]) or locate(*at))
+        assert job(spark, data_dir).count() == count
+    assert calls[40] == calls[2]
+
+
+def test_the_jobs_of_a_load_do_not_grow_with_the_tables(spark, tmp_path):
+    def count_jobs(tables):
+        for n in range(12):
+            data_dir = deliver(tmp_path / str(tables), n, f"t{n % tables}.csv", ["v", "1"])
+        with jobs_started(spark) as jobs:
+            warehouse_load.drop_to_warehouse_load(spark, data_dir)
+        return len(jobs)
+
+    # Adaptive execution may save or add the odd job.
+    assert count_jobs(12) <= count_jobs(1) + 3
+
+
+def test_the_records_under_a_misquoted_header_are_quarantined(spark, data, warehouse, output):
+    data_dir = deliver(data, 1, "a.csv", ['"x,y', "1,2", "3,4"])
+    assert warehouse_load.drop_to_warehouse_load(spark, data_dir, warehouse).isEmpty()
+    assert_same_rows(quarantined(spark, output).drop("reason"), [(1, 2), (1, 3)])
+
+
+def test_a_session_setting_gives_plain_calls_one_output_folder(spark, data, output):
+    session = spark.newSession()
+    session.conf.set(ROOT_SETTING, str(output))
+    data_dir = deliver(data, 1, "a.csv", ["v", "1"])
+    for _ in range(2):
+        assert warehouse_load.drop_to_warehouse_load(session, data_dir).count() == 1
+    assert len(list(output.glob("feeds/loads/v*"))) == 1
+
+
+def test_a_mirror_gets_each_load_once_and_is_repaired(spark, data, warehouse):
+    with default_database(spark) as database:
+
+        def load():
+            warehouse_load.drop_to_warehouse_load(spark, str(data), warehouse, database)
+            return spark.read.jdbc(database.url, '"t"').select("_Unnamed", "b")
+
+        deliver(data, 1, "t.csv", [",b", "1,2"])
+        load()
+        deliver(data, 2, "t.csv", ["B", "3"])
+        expected = [("1", "2"), (None, "3")]
+        assert_same_rows(load(), expected)
+        assert_same_rows(load(), expected)
+        spark.sql("SELECT 'stray' AS b").write.jdbc(database.url, '"t"', "append")
+        assert_same_rows(load(), expected)
+
+
+@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir"])
+def test_saved_definitions_match_plain_sql_and_run(spark, request, tables):
+    data_dir = request.getfixturevalue(tables)
+    saved = definitions.external_table_ddl(spark, data_dir)
+    assert_matches_sql(saved.drop("ddl_text"), data_dir, "external_table_columns")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {definitions.EXTERNAL_DATABASE}")
+    for definition in saved.collect():
+        spark.sql(definition.ddl_text)
+        table = definition.ddl_text.split()[6]
+        assert spark.table(table).columns == definition.column_names
+        spark.sql(f"DROP TABLE {table}")
+
+
+def test_a_saved_definition_registers_the_landed_files(spark, data, warehouse, output):
+    data_dir = deliver(data, 1, "My_Visits.csv", ["Store,${env:HOME},STORE", "1,2,3"])
+    landing.land_csv_as_json(spark, data_dir, warehouse)
+    definitions.external_table_ddl(spark, data_dir, warehouse)
+    (saved,) = output.rglob("acme/ddl_files/MyVisits_athena_ddl.txt")
+    session = spark.newSession()
+    definitions.register_saved_table(session, str(saved))
+    assert_same_rows(session.table("spectrumdb.myvisits"), [("3", "2")])
+
+
 def test_the_warehouse_appends_each_delivery_once(
     spark, data, warehouse, output, stop_before_publishing
 ):
@@ -116,7 +223,7 @@ def test_json_deliveries_are_appended_once(spark, data, warehouse):
     assert_same_rows(table.select("file_id", "amount"), [(1, "1"), (2, None)])
 
 
-def test_a_late_older_delivery_replaces_nothing(spark, data, warehouse):
+def test_a_late_older_delivery_replaces_nothing(spark, data, warehouse, output):
     deliver(data, 1, "a.csv", ["v", "first"])
     deliver(data, 2, "b.csv", ["v", "other"])
     deliver(data, 3, "a.csv", ["v", "newest"])
@@ -134,6 +241,24 @@ def test_a_late_older_delivery_replaces_nothing(spark, data, warehouse):
     assert_same_rows(area.manifest().select("file_id", "deliveries"), [(3, 3), (2, 1)])
     assert len(warehouse.folder("latest_landing").versions) == 3
 
+    for path, (location,) in area.manifest().select("object_path", "locations").collect():
+        assert location.endswith(f"/{path}") and (output / "latest_landing" / location).is_file()
+    # The replaced file is spoilt on purpose, to show that it isn't read.
+    ((replaced,),) = area.superseded().collect()
+    (output / "latest_landing" / replaced).write_bytes(b"no gzip")
+    assert area.records().count() == 2
+
+
+def test_a_huge_object_has_several_files_and_an_empty_one_has_one(
+    spark, data, warehouse, output, monkeypatch
+):
+    monkeypatch.setattr(latest, "LINES_PER_PART", 20)
+    deliver(data, 1, "_a.csv", ["n", *map(str, range(50))])
+    objects = latest.landing_upsert_latest(spark, deliver(data, 2, "b.csv", []), warehouse)
+    assert_same_rows(objects.select("file_id", "records"), [(1, 50), (2, 0)])
+    names = sorted(path.name for path in output.rglob("*.gz"))
+    assert names == ["_a.json.gz", "_a.json.gz.1.gz", "_a.json.gz.2.gz", "b.json.gz"]
+
 
 def test_the_json_master_omits_nulls_and_keeps_clashing_names(spark, data, warehouse, output):
     data_dir = deliver(data, 4, "a.csv", ["filename,Empty", "mine,", "mine"])
