@@ -1,47 +1,20 @@
 """Reading real folders and workbooks. The damaged files are made up for these tests."""
 
 import codecs
-import io
 import os
-import zipfile
+import random
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import add_rows, assert_same_rows, deliver, rows_of
+from tests.test_functions import split_by_hand
+from tests.workbooks import WORKBOOK_PARTS, workbook
 from tillroll.__main__ import main
 from tillroll.jobs import JOBS
 from tillroll.plans.drops.intake import take_in_deliveries
+from tillroll.sources.jdbc import default_database
 from tillroll.sources.tables import read_table
 
-WORKBOOK_PARTS = {
-    "workbook.xml": """<workbook xmlns="m" xmlns:r="r"><sheets>
-        <sheet name="North" r:id="a"/><sheet name="South" r:id="b"/></sheets></workbook>""",
-    "_rels/workbook.xml.rels": """<Relationships><Relationship Id="a" Target="worksheets/1.xml"/>
-        <Relationship Id="b" Target="/xl/worksheets/2.xml"/></Relationships>""",
-    "sharedStrings.xml": """<sst xmlns="m"><si><t>Day</t></si>
-        <si><r><t>a, </t></r><r><t>"b"</t></r></si></sst>""",
-    "styles.xml": """<styleSheet xmlns="m"><numFmts>
-        <numFmt numFmtId="164" formatCode="yyyy-mm-dd hh:mm"/>
-        <numFmt numFmtId="165" formatCode="[Red]0 &quot;days&quot;"/></numFmts><cellXfs>
-        <xf numFmtId="0"/><xf numFmtId="14"/><xf numFmtId="164"/><xf numFmtId="165"/>
-        </cellXfs></styleSheet>""",
-    "worksheets/1.xml": """<worksheet xmlns="m"><sheetData>
-        <row r="1"><c r="A1" t="s"><v>0</v></c><c r="C1" t="s"><v>1</v></c></row>
-        <row r="2"><c s="1"><v>45356</v></c><c s="3"><v>2.5</v></c><c t="b"><v>1</v></c></row>
-        <row r="4"><c s="2"><v>45356.5</v></c></row></sheetData></worksheet>""",
-    "worksheets/2.xml": """<worksheet xmlns="m"><sheetData>
-        <row><c t="inlineStr"><is><t>é</t></is></c><c><f>1+1</f><v>2</v></c></row>
-        </sheetData></worksheet>""",
-}
-
-
-def workbook(parts):
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, xml in parts.items():
-            archive.writestr(f"xl/{name}", xml)
-    return content.getvalue()
-
 
 @pytest.fixture
 def drop(tmp_path):
@@ -59,16 +32,63 @@ def stored_lines(spark, data):
     return files.join(lines, "file_id").select("file_name", "line_no", "line_text")
 
 
-@pytest.mark.parametrize("range_bytes", [9, 1 << 20])
-def test_records_are_the_same_wherever_a_file_is_cut(spark, drop, data, range_bytes):
+def records_by_hand(lines):
+    """Line number and text of each record, reading from the top with unlimited look-ahead."""
+    first = 0
+    while first < len(lines):
+        last = first
+        while last + 1 < len(lines) and is_open("\n".join(lines[first : last + 1])):
+            last += 1
+        if split_by_hand("\n".join(lines[first : last + 1])) is None:
+            last = first
+        yield first + 1, "\n".join(lines[first : last + 1])
+        first = last + 1
+
+
+def is_open(text):
+    return split_by_hand(text) is None and split_by_hand(text + '"') is not None
+
+
+def cutting_at(spark, split_bytes):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    return session
+
+
+def test_any_mix_of_quotes_and_line_breaks_reads_as_from_the_top(spark, drop, data):
+    draw = random.Random(0)
+    lines = ["".join(draw.choices('a,""', k=draw.randrange(5))) for _ in range(6000)]
+    root = drop("a.csv", "".join(f"{line}\n" for line in lines).encode())
+    take_in_deliveries(cutting_at(spark, 3000), root, str(data))
+    assert_same_rows(stored_lines(spark, data).drop("file_name"), records_by_hand(lines))
+
+
+def test_a_quoted_field_of_many_megabytes_stays_one_record(spark, drop, data):
+    records = ["a,b", '1,"' + ("x" * 999 + "\n") * 5000 + '"', "2,y"]
+    root = drop("a.csv", "\n".join(records).encode())
+    take_in_deliveries(cutting_at(spark, 1 << 20), root, str(data))
+    assert [text for *_, text in sorted(rows_of(stored_lines(spark, data)))] == records
+
+
+def test_an_undecodable_file_is_a_stored_fault_until_its_encoding_is_given(spark, drop, data):
+    root = drop("a.csv", "name\ncafé\ncafè\n".encode("latin-1"))
+    take_in_deliveries(spark, root, str(data))
+    faults = spark.read.parquet(f"{data}/drop_faults.parquet").select("file_name", "fault")
+    assert_same_rows(faults, [("a.csv", "2 lines are not UTF-8")])
+    assert read_table(spark, str(data), "drop_files").isEmpty()
+    take_in_deliveries(spark, root, str(data), "ISO-8859-1")
+    assert_same_rows(stored_lines(spark, data).select("line_text"), [("name",), ("café",), ("cafè",)])
+
+
+def test_hidden_names_subfolders_and_line_texts_survive(spark, drop, data):
     records = ["a,b", '1,"x\n""y"",\nlooks,like,rows\n"', "", '2,"cut off', '3,"é"', '4,5" nail']
     drop("_hidden [1].csv", codecs.BOM_UTF8 + "\r\n".join(records).encode())
     drop("empty.csv", b"")
     root = drop("old/notes.txt", b'"one\ntwo"\n')
-    assert take_in_deliveries(spark, root, str(data), range_bytes).count() == 3
+    assert take_in_deliveries(spark, root, str(data)).count() == 3
     assert_same_rows(
         stored_lines(spark, data),
-        [("_hidden [1].csv", *line) for line in enumerate(records, 1)]
+        [("_hidden [1].csv", *line) for line in zip([1, 2, 6, 7, 8, 9], records)]
         + [("old/notes.txt", 1, '"one'), ("old/notes.txt", 2, 'two"')],
     )
 
@@ -90,6 +110,8 @@ def test_sheets_become_csv_deliveries_and_damaged_workbooks_are_reported(spark,
     added = take_in_deliveries(spark, drop("sales.xlsx", workbook(WORKBOOK_PARTS)), str(data))
     damaged = added.where("fault IS NOT NULL").select("file_name")
     assert_same_rows(damaged, [("junk.xlsx",), ("torn.xlsx",)])
+    stored = spark.read.parquet(f"{data}/drop_faults.parquet").select("file_name")
+    assert_same_rows(stored, rows_of(damaged))
     assert_same_rows(
         stored_lines(spark, data),
         [
@@ -109,3 +131,15 @@ def test_the_command_line_goes_from_a_folder_to_stored_tables(spark, drop, data,
         main(["run", job, "--data", str(data), "--output", str(output), "--database", "shop"])
     assert_same_rows(spark.table("shop_reloaded.storevisits"), [(1, 30)])
     assert spark.table("shop.file_inventory").first().size_bytes == 20
+
+
+def test_the_command_line_takes_a_year_and_a_mirror(spark, data, output):
+    add_rows(data, customers=[(1, "F", "1990-05-05")])
+    where = ["--data", deliver(data, 1, "t.csv", ["n", "7"]), "--output", str(output)]
+    main(["run", "clean_customers", *where, "--database", "later", "--as-of-year", "2030"])
+    assert spark.table("later.clean_customers").first().age == 40
+    with default_database(spark) as database:
+        main(["run", "truncate_reload_tables", *where, "--mirror", database.url])
+        assert_same_rows(spark.read.jdbc(database.url, '"t"'), [(7,)])
+    with pytest.raises(SystemExit):
+        main(["run", "file_inventory", *where, "--as-of-year", "2030"])

@@ -3,13 +3,16 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs import JOBS
 from tillroll.plans.drops.intake import take_in_deliveries
 from tillroll.session import get_session
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.drop_folders import ENCODINGS
+from tillroll.sources.jdbc import SqlDatabase
+from tillroll.sources.warehouse import ROOT_SETTING, Warehouse
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -21,23 +24,37 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     if any("=" not in setting for setting in arguments.conf):
         parser.error("--conf takes KEY=VALUE")
+    options = _job_options(parser, arguments) if arguments.command == "run" else {}
     spark = get_session(arguments.master, dict(setting.split("=", 1) for setting in arguments.conf))
     if arguments.command == "take-in":
-        result = take_in_deliveries(spark, arguments.drop_root, arguments.data)
+        result = take_in_deliveries(spark, arguments.drop_root, arguments.data, arguments.encoding)
     else:
-        result = _run_job(spark, arguments)
+        result = _run_job(spark, arguments, options)
     result.show(arguments.show)
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> DataFrame:
+def _job_options(parser: argparse.ArgumentParser, arguments: argparse.Namespace) -> dict:
+    parameters, options = inspect.signature(JOBS[arguments.job]).parameters, {}
+    if arguments.as_of_year is not None:
+        if "rules" not in parameters:
+            parser.error(f"{arguments.job} takes no --as-of-year")
+        options["rules"] = replace(parameters["rules"].default, as_of_year=arguments.as_of_year)
+    if arguments.mirror:
+        if "mirror" not in parameters:
+            parser.error(f"{arguments.job} takes no --mirror")
+        options["mirror"] = SqlDatabase(arguments.mirror)
+    return options
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace, options: dict) -> DataFrame:
     """With an output folder, a job keeps its tables there, and a plain query its result."""
     job = JOBS[arguments.job]
-    if not arguments.output:
-        return job(spark, arguments.data)
-    warehouse = Warehouse(spark, arguments.output, arguments.database)
+    if not (root := arguments.output or spark.conf.get(ROOT_SETTING, None)):
+        return job(spark, arguments.data, **options)
+    warehouse = Warehouse(spark, root, arguments.database)
     if "warehouse" in inspect.signature(job).parameters:
-        return job(spark, arguments.data, warehouse=warehouse)
-    return warehouse.replace_table(arguments.job, job(spark, arguments.data))
+        return job(spark, arguments.data, warehouse=warehouse, **options)
+    return warehouse.replace_table(arguments.job, job(spark, arguments.data, **options))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -56,8 +73,11 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=JOBS, metavar="JOB", help="a name from the list")
     run.add_argument("--output", help="folder for results; without it nothing outlasts the run")
     run.add_argument("--database", help="catalog database for the output tables")
+    run.add_argument("--as-of-year", type=int, metavar="YEAR", help="the year that ages refer to")
+    run.add_argument("--mirror", metavar="JDBC_URL", help="a SQL database to load as well")
     take_in = commands.add_parser("take-in", parents=[common], help="read real drop folders")
     take_in.add_argument("drop_root", help="folder with one subfolder per organization")
+    take_in.add_argument("--encoding", choices=ENCODINGS, default="UTF-8", help="of the text files")
     return parser
 
 

@@ -5,7 +5,7 @@ inherits from earlier ones is added afterwards. Only the first group of a range
 anything, so that carry has fewer rows than there are ranges and is safe to broadcast.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,14 +19,19 @@ def with_total_before(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the same keys, 0 for the first."""
-    earlier = (Window.unboundedPreceding, -1)
-    across = Window.partitionBy("_group").orderBy("_range").rowsBetween(*earlier)
-    within = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(*earlier)
-    carried = _with_carry(rows, keys, order, F.sum(value), F.sum("_summary").over(across))
-    total = F.coalesce("_carry", F.lit(0)) + F.coalesce(F.sum(value).over(within), F.lit(0))
+    carried, within = _before(rows, keys, order, F.sum, value)
+    total = F.coalesce("_carry", F.lit(0)) + F.coalesce(within, F.lit(0))
     return carried.select(*rows.columns, total.alias(name))
 
 
+def with_greatest_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], value: Column | str, name: str
+) -> DataFrame:
+    """Add the greatest non-null ``value`` among the earlier rows of the same keys, or null."""
+    carried, within = _before(rows, keys, order, F.max, value)
+    return carried.select(*rows.columns, F.greatest("_carry", within).alias(name))
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str
 ) -> DataFrame:
@@ -48,6 +53,21 @@ def with_previous(
     return linked.selectExpr(*rows.columns, *renamed)
 
 
+def _before(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    combine: Callable[[Column | str], Column],
+    value: Column | str,
+) -> tuple[DataFrame, Column]:
+    """The rows with the ``_carry`` of earlier ranges, and the same measure within a row's own."""
+    earlier = (Window.unboundedPreceding, -1)
+    across = Window.partitionBy("_group").orderBy("_range").rowsBetween(*earlier)
+    within = Window.partitionBy(*_PIECE).orderBy(*order).rowsBetween(*earlier)
+    carried = _with_carry(rows, keys, order, combine(value), combine("_summary").over(across))
+    return carried, combine(value).over(within)
+
+
 def _with_carry(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], summary: Column, carry: Column
 ) -> DataFrame:

@@ -1,52 +1,67 @@
-"""Taking the files in real drop folders into the two tables that the other jobs read."""
+"""Taking the files in real drop folders into the tables that the other jobs read."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.functions.names import is_picked_up
 from tillroll.operators.frames import derive
+from tillroll.operators.joins import lookup
 from tillroll.operators.ordering import with_position
 from tillroll.plans.drops.records import SAME_FILE
-from tillroll.plans.drops.workbooks import WORKBOOK_ENDING, workbooks_to_csv
+from tillroll.plans.drops.workbooks import SHEET_KEY, WORKBOOK_ENDING, workbooks_to_csv
 from tillroll.scratch import materialize
-from tillroll.sources import filesystem
-from tillroll.sources.drop_folders import RANGE_BYTES, list_files, read_contents, read_records
-from tillroll.sources.tables import SCHEMAS, read_parquet
+from tillroll.sources.drop_folders import list_files, read_contents, read_records
+from tillroll.sources.tables import SCHEMAS, read_optional_table
+
+FAULTS_TABLE = "drop_faults"
+FAULTS_SCHEMA = "modified_at timestamp_ntz, organization_code string, file_name string, fault string"
 
 _DELIVERY = ["modified_at", *SAME_FILE]
 
 
 def take_in_deliveries(
-    spark: SparkSession, drop_root: str, data_dir: str, range_bytes: int = RANGE_BYTES
+    spark: SparkSession, drop_root: str, data_dir: str, encoding: str = "UTF-8"
 ) -> DataFrame:
     """Append the new and modified files under ``drop_root`` to ``drop_files`` and ``drop_lines``.
 
-    Each sheet of a workbook is added as a CSV delivery too. Returns the new deliveries, with
-    the ``fault`` of any workbook that couldn't be read.
+    Each sheet of a workbook is added as a CSV delivery too. A damaged workbook, or a text that
+    isn't in ``encoding``, goes to ``drop_faults`` instead and is tried again by the next run.
+    Returns the new deliveries and those with a ``fault``.
 
     Lines are stored before their files are announced, under ids never used before. What a
     stopped run leaves behind thus belongs to no file, and the next run takes those files anew.
     """
-    known, known_lines = (_stored(spark, data_dir, name) for name in ("drop_files", "drop_lines"))
+    known, known_lines = (
+        read_optional_table(spark, data_dir, name, SCHEMAS[name])
+        for name in ("drop_files", "drop_lines")
+    )
     used_ids = known.select("file_id").union(known_lines.select("file_id"))
     (first_id,) = used_ids.selectExpr("coalesce(max(file_id) + 1, 1)").first()
     unseen = materialize(list_files(spark, drop_root).join(known, _DELIVERY, "left_anti"))
-    new = materialize(
-        derive(with_position(unseen, [], _DELIVERY, "place"), file_id=f"place + {first_id}")
-    )
+    new = _numbered(unseen, _DELIVERY, "file_id", first_id)
 
     is_workbook = is_picked_up("file_name", WORKBOOK_ENDING)
-    sheets = workbooks_to_csv(
-        new.where(is_workbook).select(*known.columns),
-        read_contents(drop_root, new.where(is_workbook)),
-        first_id + new.count(),
-    )
-    lines = read_records(drop_root, new.where(~is_workbook), range_bytes).union(sheets.lines)
-    files = new.select(*known.columns).union(sheets.files)
-    lines.write.mode("append").parquet(f"{data_dir}/drop_lines.parquet")
-    files.write.mode("append").parquet(f"{data_dir}/drop_files.parquet")
-    return files.join(sheets.damaged, "file_id", "left")
+    lines, faults = read_records(drop_root, new.where(~is_workbook), encoding)
+    files, books = new.select(*known.columns), new.where(is_workbook)
+    if not books.isEmpty():
+        converted = workbooks_to_csv(books.join(read_contents(drop_root, books), "file_id", "left"))
+        sheets = _numbered(converted.sheets, SHEET_KEY, "sheet_id", first_id + new.count())
+        rows = lookup(converted.lines, sheets, SHEET_KEY, spread_by=["line_no"])
+        as_files = derive(sheets, file_id="sheet_id", file_name="csv_name")
+        files = files.union(as_files.select(*known.columns))
+        lines = lines.union(rows.select("sheet_id", "line_no", "line_text"))
+        faults = faults.union(converted.damaged.select("file_id", "fault"))
+
+    outcomes = materialize(files.join(faults, "file_id", "left"))
+    reported = read_optional_table(spark, data_dir, FAULTS_TABLE, FAULTS_SCHEMA)
+    additions = {
+        FAULTS_TABLE: outcomes.dropna(subset="fault").select(*reported.columns).subtract(reported),
+        "drop_lines": lines,
+        "drop_files": outcomes.where("fault IS NULL").drop("fault"),
+    }
+    for name, rows in additions.items():
+        rows.write.mode("append").parquet(f"{data_dir}/{name}.parquet")
+    return outcomes
 
 
-def _stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    path = f"{data_dir}/{name}.parquet"
-    return read_parquet(spark, [path] if filesystem.exists(spark, path) else [], SCHEMAS[name])
+def _numbered(rows: DataFrame, order: list[str], name: str, first: int) -> DataFrame:
+    return materialize(derive(with_position(rows, [], order, name), **{name: f"{name} + {first}"}))

@@ -1,66 +1,151 @@
-"""Converting delivered spreadsheet workbooks into CSV deliveries that the loaders can take."""
+"""Converting delivered spreadsheet workbooks into CSV files that the loaders can take."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.delimited import quote_field
+from tillroll.functions.names import is_picked_up
 from tillroll.operators.frames import aggregate, derive, flat_map
-from tillroll.operators.joins import lookup
-from tillroll.operators.ordering import with_position
-from tillroll.scratch import materialize
-from tillroll.sources.xlsx import READ_ERRORS, workbook_rows
+from tillroll.operators.joins import lookup, shuffle_partitions
+from tillroll.scratch import materialize, materialize_by
+from tillroll.sources.tables import read_table
+from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.xlsx import ENTRY_KINDS, ENTRY_SCHEMA, workbook_entries
 
 WORKBOOK_ENDING = ".xlsx"
+SHEET_KEY = ["file_id", "sheet_no"]
 
-_SHEET = ["workbook_id", "sheet"]
-_ROWS_SCHEMA = "workbook_id bigint, sheet string, line_no bigint, cells array<string>, fault string"
+# Day zero of a workbook's two date systems, and the first and last day that a cell can show.
+_DAY_ZERO = "unix_date(IF(is_1904, DATE '1904-01-01', DATE '1899-12-30'))"
+_FIRST_DAY, _LAST_DAY = "unix_date(DATE '1900-03-01')", "unix_date(DATE '9999-12-31')"
 
 
 @dataclass(frozen=True)
 class ConvertedWorkbooks:
-    """New ``files`` and their ``lines``, and the ``file_id`` and ``fault`` of damaged workbooks."""
+    """``sheets`` and their CSV ``lines``, and the ``damaged`` workbooks, which yield neither.
 
-    files: DataFrame
+    A sheet has its workbook's columns, ``sheet_no`` (from 1, in tab order), ``sheet_name`` and
+    ``csv_name``. A damaged workbook has its own columns and a ``fault``.
+    """
+
+    sheets: DataFrame
     lines: DataFrame
     damaged: DataFrame
 
 
-def workbooks_to_csv(
-    workbooks: DataFrame, contents: DataFrame, first_file_id: int
-) -> ConvertedWorkbooks:
-    """Turn each sheet into a CSV delivery with its workbook's owner and times.
+def spreadsheet_to_csv(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Convert each sheet of each delivered workbook to CSV lines, and account for every delivery.
+
+    A ``converted`` sheet has a row per line. An ``empty`` sheet, a ``damaged`` workbook and a file
+    that is ``ignored`` for its name have one row each, without a line.
+    """
+    deliveries = read_table(spark, data_dir, "workbooks")
+    is_workbook = is_picked_up("file_name", WORKBOOK_ENDING)
+    converted = workbooks_to_csv(deliveries.where(is_workbook))
+    lines = lookup(converted.lines, converted.sheets, SHEET_KEY, spread_by=["line_no"])
+    filled = converted.lines.select(*SHEET_KEY).distinct()
+    empty = converted.sheets.join(filled, SHEET_KEY, "left_anti")
+    outcomes = (
+        derive(lines, status="'converted'")
+        .unionByName(derive(empty, status="'empty'"), True)
+        .unionByName(derive(converted.damaged, status="'damaged'"), True)
+        .unionByName(derive(deliveries.where(~is_workbook), status="'ignored'"), True)
+    )
+    result = outcomes.select(
+        *SHEET_KEY,
+        "organization_code",
+        "file_name",
+        "modified_at",
+        "status",
+        "fault",
+        "sheet_name",
+        "csv_name",
+        "line_no",
+        "line_text",
+    )
+    return (warehouse or Warehouse(spark)).replace_table("converted_sheets", result)
+
+
+def workbooks_to_csv(workbooks: DataFrame) -> ConvertedWorkbooks:
+    """Convert deliveries that have a binary ``content``.
 
-    ``workbooks`` are deliveries, and ``contents`` has their ``file_id`` and binary ``content``.
     A sole sheet of ``x.xlsx`` becomes ``x.csv``, and each of several ``x <sheet>.csv``. Lines
-    keep the sheet's row numbers, and a damaged workbook yields none.
+    keep the sheet's row numbers and are as wide as its widest row. Blank rows give no line.
     """
-    parsed = materialize(flat_map(contents, _rows_or_fault, _ROWS_SCHEMA))
-    faults = parsed.where("fault IS NOT NULL")
-    sheets = aggregate(parsed, _SHEET, width="max(size(cells))").join(faults, "workbook_id", "anti")
-    numbered = with_position(sheets, [], _SHEET, "place")
-    sheets = materialize(derive(numbered, file_id=f"place + {first_file_id}"))
+    files = workbooks.drop("content")
+    # Unzipping is heavy for its bytes, so the workbooks are spread over a fixed number of tasks.
+    contents = workbooks.select("file_id", "content").repartition(shuffle_partitions(files), "file_id")
+    unzipped = flat_map(
+        contents,
+        lambda book: ((book["file_id"], *entry) for entry in workbook_entries(book["content"])),
+        f"file_id bigint, {ENTRY_SCHEMA}",
+    )
+    entries = materialize_by(unzipped, "kind", ENTRY_KINDS)
 
+    faults = materialize(_faults(entries))
+    tabs = entries["sheet"].selectExpr(*SHEET_KEY, "text AS sheet_name")
     stem = f"left(file_name, length(file_name) - {len(WORKBOOK_ENDING)})"
-    files = derive(
-        sheets.join(workbooks.withColumnRenamed("file_id", "workbook_id"), "workbook_id"),
-        file_name=f"concat_ws(' ', {stem}, nullif(sheet, '')) || '.csv'",
+    suffix = "IF(count(*) OVER (PARTITION BY file_id) > 1, translate(sheet_name, '/', '-'), NULL)"
+    sheets = derive(
+        files.join(faults, "file_id", "left_anti").join(tabs, "file_id"),
+        csv_name=f"concat_ws(' ', {stem}, {suffix}) || '.csv'",
     )
-    fields = F.array_join(F.transform("cells", quote_field), ",")
-    line = F.concat(fields, F.expr("repeat(',', width - size(cells))"))
-    rows = lookup(parsed, sheets, _SHEET, spread_by=["line_no"], how="inner")
-    return ConvertedWorkbooks(
-        files.select(*workbooks.columns),
-        rows.select("file_id", "line_no", line.alias("line_text")),
-        faults.selectExpr("workbook_id AS file_id", "fault"),
+    lines = _csv_lines(_cell_texts(entries["cell"], entries["string"]), faults)
+    return ConvertedWorkbooks(materialize(sheets), lines, files.join(faults, "file_id"))
+
+
+def _faults(entries: dict[str, DataFrame]) -> DataFrame:
+    """The workbooks that couldn't be read, or that refer to a shared string that they lack."""
+    wanted = aggregate(entries["cell"], ["file_id"], wanted="max(string_no)")
+    present = aggregate(entries["string"], ["file_id"], present="count(*)")
+    lacking = wanted.join(present, "file_id", "left").where("wanted >= coalesce(present, 0)")
+    reasons = lacking.selectExpr("file_id", "'no such shared string: ' || wanted AS text")
+    both = reasons.union(entries["fault"].select("file_id", "text"))
+    return aggregate(both, ["file_id"], fault="min(text)")
+
+
+def _cell_texts(cells: DataFrame, strings: DataFrame) -> DataFrame:
+    """The non-empty cells, with shared strings looked up and days and times spelled out."""
+    place = [*SHEET_KEY, "row_no", "column_no"]
+    shared = lookup(
+        cells.where("string_no IS NOT NULL").select(*place, "string_no"),
+        strings.select("file_id", "string_no", "text"),
+        ["file_id", "string_no"],
+        spread_by=place,
+        how="inner",
+    )
+    timed = derive(
+        cells.where("string_no IS NULL"),
+        seconds="""CASE WHEN (shows_day OR shows_time) AND NOT startswith(text, '-')
+                        THEN try_cast(try_cast(text AS double) * 86400 + 0.5 AS bigint) END""",
     )
+    dated = derive(timed, day=f"seconds DIV 86400 + {_DAY_ZERO}", second="seconds % 86400")
+    day = "IF(shows_day, string(date_from_unix_date(try_cast(day AS int))), NULL)"
+    clock = "format_string('%02d:%02d:%02d', second DIV 3600, second DIV 60 % 60, second % 60)"
+    text = f"""
+        CASE WHEN seconds IS NULL OR (shows_day AND day NOT BETWEEN {_FIRST_DAY} AND {_LAST_DAY})
+             THEN text ELSE concat_ws(' ', {day}, IF(shows_time, {clock}, NULL)) END"""
+    own = derive(dated, text=text).select(*place, "text")
+    return own.unionByName(shared.drop("string_no")).where("text != ''")
 
 
-def _rows_or_fault(workbook: dict) -> Iterator[tuple]:
-    try:
-        for sheet, number, cells in workbook_rows(workbook["content"]):
-            yield workbook["file_id"], sheet or "", number, cells, None
-    except READ_ERRORS as error:
-        yield workbook["file_id"], "", None, None, f"{type(error).__name__}: {error}"
+def _csv_lines(cells: DataFrame, faults: DataFrame) -> DataFrame:
+    fields = cells.withColumn("field", quote_field("text"))
+    in_order = "array_sort(collect_list(struct(column_no, field)))"
+    # The commas before a field cover the empty columns that it skips.
+    commas = "repeat(',', cell.column_no - coalesce(get(cells, at - 1).column_no, 1))"
+    rows = materialize(
+        aggregate(fields, [*SHEET_KEY, "row_no"], cells=in_order).selectExpr(
+            *SHEET_KEY,
+            "row_no AS line_no",
+            f"array_join(transform(cells, (cell, at) -> {commas} || cell.field), '') AS filled",
+            "array_max(cells.column_no) AS reach",
+        )
+    )
+    widths = aggregate(rows, SHEET_KEY, width="max(reach)").join(faults, "file_id", "left_anti")
+    sized = lookup(rows, widths, SHEET_KEY, spread_by=["line_no"], how="inner")
+    return sized.selectExpr(*SHEET_KEY, "line_no", "filled || repeat(',', width - reach) AS line_text")

@@ -1,149 +1,166 @@
 """Reading real drop folders, ``<root>/<organization>/...``, as files and records.
 
-Spark's own file sources won't do: they skip names that start with ``_`` or ``.``, and can't
-split a file whose quoted fields hold line breaks. Here a file is cut into byte ranges. Each
-range first guesses that a record starts at its first line, and is read again if the range
-before it turns out to end elsewhere.
+Spark's file sources skip names that start with ``_`` or ``.``, so tasks first copy the new files
+to scratch under their ids. That also keeps them from changing while they are read. Spark's text
+source then splits them into lines, and the few lines that end inside quotes are joined again.
 """
 
-import codecs
-import io
-import re
+import shutil
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from pathlib import Path
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.functions.delimited import FIELD_PATTERN
-from tillroll.operators.frames import derive, flat_map, local_frame
-from tillroll.operators.joins import shuffle_partitions
-from tillroll.operators.ordering import with_total_before
-from tillroll.scratch import materialize
+from tillroll.functions.values import matches
+from tillroll.operators.frames import aggregate, derive, flat_map, local_frame, union_all
+from tillroll.operators.joins import lookup, shuffle_partitions, with_known_size
+from tillroll.operators.ordering import with_greatest_before, with_total_before
+from tillroll.scratch import materialize, scratch_folder
+from tillroll.sources.named_files import open_root
 
-RANGE_BYTES = 64 << 20
-# A quote that is still open after this much text is a fault of its own line alone.
-MAX_QUOTED_BYTES = 4 << 20
+ENCODINGS = ("UTF-8", "ISO-8859-1")
 
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ENDS_IN_QUOTES = re.compile(f'(?:{FIELD_PATTERN},)*+"{_QUOTED_TEXT}'.encode())
-_WELL_FORMED = re.compile(rf"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\r?\n?".encode())
+_ENDS_IN_QUOTES = f'(?:{FIELD_PATTERN},)*+"(?:[^"]++|"")*+'
+_WELL_FORMED = rf"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+\r?"
 
 _LISTING_SCHEMA = (
-    "organization_code string, file_name string, file_owner string, created_at timestamp_ntz,"
-    " modified_at timestamp_ntz, size bigint"
-)
-_RANGE_SCHEMA = (
-    "file_id bigint, path string, part bigint, start bigint, stop bigint, records bigint"
+    "path string, is_file boolean, file_owner string, created_at timestamp_ntz,"
+    " modified_at timestamp_ntz"
 )
+_FILE, _ORDER = ["file_id"], ["line_no"]
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file with its organization, times and size. Only a mounted folder has owners."""
-    system, base = _open_root(root)
-    entries = system.get_file_info(fs.FileSelector(base))
-    folders = [(entry.base_name,) for entry in entries if entry.type == fs.FileType.Directory]
+    """Every file with its ``path``, organization and times. Only a mounted folder has owners.
+
+    The tree is listed level by level, so each folder is a piece of work of its own.
+    """
+    system, base = open_root(root)
 
     def list_folder(folder: dict) -> Iterator[tuple]:
-        prefix = f"{base}/{folder['name']}/"
-        for entry in system.get_file_info(fs.FileSelector(prefix, recursive=True)):
+        for entry in system.get_file_info(fs.FileSelector(f"{base}/{folder['path']}")):
+            path = entry.path.removeprefix(f"{base}/")
             if entry.is_file:
                 origin = _owner_and_creation(system, entry.path)
-                name = entry.path.removeprefix(prefix)
-                yield folder["name"], name, *origin, _utc(entry.mtime.timestamp()), entry.size
+                yield path, True, *origin, _utc(entry.mtime.timestamp())
+            elif entry.type == fs.FileType.Directory:
+                yield path, False, None, None, None
 
-    work = _spread(local_frame(spark, folders, "name string"))
-    return flat_map(work, list_folder, _LISTING_SCHEMA)
+    folders, levels = local_frame(spark, [("",)], "path string"), []
+    while not folders.isEmpty():
+        levels.append(materialize(flat_map(_spread(folders), list_folder, _LISTING_SCHEMA)))
+        folders = levels[-1].where("NOT is_file")
+    return derive(
+        union_all(levels).where("is_file AND contains(path, '/')").drop("is_file"),
+        organization_code="substring_index(path, '/', 1)",
+        file_name="substr(path, instr(path, '/') + 1)",
+    )
 
 
 def read_contents(root: str, files: DataFrame) -> DataFrame:
-    """The ``file_id`` and whole binary ``content`` of listed files."""
-    system, base = _open_root(root)
-
-    def read(file: dict) -> Iterator[tuple]:
-        with system.open_input_file(f"{base}/{file['path']}") as stream:
-            yield file["file_id"], stream.readall()
-
-    return flat_map(_spread(_paths(files)), read, "file_id bigint, content binary", batch_rows=1)
-
-
-def read_records(root: str, files: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
-    """``file_id``, ``line_no`` and ``line_text`` of each record of listed UTF-8 files."""
-    system, base = _open_root(root)
-
-    def scan(piece: dict) -> Iterator[tuple[int, bytes | None]]:
-        source = system.open_input_file(f"{base}/{piece['path']}")
-        with io.BufferedReader(source, 1 << 20) as stream:
-            end = (piece["part"] + 1) * range_bytes
-            yield from _records(stream, piece["start"], end, piece["path"].endswith(".csv"))
-
-    def measure(piece: dict) -> Iterator[tuple]:
-        offsets = [offset for offset, _ in scan(piece)]
-        records = len(offsets) - 1
-        yield piece["file_id"], piece["path"], piece["part"], offsets[0], offsets[-1], records
-
-    def read(piece: dict) -> Iterator[tuple]:
-        for number, (_, record) in enumerate(scan(piece), piece["records_before"] + 1):
-            if record is not None:
-                text = record.removesuffix(b"\n").removesuffix(b"\r").decode(errors="replace")
-                yield piece["file_id"], number, text
-
-    parts = derive(_paths(files), part=f"explode(sequence(0, size DIV {range_bytes}))")
-    guesses = derive(parts, start=f"part * {range_bytes}")
-    ranges = materialize(flat_map(_spread(guesses), measure, _RANGE_SCHEMA))
-    while True:
-        handovers = ranges.selectExpr("file_id", "part + 1 AS part", "stop AS true_start")
-        checked = ranges.join(handovers, ["file_id", "part"], "left")
-        wrong = derive(checked.where("start != true_start"), start="true_start")
-        if wrong.isEmpty():
-            break
-        right = checked.where("start = coalesce(true_start, start)").select(*ranges.columns)
-        ranges = materialize(right.union(flat_map(_spread(wrong), measure, _RANGE_SCHEMA)))
-
-    numbered = with_total_before(ranges, ["file_id"], ["part"], "records", "records_before")
-    return flat_map(_spread(numbered), read, "file_id bigint, line_no bigint, line_text string")
-
-
-def _records(
-    stream: io.BufferedReader, start: int, end: int, has_quotes: bool
-) -> Iterator[tuple[int, bytes | None]]:
-    """Offset and bytes of the records that begin in a range, then the offset after the last."""
-    if start:
-        stream.seek(start - 1)
-        start += len(stream.readline()) - 1
-    while start < end and (raw := stream.readline()):
-        record = raw if start else raw.removeprefix(codecs.BOM_UTF8)
-        rest = b""
-        if has_quotes and b'"' in record and _ENDS_IN_QUOTES.fullmatch(record):
-            rest = _rest_of_record(stream)
-            stream.seek(start + len(raw) + len(rest))
-        yield start, record + rest
-        start += len(raw) + len(rest)
-    yield start, None
-
-
-def _rest_of_record(stream: io.BufferedReader) -> bytes:
-    """The lines that properly finish a record left inside quotes; none if it isn't finished."""
-    rest = bytearray()
-    while len(rest) < MAX_QUOTED_BYTES and (line := stream.readline()):
-        rest += line
-        if not _ENDS_IN_QUOTES.fullmatch(b'"' + line):
-            return bytes(rest) if _WELL_FORMED.fullmatch(b'"' + line) else b""
-    return b""
-
-
-def _paths(files: DataFrame) -> DataFrame:
-    return files.selectExpr("file_id", "organization_code || '/' || file_name AS path", "size")
+    """The ``file_id`` and whole binary ``content`` of the listed files that aren't empty."""
+    contents = files.sparkSession.read.format("binaryFile").load(_copy_to_scratch(root, files))
+    return contents.selectExpr("bigint(_metadata.file_name) AS file_id", "content")
+
+
+def read_records(root: str, files: DataFrame, encoding: str) -> tuple[DataFrame, DataFrame]:
+    """The records of the listed files, and the ``file_id`` and ``fault`` of undecodable ones.
+
+    A record has ``file_id``, ``line_text`` and the ``line_no`` that it starts on. In a CSV file it
+    goes on over any number of lines, if its open quote is properly closed in the end. If not, it is
+    just its own line. A file that isn't valid in ``encoding`` gives no records.
+    """
+    if encoding not in ENCODINGS:
+        raise ValueError(f"The encoding must be one of {ENCODINGS}")
+    lines = materialize(_read_lines(root, files, encoding))
+    faults = materialize(
+        aggregate(
+            lines.where("text IS NULL"), _FILE, fault=f"count(*) || ' lines are not {encoding}'"
+        )
+    )
+    numbered = _numbered(lines, faults)
+    csv_files = files.where("endswith(path, '.csv')").select("file_id")
+    quoted = numbered.where("""contains(text, '"')""")
+    spans = _spans(lookup(quoted, csv_files, _FILE, spread_by=_ORDER, how="left_semi"))
+    members = materialize(derive(spans, line_no="explode(sequence(first, last))").drop("last"))
+
+    placed = numbered.join(members, [*_FILE, *_ORDER], "left")
+    joined = aggregate(
+        placed.where("first IS NOT NULL"),
+        [*_FILE, "first"],
+        text=r"array_join(array_sort(collect_list(struct(line_no, text))).text, '\n')",
+    )
+    records = placed.where("first IS NULL").select(*_FILE, *_ORDER, "text").union(joined)
+    unended = F.regexp_replace("text", r"\r\z", "").alias("line_text")
+    return records.select(*_FILE, *_ORDER, unended), faults
+
+
+def _read_lines(root: str, files: DataFrame, encoding: str) -> DataFrame:
+    """Each line's ``text``, null if undecodable, its file ``split`` and a ``serial`` number."""
+    lines = files.sparkSession.read.text(_copy_to_scratch(root, files), lineSep="\n")
+    text = "try_validate_utf8(value)" if encoding == "UTF-8" else f"decode(value, '{encoding}')"
+    return lines.selectExpr(
+        "bigint(_metadata.file_name) AS file_id",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        f"{text} AS text",
+    )
+
+
+def _numbered(lines: DataFrame, faults: DataFrame) -> DataFrame:
+    """Number the lines of the sound files. Within a split the serial numbers are consecutive."""
+    splits = aggregate(lines, [*_FILE, "split"], lowest="min(serial)", size="count(*)")
+    sound = materialize(splits.join(faults, "file_id", "left_anti"))
+    offsets = with_known_size(with_total_before(sound, _FILE, ["split"], "size", "before"))
+    located = lookup(lines, offsets, [*_FILE, "split"], spread_by=["serial"], how="inner")
+    return located.selectExpr("file_id", "before + serial - lowest + 1 AS line_no", "text")
+
+
+def _spans(quoted: DataFrame) -> DataFrame:
+    """The ``first`` and ``last`` line of each record that has several.
+
+    Whether a quote is open after a line either follows from that line alone, or is the opposite of
+    what held before it. So it is that of the last deciding line, flipped once per line since.
+    """
+    continued = F.concat(F.lit('"'), "text")
+    kinds = {
+        "opens": matches("text", _ENDS_IN_QUOTES),
+        "stays": matches(continued, _ENDS_IN_QUOTES),
+        "closes": matches(continued, _WELL_FORMED),
+    }
+    marks = materialize(quoted.withColumns(kinds).where("opens OR NOT stays").drop("text"))
+    counted = with_total_before(marks, _FILE, _ORDER, F.expr("int(opens AND closes)"), "flips")
+    deciding = F.expr("IF(opens AND closes, NULL, struct(line_no, flips + int(opens) AS phase))")
+    decided = with_greatest_before(counted, _FILE, _ORDER, deciding, "decided")
+    states = derive(decided, was_open="(flips + coalesce(decided.phase, 0)) % 2 = 1")
+    starting = F.expr("IF(opens AND NOT (was_open AND (stays OR closes)), line_no, NULL)")
+    started = with_greatest_before(states, _FILE, _ORDER, starting, "first")
+    return started.where("was_open AND closes").selectExpr("file_id", "first", "line_no AS last")
+
+
+def _copy_to_scratch(root: str, files: DataFrame) -> str:
+    folder = scratch_folder(files.sparkSession, "deliveries")
+    (source, source_base), (target, target_base) = open_root(root), open_root(folder)
+
+    def copy(file: dict) -> Iterator[tuple]:
+        with (
+            source.open_input_stream(f"{source_base}/{file['path']}", compression=None) as original,
+            target.open_output_stream(f"{target_base}/{file['file_id']}") as duplicate,
+        ):
+            shutil.copyfileobj(original, duplicate)
+        yield (file["file_id"],)
+
+    target.create_dir(target_base)
+    flat_map(_spread(files.select("file_id", "path")), copy, "file_id bigint").count()
+    return folder
 
 
 def _spread(work: DataFrame) -> DataFrame:
-    return work.repartition(shuffle_partitions(work), *work.columns)
-
-
-def _open_root(root: str) -> tuple[fs.FileSystem, str]:
-    system, base = fs.FileSystem.from_uri(root if ":" in root else Path(root).resolve())
-    return system, base.rstrip("/")
+    return work.repartition(shuffle_partitions(work), "path")
 
 
 def _owner_and_creation(system: fs.FileSystem, path: str) -> tuple[str | None, datetime | None]:

@@ -1,102 +1,162 @@
-"""The rows of an Office Open XML workbook, as text. A workbook is a zip file and can't be split."""
+"""Unzipping an Office Open XML workbook into flat entries, which Spark then joins into sheets.
+
+A workbook is a zip file and can't be split, but its sheets and strings are streamed, never held.
+"""
 
 import io
+import math
 import posixpath
 import re
-import zipfile
 import zlib
-from collections.abc import Callable, Iterator
-from datetime import datetime, timedelta
+from collections.abc import Iterator
+from decimal import Decimal
+from typing import NamedTuple
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
+from zipfile import BadZipFile, ZipFile
 
 # What a damaged workbook raises while it is read.
-READ_ERRORS = (
-    zipfile.BadZipFile,
+_READ_ERRORS = (
+    BadZipFile,
     zlib.error,
     ElementTree.ParseError,
+    EOFError,
     LookupError,
+    OSError,
+    RuntimeError,
     ValueError,
-    OverflowError,
 )
 
-# The built-in number formats that show a date or time, and day zero of the two date systems.
-_DATE_FORMAT_IDS = {*range(14, 23), 45, 46, 47}
-_EPOCH_1900, _EPOCH_1904 = datetime(1899, 12, 30), datetime(1904, 1, 1)
-
-
-def workbook_rows(content: bytes) -> Iterator[tuple[str | None, int, list[str | None]]]:
-    """Sheet name, row number and cells of each row with a value. A sole sheet has no name."""
-    with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        book = ElementTree.fromstring(archive.read("xl/workbook.xml"))
-        links = _optional_part(archive, "_rels/workbook.xml.rels")
-        targets = {link.get("Id"): link.get("Target") for link in links}
-        cell_text = _cell_reader(archive, book)
-        sheets = book.findall("{*}sheets/{*}sheet")
-        for sheet in sheets:
-            (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
-            with archive.open(posixpath.join("xl", targets[link]).lstrip("/")) as part:
-                for number, cells in _sheet_rows(part, cell_text):
-                    yield sheet.get("name") if len(sheets) > 1 else None, number, cells
-
-
-def _sheet_rows(part: io.IOBase, cell_text: Callable) -> Iterator[tuple[int, list[str | None]]]:
-    number = 0
-    for _, row in ElementTree.iterparse(part):
-        if not row.tag.endswith("}row"):
-            continue
-        number, column, values = int(row.get("r", number + 1)), 0, {}
-        for cell in row.findall("{*}c"):
-            column = _column_number(cell.get("r", "")) or column + 1
-            if text := cell_text(cell):
-                values[column] = text
-        row.clear()
-        if values:
-            yield number, [values.get(column) for column in range(1, max(values) + 1)]
-
-
-def _cell_reader(archive: zipfile.ZipFile, book: ElementTree.Element) -> Callable:
-    shared = [_rich_text(item) for item in _optional_part(archive, "sharedStrings.xml")]
-    date_styles = _date_styles(_optional_part(archive, "styles.xml"))
-    is_1904 = any(entry.get("date1904") in ("1", "true") for entry in book)
-    epoch = _EPOCH_1904 if is_1904 else _EPOCH_1900
-
-    def cell_text(cell: ElementTree.Element) -> str | None:
-        kind, value = cell.get("t", "n"), cell.findtext("{*}v")
-        if kind == "inlineStr":
-            return "".join(map(_rich_text, cell.findall("{*}is")))
-        if value and kind == "s":
-            return shared[int(value)]
-        if value and kind == "b":
-            return "TRUE" if value == "1" else "FALSE"
-        if value and kind == "n" and int(cell.get("s", 0)) in date_styles:
-            elapsed = timedelta(seconds=round(float(value) * 86_400))
-            return str(epoch + elapsed).removesuffix(" 00:00:00")
-        return value
-
-    return cell_text
-
-
-def _date_styles(styles: ElementTree.Element) -> set[int]:
-    """The numbers of the cell styles whose format has a date or time part outside literal text."""
-    date_formats = _DATE_FORMAT_IDS | {
-        int(custom.get("numFmtId"))
-        for custom in styles.findall("{*}numFmts/{*}numFmt")
-        if re.search("(?i)[dmyhs]", re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", custom.get("formatCode")))
+# The built-in number formats that show a day, and those that show a time of day.
+_DAY_FORMATS = {14, 15, 16, 17, 22}
+_TIME_FORMATS = {18, 19, 20, 21, 22, 45, 46, 47}
+
+ENTRY_KINDS = ("sheet", "string", "cell", "fault")
+ENTRY_SCHEMA = (
+    "kind string, text string, sheet_no int, row_no bigint, column_no int, string_no bigint,"
+    " shows_day boolean, shows_time boolean, is_1904 boolean"
+)
+
+
+class Entry(NamedTuple):
+    """A sheet's name, a shared string, a cell with its text or ``string_no``, or a fault."""
+
+    kind: str
+    text: str | None = None
+    sheet_no: int | None = None
+    row_no: int | None = None
+    column_no: int | None = None
+    string_no: int | None = None
+    shows_day: bool = False
+    shows_time: bool = False
+    is_1904: bool = False
+
+
+def workbook_entries(content: bytes | None) -> Iterator[Entry]:
+    """All entries of a workbook. Those of a damaged one end with a fault."""
+    try:
+        with ZipFile(io.BytesIO(content or b"")) as archive:
+            yield from _entries(archive)
+    except _READ_ERRORS as error:
+        yield Entry("fault", f"{type(error).__name__}: {error}")
+
+
+def _entries(archive: ZipFile) -> Iterator[Entry]:
+    package = dict(_links(archive, "").values()) if "_rels/.rels" in archive.namelist() else {}
+    book_path = package.get("officeDocument", "xl/workbook.xml")
+    book, links = ElementTree.fromstring(archive.read(book_path)), _links(archive, book_path)
+    parts = dict(links.values())
+    styles = _styles(archive.read(parts["styles"]) if "styles" in parts else b"<none/>")
+    is_1904 = any(setting.get("date1904") in ("1", "true") for setting in book)
+
+    if "sharedStrings" in parts:
+        for number, item in enumerate(_elements(archive, parts["sharedStrings"], "si")):
+            yield Entry("string", _rich_text(item), string_no=number)
+    if not (sheets := book.findall("{*}sheets/{*}sheet")):
+        raise ValueError("the workbook lists no sheet")
+    for sheet_no, sheet in enumerate(sheets, 1):
+        yield Entry("sheet", _unescape(sheet.get("name", "")), sheet_no)
+        (link,) = (value for name, value in sheet.items() if name.endswith("}id"))
+        row_no = 0
+        for row in _elements(archive, links[link][1], "row"):
+            row_no, column_no = max(_index(row.get("r", "0")), row_no + 1), 0
+            for cell in row.findall("{*}c"):
+                column_no = _column_number(cell.get("r", "")) or column_no + 1
+                if value := _stored_value(cell, styles):
+                    place = {"sheet_no": sheet_no, "row_no": row_no, "column_no": column_no}
+                    yield Entry("cell", is_1904=is_1904, **place, **value)
+
+
+def _stored_value(cell: Element, styles: list[dict]) -> dict:
+    kind, value, style = cell.get("t", "n"), cell.findtext("{*}v"), styles[_index(cell.get("s", "0"))]
+    if kind == "inlineStr":
+        return {"text": "".join(map(_rich_text, cell.findall("{*}is")))}
+    if not value:
+        return {}
+    if kind == "s":
+        return {"string_no": _index(value)}
+    if kind == "n":
+        return {"text": _plain_decimal(value), **style}
+    if kind == "b":
+        return {"text": "TRUE" if value in ("1", "true") else "FALSE"}
+    return {"text": _unescape(value) if kind == "str" else value}
+
+
+def _links(archive: ZipFile, part: str) -> dict[str, tuple[str, str]]:
+    """The type and path of each part that ``part`` refers to, by relationship id."""
+    folder, name = posixpath.split(part)
+    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
+    return {
+        link.attrib["Id"]: (
+            posixpath.basename(link.get("Type", "")),
+            posixpath.normpath(posixpath.join(folder, link.attrib["Target"])).lstrip("/"),
+        )
+        for link in links
     }
-    formats = [int(style.get("numFmtId", 0)) for style in styles.findall("{*}cellXfs/{*}xf")]
-    return {number for number, format_id in enumerate(formats) if format_id in date_formats}
 
 
-def _rich_text(item: ElementTree.Element) -> str:
-    text = "".join(run.text or "" for run in item.findall("{*}t") + item.findall("{*}r/{*}t"))
-    return re.sub("_x(00[0-9A-Fa-f]{2})_", lambda escape: chr(int(escape[1], 16)), text)
+def _styles(xml: bytes) -> list[dict]:
+    """For each cell style, whether its format shows a day and whether it shows a time of day."""
+    sheet, custom = ElementTree.fromstring(xml), {}
+    for entry in sheet.findall("{*}numFmts/{*}numFmt"):
+        letters = set(re.sub(r'"[^"]*"|\[[^]]*]|\\.', "", entry.attrib["formatCode"]).lower())
+        custom[int(entry.attrib["numFmtId"])] = bool(letters & {*"yd"}), bool(letters & {*"hs"})
+    formats = [int(style.get("numFmtId", 0)) for style in sheet.findall("{*}cellXfs/{*}xf")] or [0]
+    shown = (custom.get(code, (code in _DAY_FORMATS, code in _TIME_FORMATS)) for code in formats)
+    return [{"shows_day": day, "shows_time": time} for day, time in shown]
+
+
+def _elements(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
+    with archive.open(part) as stream:
+        for _, element in ElementTree.iterparse(stream):
+            if element.tag.rpartition("}")[2] == tag:
+                yield element
+                element.clear()
+
+
+def _plain_decimal(value: str) -> str:
+    """A number with the fewest digits that give the same double, and no exponent."""
+    if "_" in value or not math.isfinite(number := float(value)):
+        raise ValueError(f"unreadable number {value!r}")
+    return format(Decimal(repr(number + 0.0)).normalize(), "f")
+
+
+def _rich_text(item: Element) -> str:
+    runs = item.findall("{*}t") + item.findall("{*}r/{*}t")
+    return _unescape("".join(run.text or "" for run in runs))
+
+
+def _unescape(text: str) -> str:
+    units = re.sub("_x([0-9A-Fa-f]{4})_", lambda escape: chr(int(escape[1], 16)), text)
+    return units.encode("utf-16-le", "surrogatepass").decode("utf-16-le", "replace")
+
+
+def _index(text: str) -> int:
+    if not 0 <= (index := int(text)) < 2**32:
+        raise ValueError(f"no such index: {text}")
+    return index
 
 
 def _column_number(address: str) -> int:
     letters = re.match("[A-Z]{0,3}", address)[0]
     return sum((ord(letter) - ord("A") + 1) * 26**at for at, letter in enumerate(reversed(letters)))
-
-
-def _optional_part(archive: zipfile.ZipFile, name: str) -> ElementTree.Element:
-    present = f"xl/{name}" in archive.namelist()
-    return ElementTree.fromstring(archive.read(f"xl/{name}") if present else "<missing/>")
