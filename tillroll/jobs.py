@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from tillroll.plans.drops import (
     adhoc,
     claims,
+    cycle,
+    definitions,
     inventory,
     landing,
     latest,
@@ -15,6 +17,7 @@ from tillroll.plans.drops import (
     receipt_updates,
     reload,
     warehouse_load,
+    workbooks,
 )
 from tillroll.plans.models import classification, regression
 from tillroll.plans.prices import estimates, learned, price_index, trimming
@@ -82,6 +85,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         profiling.csv_quarantine,
         profiling.column_profile,
         profiling.file_preview,
+        cycle.client_drop_cycle,
+        workbooks.spreadsheet_to_csv,
+        definitions.external_table_ddl,
         landing.land_csv_as_json,
         latest.landing_upsert_latest,
         warehouse_load.drop_to_warehouse_load,

@@ -1,6 +1,8 @@
 """What has been delivered, where it will go, and how it differs from the delivery before."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.functions.names import is_picked_up, landing_folder
 from tillroll.operators.frames import aggregate, derive
@@ -64,26 +66,37 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_unchanged_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each CSV delivery is new, changed, or the same as the one before and can be skipped.
-
-    A line count and a checksum rule out most pairs without moving any text. The few that
-    remain are compared line by line, so a checksum collision can't skip a changed file.
-    """
+    """Whether each CSV delivery is new, changed, or the same as the one before and can be skipped."""
     lines = read_table(spark, data_dir, "drop_lines")
     files = read_table(spark, data_dir, "drop_files").where(is_picked_up("file_name", ".csv"))
-    digests = aggregate(lines, ["file_id"], digest="struct(count(*), bit_xor(xxhash64(line_text)))")
-    digested = files.select(*SAME_FILE, *DELIVERY_ORDER).join(digests, "file_id", "left")
-    paired = with_previous(
-        digested, SAME_FILE, DELIVERY_ORDER, {"file_id": "previous_file_id", "digest": "before"}
-    )
+    digested = with_digests(files.select(*SAME_FILE, *DELIVERY_ORDER), lines)
+    decided = compare_with_previous(digested, lines, DELIVERY_ORDER)
+    return decided.select("file_id", *SAME_FILE, "previous_file_id", "decision")
+
+
+def with_digests(files: DataFrame, lines: DataFrame) -> DataFrame:
+    """Add each file's line count and checksum as ``digest``, which is null without lines."""
+    digest = "struct(count(*) AS lines, bit_xor(xxhash64(line_text)) AS checksum)"
+    return files.join(aggregate(lines, ["file_id"], digest=digest), "file_id", "left")
+
+
+def compare_with_previous(
+    digested: DataFrame, lines: DataFrame, order: Sequence[str], wanted: Column | str = "true"
+) -> DataFrame:
+    """The ``wanted`` files with ``previous_file_id`` and a ``decision``: new, changed or skip.
+
+    The digests rule out most pairs without moving any text. The few that remain are compared
+    line by line, so a checksum collision can't skip a changed file.
+    """
+    previous = {"file_id": "previous_file_id", "digest": "before"}
+    paired = with_previous(digested, SAME_FILE, order, previous).where(wanted)
     look_alike = paired.where("digest = before")
     decision = """
         CASE WHEN previous_file_id IS NULL THEN 'new'
              WHEN digest <=> before AND differs IS NULL THEN 'skip'
-             ELSE 'changed' END AS decision"""
-    return paired.join(_differing_files(look_alike, lines), "file_id", "left").selectExpr(
-        "file_id", *SAME_FILE, "previous_file_id", decision
-    )
+             ELSE 'changed' END"""
+    compared = paired.join(_differing_files(look_alike, lines), "file_id", "left")
+    return derive(compared, decision=decision).drop("before", "differs")
 
 
 def _differing_files(pairs: DataFrame, lines: DataFrame) -> DataFrame:
