@@ -70,6 +70,22 @@ def test_classes_of_the_sample(spark, sample_dir):
     assert in_any_order(queries.near_copy_classes(spark, sample_dir).collect()) == expected
 
 
+def test_a_flood_of_near_copies_is_not_compared_in_pairs(spark, monkeypatch):
+    tiled_rows, join_tiles = [], jaccard_join._join_tiles
+
+    def count_tiled_rows(sets, chunked, least):
+        tiled_rows.append(chunked.groupBy().sum("partners").first()[0])
+        return join_tiles(sets, chunked, least)
+
+    monkeypatch.setattr(jaccard_join, "_join_tiles", count_tiled_rows)
+    template = " ".join(random_words(random.Random(13), 60))
+    rows = [(number, f"{template} {number}") for number in range(20_000)]
+    rows.append((20_000, f"{template} {' '.join('abcdefghijklmnop')}"))
+    classes = similarity_classes(documents(spark, rows)).groupBy("component_id", "n_links").count()
+    assert classes.collect() == [(0, 20_000, 20_001)]
+    assert tiled_rows[0] < 2 * len(rows)
+
+
 def test_ties_repeated_rows_and_missing_ids(spark):
     rows = [
         (1, "a b c d e f g"),

@@ -5,8 +5,10 @@
 2. Equal sets become one set with a number of copies.
 3. A prefix token belongs to the smallest set that lists it, its leader. A set travels once to
    each leader of its prefix, and near copies mostly agree on one.
-4. A leader's sets are joined in tiles of bounded size. A tile returns for each set a count of
-   links and one edge of a spanning forest, never the pairs.
+4. In a crowd of sets, those close to its majority set are provably all similar to each other.
+   The links within such a core follow from that one comparison per set.
+5. All other pairs of a leader's sets meet in tiles of bounded size. A tile returns for each set
+   a count of links and one edge of a spanning forest, never the pairs.
 """
 
 from fractions import Fraction
@@ -67,7 +69,7 @@ def similarity_classes(
     sets = materialize(
         aggregate(candidates, ["digest", "size", "tokens"], set_id="min(doc_id)", copies="count(*)")
     )
-    linked = materialize(_join_tiles(sets, least))
+    linked = materialize(_links(sets, least))
     components = connected_components(linked.select("set_id", "root")).toDF("set_id", "component")
     classes = (
         sets.select("digest", "set_id", "copies")
@@ -146,19 +148,72 @@ def _routes(sets: DataFrame, least: Fraction) -> DataFrame:
     return aggregate(led, ["set_id", "weight", "leader"], owned="collect_list(position)")
 
 
-def _join_tiles(sets: DataFrame, least: Fraction) -> DataFrame:
+def _links(sets: DataFrame, least: Fraction) -> DataFrame:
     """Rows of ``set_id``, a ``root`` that it is connected to, and part of its ``links``."""
     routes = materialize(_routes(sets, least))
-    groups = aggregate(routes, ["leader"], chunks=f"int(ceil(sum(weight) / {TOKENS_PER_CHUNK}))")
-    large = with_known_size(groups.where("chunks > 1"))
-    chunked = lookup(routes, large, ["leader"], spread_by=["set_id"]).selectExpr(
+    groups = aggregate(routes, ["leader"], weight="sum(weight)")
+    crowds = materialize(groups.where(f"weight > {TOKENS_PER_CHUNK}").select("leader"))
+    crowded = lookup(routes, crowds, ["leader"], spread_by=["set_id"], how="left_semi")
+    cores = materialize(_cores(sets, crowded, least))
+
+    totals = aggregate(cores, ["core"], root="min(set_id)", members="sum(copies)")
+    within_cores = lookup(cores, totals, ["core"], spread_by=["set_id"])
+    chunked = _chunked(routes, crowded, cores.drop("copies"))
+    return _join_tiles(sets, chunked, least).union(
+        within_cores.selectExpr("set_id", "root", "members - copies")
+    )
+
+
+def _cores(sets: DataFrame, crowded: DataFrame, least: Fraction) -> DataFrame:
+    """``set_id``, ``copies`` and ``core`` of the sets that are close to their crowd's centre.
+
+    Two sets share all of the centre but what either lacks, and their union exceeds it only by
+    what either adds. So they are similar if each uses up at most half of the threshold's slack.
+    """
+    homes = with_known_size(aggregate(crowded, ["set_id"], core="min(leader)"))
+    crowd = materialize(sets.drop("digest").join(homes, "set_id"))
+    held = crowd.selectExpr("core", "explode(tokens) AS token")
+    votes = aggregate(held, ["core", "token"], votes="count(*)")
+    voters = aggregate(crowd, ["core"], voters="count(*)")
+    counted = lookup(votes, voters, ["core"], spread_by=["token"], key_source=crowd)
+    centres = aggregate(counted.where("2 * votes > voters"), ["core"], centre="collect_list(token)")
+
+    compared = lookup(crowd, materialize(centres), ["core"], spread_by=["set_id"])
+    measured = derive(compared, common="bigint(size(array_intersect(tokens, centre)))")
+    used = f"{least.denominator} * (size(centre) - common) + {least.numerator} * (size - common)"
+    slack = f"{least.denominator - least.numerator}L * size(centre)"
+    return measured.where(f"2 * ({used}) <= {slack}").select("set_id", "copies", "core")
+
+
+def _chunked(routes: DataFrame, crowded: DataFrame, cores: DataFrame) -> DataFrame:
+    """The routes with their ``chunk`` and the ``partners`` that it has to meet.
+
+    A leader's main core gets the last chunks to itself, and those need not meet each other.
+    """
+    weights = aggregate(crowded.join(cores, "set_id", "left"), ["leader", "core"], n="sum(weight)")
+    core_weight = "coalesce(max(n) FILTER (WHERE core IS NOT NULL), 0)"
+    layouts = aggregate(
+        weights,
+        ["leader"],
+        main_core="max(struct(n, core)) FILTER (WHERE core IS NOT NULL)",
+        loose_chunks=f"ceil((sum(n) - {core_weight}) / {TOKENS_PER_CHUNK})",
+        core_chunks=f"ceil({core_weight} / {TOKENS_PER_CHUNK})",
+    )
+    laid_out = lookup(routes, materialize(layouts), ["leader"], spread_by=["set_id"])
+    marked = laid_out.fillna({"loose_chunks": 1, "core_chunks": 0}).join(cores, "set_id", "left")
+    return derive(marked, in_main="core = main_core.core", lot="xxhash64(set_id)").selectExpr(
         "set_id",
         "leader",
         "owned",
-        "pmod(xxhash64(set_id), coalesce(chunks, 1)) AS chunk",
-        "sequence(0L, coalesce(chunks, 1) - 1) AS partners",
+        "core",
+        "IF(in_main, loose_chunks + pmod(lot, core_chunks), pmod(lot, loose_chunks)) AS chunk",
+        "loose_chunks + IF(in_main, 0, core_chunks) AS partners",
     )
-    tiled = derive(chunked.join(sets.drop("digest"), "set_id"), partner="explode(partners)")
+
+
+def _join_tiles(sets: DataFrame, chunked: DataFrame, least: Fraction) -> DataFrame:
+    filled = chunked.where("partners > 0").join(sets.drop("digest"), "set_id")
+    tiled = derive(filled, partner="explode(sequence(0L, partners - 1))")
     tiled = derive(tiled, low="least(chunk, partner)", high="greatest(chunk, partner)")
     tile = ["leader", "low", "high"]
     # A tile's work is more than its bytes suggest, so the partitions are not to be coalesced.
@@ -174,7 +229,9 @@ def _link_tile(tile: pa.Table, least: Fraction) -> pa.Table:
     tokens = pc.list_flatten(tile["tokens"]).to_numpy()
     bounds = bounds_of(pc.list_value_length(tile["tokens"]).to_numpy())
     is_one_chunk = tile["low"][0] == tile["high"][0]
-    sides = set_ids if is_one_chunk else tile["chunk"].to_numpy()
+    cores = pc.index_in(tile["core"], tile["core"].drop_null().unique()).fill_null(-1).to_numpy()
+    cores = np.where(cores < 0, ~np.arange(len(tile)), cores)
+    sides = np.column_stack([cores, set_ids if is_one_chunk else tile["chunk"].to_numpy()])
 
     roots, links = set_ids.copy(), np.zeros_like(copies)
     owned = tile["owned"].to_numpy()

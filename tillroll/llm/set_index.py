@@ -22,8 +22,8 @@ def similar_sets(
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Each set with the earlier sets that are similar to it. Sizes must ascend.
 
-    A pair is reported only if its sets lie on different ``sides`` and its first common token is
-    at one of the later set's ``owned`` positions, which makes every pair one tile's business.
+    A pair is reported only if its sets differ in every column of ``sides``, and its first common
+    token is at one of the later set's ``owned`` positions. Every pair is thus one tile's business.
     """
     _, codes = np.unique(tokens, return_inverse=True)
     holders = np.repeat(np.arange(len(sizes)), np.diff(bounds))
@@ -34,7 +34,8 @@ def similar_sets(
         is_owned = np.zeros(len(own) + 1, bool)
         is_owned[owned[probe]] = True
         first_common = index.first_common(own, sizes[probe], owned[probe].max() + 1)[:probe]
-        candidates = np.flatnonzero(is_owned[first_common] & (sides[:probe] != sides[probe]))
+        is_across = (sides[:probe] != sides[probe]).all(axis=1)
+        candidates = np.flatnonzero(is_owned[first_common] & is_across)
         if len(candidates):
             needed = _overlap_needed(sizes[probe] + sizes[candidates], threshold)
             yield probe, candidates[answers.overlaps_with(own)[candidates] >= needed]
