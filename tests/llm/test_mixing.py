@@ -73,7 +73,10 @@ def test_shares_vary_as_after_a_global_shuffle():
 
 
 def test_the_sample_meets_its_targets(spark, sample_dir):
-    check_report(queries.source_mix(spark, sample_dir).collect())
+    report = queries.source_mix(spark, sample_dir)
+    check_report(report.collect())
+    for _, target, taken in report.groupBy("source", "target").sum("taken").collect():
+        assert taken == pytest.approx(target, rel=0.02)
 
 
 def test_odd_rows_mix_alike_in_any_layout(spark, cluster_like):

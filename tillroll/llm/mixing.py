@@ -93,7 +93,8 @@ def mix_sources(
     ``weights`` maps sources to weights (0 if missing), or is a function of all sources, sorted by
     code point with null last. No target exceeds ``max_epochs`` times its source's size; the excess
     goes to the others by weight. Documents are taken whole, however long, so a source misses its
-    target by at most half a document. The mix depends on the rows and the seed alone.
+    target by a few words as a rule and by half a document at most. The mix depends on the rows and
+    the seed alone.
 
     A null source is a source of its own. A null or wordless text has size 0 and is never drawn.
     Repeated rows and rows without an id are documents of their own. An empty table gives an empty
@@ -167,11 +168,24 @@ def shard_share(
 
 
 def _within_target(documents: DataFrame, block_words: int) -> DataFrame:
-    """A row for each epoch in which a document's middle lies before the target, with its block."""
-    epochs = "explode(sequence(0L, bigint(target / source_size)))"
-    laps = derive(documents.where("size > 0"), epoch=epochs)
+    """A row for each epoch in which a document is taken, with its block.
+
+    A source's line ends with the last document that fits. Of those after it, the one whose size is
+    nearest to the remaining gap moves up, if that brings the source nearer to its target.
+    """
+    epochs = "explode(sequence(0L, ceil(target / source_size) - 1))"
+    laps = derive(documents.where("size > 0 AND target > 0"), epoch=epochs)
     placed = derive(laps, start="epoch * source_size + words_before")
-    return derive(placed.where("start + size / 2 < target"), block=f"start DIV {block_words}")
+    beyond = placed.where("start + size > target")
+    # One row per source at most.
+    gaps = F.broadcast(beyond.where("start < target").selectExpr("source_no", "start AS gap_start"))
+    fillers = aggregate(
+        derive(beyond.join(gaps, "source_no"), start="gap_start").where("start + size / 2 < target"),
+        ["source_no"],
+        best=f"min_by(struct({', '.join(placed.columns)}), (abs(target - start - size), words_before))",
+    )
+    taken = placed.where("start + size <= target").union(fillers.select("best.*"))
+    return derive(taken, block=f"start DIV {block_words}")
 
 
 def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int) -> DataFrame:
