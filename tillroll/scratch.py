@@ -11,9 +11,12 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.session import default_settings
 from tillroll.sources import filesystem
 from tillroll.sources.tables import read_parquet
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _run_folders: dict[str, str] = {}
 _run_folders_lock = threading.Lock()
 
@@ -30,6 +33,20 @@ def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
     return read_parquet(rows.sparkSession, [path], rows.schema)
 
 
+def materialize_freeing_shuffles(rows: DataFrame) -> DataFrame:
+    """``materialize``, and have Spark free the shuffle files now rather than at some later time."""
+    with default_settings(rows.sparkSession, _FREE_SHUFFLES):
+        return materialize(rows)
+
+
+def materialize_in_order(rows: DataFrame) -> DataFrame:
+    """``materialize`` for sorted rows, which a table would not give back in order."""
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession, "ordered"))
+    return rows.checkpoint()
+
+
 def materialize_by(rows: DataFrame, column: str, values: Iterable[str]) -> dict[str, DataFrame]:
     """Compute ``rows`` once and return one frame per value, without ``column``.
 

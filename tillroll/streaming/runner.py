@@ -3,14 +3,13 @@
 A run ends when it has taken all that has arrived, and the next run takes up from there.
 """
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from tillroll.operators.copies import without_nearby_copies
-from tillroll.session import STATE_SETTINGS
+from tillroll.session import STATE_SETTINGS, default_settings
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.loaded_table import attach_loads, table_folder
 from tillroll.sources.versions import VersionedFolder
@@ -44,7 +43,8 @@ def publish_batches(
     interval = folder.spark.conf.get(POLL_SETTING, None)
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(on_batch).trigger(**trigger)
-    with _state_on_disk(stream.sparkSession):
+    # A stream copies the session's settings as it starts.
+    with default_settings(stream.sparkSession, STATE_SETTINGS):
         query = writer.start(checkpointLocation=f"{folder.root}/checkpoint")
     try:
         query.awaitTermination()
@@ -83,16 +83,3 @@ def upsert_stream(
     keyed = KeyedTable(warehouse, table, keys, totals.schema)
     publish_batches(totals, keyed.folder, keyed.upsert)
     return keyed.read()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """A stream copies the session's settings as it starts. Those that the user chose stay."""
-    unset = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
