@@ -105,7 +105,7 @@ def test_floods_of_copies_are_weighed_without_being_paired(spark, data):
 
 
 def test_the_report_is_stored_in_order_under_its_headings(spark, sample_dir, warehouse, output):
-    report.imputed_receipt_lines(spark, sample_dir, warehouse)
+    result = report.imputed_receipt_lines(spark, sample_dir, warehouse)
     assert warehouse.table(report.REPORT_TABLE).columns == list(report.HEADINGS.values())
     keys = [
         (row["Customer - id"] is None, row["Customer - id"], row["Receipt - id"])
@@ -113,6 +113,8 @@ def test_the_report_is_stored_in_order_under_its_headings(spark, sample_dir, war
         for row in pq.read_table(part, columns=["Customer - id", "Receipt - id"]).to_pylist()
     ]
     assert keys and keys == sorted(keys)
+    assert rows_of(result.select("customer_id", "receipt_id")) == [key[1:] for key in keys]
+    assert "Exchange" not in plan_of(result)
     for level in FALLBACK_LEVELS:
         assert_matches_sql(spark.table(f"imputed_{level}"), sample_dir, f"imputed_{level}")
 
