@@ -44,6 +44,14 @@ LAYOUTS = {
         f"<article><header><h1><a href=/>News</a></h1></header><section><p>{FIRST}<p>Yes.</section>"
         f"{LINKS}<p hidden>{NOISE}<section>{SECOND}<span class=sponsored>{NOISE}</span><br>End."
     ),
+    "sections of unequal length": (
+        f"<div><h1>News</h1><section><p>{FIRST}<p>Yes.<p>{SECOND}</section>"
+        f"<section><div class=share>{NOISE}</div>End.</section></div><section><p>{NOISE}<p>More"
+    ),
+    "title before the article, in a wrapper named after its sidebar": (
+        f"<div class=sidebar-right><h1>News</h1><article>{BODY.partition('</h1>')[2]}</article>"
+        f"<aside>{NOISE * 40}</aside></div>"
+    ),
     "teasers": f"<article>{BODY}</article><article><h2>Next</h2><p>{NOISE}</p></article>",
     "scripts": f"<title>T</title><script>a='</p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<style>p",
 }
@@ -74,7 +82,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
     expected = []
     for page_id, url, page in sample_rows(sample_dir, "page_id", "url", "html", table="pages"):
         blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n".join(" ".join(html.unescape(block).split()) for block in blocks if block.strip())
+        lines = [" ".join(html.unescape(block).split()) for block in blocks]
+        text = "\n".join(filter(None, lines))
         expected.append((page_id, url, text, len(text)))
     assert in_any_order(queries.page_texts(spark, sample_dir).collect()) == in_any_order(expected)
 

@@ -52,9 +52,10 @@ class Element:
     tag: str
     parent: "Element | None" = None
     is_furniture: bool = False
-    is_article: bool = False
+    has_article: bool = False
     in_article: bool = False
     has_title: bool = False
+    has_own_title: bool = False
     lines: int = 0
     chars: int = 0
 
@@ -84,6 +85,7 @@ def strip_markup(page: str) -> tuple[list[Line], list[Element]]:
         if not element.is_furniture:
             element.parent.lines += element.lines
             element.parent.chars += element.chars
+            element.parent.has_article |= element.has_article
             element.parent.has_title |= element.has_title
     return reader.lines, reader.elements
 
@@ -145,7 +147,8 @@ def _classify(tag: str, attributes: str, parent: Element) -> Element:
     is_furniture = tag in _FURNITURE_TAGS or (tag == "header" and not parent.in_article)
     is_article = tag in ("article", "main")
     if attributes and tag not in ("html", "body", "main"):
-        values = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+        pairs = _ATTRIBUTE.findall(attributes)
+        values = {name.lower(): value.strip("\"'") for name, value in pairs}
         # A heading's or anchor's id is usually made from its wording.
         own_id = "" if re.fullmatch("h[1-6]|a|span", tag) else values.get("id", "")
         names = _DESCRIPTIVE_NAME.sub("", f"{values.get('class', '')} {own_id}")
@@ -158,6 +161,7 @@ def _classify(tag: str, attributes: str, parent: Element) -> Element:
             or _HIDING_STYLE.search(values.get("style", ""))
         )
         is_article |= values.get("role") == "main" or values.get("itemprop") == "articleBody"
+    parent.has_own_title |= tag == "h1"
     in_article = is_article or parent.in_article
     return Element(tag, parent, is_furniture, is_article, in_article, tag in ("h1", "main"))
 

@@ -77,23 +77,36 @@ def _content_lines(
     containers: dict[Element, Element | None] = {root: root}
     for element in others:
         outer = containers[element.parent]
-        # Some pages wrap everything in a form, or name their wrapper after its sidebar.
-        wraps_article = element.has_title and element.lines > 1 and 2 * element.chars > page_chars
-        if outer is None or (element.is_furniture and not wraps_article):
+        if outer is None or (element.is_furniture and not _wraps_page(element, root, page_chars)):
             containers[element] = None
-        elif outer.tag != "article" and element.tag in CONTAINERS and element.lines > 1:
-            containers[element] = element
         else:
-            containers[element] = element if element.tag == "article" else outer
+            containers[element] = element if _lays_out(element, outer) else outer
 
     content = [line for line in lines if containers[line.element]]
     marked = [line for line in content if line.element.in_article]
     has_title = any(line.element.tag == "h1" for line in marked)
-    if has_title or sum(map(_length, marked)) >= ARTICLE_SHARE * sum(map(_length, content)):
-        content = marked
+    if has_title or sum(map(_length, marked)) > ARTICLE_SHARE * sum(map(_length, content)):
+        before = content[: content.index(marked[0])]
+        content = [line for line in before[-1:] if line.element.tag == "h1" and not has_title]
+        content += marked
     return content, [containers[line.element] for line in content]
 
 
+def _wraps_page(element: Element, root: Element, page_chars: int) -> bool:
+    """Some pages put everything into a form, or name their wrapper after its sidebar."""
+    holds_story = element.has_title and element.lines > 1 and element.chars > root.chars
+    is_likely = element.tag == "form" or element.has_article or 2 * element.chars > page_chars
+    return holds_story and is_likely and (element.tag == "form" or element.tag in CONTAINERS)
+
+
+def _lays_out(element: Element, outer: Element) -> bool:
+    """Whether an element sets its lines apart. Within a story, sections and the like don't."""
+    if element.tag == "article":
+        return True
+    in_story = outer.tag == "article" or (element.tag == "section" and outer.has_own_title)
+    return element.tag in CONTAINERS and element.lines > 1 and not in_story
+
+
 def _length(line: Line) -> int:
     """What a line adds to a window: nothing if it is mostly links, unless it is the title."""
     if line.element.tag == "h1":
