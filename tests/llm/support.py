@@ -32,7 +32,8 @@ ODD_TEXTS = [
 
 def documents(spark: SparkSession, rows: Iterable[tuple], more: str = "") -> DataFrame:
     """Rows of ``doc_id``, ``text`` and ``more``, in several partitions, with clashing columns."""
-    return with_clashing(local_frame(spark, rows, f"doc_id bigint, text string{more}").repartition(3))
+    frame = local_frame(spark, rows, f"doc_id bigint, text string{more}")
+    return with_clashing(frame.repartition(3))
 
 
 def with_clashing(rows: DataFrame) -> DataFrame:

@@ -31,9 +31,11 @@ def plain_scan(doc_id: int | None, text: str | None) -> tuple:
 def test_exact_phrases_equal_brute_force(cluster_like, sample_dir, data):
     rng = random.Random(9)
     # Made up for the test: phrases whole, cut short, overlapping and oddly separated.
-    parts = ["under the", "MIT", "License", "Apache license", "version_2", "cc", "BY-nc", "é", "cc by"]
+    parts = ["under the", "MIT", "License", "Apache license", "version_2"]
+    parts += ["cc", "BY-nc", "é", "cc by"]
     jumbles = [rng.choice(" \n.").join(rng.choices(parts, k=40)) for _ in range(200)]
-    texts = [*ODD_TEXTS, *jumbles, "cc by nc " * 20_000, "CC BY NC", "cc by", "under the mİt license"]
+    texts = [*ODD_TEXTS, *jumbles, "cc by nc " * 20_000]
+    texts += ["CC BY NC", "cc by", "under the mİt license"]
     rows = [*sample_rows(sample_dir, "doc_id", "text"), *enumerate(texts, 10**6)]
     rows += [rows[-3], (None, "cc by nc")]
     documents(cluster_like, rows).write.parquet(str(data / "documents.parquet"))

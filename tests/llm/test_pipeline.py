@@ -4,7 +4,8 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from tests.llm.support import ODD_TEXTS, documents, in_any_order, sample_rows, words_of
+from tests.llm.support import ODD_TEXTS, documents, sample_rows, words_of
+from tillroll.llm.__main__ import main
 from tillroll.scratch import materialize
 
 MORE = ", lang string, source string, n_chars bigint"
@@ -13,7 +14,8 @@ MORE = ", lang string, source string, n_chars bigint"
 def test_each_stage_takes_effect(spark, sample_dir):
     rows = sample_rows(sample_dir, "doc_id", "text", "lang", "source", "n_chars")
     rng = random.Random(12)
-    english = [word for row in rows if row[2] == "en" for word in words_of(row[1]) if word.isalpha()]
+    prose = " ".join(text for _, text, lang, *_ in rows if lang == "en")
+    english = [word for word in words_of(prose) if word.isalpha()]
 
     def line(words: int) -> str:
         return " ".join(rng.choices(english, k=words)).lower()
@@ -59,3 +61,9 @@ def test_each_stage_takes_effect(spark, sample_dir):
 def test_nothing_to_keep_gives_no_sequences(spark, data, rows):
     documents(spark, rows, MORE).write.parquet(str(data / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(data)).collect() == []
+
+
+def test_the_command_line_stores_a_result(spark, data, output):
+    documents(spark, [(1, "CC BY-NC")]).write.parquet(str(data / "documents.parquet"))
+    main(["license_labels", "--data", str(data), "--output", str(output)])
+    assert spark.read.parquet(str(output)).first().labels == "cc-by-nc"

@@ -107,9 +107,9 @@ def test_the_sample_packs_nearly_without_slack(spark, sample_dir):
 
 
 def test_packing_fills_sequences_that_greedy_fits_leave_open(spark):
-    lengths = [5, 4, 4, 3, 2, 2]
+    rows = [(n, 0, length, "old", "x") for n, length in enumerate([5, 4, 4, 3, 2, 2])]
     schema = "doc_id bigint, piece int, length bigint, offset string, `a.b` string"
-    pieces = local_frame(spark, [(n, 0, size, "old", "x") for n, size in enumerate(lengths)], schema)
+    pieces = local_frame(spark, rows, schema)
     packed = packing.pack_pieces(pieces, 10).collect()
     assert len(gapless_sequences(packed, 10)) == 2
     assert {row["a.b"] for row in packed} == {"x"}

@@ -99,7 +99,7 @@ def _ordered_sets(texts: DataFrame, width: int, least: Fraction) -> DataFrame:
         hashes, bounds = _shingles(block.texts, width)
         frequencies = block.totals(_FREQUENCY, Entries.occurrences(hashes))
         ids = block.doc_ids.to_pylist()
-        firsts = [row for row, key in enumerate(ids) if not row or key is None or key != ids[row - 1]]
+        firsts = [at for at, key in enumerate(ids) if not at or key is None or key != ids[at - 1]]
         sizes, digests, token_lists = [], [], []
         for first, end in pairwise([*firsts, len(ids)]):
             own = slice(bounds[first], bounds[end])

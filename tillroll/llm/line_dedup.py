@@ -54,7 +54,8 @@ def _windows(text: Column, width: int) -> Column:
     """The first and last line number and the hashes of each window."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line.rlike(WORD), F.struct(number.alias("at"), F.xxhash64(line).alias("hash")))
+        entry = F.struct(number.alias("at"), F.xxhash64(line).alias("hash"))
+        return F.when(line.rlike(WORD), entry)
 
     def slide(lines: Column) -> Column:
         def window(first: Column, index: Column) -> Column:
@@ -66,7 +67,8 @@ def _windows(text: Column, width: int) -> Column:
                 F.xxhash64(F.lit(1), *hashes).alias("low"),
             )
 
-        return F.transform(F.slice(lines, 1, F.greatest(F.size(lines) - width + 1, F.lit(0))), window)
+        count = F.greatest(F.size(lines) - width + 1, F.lit(0))
+        return F.transform(F.slice(lines, 1, count), window)
 
     return let(F.array_compact(F.transform(F.split(text, "\n"), hashed)), slide)
 

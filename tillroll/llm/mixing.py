@@ -179,11 +179,9 @@ def _within_target(documents: DataFrame, block_words: int) -> DataFrame:
     beyond = placed.where("start + size > target")
     # One row per source at most.
     gaps = F.broadcast(beyond.where("start < target").selectExpr("source_no", "start AS gap_start"))
-    fillers = aggregate(
-        derive(beyond.join(gaps, "source_no"), start="gap_start").where("start + size / 2 < target"),
-        ["source_no"],
-        best=f"min_by(struct({', '.join(placed.columns)}), (abs(target - start - size), words_before))",
-    )
+    moved_up = derive(beyond.join(gaps, "source_no"), start="gap_start")
+    best = f"min_by(({', '.join(placed.columns)}), (abs(target - start - size), words_before))"
+    fillers = aggregate(moved_up.where("start + size / 2 < target"), ["source_no"], best=best)
     taken = placed.where("start + size <= target").union(fillers.select("best.*"))
     return derive(taken, block=f"start DIV {block_words}")
 

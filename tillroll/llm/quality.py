@@ -133,9 +133,8 @@ def judge_quality(
     @F.arrow_udf(_VERDICT)
     def judge(texts: pa.Array, langs: pa.Array) -> pa.Array:
         known = [LanguageReference(**entry) for entry in shared.value]
-        return pa.concat_arrays(
-            [_Profile(texts[rows], rules).verdicts(langs[rows], known) for rows in text_slices(texts)]
-        )
+        parts = ((_Profile(texts[rows], rules), langs[rows]) for rows in text_slices(texts))
+        return pa.concat_arrays([profile.verdicts(own, known) for profile, own in parts])
 
     return judge(whole_text(text_col), _language(lang_col))
 
@@ -261,7 +260,8 @@ def _class_counts(words: pa.Array) -> np.ndarray:
     classes[present] = [CLASSES.index(_class_of(chr(point))) for point in present]
     bins = len(CLASSES) - 1
     owners = np.repeat(np.arange(len(words)), pc.utf8_length(words).to_numpy())
-    return np.bincount(owners * bins + classes[points], minlength=len(words) * bins).reshape(-1, bins)
+    cells = owners * bins + classes[points]
+    return np.bincount(cells, minlength=len(words) * bins).reshape(-1, bins)
 
 
 def _class_of(character: str) -> str:

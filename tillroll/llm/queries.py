@@ -95,9 +95,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cut = remove_repeated_passages(read_corpus(spark, data_dir))
     removed = F.expr("aggregate(removed, 0L, (words, span) -> words + span.end - span.start)")
     kept_words = F.array_join(F.regexp_extract_all("text", F.lit(WORD), 0), " ")
-    return cut.select(
-        "doc_id", "n_words", removed.alias("n_removed"), F.sha2(kept_words, 256).alias("kept_sha256")
-    )
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), digest)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

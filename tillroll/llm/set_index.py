@@ -70,7 +70,7 @@ class _PrefixIndex:
         self._threshold = threshold
 
     def first_common(self, own: np.ndarray, size: int, prefix: int) -> np.ndarray:
-        """Where in ``own[:prefix]`` each set is first met, or ``len(own)`` if it can't be similar."""
+        """Where in ``own[:prefix]`` each set is first met; ``len(own)`` if it is ruled out."""
         first_blocks = self._first_block[own[:prefix]]
         block_counts = self._first_block[own[:prefix] + 1] - first_blocks
         blocks, at = ranges(first_blocks, block_counts), np.repeat(np.arange(prefix), block_counts)
@@ -87,7 +87,7 @@ class _PrefixIndex:
 
 
 class _Answers:
-    """The overlaps of a set with all sets, derived from the previous set's where that is cheaper."""
+    """The overlaps of a set with all sets, derived from the previous set's if that is cheaper."""
 
     def __init__(self, codes: np.ndarray, holders: np.ndarray, set_count: int):
         order = np.argsort(codes)

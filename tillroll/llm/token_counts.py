@@ -133,10 +133,13 @@ def _pre_tokens(
     pre_tokenize = tokenizer.pre_tokenizer.pre_tokenize_str
 
     def split(word: str) -> list[str]:
+        """Ordinary text and special strings alternate in what the pattern returns."""
         pre_tokens = []
         for number, part in enumerate(special.split(word)):
-            is_special = number % 2
-            pre_tokens += [part] if is_special else [cut for cut, _ in pre_tokenize(normalize(part))]
+            if number % 2:
+                pre_tokens.append(part)
+            else:
+                pre_tokens += [pre_token for pre_token, _ in pre_tokenize(normalize(part))]
         return pre_tokens
 
     def split_all(words: Sequence[str]) -> list[list[str]]:

@@ -73,7 +73,8 @@ class _WordCache:
         lists = self._known["list"].filter(places.is_valid()).combine_chunks()
         missing = np.delete(np.arange(len(words)), found)
         new_words = words.take(missing)
-        calls = (new_words.slice(at, WORDS_PER_CALL) for at in range(0, len(missing), WORDS_PER_CALL))
+        starts = range(0, len(missing), WORDS_PER_CALL)
+        calls = (new_words.slice(at, WORDS_PER_CALL) for at in starts)
         converted = [pa.array(convert(_strings(call)), lists.type) for call in calls]
         new_lists = pa.chunked_array(converted, lists.type).combine_chunks()
         self._remember(pa.table([new_words, new_lists], schema=self._known.schema))
@@ -113,14 +114,15 @@ def _cut_after_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     is_cut[spaces[after_word]] = is_cut[offsets] = True
     cuts = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers), np.searchsorted(cuts, offsets)
+    words = pa.Array.from_buffers(pa.string(), len(cuts) - 1, buffers)
+    return words, np.searchsorted(cuts, offsets)
 
 
 def _encodes_word_by_word(tokenizer: Tokenizer) -> bool:
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
 
-    added = tokenizer.get_added_tokens_decoder().values()
-    if any(token.lstrip or token.rstrip or token.content.split() != [token.content] for token in added):
-        return False
+    for token in tokenizer.get_added_tokens_decoder().values():
+        if token.lstrip or token.rstrip or token.content.split() != [token.content]:
+            return False
     return ids("".join(_PROBE)) == [token for word in _PROBE for token in ids(word)]

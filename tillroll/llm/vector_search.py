@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -112,12 +112,13 @@ def search(
         }
         return pa.table(columns)
 
-    def tiles(rows: DataFrame, **blocks: str):
+    def tiles(rows: DataFrame, query_block: str, index_block: str) -> GroupedData:
         partitions = max(shuffle_partitions(rows), query_blocks * index_blocks)
-        return derive(rows, **blocks).repartition(partitions, *_TILE).groupBy(*_TILE)
+        placed = derive(rows, query_block=query_block, index_block=index_block)
+        return placed.repartition(partitions, *_TILE).groupBy(*_TILE)
 
-    asked = tiles(queries, query_block=_one_of(query_blocks), index_block=_each_of(index_blocks))
-    indexed = tiles(index.rows, query_block=_each_of(query_blocks), index_block=_one_of(index_blocks))
+    asked = tiles(queries, _one_of(query_blocks), _each_of(index_blocks))
+    indexed = tiles(index.rows, _each_of(query_blocks), _one_of(index_blocks))
     found = asked.cogroup(indexed).applyInArrow(
         search_tile, "query_id bigint, vec_id array<bigint>, score array<double>"
     )
