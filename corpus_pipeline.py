@@ -22,7 +22,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated runs of lines, recount ``n_chars``, and drop the documents that lose them all."""
+    """Cut repeated runs of lines, recount ``n_chars``, and drop documents that lose every line."""
     others = [name for name in docs.columns if name != "text"]
     packed = docs.select("doc_id", "text", F.struct(*map(column, others)).alias("others"))
     kept = remove_repeated_lines(packed).where("n_removed = 0 OR n_removed < n_lines")
