@@ -55,7 +55,7 @@ def test_landing_writes_gzip_json_by_organization_and_class(spark, data, warehou
     assert landing.land_csv_as_json(spark, data_dir, warehouse).count() == 3
 
 
-def test_organizations_keep_their_codes_as_folder_names(spark, data, warehouse, output, monkeypatch):
+def test_folders_are_named_by_the_plain_codes(spark, data, warehouse, output, monkeypatch):
     monkeypatch.setattr(named_files, "LINES_PER_PART", 20)
     deliver(data, 1, "a.csv", ["n", *map(str, range(50))], organization="acme.inc")
     data_dir = deliver(data, 2, "a.csv", ["n", "1"], organization="café du nord")
@@ -77,11 +77,11 @@ def test_organizations_keep_their_codes_as_folder_names(spark, data, warehouse,
     ],
 )
 def test_file_calls_do_not_grow_with_the_organizations(spark, tmp_path, monkeypatch, job):
-    calls, locate = Counter(), filesystem._locate
+    calls, locate, time = Counter(), filesystem._locate, datetime(2024, 5, 1)
     for count in (1, 2, 40):
         data_dir = add_rows(
             tmp_path / str(count),
-            drop_files=[(n, f"org{n}", "a.csv", "", None, datetime(2024, 5, 1)) for n in range(count)],
+            drop_files=[(n, f"org{n}", "a.csv", "owner", time, time) for n in range(count)],
             drop_lines=[(n, line, "v") for n in range(count) for line in (1, 2)],
         )
         monkeypatch.setattr(filesystem, "_locate", lambda *at: calls.update([count]) or locate(*at))

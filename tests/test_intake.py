@@ -77,7 +77,8 @@ def test_an_undecodable_file_is_a_stored_fault_until_its_encoding_is_given(spark
     assert_same_rows(faults, [("a.csv", "2 lines are not UTF-8")])
     assert read_table(spark, str(data), "drop_files").isEmpty()
     take_in_deliveries(spark, root, str(data), "ISO-8859-1")
-    assert_same_rows(stored_lines(spark, data).select("line_text"), [("name",), ("café",), ("cafè",)])
+    texts = stored_lines(spark, data).select("line_text")
+    assert_same_rows(texts, [("name",), ("café",), ("cafè",)])
 
 
 def test_hidden_names_subfolders_and_line_texts_survive(spark, drop, data):

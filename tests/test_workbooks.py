@@ -89,8 +89,9 @@ def inputs_in_order(spark, data_dir):
         if file.file_name.endswith(".csv") and "/" not in file.file_name:
             inputs.add((file.modified_at, file.file_id, 0, file.organization_code, file.file_name))
     for row in spreadsheet_to_csv(spark, data_dir).where("sheet_no > 0").collect():
-        inputs.add((row.modified_at, row.file_id, row.sheet_no, row.organization_code, row.csv_name))
-        lines[row.file_id, row.sheet_no] += [(row.line_no, row.line_text)] if row.line_no else []
+        sheet = row.file_id, row.sheet_no
+        inputs.add((row.modified_at, *sheet, row.organization_code, row.csv_name))
+        lines[sheet] += [(row.line_no, row.line_text)] if row.line_no else []
     return [(*key[1:], [text for _, text in sorted(lines[key[1:3]])]) for key in sorted(inputs)]
 
 

@@ -66,7 +66,7 @@ def path_segment(text: Column | str, also_unsafe: str = "") -> Column:
 
 
 def folder_name(text: Column | str) -> Column:
-    """A ``path_segment`` that isn't empty, and that Spark takes neither for hidden nor for a glob."""
+    """A ``path_segment`` that isn't empty, and that Spark doesn't take for hidden or a pattern."""
     name = path_segment(text, r"*?\[\]{}")
     for pattern, escape in {r"\A\.": "%2E", r"\A_": "%5F", r"\A\z": "%"}.items():
         name = F.regexp_replace(name, pattern, escape)

@@ -58,7 +58,8 @@ class KeySample:
             return []
         names = sorted({name for keys in self._key_sets for name in keys})
         sample = self._rows.select(*names).sample(SAMPLE_FRACTION, seed=0)
-        hashes = sample.select(F.posexplode(F.array([F.xxhash64(*keys) for keys in self._key_sets])))
+        each_hash = F.array([F.xxhash64(*keys) for keys in self._key_sets])
+        hashes = sample.select(F.posexplode(each_hash))
         counts = hashes.groupingSets([["pos", "col"], ["pos"]], "pos", "col").count()
         rank = "row_number() OVER (PARTITION BY pos ORDER BY count DESC, col) AS rank"
         ranked = counts.selectExpr("pos", "col", "count AS n", rank)

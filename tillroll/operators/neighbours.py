@@ -186,9 +186,10 @@ def _search_all_blocks(
     queries = materialize(derive(asking, radius="double('inf')"))
     fair_share = max(queries.count() // (2 * shuffle_partitions(points)), limits.min_cell_rows)
     shards = math.ceil(points.count() / block_rows)
+    lot = F.expr(f"pmod(hash(id, 3), {shards or 1})")
     finds, done, wave = None, 0, limits.first_wave_cells
     while True:
-        part = points.where(f"pmod(hash(id, 3), {shards or 1}) BETWEEN {done} AND {done + wave - 1}")
+        part = points.where(lot.between(done, done + wave - 1))
         blocks = _Cells(part, block_rows, min(fair_share, block_rows))
         new_finds = blocks.visit(
             queries,

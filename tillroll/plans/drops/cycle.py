@@ -95,7 +95,7 @@ def client_drop_cycle(
 
 
 def _stage_new_inputs(staged: VersionedFolder, data_dir: str) -> None:
-    """Publish the inputs of the deliveries not seen before, and the damaged workbooks among them."""
+    """Publish the inputs of all new deliveries, and the damaged workbooks among those."""
     spark = staged.spark
     known = staged.read_all("inputs", _INPUT_SCHEMA)
     seen_files = known.where("sheet_no = 0").selectExpr("source_id AS file_id")

@@ -13,7 +13,9 @@ from tillroll.sources.drop_folders import list_files, read_contents, read_record
 from tillroll.sources.tables import SCHEMAS, read_optional_table
 
 FAULTS_TABLE = "drop_faults"
-FAULTS_SCHEMA = "modified_at timestamp_ntz, organization_code string, file_name string, fault string"
+FAULTS_SCHEMA = (
+    "modified_at timestamp_ntz, organization_code string, file_name string, fault string"
+)
 
 _DELIVERY = ["modified_at", *SAME_FILE]
 

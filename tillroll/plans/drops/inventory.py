@@ -66,7 +66,7 @@ def header_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def skip_unchanged_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each CSV delivery is new, changed, or the same as the one before and can be skipped."""
+    """Whether each CSV delivery is new, changed, or equal to the one before and can be skipped."""
     lines = read_table(spark, data_dir, "drop_lines")
     files = read_table(spark, data_dir, "drop_files").where(is_picked_up("file_name", ".csv"))
     digested = with_digests(files.select(*SAME_FILE, *DELIVERY_ORDER), lines)

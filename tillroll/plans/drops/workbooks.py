@@ -3,7 +3,6 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillroll.functions.delimited import quote_field
 from tillroll.functions.names import is_picked_up
@@ -78,9 +77,9 @@ def workbooks_to_csv(workbooks: DataFrame) -> ConvertedWorkbooks:
     """
     files = workbooks.drop("content")
     # Unzipping is heavy for its bytes, so the workbooks are spread over a fixed number of tasks.
-    contents = workbooks.select("file_id", "content").repartition(shuffle_partitions(files), "file_id")
+    contents = workbooks.select("file_id", "content")
     unzipped = flat_map(
-        contents,
+        contents.repartition(shuffle_partitions(files), "file_id"),
         lambda book: ((book["file_id"], *entry) for entry in workbook_entries(book["content"])),
         f"file_id bigint, {ENTRY_SCHEMA}",
     )
@@ -148,4 +147,5 @@ def _csv_lines(cells: DataFrame, faults: DataFrame) -> DataFrame:
     )
     widths = aggregate(rows, SHEET_KEY, width="max(reach)").join(faults, "file_id", "left_anti")
     sized = lookup(rows, widths, SHEET_KEY, spread_by=["line_no"], how="inner")
-    return sized.selectExpr(*SHEET_KEY, "line_no", "filled || repeat(',', width - reach) AS line_text")
+    padded = "filled || repeat(',', width - reach) AS line_text"
+    return sized.selectExpr(*SHEET_KEY, "line_no", padded)

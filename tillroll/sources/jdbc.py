@@ -35,8 +35,8 @@ class SqlDatabase:
         """
         writer = self._writer(name, like.limit(0)).mode("ignore")
         if max_length and not self.url.startswith("jdbc:derby"):
-            types = ", ".join(f"{sql_name(column)} varchar({max_length})" for column in like.columns)
-            writer = writer.option("createTableColumnTypes", types)
+            types = (f"{sql_name(column)} varchar({max_length})" for column in like.columns)
+            writer = writer.option("createTableColumnTypes", ", ".join(types))
         writer.save()
 
     def catch_up(

@@ -88,7 +88,8 @@ def _entries(archive: ZipFile) -> Iterator[Entry]:
 
 
 def _stored_value(cell: Element, styles: list[dict]) -> dict:
-    kind, value, style = cell.get("t", "n"), cell.findtext("{*}v"), styles[_index(cell.get("s", "0"))]
+    kind, value = cell.get("t", "n"), cell.findtext("{*}v")
+    style = styles[_index(cell.get("s", "0"))]
     if kind == "inlineStr":
         return {"text": "".join(map(_rich_text, cell.findall("{*}is")))}
     if not value:
