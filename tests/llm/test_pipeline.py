@@ -55,6 +55,7 @@ def test_each_stage_takes_effect(spark, sample_dir):
     assert after == pytest.approx(1.5 * before, rel=0.05)
     first_pieces = Counter(row.doc_id for row in outputs["packing"] if row.piece == 0)
     assert first_pieces == Counter(row.doc_id for row in outputs["source_mix"])
+    assert all(len(row.ids) == 4 * row.length for row in outputs["packing"])
 
 
 @pytest.mark.parametrize("rows", [[], [(1, None, None, None, None)]])

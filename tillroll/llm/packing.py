@@ -24,10 +24,29 @@ from tillroll.scratch import materialize
 
 # A group wastes about half a sequence, its last, among some thousands.
 PIECES_PER_GROUP = 20_000
+# Where the ids travel with the pieces, a group is bounded by its text as well.
+TEXT_BYTES_PER_GROUP = 16 << 20
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 
+def pack_documents(
+    docs: DataFrame,
+    tokenizer_path: str,
+    *,
+    capacity: int,
+    end_id: int,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+) -> DataFrame:
+    """``cut_into_pieces`` and ``pack_pieces`` in one job, which shuffles the ids just once."""
+    texts = id_and_text(docs, id_col, text_col)
+    rows, size = texts.selectExpr("count(*)", "coalesce(sum(octet_length(text)), 0)").first()
+    groups = math.ceil(max(rows / PIECES_PER_GROUP, size / TEXT_BYTES_PER_GROUP, 1))
+    pieces = cut_into_pieces(texts, tokenizer_path, capacity=capacity, end_id=end_id)
+    return pack_pieces(pieces, capacity, groups)
+
+
 def cut_into_pieces(
     docs: DataFrame,
     tokenizer_path: str,
@@ -61,16 +80,19 @@ def cut_into_pieces(
     return id_and_text(docs, id_col, text_col).mapInArrow(cut, _PIECES)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, groups: int | None = None) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
     Every row is placed once, repeated ones too, and the pieces of a sequence follow each other
     from offset 0. Pieces of equal length are taken in id order, so reruns agree. Other columns
     are carried along, and earlier ones of those two names are replaced. A length that is null
-    or outside 1 to ``capacity`` is an error; ``cut_into_pieces`` makes none.
+    or outside 1 to ``capacity`` is an error; ``cut_into_pieces`` makes none. Without a number of
+    ``groups``, the pieces are stored and counted first.
     """
-    pieces = materialize(pieces.drop("sequence_id", "offset"))
-    groups = max(math.ceil(pieces.count() / PIECES_PER_GROUP), 1)
+    pieces = pieces.drop("sequence_id", "offset")
+    if not groups:
+        pieces = materialize(pieces)
+        groups = max(math.ceil(pieces.count() / PIECES_PER_GROUP), 1)
     order = ["length", "doc_id", "piece"]
     rows = pieces.select(
         *order,

@@ -71,8 +71,11 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return packing_plan(read_corpus(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in the training sequences, and its ids' checksum."""
+    path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
+    docs = read_corpus(spark, data_dir)
+    pieces = cut_into_pieces(docs, path, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
+    return pack_pieces(derive(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
 
 
 def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -126,8 +129,8 @@ def training_mix(docs: DataFrame) -> Mix:
     return mix_sources(docs, in_turn, total_share=MIX_SHARE, max_epochs=MAX_EPOCHS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """The packed pieces, each with a checksum in place of its ids."""
+def training_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The packed pieces with their ids, and a checksum of those."""
     path = tokenizer_file(PACKING_TOKENIZER, tokenizer_dir)
-    pieces = cut_into_pieces(docs, path, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
-    return pack_pieces(derive(pieces, ids_crc32="crc32(ids)").drop("ids"), SEQUENCE_TOKENS)
+    packed = pack_documents(docs, path, capacity=SEQUENCE_TOKENS, end_id=END_OF_DOCUMENT)
+    return derive(packed, ids_crc32="crc32(ids)")
