@@ -12,7 +12,7 @@ from tillroll.llm.columns import column
 from tillroll.llm.jaccard_join import drop_near_copies, similarity_classes
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.quality import judge_quality, learn_references
-from tillroll.llm.queries import packing_plan, read_corpus, training_mix
+from tillroll.llm.queries import read_corpus, training_mix, training_pieces
 from tillroll.scratch import materialize
 
 
@@ -42,8 +42,8 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every piece of every row its place in a training sequence."""
-    return packing_plan(docs)
+    """Tokenize every row, and give each piece of ids its place in a training sequence."""
+    return training_pieces(docs)
 
 
 STAGES = [
