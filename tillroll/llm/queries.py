@@ -16,7 +16,7 @@ from tillroll.llm.jaccard_join import similarity_classes
 from tillroll.llm.licenses import scan_licenses
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.mixing import Mix, mix_sources
-from tillroll.llm.packing import cut_into_pieces, pack_pieces
+from tillroll.llm.packing import cut_into_pieces, pack_documents, pack_pieces
 from tillroll.llm.quality import judge_quality, learn_references
 from tillroll.llm.substring_dedup import remove_repeated_passages
 from tillroll.llm.token_counts import count_tokens
