@@ -69,7 +69,7 @@ def _votes(texts: DataFrame, template_grams: DataFrame, gram_words: int) -> Data
     """
     lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
     split = texts.withColumn("words", F.regexp_extract_all(lowered, F.lit(_WORD), 0))
-    sized = derive(split, text_hash="hash(text)", n_words="bigint(size(words))")
+    sized = derive(split, text_hash="xxhash64(text)", n_words="bigint(size(words))")
     shifted = ", ".join(f"slice(words, {step + 1}, size(words))" for step in range(gram_words))
     grams = sized.selectExpr(*_DOCUMENT, f"posexplode_outer(arrays_zip({shifted})) AS (at, gram)")
     words = ", ".join(f"gram.`{step}`" for step in range(gram_words))

@@ -24,7 +24,7 @@ from tillroll.scratch import materialize
 BROADCAST_BYTES = 16 << 20
 
 # A row without a pre-token opens a document; its frequency is the sum over the broadcast part.
-_FREQUENCIES = "doc_id bigint, text_hash int, n_bytes int, pre_token string, frequency bigint"
+_FREQUENCIES = "doc_id bigint, text_hash bigint, n_bytes int, pre_token string, frequency bigint"
 
 
 def count_tokens(
@@ -103,7 +103,7 @@ def _frequencies(texts: DataFrame, shared: SharedTokenizer, frequent: pa.Table)
             pre_tokens = distinct.take(pairs & 0xFFFFFFFF)
             yield _frequency_rows(owners, pa.nulls(len(pairs), pa.int32()), pre_tokens, counts)
 
-    return derive(texts, text_hash="hash(text)").mapInArrow(tally, _FREQUENCIES)
+    return derive(texts, text_hash="xxhash64(text)").mapInArrow(tally, _FREQUENCIES)
 
 
 def _frequency_rows(
