@@ -1,15 +1,12 @@
 """All pages written out here are made up for the tests."""
 
 import html
+import random
 import re
 
-import pytest
-from hypothesis import given
-from hypothesis import strategies as st
-
 from tests.llm.support import in_any_order, sample_rows, with_clashing
 from tillroll.llm import queries
-from tillroll.llm.html_text import extract_main_text, main_text
+from tillroll.llm.html_text import extract_main_text
 from tillroll.operators.frames import local_frame
 
 FIRST = "The harbour reopened on Monday after a long winter. " * 5 + "Boats came."
@@ -57,25 +54,32 @@ LAYOUTS = {
 }
 
 
-@pytest.mark.parametrize("layout", LAYOUTS)
-def test_only_the_article_remains(layout):
-    assert main_text(LAYOUTS[layout]) == ARTICLE
+def main_texts(spark, pages):
+    extracted = extract_main_text(local_frame(spark, enumerate(pages), "number int, html string"))
+    return [text for _, text in sorted(extracted.select("number", "text").collect())]
+
+
+def test_only_the_article_remains(spark):
+    found = dict(zip(LAYOUTS, main_texts(spark, LAYOUTS.values())))
+    assert found == dict.fromkeys(LAYOUTS, ARTICLE)
 
 
-def test_references_inline_markup_and_white_space():
+def test_references_inline_markup_and_white_space(spark):
     page = '<P title="a>b">1 &lt;b&gt; &amp;amp;&#233;&nbsp;\n un<B>bro</B>ken 2 < 3 <a>link</a>.'
-    assert main_text(page) == "1 <b> &amp;é unbroken 2 < 3 link."
+    assert main_texts(spark, [page]) == ["1 <b> &amp;é unbroken 2 < 3 link."]
 
 
-@pytest.mark.parametrize("part", ["<div>x", "<b>", "</i>", "<a href='", "<!--", "<", "<svg ", "9"])
-def test_endless_broken_markup_is_read_in_one_pass(part):
-    assert main_text(f"<p>{FIRST}</p>&#{part * 100_000}").startswith(FIRST)
+def test_endless_broken_markup_is_read_in_one_pass(spark):
+    parts = ["<div>x", "<b>", "</i>", "<a href='", "<!--", "<", "<svg ", "9"]
+    pages = [f"<p>{FIRST}</p>&#{part * 100_000}" for part in parts]
+    assert all(text.startswith(FIRST) for text in main_texts(spark, pages))
 
 
-@given(st.lists(st.sampled_from(re.findall(r"<[^>]*>|[^<]{1,9}", "".join(LAYOUTS.values())))))
-def test_any_jumble_gives_trimmed_lines(parts):
-    text = main_text("".join(parts))
-    assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
+def test_any_jumble_gives_trimmed_lines(spark):
+    rng, parts = random.Random(14), re.findall(r"<[^>]*>|[^<]{1,40}", "".join(LAYOUTS.values()))
+    jumbles = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(2000)]
+    for text in filter(None, main_texts(spark, jumbles)):
+        assert all(line and line == " ".join(line.split()) for line in text.split("\n"))
 
 
 def test_the_sample_pages_give_their_articles(spark, sample_dir):

@@ -1,18 +1,17 @@
 """The main text of web pages, by the distribution of text over blocks of lines.
 
-With the markup stripped, a page is a column of lines. Furniture and links leave blank ones, and
-so does each step into or out of a layout container. Summed over a sliding window, the lengths
-surge where the article starts and dive to nothing where it ends. Pages need no shuffle.
+A Python helper strips the markup and leaves a column of lines. Spark expressions then sum their
+lengths over a sliding window, in which links and the lines of other layout containers are blank.
+The sums surge where the article starts and dive to nothing where it ends. Nothing is shuffled.
 """
 
-from collections.abc import Sequence
-
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tillroll.llm.columns import whole_text
+from tillroll.llm.arrays import text_slices
+from tillroll.llm.columns import let, whole_text
 from tillroll.llm.html_lines import CONTAINERS, Element, Line, strip_markup
 
 WINDOW_LINES = 3
@@ -21,6 +20,9 @@ SURGE_SHARE = 0.5
 # Text outside the marked article is blanked if the article has a title or this share of the text.
 ARTICLE_SHARE = 0.25
 
+_LINE = {"text": pa.string(), "length": pa.int64(), "container": pa.int32(), "tag": pa.string()}
+_LINES = pa.list_(pa.struct(_LINE))
+
 
 def extract_main_text(
     pages: DataFrame, *, html_col: str = "html", text_col: str = "text"
@@ -33,45 +35,59 @@ def extract_main_text(
     Each row is handled alone and keeps its other columns, so repeats and empty tables need no care.
     """
 
-    @F.arrow_udf("string")
-    def extract(html: pa.Array) -> pa.Array:
-        return pa.array((main_text(page.as_py()) for page in html), pa.string(), size=len(html))
-
-    return pages.withColumn(text_col, extract(whole_text(html_col)))
-
-
-def main_text(page: str) -> str:
-    """The lines from the first surge to the dive after the last one."""
-    lines, containers = _content_lines(*strip_markup(page))
-    lengths = np.array([_length(line) for line in lines])
-    if not lengths.any():
-        return ""
-    steps = [before is not after for before, after in zip(containers, containers[1:])]
-    rows = np.arange(len(lines)) + WINDOW_LINES * np.cumsum([0, *steps])
-    column = np.zeros(rows[-1] + 1, np.int64)
-    column[rows] = lengths
-    windows = np.convolve(column, np.ones(WINDOW_LINES, np.int64))
-
-    # Window n ends with row n, and a passage is what lies between two dives.
-    passages = np.cumsum(windows == 0)
-    surging = passages[windows >= SURGE_SHARE * windows.max()]
-    has_surged = np.isin(passages[rows], surging) & (lengths > 0)
-    # A run of links dives too, but the container that it interrupts goes on after it.
-    homes = {containers[number] for number in np.flatnonzero(has_surged)}
-    inside = np.flatnonzero([container in homes for container in containers] & (lengths > 0))
-    first, last = inside[0], inside[-1]
-    while first and _is_heading(lines[first - 1]):
-        first -= 1
-
-    dives = np.flatnonzero(windows == 0)
-    in_dive = np.isin(rows, dives[:, None] - np.arange(WINDOW_LINES))
-    return "\n".join(lines[at].text for at in range(first, last + 1) if not in_dive[at])
-
-
-def _content_lines(
-    lines: Sequence[Line], elements: Sequence[Element]
-) -> tuple[list[Line], list[Element]]:
-    """The lines that are no furniture, and the layout container that each belongs to."""
+    @F.arrow_udf(from_arrow_type(_LINES))
+    def strip(html: pa.Array) -> pa.Array:
+        slices = (html[rows].to_pylist() for rows in text_slices(html))
+        return pa.concat_arrays([pa.array(map(_content_lines, some), _LINES) for some in slices])
+
+    return pages.withColumn(text_col, let(strip(whole_text(html_col)), _article))
+
+
+def _article(lines: Column) -> Column:
+    """The lines from the first surge to the last dive, but for those that lie in a dive."""
+
+    def is_in_dive(at: Column) -> Column:
+        return F.least(*(_window_sum(lines, at, -back) for back in range(WINDOW_LINES))) == 0
+
+    def within(ends: Column) -> Column:
+        return F.filter(lines, lambda _, at: at.between(ends[0], ends[1]) & ~is_in_dive(at))
+
+    return F.array_join(let(_ends(lines), within)["text"], "\n")
+
+
+def _ends(lines: Column) -> Column:
+    """The first and last line of the containers with a surge, taking in any headings before.
+
+    A run of links dives too, but the container that it interrupts goes on after it.
+    """
+    peak = F.array_max(F.transform(lines, lambda _, at: _window_sum(lines, at)))
+    surges = let(
+        SURGE_SHARE * peak,
+        lambda least: F.filter(lines, lambda _, at: _window_sum(lines, at) >= least),
+    )
+    filled = F.transform(lines, lambda line: F.when(line["length"] > 0, line["container"]))
+
+    def lines_ahead(containers: Column) -> Column:
+        surged = F.array_intersect(containers, surges["container"])
+        return (F.array_position(containers, F.get(surged, 0)) - 1).cast("int")
+
+    def next_unless_heading(line: Column, at: Column) -> Column:
+        return F.when(~line["tag"].isin("h1", "h2", "h3"), at + 1)
+
+    first = F.array_max(F.transform(F.slice(lines, 1, lines_ahead(filled)), next_unless_heading))
+    return F.array(F.coalesce(first, F.lit(0)), F.size(lines) - 1 - lines_ahead(F.reverse(filled)))
+
+
+def _window_sum(lines: Column, at: Column, shift: int = 0) -> Column:
+    """The text that line ``at``'s container has in the window that starts ``shift`` from it."""
+    window = (F.get(lines, at + shift + step) for step in range(WINDOW_LINES))
+    home = lines[at]["container"]
+    return sum(F.when(line["container"] == home, line["length"]).otherwise(0) for line in window)
+
+
+def _content_lines(page: str) -> list[tuple]:
+    """Text, length, layout container and tag of each line that is no furniture."""
+    lines, elements = strip_markup(page)
     root, *others = elements
     page_chars = sum(line.plain_chars for line in lines)
     containers: dict[Element, Element | None] = {root: root}
@@ -89,7 +105,11 @@ def _content_lines(
         before = content[: content.index(marked[0])]
         content = [line for line in before[-1:] if line.element.tag == "h1" and not has_title]
         content += marked
-    return content, [containers[line.element] for line in content]
+    numbers = {element: number for number, element in enumerate(elements)}
+    return [
+        (line.text, _length(line), numbers[containers[line.element]], line.element.tag)
+        for line in content
+    ]
 
 
 def _wraps_page(element: Element, root: Element, page_chars: int) -> bool:
@@ -112,7 +132,3 @@ def _length(line: Line) -> int:
     if line.element.tag == "h1":
         return len(line.text)
     return line.plain_chars if 3 * line.plain_chars >= len(line.text) else 0
-
-
-def _is_heading(line: Line) -> bool:
-    return line.element.tag in ("h1", "h2", "h3")
