@@ -28,7 +28,7 @@ from tillroll.llm.set_index import similar_sets
 from tillroll.llm.words import Words
 from tillroll.operators.frames import aggregate, derive
 from tillroll.operators.joins import lookup, shuffle_partitions, with_known_size
-from tillroll.scratch import materialize
+from tillroll.scratch import materialize, materialize_freeing_shuffles
 from tillroll.sources.warehouse import sql_name
 
 # A tile joins two chunks of a leader's sets, each of at most about this size.
@@ -64,7 +64,8 @@ def similarity_classes(
     if not 0 < least <= 1 or shingle_words < 1:
         raise ValueError("The threshold must lie in (0, 1], and a shingle needs a word")
 
-    members = materialize(_ordered_sets(id_and_text(docs, id_col, text_col), shingle_words, least))
+    texts = id_and_text(docs, id_col, text_col)
+    members = materialize_freeing_shuffles(_ordered_sets(texts, shingle_words, least))
     candidates = members.where("digest IS NOT NULL")
     sets = materialize(
         aggregate(candidates, ["digest", "size", "tokens"], set_id="min(doc_id)", copies="count(*)")
