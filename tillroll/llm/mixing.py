@@ -23,7 +23,7 @@ from tillroll.operators.frames import aggregate, collect_at_most, derive, flat_m
 from tillroll.operators.ordering import with_total_before
 from tillroll.scratch import materialize
 
-# Sources are weighed on the driver, and every node of the tree holds a number for each.
+# Sources are weighed in one place, and every node of the tree holds a number for each.
 MAX_SOURCES = 1_000_000
 # numpy draws from fewer than a billion items, so a larger mix gets larger blocks.
 MAX_BLOCKS = 500_000_000
@@ -200,4 +200,6 @@ def _deal_blocks(spark: SparkSession, quotas: np.ndarray, shards: int, seed: int
         blocks = (strides[sources] * ranges(firsts, counts) + shifts[sources]) % moduli[sources]
         return ((*drawn, shard["id"]) for drawn in zip(sources.tolist(), blocks.tolist()))
 
-    return flat_map(spark.range(shards), blocks_of, "source_no int, block bigint, shard bigint")
+    blocks = flat_map(spark.range(shards), blocks_of, "source_no int, block bigint, shard bigint")
+    # Spark would take the blocks for as few as the shards, and broadcast them.
+    return blocks.hint("merge")
