@@ -8,7 +8,7 @@ lengths finds the combination that leaves the least room.
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -64,13 +64,10 @@ def cut_into_pieces(
     """
     shared = SharedTokenizer(docs.sparkSession, tokenizer_path)
 
-    def encode(words: Sequence[str]) -> list[list[int]]:
-        encodings = shared.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [encoding.ids for encoding in encodings]
-
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches):
-            lists, words, word_bounds = shared.map_words(batch["text"], encode, pa.uint32())
+            encoded = shared.map_words(batch["text"], shared.encode_words, pa.uint32())
+            lists, words, word_bounds = encoded
             lengths = lists.value_lengths().to_numpy()[words]
             ids = lists.values.to_numpy()[ranges(lists.offsets.to_numpy()[words], lengths)]
             bounds = bounds_of(lengths)[word_bounds]

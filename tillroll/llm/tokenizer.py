@@ -2,6 +2,7 @@
 
 import os
 from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,6 +13,9 @@ from tokenizers import Tokenizer
 
 CACHE_BYTES = 72 << 20
 WORDS_PER_CALL = 4096
+WORDS_PER_TEXT = 32
+
+Convert = Callable[[Sequence[str]], list[list] | pa.ListArray]
 
 # All that is or once was white space in Unicode.
 _WHITE_SPACE = [
@@ -47,8 +51,32 @@ class SharedTokenizer:
     def tokenizer(self) -> Tokenizer:
         return self._shared.value["tokenizer"]
 
+    def encode_words(self, words: Sequence[str]) -> list[list[int]] | pa.ListArray:
+        """Each word's ids.
+
+        A call to the library costs more than a short word does. So words go in together, each
+        closed by a special string that none of them holds, which no token can reach across.
+        """
+
+        def ids_of(text: str) -> list[int]:
+            return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+        # A task has one core, and the library would start a thread on each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        for mark, token in self.tokenizer.get_added_tokens_decoder().items():
+            if token.normalized or token.content in "".join(words):
+                continue
+            runs = (words[at : at + WORDS_PER_TEXT] for at in range(0, len(words), WORDS_PER_TEXT))
+            texts = (token.content.join([*run, ""]) for run in runs)
+            ids = np.fromiter(chain.from_iterable(map(ids_of, texts)), np.uint32)
+            ends = np.flatnonzero(ids == mark)
+            if len(ends) == len(words):
+                offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+                return pa.ListArray.from_arrays(offsets, np.delete(ids, ends))
+        return list(map(ids_of, words))
+
     def map_words(
-        self, texts: pa.Array, convert: Callable[[Sequence[str]], list[list]], item: pa.DataType
+        self, texts: pa.Array, convert: Convert, item: pa.DataType
     ) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """Turn each word, with the white space before it, into a list of ``item``.
 
@@ -67,7 +95,7 @@ class _WordCache:
     def __init__(self, list_type: pa.DataType):
         self._known = pa.schema({"word": pa.string(), "list": list_type}).empty_table()
 
-    def get(self, words: pa.Array, convert: Callable[[Sequence[str]], list[list]]) -> pa.ListArray:
+    def get(self, words: pa.Array, convert: Convert) -> pa.ListArray:
         places = pc.index_in(self._known["word"], value_set=words)
         found = places.drop_null().to_numpy()
         lists = self._known["list"].filter(places.is_valid()).combine_chunks()
