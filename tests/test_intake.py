@@ -116,9 +116,9 @@ def test_sheets_become_csv_deliveries_and_damaged_workbooks_are_reported(spark,
     assert_same_rows(
         stored_lines(spark, data),
         [
-            ("sales North.csv", 1, 'Day,,"a, ""b"""'),
-            ("sales North.csv", 2, "2024-03-05,2.5,TRUE"),
-            ("sales North.csv", 4, "2024-03-05 12:00:00,,"),
+            ("sales.csv", 1, 'Day,,"a, ""b"""'),
+            ("sales.csv", 2, "2024-03-05,2.5,TRUE"),
+            ("sales.csv", 4, "2024-03-05 12:00:00,,"),
             ("sales South.csv", 1, "é,2"),
         ],
     )

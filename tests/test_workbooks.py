@@ -65,6 +65,7 @@ def test_every_delivery_gets_a_status(spark, data):
     others = {
         "blank.xlsx": one_sheet(["", "<c><f>A1</f></c>"]),
         "two.xlsx": workbook(WORKBOOK_PARTS),
+        "cover.xlsx": workbook(WORKBOOK_PARTS | {"worksheets/1.xml": "<worksheet/>"}),
         "old/two.xlsx": workbook(WORKBOOK_PARTS),
     }
     result = spreadsheet_to_csv(spark, add_workbooks(data, damaged | others))
@@ -72,9 +73,11 @@ def test_every_delivery_gets_a_status(spark, data):
         result.groupBy("file_name", "status", "sheet_no", "csv_name").count(),
         [
             *((name, "damaged", None, None, 1) for name in damaged),
-            ("blank.xlsx", "empty", 1, "blank.csv", 1),
-            ("two.xlsx", "converted", 1, "two North.csv", 3),
+            ("blank.xlsx", "empty", 1, None, 1),
+            ("two.xlsx", "converted", 1, "two.csv", 3),
             ("two.xlsx", "converted", 2, "two South.csv", 1),
+            ("cover.xlsx", "empty", 1, None, 1),
+            ("cover.xlsx", "converted", 2, "cover.csv", 1),
             ("old/two.xlsx", "ignored", None, None, 1),
         ],
     )
@@ -88,10 +91,10 @@ def inputs_in_order(spark, data_dir):
     for file in read_table(spark, data_dir, "drop_files").collect():
         if file.file_name.endswith(".csv") and "/" not in file.file_name:
             inputs.add((file.modified_at, file.file_id, 0, file.organization_code, file.file_name))
-    for row in spreadsheet_to_csv(spark, data_dir).where("sheet_no > 0").collect():
+    for row in spreadsheet_to_csv(spark, data_dir).where("status = 'converted'").collect():
         sheet = row.file_id, row.sheet_no
         inputs.add((row.modified_at, *sheet, row.organization_code, row.csv_name))
-        lines[sheet] += [(row.line_no, row.line_text)] if row.line_no else []
+        lines[sheet].append((row.line_no, row.line_text))
     return [(*key[1:], [text for _, text in sorted(lines[key[1:3]])]) for key in sorted(inputs)]
 
 

@@ -1,6 +1,6 @@
 """The loader's whole run for all organizations, from deliveries to tables and notices.
 
-An input is a CSV file or one sheet of a workbook. New inputs are numbered in delivery order and
+An input is a CSV file or a workbook's filled sheet. New inputs are numbered in delivery order and
 stored first, and that ``input_id`` is the file id in all that follows. Each later step keeps its
 own list of what it has taken, so a run can stop anywhere and the next one finishes it.
 """
@@ -99,9 +99,7 @@ def _stage_new_inputs(staged: VersionedFolder, data_dir: str) -> None:
     spark = staged.spark
     known = staged.read_all("inputs", _INPUT_SCHEMA)
     seen_files = known.where("sheet_no = 0").selectExpr("source_id AS file_id")
-    seen_books = staged.read_all("damaged", "file_id bigint").union(
-        known.where("sheet_no > 0").select("source_id")
-    )
+    seen_books = staged.read_all("workbooks", "file_id bigint")
     files = read_table(spark, data_dir, "drop_files").where(is_picked_up("file_name", ".csv"))
     files = files.join(seen_files, "file_id", "left_anti")
     books = read_optional_table(spark, data_dir, "workbooks", SCHEMAS["workbooks"])
@@ -113,7 +111,9 @@ def _stage_new_inputs(staged: VersionedFolder, data_dir: str) -> None:
     def stage(path: str) -> None:
         converted = workbooks_to_csv(books)
         converted.damaged.write.parquet(f"{path}/damaged")
-        both = derive(files, sheet_no="0"), derive(converted.sheets, file_name="csv_name")
+        books.select("file_id").write.parquet(f"{path}/workbooks")
+        sheets = converted.sheets.dropna(subset="csv_name")
+        both = derive(files, sheet_no="0"), derive(sheets, file_name="csv_name")
         arrivals = union_all(part.select(*SHEET_KEY, *SAME_FILE, "modified_at") for part in both)
         numbered = _numbered(arrivals.withColumnRenamed("file_id", "source_id"), known)
 

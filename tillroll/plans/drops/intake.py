@@ -25,7 +25,7 @@ def take_in_deliveries(
 ) -> DataFrame:
     """Append the new and modified files under ``drop_root`` to ``drop_files`` and ``drop_lines``.
 
-    Each sheet of a workbook is added as a CSV delivery too. A damaged workbook, or a text that
+    Each filled sheet of a workbook becomes a CSV delivery too. A damaged workbook, or a text that
     isn't in ``encoding``, goes to ``drop_faults`` instead and is tried again by the next run.
     Returns the new deliveries and those with a ``fault``.
 
@@ -46,7 +46,8 @@ def take_in_deliveries(
     files, books = new.select(*known.columns), new.where(is_workbook)
     if not books.isEmpty():
         converted = workbooks_to_csv(books.join(read_contents(drop_root, books), "file_id", "left"))
-        sheets = _numbered(converted.sheets, SHEET_KEY, "sheet_id", first_id + new.count())
+        filled = converted.sheets.dropna(subset="csv_name")
+        sheets = _numbered(filled, SHEET_KEY, "sheet_id", first_id + new.count())
         rows = lookup(converted.lines, sheets, SHEET_KEY, spread_by=["line_no"])
         as_files = derive(sheets, file_id="sheet_id", file_name="csv_name")
         files = files.union(as_files.select(*known.columns))

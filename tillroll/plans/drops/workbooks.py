@@ -26,7 +26,7 @@ class ConvertedWorkbooks:
     """``sheets`` and their CSV ``lines``, and the ``damaged`` workbooks, which yield neither.
 
     A sheet has its workbook's columns, ``sheet_no`` (from 1, in tab order), ``sheet_name`` and
-    ``csv_name``. A damaged workbook has its own columns and a ``fault``.
+    ``csv_name``, which is null if it is empty. A damaged workbook has its columns and a ``fault``.
     """
 
     sheets: DataFrame
@@ -46,8 +46,7 @@ def spreadsheet_to_csv(
     is_workbook = is_picked_up("file_name", WORKBOOK_ENDING)
     converted = workbooks_to_csv(deliveries.where(is_workbook))
     lines = lookup(converted.lines, converted.sheets, SHEET_KEY, spread_by=["line_no"])
-    filled = converted.lines.select(*SHEET_KEY).distinct()
-    empty = converted.sheets.join(filled, SHEET_KEY, "left_anti")
+    empty = converted.sheets.where("csv_name IS NULL")
     outcomes = (
         derive(lines, status="'converted'")
         .unionByName(derive(empty, status="'empty'"), True)
@@ -72,8 +71,8 @@ def spreadsheet_to_csv(
 def workbooks_to_csv(workbooks: DataFrame) -> ConvertedWorkbooks:
     """Convert deliveries that have a binary ``content``.
 
-    A sole sheet of ``x.xlsx`` becomes ``x.csv``, and each of several ``x <sheet>.csv``. Lines
-    keep the sheet's row numbers and are as wide as its widest row. Blank rows give no line.
+    The first filled sheet of ``x.xlsx`` becomes ``x.csv``, and each later one ``x <sheet>.csv``.
+    Lines keep the sheet's row numbers and are as wide as its widest row. Blank rows give no line.
     """
     files = workbooks.drop("content")
     # Unzipping is heavy for its bytes, so the workbooks are spread over a fixed number of tasks.
@@ -86,15 +85,26 @@ def workbooks_to_csv(workbooks: DataFrame) -> ConvertedWorkbooks:
     entries = materialize_by(unzipped, "kind", ENTRY_KINDS)
 
     faults = materialize(_faults(entries))
+    rows = materialize(_csv_rows(_cell_texts(entries["cell"], entries["string"])))
+    widths = aggregate(rows, SHEET_KEY, width="max(reach)")
     tabs = entries["sheet"].selectExpr(*SHEET_KEY, "text AS sheet_name")
-    stem = f"left(file_name, length(file_name) - {len(WORKBOOK_ENDING)})"
-    suffix = "IF(count(*) OVER (PARTITION BY file_id) > 1, translate(sheet_name, '/', '-'), NULL)"
-    sheets = derive(
-        files.join(faults, "file_id", "left_anti").join(tabs, "file_id"),
-        csv_name=f"concat_ws(' ', {stem}, {suffix}) || '.csv'",
+    sound = files.join(faults, "file_id", "left_anti").join(tabs, "file_id")
+    sheets = materialize(_with_csv_name(sound.join(widths, SHEET_KEY, "left")))
+
+    sized = lookup(rows, sheets, SHEET_KEY, spread_by=["line_no"], how="inner")
+    lines = derive(sized, line_text="filled || repeat(',', width - reach)")
+    return ConvertedWorkbooks(
+        sheets.drop("width"),
+        lines.select(*SHEET_KEY, "line_no", "line_text"),
+        files.join(faults, "file_id"),
     )
-    lines = _csv_lines(_cell_texts(entries["cell"], entries["string"]), faults)
-    return ConvertedWorkbooks(materialize(sheets), lines, files.join(faults, "file_id"))
+
+
+def _with_csv_name(sheets: DataFrame) -> DataFrame:
+    stem = f"left(file_name, length(file_name) - {len(WORKBOOK_ENDING)})"
+    first_filled = "min(nvl2(width, sheet_no, NULL)) OVER (PARTITION BY file_id)"
+    suffix = f"IF(sheet_no > {first_filled}, ' ' || translate(sheet_name, '/', '-'), '')"
+    return derive(sheets, csv_name=f"nvl2(width, {stem} || {suffix} || '.csv', NULL)")
 
 
 def _faults(entries: dict[str, DataFrame]) -> DataFrame:
@@ -132,20 +142,15 @@ def _cell_texts(cells: DataFrame, strings: DataFrame) -> DataFrame:
     return own.unionByName(shared.drop("string_no")).where("text != ''")
 
 
-def _csv_lines(cells: DataFrame, faults: DataFrame) -> DataFrame:
+def _csv_rows(cells: DataFrame) -> DataFrame:
+    """Each row's CSV text as far as it is ``filled``, and its last filled column as ``reach``."""
     fields = cells.withColumn("field", quote_field("text"))
     in_order = "array_sort(collect_list(struct(column_no, field)))"
     # The commas before a field cover the empty columns that it skips.
     commas = "repeat(',', cell.column_no - coalesce(get(cells, at - 1).column_no, 1))"
-    rows = materialize(
-        aggregate(fields, [*SHEET_KEY, "row_no"], cells=in_order).selectExpr(
-            *SHEET_KEY,
-            "row_no AS line_no",
-            f"array_join(transform(cells, (cell, at) -> {commas} || cell.field), '') AS filled",
-            "array_max(cells.column_no) AS reach",
-        )
+    return aggregate(fields, [*SHEET_KEY, "row_no"], cells=in_order).selectExpr(
+        *SHEET_KEY,
+        "row_no AS line_no",
+        f"array_join(transform(cells, (cell, at) -> {commas} || cell.field), '') AS filled",
+        "array_max(cells.column_no) AS reach",
     )
-    widths = aggregate(rows, SHEET_KEY, width="max(reach)").join(faults, "file_id", "left_anti")
-    sized = lookup(rows, widths, SHEET_KEY, spread_by=["line_no"], how="inner")
-    padded = "filled || repeat(',', width - reach) AS line_text"
-    return sized.selectExpr(*SHEET_KEY, "line_no", padded)
