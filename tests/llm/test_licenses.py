@@ -4,6 +4,7 @@ import re
 import pytest
 
 from tests.llm.support import ODD_TEXTS, ascii_lower, documents, in_any_order, sample_rows
+from tests.support import plan_of
 from tillroll.llm import queries
 from tillroll.llm.license_templates import NOTICES, Template
 from tillroll.llm.licenses import scan_licenses
@@ -46,7 +47,7 @@ def test_exact_phrases_equal_brute_force(cluster_like, sample_dir, data):
     for row in found:
         assert set(row.base_labels.split(",")) - {""} <= set(row.labels.split(","))
         assert 0 <= row.score <= 1 and bool(row.score) == bool(row.labels)
-    assert not re.search("Python|Arrow", result._jdf.queryExecution().executedPlan().toString())
+    assert not re.search("Python|Arrow", plan_of(result))
 
 
 def test_an_edited_notice_is_one_span(spark):

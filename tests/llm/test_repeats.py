@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 
 import pytest
 
@@ -12,9 +13,11 @@ from tests.llm.support import (
     sample_rows,
     words_of,
 )
-from tillroll.llm import blocks, queries
+from tests.support import plan_of
+from tillroll.llm import blocks, line_dedup, queries
 from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.substring_dedup import difference_cover, remove_repeated_passages
+from tillroll.scratch import materialize
 
 
 def plain_passage_cut(rows: list[tuple], width: int) -> list[tuple]:
@@ -65,7 +68,7 @@ def test_passages_of_the_sample_with_one_shuffle_of_the_texts(spark, sample_dir)
     ]
     result = queries.repeated_passages(spark, sample_dir)
     assert in_any_order(result.collect()) == in_any_order(expected)
-    plan, _ = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")
+    plan, _ = plan_of(result).split("== Initial Plan ==")
     assert plan.count("FileScan") == 1
 
 
@@ -118,7 +121,20 @@ def test_lines_of_the_sample_without_python(spark, sample_dir):
     result = queries.deduplicated_lines(spark, sample_dir)
     expected = plain_line_cut(sample_rows(sample_dir, "doc_id", "text"))
     assert in_any_order(result.collect()) == expected
-    assert "Python" not in result._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan_of(result)
+
+
+def test_the_text_is_not_carried_along_with_each_window(spark, monkeypatch):
+    plans = []
+
+    def record(windows):
+        plans.append(plan_of(windows))
+        return materialize(windows)
+
+    monkeypatch.setattr(line_dedup, "materialize", record)
+    remove_repeated_lines(documents(spark, [(1, "a\nb\nc")]))
+    (carried,) = re.findall(r"\[([^\[]*)\], false, \[first", plans[0])
+    assert re.findall(r"(\w+)#", carried) == ["doc_id", "text_hash"]
 
 
 def test_line_ties_missing_ids_and_other_columns(spark):

@@ -36,7 +36,9 @@ def remove_repeated_lines(
         raise ValueError("A window needs at least one line")
     text = column(text_col).cast("string")
     keys = [column(id_col).cast("bigint").alias("doc_id"), F.hash(text).alias("text_hash")]
-    windows = docs.select(*keys, F.inline(_windows(text, window_lines))).where("doc_id IS NOT NULL")
+    # Selected beside the generator, the text would be hashed again for every window.
+    keyed = docs.select(*keys, text.alias("text")).where("doc_id IS NOT NULL")
+    windows = keyed.select(*_DOCUMENT, F.inline(_windows(F.col("text"), window_lines)))
     rows = docs.select(*keys, F.struct(*map(column, docs.columns)).alias("row"))
     joined = rows.join(_covered_lines(materialize(windows)), _DOCUMENT, "left")
 
