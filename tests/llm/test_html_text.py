@@ -49,6 +49,9 @@ LAYOUTS = {
         f"<div class=sidebar-right><h1>News</h1><article>{BODY.partition('</h1>')[2]}</article>"
         f"<aside>{NOISE * 40}</aside></div>"
     ),
+    "unnamed comments that outweigh the story": (
+        f"<main><article>{BODY}</article><div><article><p>{NOISE * 40}</article></div></main>"
+    ),
     "teasers": f"<article>{BODY}</article><article><h2>Next</h2><p>{NOISE}</p></article>",
     "scripts": f"<title>T</title><script>a='</p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<style>p",
 }

@@ -98,13 +98,7 @@ def _content_lines(page: str) -> list[tuple]:
         else:
             containers[element] = element if _lays_out(element, outer) else outer
 
-    content = [line for line in lines if containers[line.element]]
-    marked = [line for line in content if line.element.in_article]
-    has_title = any(line.element.tag == "h1" for line in marked)
-    if has_title or sum(map(_length, marked)) > ARTICLE_SHARE * sum(map(_length, content)):
-        before = content[: content.index(marked[0])]
-        content = [line for line in before[-1:] if line.element.tag == "h1" and not has_title]
-        content += marked
+    content = _within_marks([line for line in lines if containers[line.element]], containers)
     numbers = {element: number for number, element in enumerate(elements)}
     return [
         (line.text, _length(line), numbers[containers[line.element]], line.element.tag)
@@ -112,6 +106,19 @@ def _content_lines(page: str) -> list[tuple]:
     ]
 
 
+def _within_marks(lines: list[Line], containers: dict[Element, Element | None]) -> list[Line]:
+    """The lines that the page itself marks as its article, if that mark can be believed."""
+    titles = [line for line in lines if line.element.tag == "h1" and line.element.in_article]
+    stories = {home for line in titles if (home := containers[line.element]).tag == "article"}
+    marked = [line for line in lines if containers[line.element] in stories]
+    if len(marked) <= len(titles):
+        marked = [line for line in lines if line.element.in_article]
+    if not titles and sum(map(_length, marked)) <= ARTICLE_SHARE * sum(map(_length, lines)):
+        return lines
+    before = lines[: lines.index(marked[0])]
+    return [line for line in before[-1:] if line.element.tag == "h1" and not titles] + marked
+
+
 def _wraps_page(element: Element, root: Element, page_chars: int) -> bool:
     """Some pages put everything into a form, or name their wrapper after its sidebar."""
     holds_story = element.has_title and element.lines > 1 and element.chars > root.chars
