@@ -25,7 +25,7 @@ def skewed(cluster_like):
 @pytest.mark.parametrize("how", ["inner", "left", "full", "left_semi"])
 def test_salted_join_equals_a_plain_join(skewed, how):
     table = skewed.sparkSession.range(-1, 100).selectExpr("nullif(id, -1) AS key", "id AS value")
-    hot = joins.find_hot_keys(skewed, ["key"])
+    hot = joins.KeySample(skewed, [["key"]]).hot_keys(["key"])
     assert len(hot.hashes) == 2 and hot.slices > 1
     salted = joins.salted_join(skewed, table, ["key"], hot, ["id"], how)
     assert_same_rows(salted, rows_of(skewed.join(table, "key", how)))
