@@ -97,14 +97,20 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int | None = None) ->
         F.struct(*map(column, pieces.columns)).alias("row"),
     )
 
-    def place(group: pa.Table) -> pa.Table:
-        group = group.sort_by([(name, "ascending") for name in order])
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (whole := list(batches)):
+            return
+        group = pa.Table.from_batches(whole).sort_by([(name, "ascending") for name in order])
         sequences, offsets = assign_sequences(group["length"].fill_null(0).to_numpy(), capacity)
         sequence_ids = sequences * groups + group["group"].to_numpy()
-        return pa.table({"row": group["row"], "sequence_id": sequence_ids, "offset": offsets})
+        columns = {"row": group["row"], "sequence_id": sequence_ids, "offset": offsets}
+        yield from pa.table(columns).to_batches()
 
+    # A task gets one group and answers only after reading it. With further groups queued, both
+    # directions of the worker's socket fill up with ids at once, which can stall it for good.
+    dealt = rows.repartitionById(groups, F.col("group").cast("int"))
     added = StructType.fromDDL("sequence_id bigint, offset bigint")
-    placed = rows.groupBy("group").applyInArrow(place, StructType([rows.schema["row"], *added]))
+    placed = dealt.mapInArrow(place, StructType([rows.schema["row"], *added]))
     return placed.select("row.*", *added.names)
 
 
