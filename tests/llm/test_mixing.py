@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -7,6 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_TEXTS, documents, in_any_order, random_words, words_of
+from tests.support import plan_of
 from tillroll.llm import queries
 from tillroll.llm.mixing import capped_targets, mix_sources, shard_share
 
@@ -96,6 +98,12 @@ def test_odd_rows_mix_alike_in_any_layout(spark, cluster_like):
     assert Counter(row.doc_id for row in mix.rows().collect()) == Counter(drawn)
 
 
+def test_the_rows_are_shuffled_once_to_join_and_once_into_shards(cluster_like, sample_dir):
+    plan = plan_of(queries.training_mix(queries.read_corpus(cluster_like, sample_dir)).rows())
+    keys = re.findall(r"Exchange hashpartitioning\((.*)", plan)
+    assert [sum(name in key for key in keys) for name in ("row_key", "shard")] == [2, 1], keys
+
+
 def test_shards_blend_the_weighted_sources(spark):
     rows = [(number, "one two three four", "abc"[number % 3]) for number in range(3000)]
     docs = documents(spark, rows, ", source string")

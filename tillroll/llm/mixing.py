@@ -104,7 +104,8 @@ def mix_sources(
     doc_id = column(id_col).cast("bigint").alias("doc_id")
     source, text = column(source_col).cast("string").alias("source"), whole_text(text_col)
     lot = F.xxhash64(F.lit(seed), doc_id, source, text).alias("lot")
-    row_key = F.struct(lot, doc_id).alias("row_key")
+    # With the type that it has once stored, the key joins without a cast and a further shuffle.
+    row_key = F.struct(lot, doc_id).cast("struct<lot: bigint, doc_id: bigint>").alias("row_key")
     sized = materialize(docs.select(row_key, source, word_count(text).alias("size")))
 
     totals = collect_at_most(sized.groupBy("source").sum("size"), MAX_SOURCES, "sources")
