@@ -123,3 +123,12 @@ def test_tables_without_words(spark, rows):
     mix = queries.training_mix(documents(spark, rows, ", source string"))
     assert [row[:5] for row in mix.report().collect()] == [(1, 0, 0, 0.0, 0)] * len(rows)
     assert mix.rows().collect() == []
+
+
+def test_rows_that_differ_only_in_other_columns_stay_themselves(spark):
+    extras = [("a", None), (None, "a"), ("b", None), ("b", None)]
+    rows = [(doc_id, "same words", "web", *extra) for doc_id in (None, 1) for extra in extras]
+    docs = documents(spark, rows, ", source string, url string, title string")
+    tagged = docs.selectExpr("*", "map('url', url) AS tags")
+    mixed = mix_sources(tagged, {"web": 1}, total_share=2, max_epochs=2).rows()
+    assert in_any_order(row[:5] for row in mixed.collect()) == in_any_order(rows * 2)

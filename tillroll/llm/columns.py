@@ -1,6 +1,6 @@
 """Column expressions that the corpus operators share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,11 @@ def id_and_text(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     )
 
 
+def row_hash(names: Iterable[str]) -> Column:
+    """A hash of columns of any type, in which it matters which of them are null."""
+    return F.xxhash64(*(F.xxhash64(column(name).cast("string")) for name in names))
+
+
 def word_count(text: Column) -> Column:
     return F.regexp_count(text, F.lit(WORD)).cast("bigint")
 

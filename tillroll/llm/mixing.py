@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.arrays import ranges
-from tillroll.llm.columns import column, whole_text, word_count
+from tillroll.llm.columns import column, row_hash, whole_text, word_count
 from tillroll.operators.frames import aggregate, collect_at_most, derive, flat_map, local_frame
 from tillroll.operators.ordering import with_total_before
 from tillroll.scratch import materialize
@@ -28,6 +28,9 @@ MAX_SOURCES = 1_000_000
 # numpy draws from fewer than a billion items, so a larger mix gets larger blocks.
 MAX_BLOCKS = 500_000_000
 
+# With the type that it has once stored, the key joins without a cast and a further shuffle.
+_ROW_KEY = "struct<lot: bigint, doc_id: bigint, rest: bigint>"
+
 Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Sequence[float]]
 
 
@@ -98,14 +101,14 @@ def mix_sources(
 
     A null source is a source of its own. A null or wordless text has size 0 and is never drawn.
     Repeated rows and rows without an id are documents of their own. An empty table gives an empty
-    mix, and other columns only reappear in ``Mix.rows``.
+    mix. Other columns only tell otherwise equal rows apart, and reappear in ``Mix.rows``.
     """
     spark = docs.sparkSession
     doc_id = column(id_col).cast("bigint").alias("doc_id")
     source, text = column(source_col).cast("string").alias("source"), whole_text(text_col)
     lot = F.xxhash64(F.lit(seed), doc_id, source, text).alias("lot")
-    # With the type that it has once stored, the key joins without a cast and a further shuffle.
-    row_key = F.struct(lot, doc_id).cast("struct<lot: bigint, doc_id: bigint>").alias("row_key")
+    rest = row_hash(name for name in docs.columns if name != text_col)
+    row_key = F.struct(lot, doc_id, rest).cast(_ROW_KEY).alias("row_key")
     sized = materialize(docs.select(row_key, source, word_count(text).alias("size")))
 
     totals = collect_at_most(sized.groupBy("source").sum("size"), MAX_SOURCES, "sources")
@@ -129,7 +132,7 @@ def mix_sources(
     whole_row = F.struct(*map(column, docs.columns)).alias("row")
     return Mix(
         documents,
-        derive(draws, shuffle_key="xxhash64(row_key, words_before, epoch)"),
+        derive(draws, shuffle_key="xxhash64(row_key.lot, words_before, epoch)"),
         docs.select(row_key, whole_row),
     )
 

@@ -57,7 +57,7 @@ def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words the training mix takes of each document, beside its source's target."""
-    report = training_mix(read_corpus(spark, data_dir)).report()
+    report = training_mix(read_corpus(spark, data_dir).select("doc_id", "text", "source")).report()
     return derive(report, first_shard="array_min(shards)").drop("shards")
 
 
