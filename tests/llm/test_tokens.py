@@ -115,6 +115,15 @@ def test_packing_fills_sequences_that_greedy_fits_leave_open(spark):
     assert {row["a.b"] for row in packed} == {"x"}
 
 
+def test_documents_without_ids_pack_as_tightly_as_others(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_GROUP", 500)
+    rng, path = random.Random(5), tokenizer_file(queries.PACKING_TOKENIZER)
+    # Each letter is one token, so a long and a short text fill a sequence with their end ids.
+    rows = [(None, " ".join(rng.choices("abcdefgh", k=size))) for size in (39, 23) * 2000]
+    packed = packing.pack_documents(documents(spark, rows), path, capacity=64, end_id=1)
+    assert len(gapless_sequences(packed.collect(), 64)) <= 2100
+
+
 @given(st.lists(st.integers(1, 30), max_size=9), st.integers(0, 30))
 def test_the_combination_is_the_fullest(lengths, room):
     stock = np.bincount(np.array(lengths, int), minlength=31)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import bounds_of, in_slices, pack, ranges
-from tillroll.llm.columns import column, id_and_text
+from tillroll.llm.columns import column, id_and_text, row_hash
 from tillroll.llm.tokenizer import SharedTokenizer
 from tillroll.operators.frames import aggregate
 from tillroll.scratch import materialize
@@ -81,21 +81,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, groups: int | None = None) ->
     """Add ``sequence_id`` and ``offset`` to rows of ``doc_id``, ``piece`` and ``length``.
 
     Every row is placed once, repeated ones too, and the pieces of a sequence follow each other
-    from offset 0. Pieces of equal length are taken in id order, so reruns agree. Other columns
-    are carried along, and earlier ones of those two names are replaced. A length that is null
-    or outside 1 to ``capacity`` is an error; ``cut_into_pieces`` makes none. Without a number of
-    ``groups``, the pieces are stored and counted first.
+    from offset 0. Pieces of equal length are taken in id order, and those without an id by a hash
+    of their row, so reruns agree. Other columns are carried along, and earlier ones of those two
+    names are replaced. A length that is null or outside 1 to ``capacity`` is an error;
+    ``cut_into_pieces`` makes none. Without a number of ``groups``, the pieces are stored and
+    counted first.
     """
     pieces = pieces.drop("sequence_id", "offset")
     if not groups:
         pieces = materialize(pieces)
         groups = max(math.ceil(pieces.count() / PIECES_PER_GROUP), 1)
-    order = ["length", "doc_id", "piece"]
+    order = ["length", "doc_id", "piece", "stand_in"]
     rows = pieces.select(
-        *order,
-        F.pmod(F.xxhash64(*order), F.lit(groups)).alias("group"),
+        *order[:-1],
+        F.when(F.isnull("doc_id"), row_hash(pieces.columns)).alias("stand_in"),
         F.struct(*map(column, pieces.columns)).alias("row"),
-    )
+    ).withColumn("group", F.pmod(F.xxhash64(*order), F.lit(groups)))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (whole := list(batches)):
