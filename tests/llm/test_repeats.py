@@ -37,6 +37,18 @@ def plain_passage_cut(rows: list[tuple], width: int) -> list[tuple]:
     return in_any_order(results)
 
 
+def test_few_tasks_work_through_many_blocks(cluster_like, monkeypatch):
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 1000)
+    monkeypatch.setattr(blocks, "MAX_PARTITIONS", 4)
+    rng = random.Random(3)
+    texts = [" ".join(random_words(rng, 60)) for _ in range(50)]
+    docs = documents(cluster_like, enumerate(texts * 2))
+    dealt = blocks.TextBlocks.of(docs.select("doc_id", "text"))
+    assert dealt.count > 30 and dealt.partitions == 4
+    kept = remove_repeated_passages(docs).orderBy("doc_id").collect()
+    assert [row.text for row in kept] == texts + [""] * 50
+
+
 @pytest.mark.parametrize("width", [1, 12, 50])
 def test_passages_are_cut_at_every_alignment(cluster_like, monkeypatch, width):
     monkeypatch.setattr(blocks, "BLOCK_BYTES", 30_000)

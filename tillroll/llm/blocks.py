@@ -28,6 +28,9 @@ from tillroll.operators.joins import shuffle_partitions
 BLOCK_BYTES = 6 << 20
 # What a row costs beside its text, so that a block of empty texts is bounded too.
 ROW_BYTES = 32
+# With more blocks than this, a task works through several in turn. A task for each block would
+# mean millions of shuffle partitions for a corpus of some terabytes.
+MAX_PARTITIONS = 100_000
 
 _REQUESTS = "bucket int, block int, first_slot bigint, keys binary, values binary"
 _REPLIES = "block int, slots binary, values binary"
@@ -115,7 +118,7 @@ class TextBlocks:
         (size,) = docs.selectExpr(f"sum(octet_length(text) + {ROW_BYTES}L)").first()
         cores = docs.sparkSession.sparkContext.defaultParallelism
         count = max(math.ceil((size or 0) / BLOCK_BYTES), cores)
-        partitions = max(count, shuffle_partitions(docs))
+        partitions = max(min(count, MAX_PARTITIONS), shuffle_partitions(docs))
         block = f"int(pmod(xxhash64(coalesce(doc_id, xxhash64(text))), {count}))"
         return cls(derive(docs, block=block).repartition(partitions, "block"), count, partitions)
 
