@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.support import sample_rows, with_clashing
 from tillroll.llm import queries, vector_search
-from tillroll.llm.vector_search import build_index, search
+from tillroll.llm.vector_search import BitIndex, build_index, search
 from tillroll.operators.frames import local_frame
 
 
@@ -75,3 +75,12 @@ def test_nothing_to_find(spark):
     empty, single = embeddings(spark, []), embeddings(spark, [(0, [1, 2])])
     for indexed, asked in [(empty, empty), (empty, single), (single, empty), (single, single)]:
         assert search(build_index(indexed), asked, 3).collect() == []
+
+
+@pytest.mark.parametrize("size", [0, 200])
+def test_a_saved_index_finds_the_same(spark, output, size):
+    vectors = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(size, 70)).tolist()))
+    built = build_index(vectors)
+    built.save(str(output))
+    found = sorted(search(BitIndex.load(spark, str(output)), vectors, 3).collect())
+    assert len(found) == 3 * size and found == sorted(search(built, vectors, 3).collect())

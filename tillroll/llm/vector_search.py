@@ -13,13 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.llm.arrays import pack, unpack
 from tillroll.llm.columns import column
-from tillroll.operators.frames import aggregate, derive
+from tillroll.operators.frames import aggregate, derive, local_frame
 from tillroll.operators.joins import shuffle_partitions
 from tillroll.scratch import materialize
 
@@ -29,6 +29,7 @@ ESTIMATES_AT_ONCE = 1 << 20
 FIRST_SCORED = 4
 
 _TILE = ["query_block", "index_block"]
+_AXES = "axis int, centre double, rotation array<double>"
 
 
 @dataclass(frozen=True)
@@ -40,6 +41,20 @@ class BitIndex:
     centre: np.ndarray
     rotation: np.ndarray
 
+    def save(self, path: str) -> None:
+        """Store the index in a new folder, so that it outlasts the application."""
+        axes = zip(range(len(self.centre)), self.centre.tolist(), self.rotation.tolist())
+        self.rows.write.parquet(f"{path}/rows")
+        local_frame(self.rows.sparkSession, axes, _AXES).write.parquet(f"{path}/axes")
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "BitIndex":
+        """Open a saved index."""
+        rows = spark.read.parquet(f"{path}/rows")
+        axes = sorted(spark.read.parquet(f"{path}/axes").collect())
+        rotation = np.array([axis.rotation for axis in axes]).reshape(-1, _code_bits(len(axes)))
+        return cls(rows, rows.count(), np.array([axis.centre for axis in axes]), rotation)
+
 
 def build_index(
     vectors: DataFrame, *, seed: int = 0, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -55,7 +70,7 @@ def build_index(
     sums = sorted(aggregate(components, ["at"], total="sum(value)", rows="count(*)").collect())
     size = sums[0].rows if sums else 0
     centre = np.array([row.total / size for row in sums])
-    bits = 64 * max(math.ceil(len(centre) / 64), 1)
+    bits = _code_bits(len(centre))
     orthogonal, _ = np.linalg.qr(np.random.default_rng(seed).standard_normal((bits, bits)))
     rotation = orthogonal[: len(centre)]
 
@@ -189,6 +204,10 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _code_bits(dimensions: int) -> int:
+    return 64 * max(math.ceil(dimensions / 64), 1)
+
+
 def _one_of(blocks: int) -> str:
     return f"int(pmod(xxhash64(vec_id), {blocks}))"
 
