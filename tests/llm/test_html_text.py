@@ -52,6 +52,11 @@ LAYOUTS = {
     "unnamed comments that outweigh the story": (
         f"<main><article>{BODY}</article><div><article><p>{NOISE * 40}</article></div></main>"
     ),
+    "a story's header without an article element": (
+        f"<header><h1>Site</h1></header><div><header class=entry-header><h1>News</h1></header>"
+        f"{BODY.partition('</h1>')[2]}</div>"
+    ),
+    "notices in place of media": f"<article>{BODY}<video><source src=a>{NOISE}</video></article>",
     "teasers": f"<article>{BODY}</article><article><h2>Next</h2><p>{NOISE}</p></article>",
     "scripts": f"<title>T</title><script>a='</p>{NOISE}'</script><!-- <p>{NOISE} -->{BODY}<style>p",
 }

@@ -28,7 +28,9 @@ _BLOCKS = CONTAINERS | set(
 _SELF_ENDING = set("a dd dt li option td th tr".split())
 
 # Elements, ARIA roles and the words in class names and ids that mark page furniture.
-_FURNITURE_TAGS = set("aside button dialog footer form menu nav select".split())
+_FURNITURE_TAGS = set(
+    "aside audio button canvas datalist dialog footer form menu nav object select video".split()
+)
 _FURNITURE_ROLES = set(
     "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
 )
@@ -39,6 +41,9 @@ _FURNITURE_NAME = re.compile(
       |sidebar|signup|social|sponsor\w*|subscribe|toolbar|topbar|widget)\b""",
     re.VERBOSE,
 )
+# The names of a page's own header, and those of a story's.
+_PAGE_HEADER = re.compile(r"(?<!\S)(?:site.|page.)?header\b")
+_STORY_HEADER = re.compile(r"\b(?:article|entry|post|story)\W+header\b")
 # Class names such as "has-sidebar" or "tag-social" describe the content instead.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|not|tag|with|without)[-_]\S*")
 _NAME_BREAK = re.compile(r"[_0-9]|(?<=[a-z])(?=[A-Z])")
@@ -144,7 +149,7 @@ class _Reader:
 
 
 def _classify(tag: str, attributes: str, parent: Element) -> Element:
-    is_furniture = tag in _FURNITURE_TAGS or (tag == "header" and not parent.in_article)
+    is_furniture, heads_page = tag in _FURNITURE_TAGS, tag == "header"
     is_article = tag in ("article", "main")
     if attributes and tag not in ("html", "body", "main"):
         pairs = _ATTRIBUTE.findall(attributes)
@@ -153,14 +158,15 @@ def _classify(tag: str, attributes: str, parent: Element) -> Element:
         own_id = "" if re.fullmatch("h[1-6]|a|span", tag) else values.get("id", "")
         names = _DESCRIPTIVE_NAME.sub("", f"{values.get('class', '')} {own_id}")
         names = _NAME_BREAK.sub(" ", names).lower()
+        heads_page = (heads_page or _PAGE_HEADER.search(names)) and not _STORY_HEADER.search(names)
         is_furniture |= bool(
             _FURNITURE_NAME.search(names)
-            or (not parent.in_article and re.search(r"(?<!\S)(site.|page.)?header\b", names))
             or values.get("role") in _FURNITURE_ROLES
             or "hidden" in values
             or _HIDING_STYLE.search(values.get("style", ""))
         )
         is_article |= values.get("role") == "main" or values.get("itemprop") == "articleBody"
+    is_furniture |= bool(heads_page) and not parent.in_article
     parent.has_own_title |= tag == "h1"
     in_article = is_article or parent.in_article
     return Element(tag, parent, is_furniture, is_article, in_article, tag in ("h1", "main"))
