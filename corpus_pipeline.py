@@ -14,6 +14,7 @@ from tillroll.llm.line_dedup import remove_repeated_lines
 from tillroll.llm.quality import judge_quality, learn_references
 from tillroll.llm.queries import read_corpus, training_mix, training_pieces
 from tillroll.scratch import materialize
+from tillroll.sources.warehouse import Warehouse
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +62,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    """``run``, keeping each stage's result under ``output``.
+
+    A run that was stopped carries on after its last finished stage. If the files of ``documents``
+    have changed since, all stages run again. Changed settings need a new ``output``.
+    """
+    docs = read_corpus(spark, data_dir)
+    warehouse, corpus = Warehouse(spark, output), _fingerprint(docs)
+    for name, stage in STAGES:
+        folder = warehouse.folder(name)
+        if not folder.find(corpus):
+            folder.publish(stage(spark, docs, data_dir).write.parquet, corpus)
+        docs = spark.read.parquet(folder.find(corpus).path)
+    return docs
+
+
+def _fingerprint(table: DataFrame) -> str:
+    """A hash of the paths, sizes and times of a table's files."""
+    file = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+    return table.selectExpr(f"hex(coalesce(bit_xor(DISTINCT {file}), 0))").first()[0]
