@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, sample_rows, words_of
+from tests.support import Stopped
 from tillroll.llm.__main__ import main
 from tillroll.scratch import materialize
 
@@ -64,6 +65,36 @@ def test_nothing_to_keep_gives_no_sequences(spark, data, rows):
     assert corpus_pipeline.run(spark, str(data)).collect() == []
 
 
+def test_a_stopped_run_carries_on_until_the_corpus_changes(
+    spark, data, output, monkeypatch, stop_before_publishing
+):
+    started = []
+
+    def without(doc_id: int):
+        def stage(spark, docs, data_dir):
+            started.append(doc_id)
+            return docs.where(f"doc_id != {doc_id}")
+
+        return f"without_{doc_id}", stage
+
+    def add(*doc_ids: int) -> None:
+        added = documents(spark, [(doc_id, "text") for doc_id in doc_ids])
+        added.write.parquet(str(data / "documents.parquet"), mode="append")
+
+    def kept() -> list[int]:
+        rows = corpus_pipeline.run_into(spark, str(data), str(output)).collect()
+        return sorted(row.doc_id for row in rows)
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(1), without(2)])
+    add(1, 2, 3)
+    stop_before_publishing("without_2")
+    with pytest.raises(Stopped):
+        kept()
+    assert kept() == kept() == [3] and started == [1, 2, 2]
+    add(4)
+    assert kept() == [3, 4] and started == [1, 2, 2, 1, 2]
+
+
 def test_the_command_line_stores_a_result(spark, data, output):
     documents(spark, [(1, "CC BY-NC")]).write.parquet(str(data / "documents.parquet"))
     main(["license_labels", "--data", str(data), "--output", str(output)])
