@@ -79,7 +79,8 @@ def test_nothing_to_find(spark):
 
 @pytest.mark.parametrize("size", [0, 200])
 def test_a_saved_index_finds_the_same(spark, output, size):
-    vectors = embeddings(spark, enumerate(np.random.default_rng(2).normal(size=(size, 70)).tolist()))
+    components = np.random.default_rng(2).normal(size=(size, 70))
+    vectors = embeddings(spark, enumerate(components.tolist()))
     built = build_index(vectors)
     built.save(str(output))
     found = sorted(search(BitIndex.load(spark, str(output)), vectors, 3).collect())
