@@ -205,6 +205,13 @@ def test_reloading_is_typed_and_all_or_nothing(spark, data, warehouse, stop_befo
     assert warehouse.area("reloaded").table("t").dtypes == [("only", "string")]
 
 
+def test_replacing_a_table_takes_one_job(spark, warehouse):
+    for size in (2, 3):
+        with jobs_started(spark) as jobs:
+            table = warehouse.replace_table("t", spark.range(size).selectExpr("array(id) AS ids"))
+        assert len(jobs) == 1 and table.count() == size
+
+
 def test_reloaded_tables_can_be_mirrored_to_a_database(spark, data):
     with default_database(spark) as database:
         for file_id, lines in enumerate([["old", "x"], ["Unit Price,n", "1.5,2"]]):

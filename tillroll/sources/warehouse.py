@@ -84,8 +84,9 @@ class Warehouse:
                 check(read_parquet(self.spark, [path], rows.schema))
 
         folder = self.folder(name)
-        folder.publish(write, label)
-        return self.point_table(name, folder.latest.path)
+        if folder.find(label):
+            return self.point_table(name, folder.latest.path)
+        return self.point_table(name, folder.publish(write, label).path, rows.schema)
 
     def create_table_once(
         self, name: str, rows: DataFrame, check: Callable[[DataFrame], None] | None = None
@@ -93,10 +94,14 @@ class Warehouse:
         """Create the table from ``rows`` unless it exists, and return it."""
         return self.replace_table(name, rows, "created", check)
 
-    def point_table(self, name: str, path: str) -> DataFrame:
-        """Let a table name stand for the Parquet data in ``path``, and return the table."""
+    def point_table(self, name: str, path: str, written: StructType | None = None) -> DataFrame:
+        """Let a table name stand for the Parquet data in ``path``, and return the table.
+
+        Giving the schema that was ``written`` saves the Spark job that would find it out.
+        """
         table = self.full_name(name)
-        schema = self.spark.read.parquet(path).schema
+        reader = self.spark.read.schema(written) if written else self.spark.read
+        schema = reader.parquet(path).schema
         if not self.declare_table(name, path, schema):
             if self.table(name).schema == schema:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {sql_string(path)}")
