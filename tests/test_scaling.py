@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of
 from tillroll.jobs import JOBS
 from tillroll.operators import copies, joins
+from tillroll.plans.receipts import report
 
 
 @pytest.fixture
@@ -49,3 +50,17 @@ def test_product_sums_are_stored_once_per_retailer_and_product(spark, shop_dir,
     assert_matches_sql(JOBS[name](spark, shop_dir), shop_dir, name)
     assert [sums.count() for sums in stored("price_count")] == [4]
     assert "Exchange" not in plan_of(spark.table("imputed_retailer_upc"))
+
+
+def test_a_rebuilt_total_looks_up_fallbacks_only_where_it_uses_them(spark, shop_dir, stored):
+    name = "imputed_receipt_lines"
+    assert_matches_sql(JOBS[name](spark, shop_dir), shop_dir, name)
+    (needy,) = stored("price_fallback")
+    assert_same_rows(needy.select("receipt_item_id"), [(0,), (1,)])
+
+
+def test_the_report_gets_its_names_after_its_one_sorting_shuffle(spark, shop_dir, monkeypatch):
+    monkeypatch.setattr(report, "materialize_in_order", lambda rows: rows)
+    plan = plan_of(report.imputed_receipt_lines(spark, shop_dir))
+    after, before = plan.split("Exchange rangepartitioning")
+    assert after.count("BroadcastHashJoin") == 4 and "Union" in before
