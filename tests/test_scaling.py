@@ -64,3 +64,10 @@ def test_the_report_gets_its_names_after_its_one_sorting_shuffle(spark, shop_dir
     plan = plan_of(report.imputed_receipt_lines(spark, shop_dir))
     after, before = plan.split("Exchange rangepartitioning")
     assert after.count("BroadcastHashJoin") == 4 and "Union" in before
+
+
+def test_the_stream_learns_its_fallbacks_from_narrow_lines(spark, shop_dir, stored):
+    name = "stream_impute_items"
+    assert_matches_sql(JOBS[name](spark, shop_dir), shop_dir, name)
+    (lines,) = stored("item_copies")
+    assert not {"total_price", "created_at", "tertiary_category_id"} & set(lines.columns)

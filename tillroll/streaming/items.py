@@ -7,7 +7,7 @@ from tillroll.concurrency import map_concurrently
 from tillroll.functions.values import to_amount
 from tillroll.operators.frames import aggregate
 from tillroll.operators.joins import near_keys
-from tillroll.plans.receipts.imputation import Imputation, apply_fallbacks
+from tillroll.plans.receipts.imputation import Imputation, any_needs_filling, apply_fallbacks
 from tillroll.plans.receipts.lines import categorized_items
 from tillroll.plans.receipts.modes import count_votes, elect_modes
 from tillroll.plans.receipts.rules import CORRECTED, MEASURES, Rules
@@ -71,7 +71,7 @@ def stream_impute_items(
     """Fill missing and outlying amounts as they arrive, from averages stored beforehand.
 
     The first run fixes the averages. It also resolves every known item's fallbacks and stores
-    them in id order, so a batch makes one narrow join with its own part of them.
+    them in id order, so a batch's unusable items make one narrow join with their part of them.
     """
     warehouse = warehouse or Warehouse(spark)
     prepared = warehouse.folder("fixed_fallbacks").publish(
@@ -81,7 +81,10 @@ def stream_impute_items(
 
     def filled(batch: DataFrame, load_path: str) -> DataFrame:
         items = materialize(batch, f"{load_path}/as_scanned")
-        matched = items.join(near_keys(fallbacks, items, _ITEM), _ITEM, "left")
+        is_needy = any_needs_filling(rules)
+        needy, sound = items.where(is_needy), items.where(f"NOT ({is_needy})")
+        found = needy.join(near_keys(fallbacks, needy, _ITEM), _ITEM, "left")
+        matched = found.unionByName(sound, allowMissingColumns=True)
         return apply_fallbacks(matched, rules).drop("price_fallback", "quantity_fallback")
 
     amounts = _typed(first_arrivals(stream_table(spark, data_dir, "receiptitems"), _ITEM))
@@ -118,7 +121,7 @@ def _typed(items: DataFrame) -> DataFrame:
 
 
 def _store_fallbacks(tables: Tables, rules: Rules, path: str) -> None:
-    imputation = Imputation.prepare(tables, rules)
+    imputation = Imputation.prepare(tables, rules, carry=())
     items = imputation.with_fallbacks(imputation.lines.where(f"{_ITEM} IS NOT NULL"))
     by_item = materialize(items.select(_ITEM, "price_fallback", "quantity_fallback"))
     outputs = {"by_item": by_item.orderBy(_ITEM), **imputation.levels}
