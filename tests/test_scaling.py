@@ -1,10 +1,12 @@
 """What the jobs shuffle, store and hold in one task, which decides how far they scale."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of
+from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tillroll.jobs import JOBS
 from tillroll.operators import copies, joins
 from tillroll.plans.receipts import report
@@ -71,3 +73,19 @@ def test_the_stream_learns_its_fallbacks_from_narrow_lines(spark, shop_dir, stor
     assert_matches_sql(JOBS[name](spark, shop_dir), shop_dir, name)
     (lines,) = stored("item_copies")
     assert not {"total_price", "created_at", "tertiary_category_id"} & set(lines.columns)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "receipt_total_reconciliation",
+    ],
+)
+def test_more_items_make_more_tasks_not_larger_ones(cluster_like, shop_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 5)
+    result = JOBS[name](cluster_like, shop_dir)
+    by_item = r"Exchange hashpartitioning\(receipt_item_id#\w+, (\d+)\).*\n(.*)"
+    shuffles = re.findall(by_item, plan_of(result))
+    assert len(shuffles) == 2
+    assert all(int(tasks) >= 40 / 5 and "Aggregate" not in source for tasks, source in shuffles)
+    assert_same_rows(result, rows_of(JOBS[name](cluster_like.newSession(), shop_dir)))

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from tillroll.operators.frames import aggregate, derive
-from tillroll.operators.joins import HotKeys, shuffle_partitions
+from tillroll.operators.joins import HotKeys, KeySample, shuffle_partitions
 
 COPIES_PER_CHUNK = 1000
 
@@ -31,10 +31,24 @@ def gather(
     return rows.repartition(tasks, *keys)
 
 
-def collapse_copies(rows: DataFrame, key: str, count_as: str = "copies") -> DataFrame:
-    """One row per ``key`` with its number of copies. Rows that share the key must be equal."""
+def collapse_copies(
+    rows: DataFrame,
+    key: str,
+    count_as: str = "copies",
+    tasks: int | None = None,
+    sample: KeySample | None = None,
+) -> DataFrame:
+    """One row per ``key`` with its number of copies. Rows that share the key must be equal.
+
+    Give a large table its number of ``tasks``; tables with the same number then join on the key
+    without another shuffle. ``sample`` saves sampling the rows for floods of copies.
+    """
     values = {name: f"first({name})" for name in rows.columns if name != key}
-    return aggregate(rows, [key], **values, **{count_as: "count(*)"})
+    counted = derive(rows, **{count_as: "1L"})
+    if tasks:
+        floods = (sample or KeySample(rows, [[key]])).hot_keys([key])
+        counted = gather(counted, [key], count_as, tasks, floods)
+    return aggregate(counted, [key], **values, **{count_as: f"sum({count_as})"})
 
 
 def expand_copies(rows: DataFrame, spread: bool) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from tillroll.functions.values import to_date, to_time
 from tillroll.operators.copies import collapse_copies, expand_copies
 from tillroll.operators.frames import derive
-from tillroll.operators.joins import KeySample, fits_broadcast, lookup, salted_join
+from tillroll.operators.joins import KeySample, fits_broadcast, lookup, salted_join, task_count
 from tillroll.plans.receipts.cleaning import ROW_IDS, with_typed_amounts
 from tillroll.sources.tables import TableFolder, Tables
 
@@ -30,25 +30,35 @@ _NAMES = {
 _JOIN_KEYS = {"id", "customer_id", "retailer_id", *LINE_KEY, *(key for key, _ in _NAMES.values())}
 
 
-def distinct_receipts(tables: Tables) -> DataFrame:
+def distinct_receipts(tables: Tables, tasks: int | None = None) -> DataFrame:
     """One typed row per receipt, with ``receipt_copies``."""
-    receipts = with_typed_amounts(tables, "receipts").withColumnRenamed("id", "receipt_id")
-    typed = receipts.withColumn("created_at", to_time("created_at"))
-    return collapse_copies(typed, "receipt_id", "receipt_copies")
+    source = tables["receipts"]
+    typed = with_typed_amounts(tables, "receipts").withColumn("created_at", to_time("created_at"))
+    tasks = tasks or task_count(source)
+    receipts = collapse_copies(typed, "id", "receipt_copies", tasks, _key_sample(source))
+    return receipts.withColumnRenamed("id", "receipt_id")
 
 
-def distinct_details(tables: Tables) -> DataFrame:
+def distinct_details(tables: Tables, tasks: int | None = None) -> DataFrame:
     """One row per recognized item, with ``detail_copies``."""
-    details = tables["receiptitemdetails"].withColumnRenamed("global_product_id", "upc")
-    return collapse_copies(details, "receipt_item_id", "detail_copies")
+    source = tables["receiptitemdetails"]
+    details = source.withColumnRenamed("global_product_id", "upc")
+    tasks = tasks or task_count(source)
+    return collapse_copies(details, "receipt_item_id", "detail_copies", tasks, _key_sample(source))
+
+
+def item_tasks(tables: Tables) -> int | None:
+    """The number of tasks in which details meet their amounts."""
+    return task_count(tables["receiptitemdetails"], tables["receiptitems"])
 
 
 def distinct_items(tables: Tables, how: str = "left") -> DataFrame:
     """Recognized items with price, quantity and ``item_copies``; ``inner`` needs an amounts row."""
+    tasks = item_tasks(tables)
     amounts = collapse_copies(
-        with_typed_amounts(tables, "receiptitems"), "receipt_item_id", "amount_copies"
+        with_typed_amounts(tables, "receiptitems"), "receipt_item_id", "amount_copies", tasks
     )
-    items = distinct_details(tables).join(amounts, "receipt_item_id", how)
+    items = distinct_details(tables, tasks).join(amounts, "receipt_item_id", how)
     counted = derive(items, item_copies="detail_copies * coalesce(amount_copies, 1)")
     return counted.drop("detail_copies", "amount_copies")
 
@@ -68,7 +78,9 @@ def with_receipts(
 
     Attributes are attached per receipt, before the items widen the data.
     """
-    receipts = distinct_receipts(tables)
+    # The items follow the receipts' partitioning, so it has to suit their number too.
+    tasks = task_count(tables["receipts"], tables["receiptitemdetails"])
+    receipts = distinct_receipts(tables, tasks)
     options = {"spread_by": ["receipt_id"], "key_source": _key_sample(tables["receipts"])}
     if any(name in attributes for name in SHOPPER_COLUMNS):
         receipts = lookup(receipts, _shoppers(tables), ["customer_id"], **options)
