@@ -9,6 +9,7 @@ from tillroll.plans.receipts.lines import (
     distinct_details,
     distinct_items,
     distinct_receipts,
+    item_tasks,
     with_receipts,
 )
 from tillroll.plans.receipts.rules import ESTABLISHED, MEASURES, Rules
@@ -83,8 +84,9 @@ def sentinel_rates_by_retailer(
             'sentinels', count_if({measure}_marked),
             'other_missing', count(*) - count({measure}_outlying) - count_if({measure}_marked),
             'outliers', count_if({measure}_outlying))"""
-    flagged = collapse_copies(readings.selectExpr("receipt_item_id", *flags), "receipt_item_id")
-    items = with_receipts(distinct_details(tables).join(flagged, "receipt_item_id", "left"), tables)
+    key, tasks = "receipt_item_id", item_tasks(tables)
+    flagged = collapse_copies(readings.selectExpr(key, *flags), key, tasks=tasks)
+    items = with_receipts(distinct_details(tables, tasks).join(flagged, key, "left"), tables)
     rates = (
         aggregate(items, ["retailer_id"], item_count="count(*)", **counts)
         .unpivot(["retailer_id", "item_count"], list(MEASURES), "measure", "counts")
