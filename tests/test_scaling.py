@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import add_rows, assert_matches_sql, assert_same_rows, plan_of, rows_of
 from tests.workbooks import one_sheet, text_cells
 from tillroll.jobs import JOBS
-from tillroll.operators import copies, joins
+from tillroll.operators import copies, joins, neighbours
 from tillroll.plans.receipts import report
 from tillroll.sources.xlsx import workbook_entries
 
@@ -111,3 +111,20 @@ def test_reading_more_cells_takes_no_more_path_searches(monkeypatch):
         entries = workbook_entries(one_sheet([text_cells("a") + "<c><v>1.50</v></c>"] * rows))
         assert [entry.text for entry in entries if entry.kind == "cell"] == ["a", "1.5"] * rows
     assert searches[0] == searches[1]
+
+
+def test_wide_points_are_copied_per_core_not_per_shuffle_partition(spark, monkeypatch):
+    session, cores = spark.newSession(), spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", 50 * cores)
+    rows = session.range(100 * cores).selectExpr(
+        "id", "array_repeat(double(id), 20) AS vector", "0 AS label", "int(id % 2) AS fold"
+    )
+    visit, slice_rows = neighbours._Cells.visit, []
+
+    def recording(cells, *arguments):
+        slice_rows.append(cells.slice_rows)
+        return visit(cells, *arguments)
+
+    monkeypatch.setattr(neighbours._Cells, "visit", recording)
+    neighbours.nearest_neighbours(rows, rows, 1, 20, limits=neighbours.BlockLimits(min_cell_rows=1))
+    assert slice_rows == [50]

@@ -183,8 +183,11 @@ def _search_all_blocks(
     points = materialize(derive(_without_surplus_twins(points, k), cell="0"))
     asking = queries.selectExpr("id", "vector", "label", "fold", "0 AS cell")
     queries = materialize(derive(asking, radius="double('inf')"))
-    fair_share = max(queries.count() // (2 * shuffle_partitions(points)), limits.min_cell_rows)
     shards = math.ceil(points.count() / block_rows)
+    # Every slice gets a copy of all points, so there are only enough to keep the cores busy.
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    slices = math.ceil(2 * cores / min(shards or 1, limits.first_wave_cells))
+    fair_share = max(math.ceil(queries.count() / slices), limits.min_cell_rows)
     lot = F.expr(f"pmod(hash(id, 3), {shards or 1})")
     finds, done, wave = None, 0, limits.first_wave_cells
     while True:
