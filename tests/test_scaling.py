@@ -86,6 +86,7 @@ def test_the_stream_learns_its_fallbacks_from_narrow_lines(spark, shop_dir, stor
         "imputed_gender",
         "imputed_retailer",
         "sentinel_rates_by_retailer",
+        "approx_mode_price",
     ],
 )
 def test_more_items_make_more_tasks_not_larger_ones(cluster_like, shop_dir, monkeypatch, name):
