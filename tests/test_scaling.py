@@ -129,3 +129,10 @@ def test_wide_points_are_copied_per_core_not_per_shuffle_partition(spark, monkey
     monkeypatch.setattr(neighbours._Cells, "visit", recording)
     neighbours.nearest_neighbours(rows, rows, 1, 20, limits=neighbours.BlockLimits(min_cell_rows=1))
     assert slice_rows == [50]
+
+
+def test_totals_are_rebuilt_from_narrow_lines(spark, shop_dir, stored):
+    name = "receipt_total_imputed"
+    assert_matches_sql(JOBS[name](spark, shop_dir), shop_dir, name)
+    (lines,) = stored("item_copies")
+    assert not {"birth_date", "created_at", "tertiary_category_id"} & set(lines.columns)
