@@ -136,3 +136,10 @@ def test_totals_are_rebuilt_from_narrow_lines(spark, shop_dir, stored):
     assert_matches_sql(JOBS[name](spark, shop_dir), shop_dir, name)
     (lines,) = stored("item_copies")
     assert not {"birth_date", "created_at", "tertiary_category_id"} & set(lines.columns)
+
+
+def test_spend_is_summed_from_narrow_lines(spark, shop_dir, stored):
+    name = "imputed_spend_by_segment"
+    assert_matches_sql(JOBS[name](spark, shop_dir), shop_dir, name)
+    (lines,) = stored("item_copies")
+    assert not {"birth_date", "total_price", "tertiary_category_id"} & set(lines.columns)

@@ -81,7 +81,8 @@ def imputed_spend_by_segment(
     spark: SparkSession, data_dir: str, rules: Rules = CORRECTED
 ) -> DataFrame:
     """Monthly spend by retailer type and gender, with the part that rests on imputed values."""
-    imputation = Imputation.prepare(TableFolder(spark, data_dir), rules)
+    tables = TableFolder(spark, data_dir)
+    imputation = Imputation.prepare(tables, rules, carry=["customer_id", "created_at"])
     items = imputation.filled_items().where("receipt_item_id IS NOT NULL")
     receipts = aggregate(
         items,
