@@ -27,6 +27,27 @@ def shop_dir(data):
     )
 
 
+def busy_shop(data, long_receipt):
+    """4,000 receipts and as many items, of which ``long_receipt`` are on a single receipt.
+
+    Every other receipt is anonymous, and one receipt and one item come twice.
+    """
+    numbers = [1, *range(4000)]
+    return add_rows(
+        data,
+        customers=[(n, "FM"[n % 3 % 2], None, "college", f"S{n % 5}") for n in range(3000)],
+        receipts=[(n, n if n % 2 else None, str(n % 7)) for n in numbers],
+        receiptitemdetails=[(n, 1 if n < long_receipt else n) for n in numbers],
+        receiptitems=[(n, str(n % 11), str(n % 3)) for n in numbers],
+    )
+
+
+def tasks_of_shuffles(frame, key):
+    """The number of tasks behind each shuffle by ``key``, salted or not."""
+    shuffle = rf"Exchange hashpartitioning\({key}#\w+, (?:_salt#\d+, )?(\d+)\)"
+    return list(map(int, re.findall(shuffle, plan_of(frame))))
+
+
 @pytest.fixture
 def stored(monkeypatch):
     """Call with a column name for the Parquet data written so far that has this column."""
@@ -99,6 +120,27 @@ def test_more_items_make_more_tasks_not_larger_ones(cluster_like, shop_dir, monk
     assert_same_rows(result, rows_of(JOBS[name](cluster_like.newSession(), shop_dir)))
 
 
+@pytest.mark.parametrize("long_receipt", [2, 3000])
+@pytest.mark.parametrize("name", ["imputed_demographic"])
+def test_items_meet_their_receipts_in_bounded_tasks(
+    cluster_like, data, monkeypatch, name, long_receipt
+):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    data_dir = busy_shop(data, long_receipt)
+    result = JOBS[name](cluster_like, data_dir)
+    tasks = tasks_of_shuffles(result, "receipt_id")
+    assert len(tasks) == 2 and min(tasks) >= 4000 / 500
+    assert_matches_sql(result, data_dir, name)
+
+
+@pytest.mark.parametrize(("how", "tasks"), [("inner", []), ("left", []), ("full", [20, 20])])
+def test_a_small_table_is_shuffled_only_for_a_full_join(spark, how, tasks):
+    rows = spark.range(10**9).selectExpr("id", "id % 100 AS key")
+    table = spark.range(100).selectExpr("id AS key")
+    joined = joins.salted_join(rows, table, ["key"], joins.HotKeys(), ["id"], how, 20)
+    assert tasks_of_shuffles(joined, "key") == tasks
+
+
 def test_reading_more_cells_takes_no_more_path_searches(monkeypatch):
     iterfind, searches = ElementPath.iterfind, []
 

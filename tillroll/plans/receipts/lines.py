@@ -78,7 +78,7 @@ def with_receipts(
 
     Attributes are attached per receipt, before the items widen the data.
     """
-    # The items follow the receipts' partitioning, so it has to suit their number too.
+    # Receipts and items meet in the same tasks, so there must be enough for either.
     tasks = task_count(tables["receipts"], tables["receiptitemdetails"])
     receipts = distinct_receipts(tables, tasks)
     options = {"spread_by": ["receipt_id"], "key_source": _key_sample(tables["receipts"])}
@@ -87,7 +87,7 @@ def with_receipts(
     if any(name in attributes for name in RETAILER_COLUMNS):
         receipts = lookup(receipts, _retailers(tables), ["retailer_id"], **options)
     hot = _key_sample(tables["receiptitemdetails"]).hot_keys(["receipt_id"])
-    return salted_join(items, receipts, ["receipt_id"], hot, ["receipt_item_id"], how)
+    return salted_join(items, receipts, ["receipt_id"], hot, ["receipt_item_id"], how, tasks)
 
 
 def all_lines(tables: Tables) -> DataFrame:
