@@ -121,7 +121,7 @@ def test_more_items_make_more_tasks_not_larger_ones(cluster_like, shop_dir, monk
 
 
 @pytest.mark.parametrize("long_receipt", [2, 3000])
-@pytest.mark.parametrize("name", ["imputed_demographic"])
+@pytest.mark.parametrize("name", ["imputed_demographic", "imputed_gender"])
 def test_items_meet_their_receipts_in_bounded_tasks(
     cluster_like, data, monkeypatch, name, long_receipt
 ):
