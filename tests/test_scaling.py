@@ -133,6 +133,16 @@ def test_items_meet_their_receipts_in_bounded_tasks(
     assert_matches_sql(result, data_dir, name)
 
 
+def test_receipts_meet_many_shoppers_in_bounded_tasks(cluster_like, data, monkeypatch):
+    monkeypatch.setattr(joins, "ROWS_PER_TASK", 500)
+    name, data_dir = "imputed_retailer", busy_shop(data, 3000)
+    result = JOBS[name](cluster_like, data_dir)
+    for key in ("customer_id", "receipt_id"):
+        tasks = tasks_of_shuffles(result, key)
+        assert len(tasks) == 2 and min(tasks) >= 4000 / 500
+    assert_matches_sql(result, data_dir, name)
+
+
 @pytest.mark.parametrize(("how", "tasks"), [("inner", []), ("left", []), ("full", [20, 20])])
 def test_a_small_table_is_shuffled_only_for_a_full_join(spark, how, tasks):
     rows = spark.range(10**9).selectExpr("id", "id % 100 AS key")

@@ -83,9 +83,9 @@ def with_receipts(
     receipts = distinct_receipts(tables, tasks)
     options = {"spread_by": ["receipt_id"], "key_source": _key_sample(tables["receipts"])}
     if any(name in attributes for name in SHOPPER_COLUMNS):
-        receipts = lookup(receipts, _shoppers(tables), ["customer_id"], **options)
+        receipts = lookup(receipts, _shoppers(tables), ["customer_id"], tasks=tasks, **options)
     if any(name in attributes for name in RETAILER_COLUMNS):
-        receipts = lookup(receipts, _retailers(tables), ["retailer_id"], **options)
+        receipts = lookup(receipts, _retailers(tables), ["retailer_id"], tasks=tasks, **options)
     hot = _key_sample(tables["receiptitemdetails"]).hot_keys(["receipt_id"])
     return salted_join(items, receipts, ["receipt_id"], hot, ["receipt_item_id"], how, tasks)
 
